@@ -1,0 +1,203 @@
+"""The warehouse's jobs as commands. Spark's own settings come from spark-submit or its defaults."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from smeltery.incremental import appends, merges, orders
+from smeltery.plans.bronze import refresh_bronze
+from smeltery.plans.gold import Star
+from smeltery.plans.publishing import export_star
+from smeltery.plans.refresh import refresh_all
+from smeltery.plans.silver import refresh_silver, silver_table
+from smeltery.plans.views import publish_star
+from smeltery.quality.gold_audit import run_gold_audit
+from smeltery.quality.silver_audit import run_silver_audit
+from smeltery.reports import baskets, customers, products, sales
+from smeltery.schemas import PRODUCTS, SALES, SILVER
+from smeltery.sources.warehouse import Warehouse
+from smeltery.streaming.sales_lines import follow_sales_files
+
+# The exit status of a command that ran to its end but has something to report.
+FINDINGS = 3
+
+_SHOWN_ROWS = 50
+
+REPORTS: dict[str, Callable[[Star, date], DataFrame]] = {
+    "cube": lambda star, today: sales.cube_of(star),
+    "trend": lambda star, today: sales.trend_of(star),
+    "shipping": lambda star, today: sales.shipping_of(star),
+    "backlog": lambda star, today: sales.backlog_of(star.silver[SALES], today),
+    "customers": customers.lifetimes_of,
+    "retention": lambda star, today: customers.retention_of(star.silver[SALES]),
+    "activity": lambda star, today: customers.activity_of(star.silver[SALES], today),
+    "scores": lambda star, today: customers.scores_of(star.silver[SALES], today),
+    "products": lambda star, today: products.ranking_of(star),
+    "best-sellers": lambda star, today: products.best_sellers_of(star, limit=10),
+    "margins": lambda star, today: products.margins_of(star.silver[SALES], star.silver[PRODUCTS]),
+    "pairs": lambda star, today: baskets.pairs_of(star.silver[SALES], min_orders=5),
+}
+
+_ARGUMENTS = {
+    "feed_dir": {"help": "folder with the comma-separated feed files"},
+    "file": {"help": "comma-separated batch file with a header"},
+    "target": {"help": "folder of the export"},
+    "statement": {"help": "a query over the bronze, silver, gold and audit namespaces"},
+    "name": {"choices": REPORTS},
+    "--batch-no": {"type": int, "required": True, "help": "rises with every delivery"},
+    "--strict": {"action": "store_true", "help": "fail on a line that does not fit its table"},
+    "--today": {"type": date.fromisoformat, "help": "yyyy-mm-dd; default: now"},
+    "--loaded-at": {"type": datetime.fromisoformat, "help": "time to stamp on rows; default: now"},
+    "--every": {"help": "keep watching, at an interval such as '1 minute'"},
+    "--output": {"help": "write all rows to this new Parquet folder instead of showing some"},
+}
+
+
+def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Load bronze and silver from a feed folder, publish gold, and audit both."""
+    reports = refresh_all(
+        warehouse, options.feed_dir, options.today, options.loaded_at, options.strict
+    )
+    for stage, report in reports.items():
+        print(stage)
+        _deliver(report)
+
+
+def _load_bronze(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Replace the six bronze tables with the files of a feed folder."""
+    _deliver(refresh_bronze(warehouse, options.feed_dir, options.strict))
+
+
+def _load_silver(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Replace the six silver tables with cleansed bronze rows."""
+    _deliver(refresh_silver(warehouse, today=options.today, loaded_at=options.loaded_at))
+
+
+def _publish_gold(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Create or replace the three gold views."""
+    warehouse.attach("silver")
+    publish_star(warehouse)
+
+
+def _audit_silver(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    """Run the sixteen silver audits."""
+    return _audit_status(run_silver_audit(warehouse, today=options.today))
+
+
+def _audit_gold(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    """Run the three gold audits."""
+    _publish_gold(warehouse, options)
+    return _audit_status(run_gold_audit(warehouse))
+
+
+def _append_customers(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Append the customers of a file that are newer than everything in bronze."""
+    appends.append_customers(warehouse, options.file)
+
+
+def _merge_customers(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    """Upsert the customers of a file into bronze, by id."""
+    return _merge_status(merges.merge_customer_batch(warehouse, options.file, options.batch_no))
+
+
+def _merge_contacts(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    """Upsert the contacts of a file into bronze, by customer number."""
+    return _merge_status(merges.merge_contact_batch(warehouse, options.file, options.batch_no))
+
+
+def _replace_orders(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Apply a file of late and corrected orders to the sales by month and to their totals."""
+    loaded = silver_table(warehouse, SALES).read()
+    orders.start_monthly_sales(warehouse, loaded)
+    orders.start_monthly_totals(warehouse, loaded)
+    orders.replace_orders(warehouse, options.file, options.batch_no)
+    orders.correct_monthly_totals(warehouse, options.file, options.batch_no)
+
+
+def _watch_sales(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Append the sales files that are new in a feed folder to bronze and silver."""
+    follow_sales_files(warehouse, options.feed_dir, options.every).awaitTermination()
+
+
+def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Write the star schema as one flat table, and print the folder that holds it."""
+    export = export_star(Star(warehouse.read_layer("silver")), options.target)
+    print(*(f"{export.path}/{folder}" for folder in export.folders()))
+
+
+def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Run a business report on the stored silver layer."""
+    star = Star(warehouse.read_layer("silver"))
+    _deliver(REPORTS[options.name](star, options.today or date.today()), options.output)
+
+
+def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Query the warehouse's tables and views."""
+    warehouse.attach()
+    if all(silver_table(warehouse, name).exists() for name in SILVER):
+        publish_star(warehouse)
+    _deliver(warehouse.spark.sql(options.statement), options.output)
+
+
+_COMMANDS = {
+    "refresh": (_refresh, "feed_dir", "--strict", "--today", "--loaded-at"),
+    "load-bronze": (_load_bronze, "feed_dir", "--strict"),
+    "load-silver": (_load_silver, "--today", "--loaded-at"),
+    "publish-gold": (_publish_gold,),
+    "audit-silver": (_audit_silver, "--today"),
+    "audit-gold": (_audit_gold,),
+    "append-customers": (_append_customers, "file"),
+    "merge-customers": (_merge_customers, "file", "--batch-no"),
+    "merge-contacts": (_merge_contacts, "file", "--batch-no"),
+    "replace-orders": (_replace_orders, "file", "--batch-no"),
+    "watch-sales": (_watch_sales, "feed_dir", "--every"),
+    "export": (_export, "target"),
+    "report": (_report, "name", "--today", "--output"),
+    "sql": (_sql, "statement", "--output"),
+}
+
+
+def _deliver(rows: DataFrame, output: str | None = None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(_SHOWN_ROWS, truncate=False)
+
+
+def _audit_status(report: DataFrame) -> int:
+    _deliver(report)
+    return 0 if report.where("status = 'fail'").isEmpty() else FINDINGS
+
+
+def _merge_status(outcome: str) -> int:
+    print(outcome)
+    return FINDINGS if outcome == "refused" else 0
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(
+        prog="smeltery",
+        description="Turn raw CRM and ERP feeds into an audited star schema.",
+        epilog=f"A failed audit and a refused merge exit with status {FINDINGS}.",
+    )
+    parser.add_argument("--warehouse", required=True, help="folder that holds the stored tables")
+    parser.add_argument("--prefix", default="", help="start of every namespace's name")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (run, *arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("smeltery").setLevel(logging.INFO)
+    spark = SparkSession.builder.appName("smeltery").getOrCreate()
+    return options.run(Warehouse(spark, options.warehouse, options.prefix), options) or 0

@@ -1,5 +1,7 @@
 """Column expressions for cleansing text, dates and amounts. All of them run inside the JVM."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +11,9 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """``column`` itself, or the column with that name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def number_array(numbers: Iterable[float], element_type: str) -> Column:
+    """A constant array, handed to the JVM in one piece instead of element by element."""
+    listed = ", ".join(f"'{number!r}'" for number in numbers)
+    return F.expr(f"cast(array({listed}) AS array<{element_type}>)")

@@ -8,14 +8,14 @@ from smeltery.sources.scratch import materialize, materialize_counted
 
 
 def link_to_lowest(members: DataFrame, node: str, shared: str) -> DataFrame:
-    """Edges ``a``, ``b`` that connect all nodes with the same ``shared`` value.
+    """Edges ``a``, ``b`` that connect all nodes with one ``shared`` value, each with that value.
 
     Each node is tied to the lowest of its group, so a group of n needs n - 1 edges, not n squared.
     """
     hubs = members.groupBy(shared).agg(F.min(node).alias("b"), F.max(node).alias("highest"))
     hubs = materialize(hubs.where("b < highest").drop("highest"))
-    edges = spread_join(members, hubs, shared, shared, "inner").select(F.col(node).alias("a"), "b")
-    return edges.where("a <> b")
+    edges = spread_join(members, hubs, shared, shared, "inner")
+    return edges.select(F.col(node).alias("a"), "b", shared).where("a <> b")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

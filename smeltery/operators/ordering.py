@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from smeltery.functions import ColumnOrName
+from smeltery.functions import ColumnOrName, number_array
 from smeltery.functions.amounts import default_if_null, total
 from smeltery.operators.joins import slice_number
 from smeltery.sources.scratch import materialize
@@ -71,5 +71,5 @@ def _row_number(ranges: list[Row]) -> Column:
 
 
 def _per_range(values: dict[int, int]) -> Column:
-    listed = ", ".join(f"{values.get(index, 0)}L" for index in range(max(values, default=0) + 1))
-    return F.expr(f"array({listed})[_range]")
+    listed = (values.get(index, 0) for index in range(max(values, default=0) + 1))
+    return number_array(listed, "long")[F.col("_range")]
