@@ -1,52 +1,42 @@
-"""The warehouse's jobs as commands. Spark's own settings come from spark-submit or its defaults."""
+"""What each command does, and the arguments that it takes."""
 
 import argparse
-import logging
-from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from smeltery.incremental import appends, merges, orders
-from smeltery.plans.bronze import refresh_bronze
+from smeltery.cli.reports import REPORTS, Stored
+from smeltery.cli.streams import STREAMS, start_stream
+from smeltery.incremental import appends, history, merges, orders
+from smeltery.plans.bronze import bronze_table, refresh_bronze
 from smeltery.plans.gold import Star
+from smeltery.plans.inferred import store_complete_star
 from smeltery.plans.publishing import export_star
 from smeltery.plans.refresh import refresh_all
 from smeltery.plans.silver import refresh_silver, silver_table
 from smeltery.plans.views import publish_star
 from smeltery.quality.gold_audit import run_gold_audit
 from smeltery.quality.silver_audit import run_silver_audit
-from smeltery.reports import baskets, customers, products, sales
-from smeltery.schemas import PRODUCTS, SALES, SILVER
+from smeltery.schemas import BRONZE, CUSTOMERS, SILVER
+from smeltery.session import run_concurrently
+from smeltery.sources.compaction import compact
 from smeltery.sources.warehouse import Warehouse
-from smeltery.streaming.sales_lines import follow_sales_files
+from smeltery.streaming.ingest import follow_feed_files
 
 # The exit status of a command that ran to its end but has something to report.
 FINDINGS = 3
 
 _SHOWN_ROWS = 50
 
-REPORTS: dict[str, Callable[[Star, date], DataFrame]] = {
-    "cube": lambda star, today: sales.cube_of(star),
-    "trend": lambda star, today: sales.trend_of(star),
-    "shipping": lambda star, today: sales.shipping_of(star),
-    "backlog": lambda star, today: sales.backlog_of(star.silver[SALES], today),
-    "customers": customers.lifetimes_of,
-    "retention": lambda star, today: customers.retention_of(star.silver[SALES]),
-    "activity": lambda star, today: customers.activity_of(star.silver[SALES], today),
-    "scores": lambda star, today: customers.scores_of(star.silver[SALES], today),
-    "products": lambda star, today: products.ranking_of(star),
-    "best-sellers": lambda star, today: products.best_sellers_of(star, limit=10),
-    "margins": lambda star, today: products.margins_of(star.silver[SALES], star.silver[PRODUCTS]),
-    "pairs": lambda star, today: baskets.pairs_of(star.silver[SALES], min_orders=5),
-}
-
-_ARGUMENTS = {
+ARGUMENTS = {
     "feed_dir": {"help": "folder with the comma-separated feed files"},
     "file": {"help": "comma-separated batch file with a header"},
     "target": {"help": "folder of the export"},
     "statement": {"help": "a query over the bronze, silver, gold and audit namespaces"},
-    "name": {"choices": REPORTS},
+    "data_dir": {"help": "folder with a <table>.parquet folder for each table"},
+    "report": {"choices": REPORTS, "metavar": "report", "help": "one of: %(choices)s"},
+    "stream": {"choices": STREAMS},
+    "--feeds": {"choices": BRONZE, "nargs": "+", "metavar": "TABLE", "help": "default: all six"},
     "--batch-no": {"type": int, "required": True, "help": "rises with every delivery"},
     "--strict": {"action": "store_true", "help": "fail on a line that does not fit its table"},
     "--today": {"type": date.fromisoformat, "help": "yyyy-mm-dd; default: now"},
@@ -98,6 +88,11 @@ def _append_customers(warehouse: Warehouse, options: argparse.Namespace) -> None
     appends.append_customers(warehouse, options.file)
 
 
+def _update_customers(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Append newer customers to bronze, and carry them into silver without reloading it."""
+    appends.append_customers_through_silver(warehouse, options.file, options.batch_no)
+
+
 def _merge_customers(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Upsert the customers of a file into bronze, by id."""
     return _merge_status(merges.merge_customer_batch(warehouse, options.file, options.batch_no))
@@ -109,17 +104,42 @@ def _merge_contacts(warehouse: Warehouse, options: argparse.Namespace) -> int:
 
 
 def _replace_orders(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Apply a file of late and corrected orders to the sales by month and to their totals."""
-    loaded = silver_table(warehouse, SALES).read()
-    orders.start_monthly_sales(warehouse, loaded)
-    orders.start_monthly_totals(warehouse, loaded)
-    orders.replace_orders(warehouse, options.file, options.batch_no)
-    orders.correct_monthly_totals(warehouse, options.file, options.batch_no)
+    """Apply a file of late and corrected orders to silver sales and to their monthly totals."""
+    orders.apply_resent_orders(warehouse, options.file, options.batch_no)
+
+
+def _assign_keys(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Give permanent keys to the bronze customers that have none yet."""
+    history.extend_key_map(warehouse, bronze_table(warehouse, CUSTOMERS).read(), options.batch_no)
+
+
+def _watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Load the files that are new in a feed folder into bronze and silver."""
+    run_concurrently(
+        warehouse.spark,
+        lambda feed: follow_feed_files(warehouse, feed, options.feed_dir, options.every),
+        options.feeds or BRONZE,
+    )
+    if options.every:
+        warehouse.spark.streams.awaitAnyTermination()
+
+
+def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Keep a table current from the Parquet files that are new in a dataset folder."""
+    start_stream(warehouse, options.stream, options.data_dir, options.every).awaitTermination()
+
 
+def _snapshot_gold(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Store the star schema as three tables, with placeholder members instead of orphans."""
+    store_complete_star(warehouse, Star(warehouse.read_layer("silver")))
 
-def _watch_sales(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Append the sales files that are new in a feed folder to bronze and silver."""
-    follow_sales_files(warehouse, options.feed_dir, options.every).awaitTermination()
+
+def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Merge the small files of every table, and print the folders that no table uses any more."""
+    for table in warehouse.tables().values():
+        compact(table)
+        for folder in table.unused_folders():
+            print(folder)
 
 
 def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -129,9 +149,9 @@ def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Run a business report on the stored silver layer."""
-    star = Star(warehouse.read_layer("silver"))
-    _deliver(REPORTS[options.name](star, options.today or date.today()), options.output)
+    """Run a business report, a quality review or a model on the stored layers."""
+    stored = Stored(warehouse, options.today or date.today())
+    _deliver(REPORTS[options.report](stored), options.output)
 
 
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -142,7 +162,7 @@ def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _deliver(warehouse.spark.sql(options.statement), options.output)
 
 
-_COMMANDS = {
+COMMANDS = {
     "refresh": (_refresh, "feed_dir", "--strict", "--today", "--loaded-at"),
     "load-bronze": (_load_bronze, "feed_dir", "--strict"),
     "load-silver": (_load_silver, "--today", "--loaded-at"),
@@ -150,13 +170,18 @@ _COMMANDS = {
     "audit-silver": (_audit_silver, "--today"),
     "audit-gold": (_audit_gold,),
     "append-customers": (_append_customers, "file"),
+    "update-customers": (_update_customers, "file", "--batch-no"),
     "merge-customers": (_merge_customers, "file", "--batch-no"),
     "merge-contacts": (_merge_contacts, "file", "--batch-no"),
     "replace-orders": (_replace_orders, "file", "--batch-no"),
-    "watch-sales": (_watch_sales, "feed_dir", "--every"),
+    "assign-keys": (_assign_keys, "--batch-no"),
+    "watch": (_watch, "feed_dir", "--feeds", "--every"),
+    "stream": (_stream, "stream", "data_dir", "--every"),
+    "snapshot-gold": (_snapshot_gold,),
     "export": (_export, "target"),
-    "report": (_report, "name", "--today", "--output"),
+    "report": (_report, "report", "--today", "--output"),
     "sql": (_sql, "statement", "--output"),
+    "compact": (_compact,),
 }
 
 
@@ -175,29 +200,3 @@ def _audit_status(report: DataFrame) -> int:
 def _merge_status(outcome: str) -> int:
     print(outcome)
     return FINDINGS if outcome == "refused" else 0
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="smeltery",
-        description="Turn raw CRM and ERP feeds into an audited star schema.",
-        epilog=f"A failed audit and a refused merge exit with status {FINDINGS}.",
-    )
-    parser.add_argument("--warehouse", required=True, help="folder that holds the stored tables")
-    parser.add_argument("--prefix", default="", help="start of every namespace's name")
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for name, (run, *arguments) in _COMMANDS.items():
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
-        for argument in arguments:
-            command.add_argument(argument, **_ARGUMENTS[argument])
-    return parser
-
-
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
-    options = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("smeltery").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("smeltery").getOrCreate()
-    return options.run(Warehouse(spark, options.warehouse, options.prefix), options) or 0

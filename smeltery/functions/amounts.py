@@ -16,6 +16,11 @@ def total(column: ColumnOrName) -> Column:
     return default_if_null(F.sum(column))
 
 
+def weighted_total(column: ColumnOrName, weight: str = "weight") -> Column:
+    """The :func:`total` of a group in which each row counts ``weight`` times."""
+    return total(F.col(weight) * as_column(column))
+
+
 def line_amount(quantity: ColumnOrName, unit_amount: ColumnOrName) -> Column:
     """Quantity times a unit price or cost, which may well exceed 32 bits."""
     return as_column(quantity).cast("long") * as_column(unit_amount)

@@ -11,16 +11,12 @@ from smeltery.functions import ColumnOrName, as_column
 def int_to_date(number: str) -> Column:
     """The day that the column named ``number`` spells as yyyymmdd; null if it spells none.
 
-    Arithmetic is several times faster than parsing text. The month is clamped and the day added
-    afterwards, so that building the date cannot fail wherever the optimizer moves it.
+    Building the date from its parts is about three times faster than parsing it as text.
     """
-    year, month, day = f"int({number} div 10000)", f"int({number} div 100 % 100)", f"{number} % 100"
-    candidate = f"date_add(make_date({year}, least(greatest({month}, 1), 12), 1), int({day}) - 1)"
+    year, month, day = f"{number} div 10000", f"{number} div 100 % 100", f"{number} % 100"
     return F.expr(
         f"""CASE WHEN {number} >= 10000000 AND {number} <= 99999999
-                  AND {month} >= 1 AND {month} <= 12
-                  AND {day} >= 1 AND ({day} <= 28 OR dayofmonth({candidate}) = {day})
-                 THEN {candidate} END"""
+                 THEN date(try_make_timestamp_ntz({year}, {month}, {day}, 0, 0, 0)) END"""
     )
 
 

@@ -1,5 +1,6 @@
 """Cleansing of keys and codes. "Space" always means U+0020; other white space is kept."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -18,6 +19,17 @@ def fold_key(column: ColumnOrName) -> Column:
     return F.upper(F.rtrim(column))
 
 
+def bare_key(column: ColumnOrName, prefix: str = "") -> Column:
+    """A key's letters and digits in upper case, less any ``prefix``; null if none remain.
+
+    This is far looser than :func:`fold_key`, and finds keys that only a person would call equal.
+    """
+    bare = F.regexp_replace(F.upper(column), r"[^\p{L}\p{N}]", "")
+    if prefix:
+        bare = F.regexp_replace(bare, f"^(?:{re.escape(prefix.upper())})++", "")
+    return blank_to_null(bare)
+
+
 def decode(
     column: ColumnOrName,
     labels: Mapping[str, str],

@@ -12,6 +12,9 @@ from smeltery.plans.gold import Star
 from smeltery.schemas import CONTACTS, STAGED_CONTACTS
 from smeltery.sources.dataset import read_table
 
+# Two spellings count as one name if they are at most this many edits apart.
+NAME_EDITS = 2
+
 
 def mailbox(email: str) -> Column:
     """The form in which addresses are compared. Placeholders without an ``@`` give null."""
@@ -23,29 +26,32 @@ def read_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(read_table(spark, data_dir, name) for name in (CONTACTS, STAGED_CONTACTS))
 
 
-def lookalikes_of(customers: DataFrame, max_edits: int) -> DataFrame:
+def lookalikes_of(customers: DataFrame, max_edits: int = NAME_EDITS) -> DataFrame:
     """Pairs of ids in the customer dimension with one birth date and country, and close names."""
     described = customers.where(f"country <> '{UNKNOWN}' AND first_name <> '' AND last_name <> ''")
     people = described.selectExpr(
-        "customer_id", "birthdate", "upper(country) AS country", "upper(first_name || ' ' || last_name) AS name"
+        "customer_id",
+        "birthdate",
+        "upper(country) AS country",
+        "upper(first_name || ' ' || last_name) AS name",
     )
     pairs = similar_pairs(people, "customer_id", ["birthdate", "country"], "name", max_edits)
     return pairs.toDF("customer_id_a", "customer_id_b", "distance")
 
 
 def clusters_of(contacts: DataFrame) -> DataFrame:
-    """Each customer number with its cluster: all numbers linked to it by chains of shared addresses.
+    """Each customer number with its cluster: all that chains of shared addresses link it to.
 
     ``cluster_id`` is the cluster's lowest number.
     """
     accounts = contacts.where("customerid IS NOT NULL").select(
         fold_key("customerid").alias("node"), mailbox("email").alias("mailbox")
     )
-    linked = connected_components(link_to_lowest(accounts.where("mailbox IS NOT NULL"), "node", "mailbox"))
+    links = link_to_lowest(accounts.where("mailbox IS NOT NULL"), "node", "mailbox")
     return (
         accounts.select("node")
         .distinct()
-        .join(linked, "node", "left")
+        .join(connected_components(links), "node", "left")
         .select(
             F.col("node").alias("customerid"),
             F.coalesce("lowest", "node").alias("cluster_id"),
@@ -54,7 +60,7 @@ def clusters_of(contacts: DataFrame) -> DataFrame:
     )
 
 
-def similar_customers(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+def similar_customers(spark: SparkSession, data_dir: str, max_edits: int = NAME_EDITS) -> DataFrame:
     """A dataset's pairs of customer ids that probably belong to one person."""
     return lookalikes_of(Star.of_dataset(spark, data_dir).customers, max_edits)
 

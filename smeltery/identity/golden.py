@@ -15,28 +15,27 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.functions.text import UNKNOWN, blank_to_null
-from smeltery.identity.duplicates import mailbox, read_contacts
-from smeltery.operators.columns import labelled, union_all
+from smeltery.functions.text import UNKNOWN, bare_key, blank_to_null
+from smeltery.identity.duplicates import NAME_EDITS, mailbox, read_contacts
+from smeltery.operators.columns import filter_computed, labelled, union_all
 from smeltery.operators.components import connected_components, link_to_lowest
 from smeltery.operators.joins import spread_join, without_keys_of
 from smeltery.operators.linkage import chance_agreement, with_match_probability
 from smeltery.operators.similarity import similar_pairs
 from smeltery.plans.silver import ERP_ID_PREFIX, read_silver, standardize_customers
 from smeltery.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS
-from smeltery.session import run_concurrently
+from smeltery.session import run_concurrently, side_by_side
 from smeltery.sources.dataset import read_table
 from smeltery.sources.scratch import materialize, materialize_counted
 
 # What the ERP enters when it does not know a birth date.
 PLACEHOLDER_BIRTHDATE = date(1900, 1, 1)
 
-# Names agree if at most this many edits apart. Strangers' names are taken to do so a few times as
-# often as they are equal.
-NAME_EDITS = 2
+# Strangers' names are taken to be close this many times as often as they are equal.
 CLOSE_NAMES_PER_EQUAL = 5
 
-EXACT_FIELDS = ["customer_number", "birthdate", "country", "gender"]
+NUMBER = "customer_number"
+EXACT_FIELDS = [NUMBER, "birthdate", "country", "gender"]
 MATCH_PROBABILITY = 0.9
 
 VOTED_DETAILS = ["name", "marital_status", "gender", "birthdate", "country"]
@@ -53,20 +52,22 @@ def master_records_of(
     raw_customers: DataFrame, demographics: DataFrame, locations: DataFrame, contacts: DataFrame
 ) -> Masters:
     """Resolve bronze customers, the two silver ERP tables and contacts into persons."""
-    contacts = contacts.withColumn("customer_number", _bare_number("customerid"))
-    accounts, count = materialize_counted(_accounts(raw_customers, demographics, locations, contacts))
+    contacts = contacts.withColumn(NUMBER, _bare_number("customerid"))
+    accounts, count = materialize_counted(
+        _accounts(raw_customers, demographics, locations, contacts)
+    )
     groups = connected_components(_matches(accounts, count, contacts))
     members = materialize(
         accounts.join(groups, F.col("account") == F.col("node"), "left").withColumn(
             "master_id", F.coalesce("lowest", "account")
         )
     )
-    links = members.select("account", "customer_id", "customer_number", "master_id")
+    links = members.select("account", "customer_id", NUMBER, "master_id")
     return Masters(_merge_accounts(members), links)
 
 
 def _merge_accounts(members: DataFrame) -> DataFrame:
-    """Each detail takes the value that most accounts have, which outvotes typos; then the newest."""
+    """Each detail takes the value of most accounts, which outvotes typos; then the newest."""
     texts = [F.col(name).cast("string") for name in VOTED_DETAILS]
     ballot = F.struct("votes", "created", "value")
     elected = (
@@ -86,7 +87,7 @@ def _merge_accounts(members: DataFrame) -> DataFrame:
     identifiers = members.groupBy("master_id").agg(
         F.count("*").alias("account_count"),
         F.min("customer_id").alias("customer_id"),
-        F.min("customer_number").alias("customer_number"),
+        F.min(NUMBER).alias(NUMBER),
         _newest("email", "contacted"),
     )
     return identifiers.join(elected, "master_id", "left")
@@ -94,8 +95,7 @@ def _merge_accounts(members: DataFrame) -> DataFrame:
 
 def _bare_number(name: str) -> Column:
     """A customer number without the prefixes, separators and padding that the sources add."""
-    compact = F.regexp_replace(F.upper(name), r"[^\p{L}\p{N}]", "")
-    return blank_to_null(F.regexp_replace(compact, f"^({ERP_ID_PREFIX})+", ""))
+    return bare_key(name, ERP_ID_PREFIX)
 
 
 def _known(name: str) -> Column:
@@ -105,47 +105,57 @@ def _known(name: str) -> Column:
 
 
 def _newest(name: str, time: str) -> Column:
-    """Aggregate: the latest non-null value. The value itself settles ties, so order is irrelevant."""
+    """Aggregate: the latest non-null value. Ties go to the highest, whatever the row order."""
     return F.max(F.when(F.isnotnull(name), F.struct(time, name)))[name].alias(name)
 
 
 def _accounts(
     raw_customers: DataFrame, demographics: DataFrame, locations: DataFrame, contacts: DataFrame
 ) -> DataFrame:
-    number = "customer_number"
-    birthdate = F.nullif(F.col("bdate"), F.lit(PLACEHOLDER_BIRTHDATE)).alias("birthdate")
-    facts = union_all(
-        [
-            demographics.select(_bare_number("cid").alias(number), birthdate, _known("gen").alias("gen")),
-            locations.select(_bare_number("cid").alias(number), _known("cntry").alias("country")),
-            contacts.select(
-                number, _known("name").alias("name"), F.lower(mailbox("email")).alias("email"), "updatedate"
-            ),
-        ]
+    """The CRM's accounts with what is known about their numbers, and the numbers that it lacks."""
+    crm, by_number = run_concurrently(
+        raw_customers.sparkSession,
+        materialize,
+        [_crm_accounts(raw_customers), _facts_by_number(demographics, locations, contacts)],
     )
-    by_number = materialize(
-        facts.dropna(subset=number)
-        .groupBy(number)
+    described = spread_join(crm, by_number, NUMBER, NUMBER)
+    crm_name = F.concat("first_name", F.lit(" "), "last_name")
+    return (
+        union_all([described, without_keys_of(by_number, crm, NUMBER)])
+        .withColumn("account", F.coalesce("account", NUMBER))
+        .withColumns({"name": F.coalesce(crm_name, "name"), "gender": F.coalesce("gender", "gen")})
+        .drop("gen")
+    )
+
+
+def _facts_by_number(
+    demographics: DataFrame, locations: DataFrame, contacts: DataFrame
+) -> DataFrame:
+    """One row per customer number, with what the ERP and the contacts say about it."""
+    erp_number = _bare_number("cid").alias(NUMBER)
+    birthdate = F.nullif(F.col("bdate"), F.lit(PLACEHOLDER_BIRTHDATE)).alias("birthdate")
+    email = F.lower(mailbox("email")).alias("email")
+    facts = [
+        demographics.select(erp_number, birthdate, _known("gen").alias("gen")),
+        locations.select(erp_number, _known("cntry").alias("country")),
+        contacts.select(NUMBER, _known("name").alias("name"), email, "updatedate"),
+    ]
+    return (
+        union_all(facts)
+        .transform(filter_computed, F.isnotnull(NUMBER))
+        .groupBy(NUMBER)
         .agg(
             *(F.min(name).alias(name) for name in ("birthdate", "gen", "country")),
             *(_newest(name, "updatedate") for name in ("name", "email")),
             F.max("updatedate").alias("contacted"),
         )
     )
-    crm = materialize(_crm_accounts(raw_customers))
-    crm_name = F.concat("first_name", F.lit(" "), "last_name")
-    return (
-        union_all([spread_join(crm, by_number, number, number), without_keys_of(by_number, crm, number)])
-        .withColumn("account", F.coalesce("account", number))
-        .withColumns({"name": F.coalesce(crm_name, "name"), "gender": F.coalesce("gender", "gen")})
-        .drop("gen")
-    )
 
 
 def _crm_accounts(raw_customers: DataFrame) -> DataFrame:
     """One account per id, or per number where there is no id, with the newest of each detail."""
     details = {
-        "customer_number": _bare_number("cst_key"),
+        NUMBER: _bare_number("cst_key"),
         "first_name": _known("cst_firstname"),
         "last_name": _known("cst_lastname"),
         "marital_status": _known("cst_marital_status"),
@@ -157,7 +167,10 @@ def _crm_accounts(raw_customers: DataFrame) -> DataFrame:
         standardize_customers(raw_customers)
         .withColumns(details)
         .groupBy(account, F.col("cst_id").alias("customer_id"))
-        .agg(*(_newest(name, "cst_create_date") for name in details), F.max("cst_create_date").alias("created"))
+        .agg(
+            *(_newest(name, "cst_create_date") for name in details),
+            F.max("cst_create_date").alias("created"),
+        )
         .where("account IS NOT NULL")
     )
 
@@ -165,19 +178,17 @@ def _crm_accounts(raw_customers: DataFrame) -> DataFrame:
 def _matches(accounts: DataFrame, count: int, contacts: DataFrame) -> DataFrame:
     """Edges ``a``, ``b`` between the accounts that very probably belong to one person."""
     fields = ["name", *EXACT_FIELDS]
-    comparable = accounts.select("account", *(F.upper(F.col(name).cast("string")).alias(name) for name in fields))
-    holders = accounts.groupBy("customer_number").agg(F.min("account").alias("account"))
-    addresses = contacts.select("customer_number", mailbox("email").alias("value")).distinct()
-    mailboxes = spread_join(addresses, holders, "customer_number", "customer_number", "inner")
+    as_text = [F.upper(F.col(name).cast("string")).alias(name) for name in fields]
+    comparable = accounts.select("account", *as_text)
     values = materialize(
         comparable.unpivot("account", fields, "field", "value")
-        .unionByName(labelled(mailboxes.select("account", "value"), field="mailbox"))
+        .unionByName(labelled(_mailboxes(accounts, contacts), field="mailbox"))
         .dropna()
     )
-    pairs, chance = run_concurrently(
+    pairs, chance = side_by_side(
         accounts.sparkSession,
-        lambda step: step(),
-        [lambda: _compare(_candidates(comparable, values), comparable), lambda: chance_agreement(values)],
+        lambda: _compare(_candidates(comparable, values), comparable),
+        lambda: chance_agreement(values),
     )
     if "name" in chance:
         chance["name"] = min(chance["name"] * CLOSE_NAMES_PER_EQUAL, 0.5)
@@ -185,12 +196,21 @@ def _matches(accounts: DataFrame, count: int, contacts: DataFrame) -> DataFrame:
     return scored.where(F.col("probability") >= MATCH_PROBABILITY)
 
 
+def _mailboxes(accounts: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Every address that a number has had, as a ``value`` of its first ``account``."""
+    holders = accounts.groupBy(NUMBER).agg(F.min("account").alias("account"))
+    addresses = contacts.select(NUMBER, mailbox("email").alias("value")).distinct()
+    return spread_join(addresses, holders, NUMBER, NUMBER, "inner").select("account", "value")
+
+
 def _candidates(comparable: DataFrame, values: DataFrame) -> DataFrame:
     """Pairs worth comparing. Accounts with an equal value meet its first holder, not each other."""
-    telling = values.where("field IN ('mailbox', 'customer_number', 'name')")
-    namesakes = comparable.selectExpr("account", "'namesake' AS field", "birthdate || name AS value")
-    shared = telling.unionByName(namesakes.dropna()).selectExpr("account", "field || ':' || value AS clue")
-    sharing = link_to_lowest(shared, "account", "clue")
+    telling = values.where(F.col("field").isin("mailbox", NUMBER, "name"))
+    clues = [
+        telling.selectExpr("account", "field || ':' || value AS clue"),
+        comparable.selectExpr("account", "'namesake:' || birthdate || name AS clue").dropna(),
+    ]
+    sharing = link_to_lowest(union_all(clues), "account", "clue")
 
     spellings = comparable.groupBy("birthdate", "name").agg(F.min("account").alias("account"))
     alike = similar_pairs(spellings, "account", ["birthdate"], "name", NAME_EDITS)
@@ -214,5 +234,5 @@ def _compare(candidates: DataFrame, comparable: DataFrame) -> DataFrame:
 def golden_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dataset's customers as one master record per person, with the number of accounts merged."""
     silver, raw_customers = read_silver(spark, data_dir), read_table(spark, data_dir, CUSTOMERS)
-    contacts = read_contacts(spark, data_dir)
-    return master_records_of(raw_customers, silver[DEMOGRAPHICS], silver[LOCATIONS], contacts).records
+    erp = silver[DEMOGRAPHICS], silver[LOCATIONS]
+    return master_records_of(raw_customers, *erp, read_contacts(spark, data_dir)).records

@@ -7,16 +7,16 @@ is that late rows are dropped without notice; :func:`skipped_customer_rows` list
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.incremental.arrivals import replace_keys
 from smeltery.incremental.staging import Delivery, deliveries, stage
+from smeltery.operators.columns import report_rows, stamp_load_time
 from smeltery.operators.joins import spread_join, with_keys_of
-from smeltery.operators.merge import latest_mark, replace_groups, rows_after_mark
+from smeltery.operators.merge import latest_mark, rows_after_mark
 from smeltery.plans.bronze import bronze_table
-from smeltery.plans.silver import cleanse_customers
-from smeltery.schemas import CUSTOMERS, INT, SILVER, STAGED_CUSTOMERS, extended
+from smeltery.plans.silver import cleanse_customers, read_tracked, silver_table, tracked_table
+from smeltery.schemas import CUSTOMERS, DATE, INT, STAGED_CUSTOMERS, columns
 from smeltery.sources.dataset import read_table
-from smeltery.sources.divisions import by_key
 from smeltery.sources.scratch import materialize
-from smeltery.sources.tables import StoredTable
 from smeltery.sources.warehouse import Warehouse
 
 MARK_COLUMN = "cst_create_date"
@@ -29,34 +29,61 @@ def append_customers(warehouse: Warehouse, delivery: Delivery) -> None:
     bronze.append(rows_after_mark(staged, bronze.read(), MARK_COLUMN))
 
 
-def tracked_customers(warehouse: Warehouse) -> StoredTable:
-    """``silver.customers_by_batch``: silver customers, each with the batch that brought the row.
-
-    On first use the table is filled from bronze, as batch 0.
-    """
-    table = warehouse.table("silver", "customers_by_batch", extended(SILVER[CUSTOMERS], batch_no=INT))
-    if not table.exists():
+def start_silver_customers(warehouse: Warehouse) -> None:
+    """Cleanse bronze customers into silver, unless a load has done so."""
+    silver = silver_table(warehouse, CUSTOMERS)
+    if not silver.exists():
         loaded = bronze_table(warehouse, CUSTOMERS).read()
-        table.replace(cleanse_customers(loaded).withColumn("batch_no", F.lit(0)))
-    return table
+        silver.replace(stamp_load_time(cleanse_customers(loaded)))
 
 
-def append_customers_through_silver(warehouse: Warehouse, delivery: Delivery, batch_no: int) -> None:
-    """Like :func:`append_customers`, and cleanse just the appended rows into silver.
+def append_customers_through_silver(
+    warehouse: Warehouse, delivery: Delivery, batch_no: int
+) -> None:
+    """Like :func:`append_customers`, and cleanse just the appended rows into silver customers.
 
     An appended row is newer than every stored one, so it simply replaces its customer's row.
     Bronze commits last: until it has, a rerun finds the same mark and redoes the same change.
     """
-    bronze, silver = bronze_table(warehouse, CUSTOMERS), tracked_customers(warehouse)
+    start_silver_customers(warehouse)
+    bronze = bronze_table(warehouse, CUSTOMERS)
     staged = stage(warehouse, CUSTOMERS, delivery)
-    appended = bronze.write(rows_after_mark(staged, bronze.read(), MARK_COLUMN))
-    newest = cleanse_customers(bronze.read(appended)).withColumn("batch_no", F.lit(batch_no))
-    silver.rewrite(
-        lambda stored: replace_groups(stored, newest, "cst_id", nulls_match=True),
-        touching=newest,
-        division=by_key(silver, "cst_id"),
+    written = bronze.write(rows_after_mark(staged, bronze.read(), MARK_COLUMN))
+    appended = bronze.read(written)
+    newest = stamp_load_time(cleanse_customers(appended).withColumn("batch_no", F.lit(batch_no)))
+    replace_keys(tracked_table(warehouse, CUSTOMERS), newest, "cst_id", keys_like=appended)
+    bronze.commit(added=written)
+
+
+def rows_left_out(loaded: DataFrame, staged: DataFrame) -> DataFrame:
+    """The ``staged`` rows that loading batch by batch would drop, worked out without loading.
+
+    Each has its batch's ``mark``, a ``reason``, and whether its customer is thereby lost for good.
+    """
+    created, mark = F.col(MARK_COLUMN), F.col("mark")
+    marked = spread_join(staged, _batch_marks(loaded, staged), "batch_no", "batch_no", "inner")
+    skipped = marked.where(created.isNull() | (created <= mark))
+    stored_ids = loaded.select("cst_id").union(marked.where(created > mark).select("cst_id"))
+    saved = with_keys_of(stored_ids, staged, "cst_id").distinct().withColumn("saved", F.lit(True))
+    reason = F.when(created < mark, "older").when(created == mark, "same_day").otherwise("no_date")
+    return spread_join(skipped, materialize(saved), "cst_id", "cst_id", keys_like=staged).select(
+        "batch_no",
+        "cst_id",
+        "cst_key",
+        created,
+        mark,
+        reason.alias("reason"),
+        F.expr("cst_id IS NOT NULL AND saved IS NULL").alias("customer_lost"),
     )
-    bronze.commit(added=appended)
+
+
+def _batch_marks(loaded: DataFrame, staged: DataFrame) -> DataFrame:
+    """One row per delivery. Its newest row is appended or exceeded, so bounds every later mark."""
+    mark, marks = latest_mark(loaded, MARK_COLUMN).first().mark, []
+    for batch_no, newest in sorted(staged.groupBy("batch_no").agg(F.max(MARK_COLUMN)).collect()):
+        marks.append({"batch_no": batch_no, "mark": mark})
+        mark = max(mark, newest or mark)
+    return report_rows(staged.sparkSession, marks, columns(batch_no=INT, mark=DATE))
 
 
 def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -76,9 +103,10 @@ def append_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver customers after every delivery has been carried into them without a rebuild."""
     warehouse = _loaded_warehouse(spark, data_dir)
+    start_silver_customers(warehouse)
     for batch_no, rows in deliveries(spark, data_dir, STAGED_CUSTOMERS):
         append_customers_through_silver(warehouse, rows, batch_no)
-    return tracked_customers(warehouse).read()
+    return read_tracked(warehouse, CUSTOMERS)
 
 
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,38 +121,6 @@ def incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze_table(warehouse, CUSTOMERS).read()
 
 
-def rows_left_out(loaded: DataFrame, staged: DataFrame) -> DataFrame:
-    """The ``staged`` rows that loading batch by batch would drop, worked out without loading.
-
-    Each has its batch's ``mark``, a ``reason``, and whether its customer is thereby lost for good.
-    """
-    created, mark = F.col(MARK_COLUMN), F.col("mark")
-    marked = spread_join(staged, _batch_marks(loaded, staged), "batch_no", "batch_no", "inner")
-    skipped = marked.where(created.isNull() | (created <= mark))
-    stored_ids = loaded.select("cst_id").union(marked.where(created > mark).select("cst_id"))
-    saved = with_keys_of(stored_ids, staged, "cst_id").distinct().withColumn("saved", F.lit(True))
-    reason = F.when(created.isNull(), "no_date").when(created == mark, "same_day").otherwise("older")
-    return spread_join(skipped, materialize(saved), "cst_id", "cst_id", keys_like=staged).select(
-        "batch_no",
-        "cst_id",
-        "cst_key",
-        created,
-        mark,
-        reason.alias("reason"),
-        F.expr("cst_id IS NOT NULL AND saved IS NULL").alias("customer_lost"),
-    )
-
-
-def _batch_marks(loaded: DataFrame, staged: DataFrame) -> DataFrame:
-    """A batch's newest row is appended or already exceeded, so it bounds every later mark."""
-    newest = staged.groupBy("batch_no").agg(F.max(MARK_COLUMN).alias("newest"))
-    batches = newest.agg(F.collect_list(F.struct("batch_no", "newest")).alias("batches"))
-    earlier = F.expr("array_max(filter(batches, other -> other.batch_no < batch_no).newest)")
-    first_mark = latest_mark(loaded, MARK_COLUMN).scalar()
-    each = batches.select("batches", F.explode("batches.batch_no").alias("batch_no"))
-    return materialize(each.select("batch_no", F.greatest(first_mark, earlier).alias("mark")))
-
-
 def skipped_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged customer rows that the high-water mark leaves out, and why."""
     loaded, staged = (read_table(spark, data_dir, name) for name in (CUSTOMERS, STAGED_CUSTOMERS))

@@ -7,11 +7,12 @@ from smeltery.functions.amounts import default_if_null
 from smeltery.incremental.merges import merge_customers
 from smeltery.incremental.staging import deliveries
 from smeltery.operators.ordering import assign_keys
-from smeltery.operators.versions import keep_first
+from smeltery.operators.versions import join_as_of, keep_first
 from smeltery.plans.silver import (
     CUSTOMER_TIE_BREAK,
     cleanse_customers,
     silver_customers,
+    silver_sales,
     standardize_customers,
 )
 from smeltery.schemas import BIGINT, CUSTOMERS, INT, SILVER, STAGED_CUSTOMERS, columns, text_columns
@@ -37,11 +38,12 @@ def extend_key_map(warehouse: Warehouse, customers: DataFrame, batch_no: int) ->
     ids = customers.select(F.col("cst_id").alias("customer_id")).dropna().distinct()
     # Narrowing the map to the batch first spares it a shuffle whenever the batch is small.
     taken = known.join(ids, "customer_id", "left_semi")
-    new_ids = ids.join(taken, "customer_id", "left").where("customer_key IS NULL").select("customer_id")
+    new_ids = ids.join(taken, "customer_id", "left").where("customer_key IS NULL")
     last_key = known.agg(default_if_null(F.max("customer_key"))).scalar()
-    numbered = assign_keys(new_ids, ["customer_id"], "position")
     key_map.append(
-        numbered.withColumns({"customer_key": F.col("position") + last_key, "batch_no": F.lit(batch_no)})
+        assign_keys(new_ids.select("customer_id"), ["customer_id"], "position")
+        .withColumn("customer_key", F.col("position") + last_key)
+        .withColumn("batch_no", F.lit(batch_no))
     )
 
 
@@ -52,10 +54,11 @@ def customer_versions(raw: DataFrame) -> DataFrame:
     """
     details = text_columns(SILVER[CUSTOMERS])
     dated = raw.dropna(subset=["cst_id", "cst_create_date"])
-    daily = standardize_customers(keep_first(dated, ["cst_id", "cst_create_date"], CUSTOMER_TIE_BREAK))
+    daily = keep_first(dated, ["cst_id", "cst_create_date"], CUSTOMER_TIE_BREAK)
     in_time = Window.partitionBy("cst_id").orderBy("cst_create_date")
     state = F.struct(*details)
-    changes = daily.withColumn("same", F.lag(state).over(in_time).eqNullSafe(state)).where("NOT same")
+    is_change = ~F.lag(state).over(in_time).eqNullSafe(state)
+    changes = standardize_customers(daily).withColumn("is_change", is_change).where("is_change")
     return changes.select(
         "cst_id",
         F.row_number().over(in_time).alias("version_no"),
@@ -65,13 +68,24 @@ def customer_versions(raw: DataFrame) -> DataFrame:
     )
 
 
+def with_customer_as_of(sales: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each silver line with the one of :func:`customer_versions` that held on its order date.
+
+    The star always shows today's customer, so a change rewrites past totals. These never change.
+    """
+    lines = sales.select("sls_ord_num", "sls_cust_id", "sls_order_dt", "sls_sales")
+    shown = versions.select("cst_id", "version_no", "valid_from", "cst_marital_status", "cst_gndr")
+    return join_as_of(lines, shown, "sls_cust_id", "cst_id", "sls_order_dt", "valid_from")
+
+
 def changed_rows(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """The rows of ``new`` that were ``inserted`` or ``updated``, with their ``changed_columns``.
 
     Both snapshots have one row per ``key``. Values are compared exactly, and null equals null.
     """
     before = F.col("before")
-    paired = new.join(old.select(F.struct("*").alias("before")), before[key].eqNullSafe(F.col(key)), "left")
+    same_key = before[key].eqNullSafe(F.col(key))
+    paired = new.join(old.select(F.struct("*").alias("before")), same_key, "left")
     differing = [F.when(~before[name].eqNullSafe(F.col(name)), name) for name in new.columns]
     return paired.select(
         *new.columns,
@@ -95,6 +109,11 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_versions(read_table(spark, data_dir, CUSTOMERS).unionByName(staged))
 
 
+def sales_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dataset's sales lines with their customer's details as they were on the order date."""
+    return with_customer_as_of(silver_sales(spark, data_dir), customer_history(spark, data_dir))
+
+
 def diff_customer_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver customers that merging the staged deliveries adds or changes."""
     merged = cleanse_customers(merge_customers(spark, data_dir))

@@ -7,10 +7,17 @@ from smeltery.functions.amounts import default_if_null, total
 from smeltery.functions.dates import month_of
 from smeltery.functions.text import fold_key
 from smeltery.incremental.staging import Delivery, deliveries, stage
+from smeltery.operators.columns import stamp_load_time
 from smeltery.operators.joins import with_keys_of
 from smeltery.operators.merge import add_totals, replace_groups
-from smeltery.plans.silver import cleanse_sales, silver_sales
-from smeltery.schemas import BIGINT, DATE, INT, SALES, SILVER, STAGED_SALES, TEXT, columns, extended
+from smeltery.plans.silver import (
+    cleanse_sales,
+    read_tracked,
+    silver_sales,
+    silver_table,
+    tracked_table,
+)
+from smeltery.schemas import BIGINT, DATE, INT, SALES, STAGED_SALES, TEXT, columns, extended
 from smeltery.sources.divisions import by_key, by_month
 from smeltery.sources.tables import Batch, StoredTable
 from smeltery.sources.warehouse import Warehouse
@@ -18,29 +25,27 @@ from smeltery.sources.warehouse import Warehouse
 TOTALS_KEY = ["order_month", "product_number"]
 MEASURES = ["line_count", "quantity", "sales_amount"]
 TOTALS = columns(order_month=DATE, product_number=TEXT, **dict.fromkeys(MEASURES, BIGINT))
-
-
-def monthly_sales_table(warehouse: Warehouse) -> StoredTable:
-    """``silver.sales_by_month``: silver sales in one folder per order month, with their batch."""
-    return warehouse.table("silver", "sales_by_month", extended(SILVER[SALES], batch_no=INT))
+LEDGER = extended(TOTALS, order_key=TEXT, batch_no=INT)
 
 
 def start_monthly_sales(warehouse: Warehouse, sales: DataFrame) -> None:
-    """Store cleansed ``sales`` by month as batch 0, unless an earlier run has done so."""
-    lines = sales.withColumn("batch_no", F.lit(0))
-    monthly_sales_table(warehouse).create_if_absent(lines, by_month("sls_order_dt"))
+    """Store cleansed ``sales`` in silver, by order month, unless a load has stored some."""
+    table = silver_table(warehouse, SALES)
+    table.create_if_absent(stamp_load_time(sales), by_month("sls_order_dt"))
 
 
 def replace_orders(warehouse: Warehouse, delivery: Delivery, batch_no: int) -> None:
-    """Replace the orders that a delivery names, in one step. Lines without an order are added.
+    """Replace in silver the orders that a delivery names, in one step. Other lines are added.
 
-    Only the months that lose or gain lines are rewritten; finding them reads two columns.
+    Only the months that lose or gain lines are rewritten; finding them reads two columns. Lines
+    that another load has stored undivided are divided by month on the way.
     """
-    table, batch = monthly_sales_table(warehouse), Batch("orders", batch_no)
+    table, batch = tracked_table(warehouse, SALES), Batch("orders", batch_no)
     if table.includes(batch):
         return
     order = fold_key("sls_ord_num")
-    lines = cleanse_sales(stage(warehouse, SALES, delivery)).withColumn("batch_no", F.lit(batch_no))
+    cleansed = cleanse_sales(stage(warehouse, SALES, delivery))
+    lines = stamp_load_time(cleansed.withColumn("batch_no", F.lit(batch_no)))
     table.rewrite(
         lambda stored: replace_groups(stored, lines, order),
         touching=with_keys_of(table.read(), lines, order).unionByName(lines),
@@ -56,14 +61,18 @@ def monthly_totals_table(warehouse: Warehouse) -> StoredTable:
 
 def order_ledger(warehouse: Warehouse) -> StoredTable:
     """``silver.order_ledger``: what each order has added to the totals, or taken back from them."""
-    return warehouse.table("silver", "order_ledger", extended(TOTALS, order_key=TEXT, batch_no=INT))
+    return warehouse.table("silver", "order_ledger", LEDGER)
+
 
+def start_monthly_totals(warehouse: Warehouse, sales: DataFrame, load_no: int = 0) -> None:
+    """Open the ledger and the totals with the cleansed ``sales`` of a full load, once.
 
-def start_monthly_totals(warehouse: Warehouse, sales: DataFrame) -> None:
-    """Open the ledger and the totals with cleansed ``sales``, unless an earlier run has."""
+    A higher ``load_no`` says that sales have been loaded afresh, and both tables start over.
+    """
     ledger, totals = order_ledger(warehouse), monthly_totals_table(warehouse)
-    ledger.create_if_absent(_ledger_entries(sales).withColumn("batch_no", F.lit(None)))
-    totals.create_if_absent(_net(ledger.read(), TOTALS_KEY))
+    load = Batch("full_load", load_no)
+    ledger.replace(_ledger_entries(sales).withColumn("batch_no", F.lit(None)), batch=load)
+    totals.replace(_net(ledger.read(), TOTALS_KEY), batch=load)
 
 
 def correct_monthly_totals(warehouse: Warehouse, delivery: Delivery, batch_no: int) -> None:
@@ -88,6 +97,14 @@ def correct_monthly_totals(warehouse: Warehouse, delivery: Delivery, batch_no: i
     )
 
 
+def apply_resent_orders(warehouse: Warehouse, delivery: Delivery, batch_no: int) -> None:
+    """Apply a delivery both to the loaded silver sales and to their monthly totals."""
+    sales = silver_table(warehouse, SALES)
+    start_monthly_totals(warehouse, sales.read(), sales.full_loads())
+    correct_monthly_totals(warehouse, delivery, batch_no)
+    replace_orders(warehouse, delivery, batch_no)
+
+
 def _ledger_entries(sales: DataFrame) -> DataFrame:
     return sales.select(
         month_of("sls_order_dt").alias("order_month"),
@@ -110,7 +127,7 @@ def replace_resent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     start_monthly_sales(warehouse, silver_sales(spark, data_dir))
     for batch_no, rows in deliveries(spark, data_dir, STAGED_SALES):
         replace_orders(warehouse, rows, batch_no)
-    return monthly_sales_table(warehouse).read()
+    return read_tracked(warehouse, SALES)
 
 
 def update_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:

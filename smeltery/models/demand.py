@@ -16,6 +16,7 @@ from smeltery.functions import number_array
 from smeltery.functions.amounts import total
 from smeltery.functions.dates import month_number
 from smeltery.functions.text import fold_key
+from smeltery.operators.columns import filter_computed
 from smeltery.plans.gold import Star
 from smeltery.sources.scratch import materialize, materialize_counted
 
@@ -65,13 +66,13 @@ def forecast_of(star: Star, cutoff: date) -> DataFrame:
 
 
 def _monthly_series(star: Star, cutoff: date) -> tuple[DataFrame, list[float]]:
-    """Per category the arrays ``own`` before the cutoff and ``actual`` after; and ``own`` summed."""
+    """Per category the arrays ``own`` before the cutoff and ``actual`` after; and ``overall``."""
     month = month_number("order_date") - month_number(F.lit(cutoff))
     counts = materialize(
-        star.sales("category_id", "order_date", "quantity")
+        star.weighted_sales("category_id", "order_date", "quantity")
+        .transform(filter_computed, F.expr("category_id IS NOT NULL AND order_date IS NOT NULL"))
         .groupBy(fold_key("category_id").alias("category_id"), month.alias("month"), "quantity")
-        .agg(F.count("order_date").alias("lines"))
-        .where("category_id IS NOT NULL AND lines > 0")
+        .agg(F.sum("weight").alias("lines"))
         .fillna(0, ["quantity"])
     )
     usual = counts.where("month < 0").agg(F.percentile("quantity", 0.999, F.col("lines"))).scalar()

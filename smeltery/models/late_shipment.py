@@ -2,11 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.models.logistic import learn_probability
-from smeltery.plans.gold import Star
+from smeltery.operators.checks import any_of
+from smeltery.operators.columns import filter_computed
+from smeltery.plans.gold import Star, bind_sales
+from smeltery.plans.silver import SALES_DATES
+from smeltery.schemas import SALES
 
 # What is known at order time: the days allowed, the destination and the season's workload.
 LEVELS = {"terms": 62, "destination": 1024, "season": 12}
@@ -20,18 +24,24 @@ LINE_COLUMNS = ["order_number", "product_key", "customer_key", "order_date", "du
 
 
 def late_risk_of(star: Star, cutoff: date) -> DataFrame:
-    """Each fully dated fact row ordered from ``cutoff`` on, with the ``probability`` of ``is_late``.
+    """Each fully dated fact row ordered from ``cutoff`` on, with its ``probability`` of lateness.
 
     The model learns only from lines that had shipped by then, so ``is_late`` is a fair test of it.
     """
-    lines = (
-        star.sales(*LINE_COLUMNS, "ship_date", "country")
-        .dropna(subset=["order_date", "ship_date", "due_date"])
-        .withColumn("is_late", F.col("ship_date") > F.col("due_date"))
-        .withColumns({name: F.expr(feature) for name, feature in FEATURES.items()})
-    )
-    shipped = lines.where(F.greatest("order_date", "ship_date") < cutoff)
-    upcoming = lines.where(F.col("order_date") >= cutoff)
+    wanted = [*LINE_COLUMNS, "ship_date", "country"]
+    dimensions = star.lookup_tables(wanted)
+    is_dated = ~any_of(map(F.isnull, SALES_DATES))
+
+    def lines_where(condition: Column) -> DataFrame:
+        chosen = filter_computed(star.silver[SALES], is_dated & condition)
+        return (
+            bind_sales(chosen, *dimensions, wanted)
+            .withColumn("is_late", F.col("ship_date") > F.col("due_date"))
+            .withColumns({name: F.expr(feature) for name, feature in FEATURES.items()})
+        )
+
+    shipped = lines_where(F.greatest("sls_order_dt", "sls_ship_dt") < cutoff)
+    upcoming = lines_where(F.col("sls_order_dt") >= cutoff)
     probability = learn_probability(shipped, "is_late", ["log_days_allowed"], LEVELS)
     return upcoming.select(*LINE_COLUMNS, "is_late", probability.alias("probability"))
 

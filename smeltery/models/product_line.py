@@ -48,5 +48,5 @@ def suggested_lines_of(products: DataFrame) -> DataFrame:
 
 
 def infer_product_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggested lines for a dataset's products without one, and for a held-out fifth of the rest."""
+    """Suggested lines for a dataset's products without one, and a held-out fifth of the rest."""
     return suggested_lines_of(Star.of_dataset(spark, data_dir).dim_product)

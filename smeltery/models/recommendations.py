@@ -18,6 +18,8 @@ from smeltery.operators.versions import current_rows, top_per_group
 from smeltery.plans.silver import silver_products, silver_sales
 from smeltery.sources.scratch import materialize
 
+LIST_LENGTH = 10
+
 # Each purchase is related to this many that follow it, and each product keeps this many relatives.
 FOLLOWING_PURCHASES = 4
 RELATIVES = 12
@@ -27,7 +29,9 @@ POPULARITY_DISCOUNT = 0.35
 RUN_LENGTH = 512
 
 
-def recommendations_of(sales: DataFrame, products: DataFrame, cutoff: date, limit: int) -> DataFrame:
+def recommendations_of(
+    sales: DataFrame, products: DataFrame, cutoff: date, limit: int = LIST_LENGTH
+) -> DataFrame:
     """For each buyer before ``cutoff``, ``limit`` current products that only others had bought.
 
     A buyer gets fewer only if there are no more such products. ``rec_rank`` 1 is the best.
@@ -62,10 +66,11 @@ def recommendations_of(sales: DataFrame, products: DataFrame, cutoff: date, limi
 
 
 def _first_purchases(sales: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
-    current = current_rows(products, "prd_end_dt").select(fold_key("prd_key").alias("product_number"))
-    lines = sales.where("sls_cust_id IS NOT NULL").withColumn("product_number", fold_key("sls_prd_key"))
+    current = current_rows(products, "prd_end_dt").withColumn("product_number", fold_key("prd_key"))
     return (
-        with_keys_of(lines, current, "product_number")
+        sales.where("sls_cust_id IS NOT NULL")
+        .withColumn("product_number", fold_key("sls_prd_key"))
+        .transform(with_keys_of, materialize(current.select("product_number")), "product_number")
         .groupBy(F.col("sls_cust_id").alias("customer_id"), "product_number")
         .agg(F.min("sls_order_dt").alias("day"))
         .where(F.col("day") < cutoff)
@@ -95,7 +100,8 @@ def _relatives(purchases: DataFrame, sizes: DataFrame, popularity: DataFrame) ->
         weighed = spread_join(weighed, buyers, side, "product", "inner", keys_like=together)
     affinity = f"shared / product_buyers / pow(relative_buyers, {POPULARITY_DISCOUNT}) AS affinity"
     related = weighed.selectExpr("product", "relative", affinity)
-    closest = top_per_group(related, ["product"], [F.desc("affinity"), "relative"], RELATIVES, "rank")
+    closest_first = [F.desc("affinity"), "relative"]
+    closest = top_per_group(related, ["product"], closest_first, RELATIVES, "rank")
     return materialize(closest.drop("rank"))
 
 
@@ -113,7 +119,7 @@ def _best_sellers(sizes: DataFrame, catalogue: DataFrame, limit: int) -> DataFra
 
 
 def recommend_products(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 7, 1), limit: int = 10
+    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 7, 1), limit: int = LIST_LENGTH
 ) -> DataFrame:
     """For each of a dataset's buyers, the current products that they are likeliest to try next."""
     sales, products = silver_sales(spark, data_dir), silver_products(spark, data_dir)

@@ -26,7 +26,7 @@ FEATURES = {
 
 
 def repeat_chances_of(sales: DataFrame, cutoff: date) -> DataFrame:
-    """For each buyer before ``cutoff``, the ``probability`` that they ``bought`` in the next 180 days.
+    """For each buyer before ``cutoff``, the ``probability`` that they ``bought`` within 180 days.
 
     The model learns from two earlier days whose outcomes were known by the cutoff: the latest such
     day, and the same day of the year before, which has the same season ahead of it.

@@ -14,9 +14,10 @@ from smeltery.sources.dataset import SNAPSHOT_DATE
 from smeltery.sources.scratch import materialize_measured
 
 MEASURES = ["recency_days", "order_count", "sales_amount"]
+SEGMENTS = 5
 
 
-def segments_of(habits: DataFrame, segments: int, seed: int = 0) -> DataFrame:
+def segments_of(habits: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
     """``habits`` with a ``segment`` from 0. None is empty, unless too few buyers differ.
 
     The measures are compared as standardized logarithms, so that neither money nor a few very large
@@ -66,7 +67,7 @@ def _fill_up(
 
 
 def customer_segments(
-    spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DATE, segments: int = 5
+    spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DATE, segments: int = SEGMENTS
 ) -> DataFrame:
     """A dataset's buyers, clustered by recency, frequency and spending."""
     return segments_of(buying_habits(silver_sales(spark, data_dir), today), segments)

@@ -6,12 +6,14 @@ A comparison with null flags nothing unless the check says otherwise.
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from smeltery.functions.amounts import default_if_null, line_amount
 from smeltery.functions.text import has_outer_space
+from smeltery.operators.columns import filter_computed
 from smeltery.operators.joins import spread_join
 from smeltery.sources.scratch import materialize
 
@@ -65,7 +67,7 @@ def is_out_of_order(earlier: str, later: Sequence[str]) -> Column:
 
 def order_violations(rows: DataFrame, earlier: str, later: Sequence[str]) -> DataFrame:
     """Rows in which ``earlier`` is after any of the ``later`` columns."""
-    return rows.where(is_out_of_order(earlier, later))
+    return filter_computed(rows, is_out_of_order(earlier, later))
 
 
 def is_bad_amount(amount: str, quantity: str, price: str) -> Column:
@@ -80,17 +82,33 @@ def amount_violations(rows: DataFrame, amount: str, quantity: str, price: str) -
     return rows.where(is_bad_amount(*names)).select(names).distinct().orderBy(names)
 
 
-def orphans(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+class Orphans(NamedTuple):
+    """The offending ``rows``, and the number of fact rows among which they were found."""
+
+    rows: DataFrame
+    rows_checked: int
+
+
+def orphans(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> Orphans:
     """Fact rows that lack a row in any dimension, with the columns of the dimensions they have.
 
-    ``dimensions`` maps the name of each key, the same in fact and dimension, to the dimension.
+    ``dimensions`` maps the name of each integer key, the same in fact and dimension, to the
+    dimension. The whole fact meets only the keys; other columns are fetched for the orphans alone.
     """
-    # The whole fact meets only the keys; the wide columns are fetched for the orphans alone.
     marked, marks = fact, [f"_has_{key}" for key in dimensions]
     for mark, (key, dimension) in zip(marks, dimensions.items()):
-        keys = dimension.select(key, F.lit(True).alias(mark)).distinct()
-        marked = spread_join(marked, keys, key, key, keys_like=fact)
-    found = described = materialize(marked.where(any_of(map(F.isnull, marks))).drop(*marks))
+        marked = _mark_known_keys(marked, dimension.select(key).distinct(), key, mark)
+    checked = Observation()
+    counted = marked.observe(checked, F.count("*").alias("rows"))
+    found = described = materialize(counted.where(any_of(map(F.isnull, marks))).drop(*marks))
     for key, dimension in dimensions.items():
         described = spread_join(described, dimension, key, key, keys_like=found)
-    return described
+    return Orphans(described, checked.get["rows"])
+
+
+def _mark_known_keys(rows: DataFrame, keys: DataFrame, key: str, mark: str) -> DataFrame:
+    """Add ``mark``: true if ``keys`` has the row's key, else null. Gapless keys need no join."""
+    count, low, high = keys.agg(F.count(key), F.min(key), F.max(key)).first()
+    if count == 0 or count == high - low + 1:
+        return rows.withColumn(mark, F.when(F.col(key).between(low, high), True))
+    return spread_join(rows, keys.withColumn(mark, F.lit(True)), key, key)

@@ -13,7 +13,9 @@ from smeltery.functions import ColumnOrName, as_column
 from smeltery.schemas import LOAD_TIME
 
 
-def conform(rows: DataFrame, schema: StructType, widths: Mapping[str, int] | None = None) -> DataFrame:
+def conform(
+    rows: DataFrame, schema: StructType, widths: Mapping[str, int] | None = None
+) -> DataFrame:
     """``rows`` with exactly the columns and types of ``schema``, bound by name.
 
     Text longer than its entry in ``widths`` fails the job rather than being cut.
@@ -35,6 +37,16 @@ def project(rows: DataFrame, sources: Mapping[str, ColumnOrName]) -> DataFrame:
     return rows.select([as_column(source).alias(name) for name, source in sources.items()])
 
 
+def filter_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Like ``rows.where(condition)``, for a condition on columns that are costly to compute.
+
+    Spark would push the filter below their computation by copying it into every use. That repeats
+    the work, and can make a stage's generated code too large for the JVM to compile. It does not
+    push down an ``explode``, which keeps a row if its array has an element.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(1))))).drop("_kept")
+
+
 def trim_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """``rows`` without outer spaces in the named columns."""
     return rows.withColumns({name: F.trim(name) for name in names})
@@ -70,4 +82,5 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def report_rows(spark: SparkSession, records: Iterable[Mapping], schema: StructType) -> DataFrame:
     """The few lines of a job's report as a DataFrame, built without starting Python workers."""
     text = json.dumps(list(records), default=lambda moment: moment.isoformat())
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(schema))))
+    parsed = F.from_json(F.lit(text), ArrayType(schema))
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))

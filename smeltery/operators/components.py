@@ -19,7 +19,7 @@ def link_to_lowest(members: DataFrame, node: str, shared: str) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the edges ``a``, ``b``, with the ``lowest`` node and ``size`` of its component.
+    """Each ``node`` of the edges ``a``, ``b``, with its component's ``lowest`` node and ``size``.
 
     In each step every node takes the label of whichever neighbour, or itself, hashes lowest, and
     nodes with one label merge. The graph shrinks by a constant factor whatever its shape, so even
@@ -42,7 +42,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         onward = final.withColumnRenamed("label", "onward")
         followed = spread_join(labels, onward, "label", "node")
         final = materialize(followed.select("node", F.coalesce("onward", "label").alias("label")))
-    summaries = final.groupBy("label").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
+    summaries = final.groupBy("label").agg(
+        F.min("node").alias("lowest"), F.count("*").alias("size")
+    )
     return spread_join(final, summaries, "label", "label", "inner").drop("label")
 
 
@@ -54,4 +56,5 @@ def _simplified(edges: DataFrame, one: str, other: str) -> DataFrame:
 def _lowest_hashing_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     lower_end = f"if(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b)"
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS offer")
-    return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64("offer", F.lit(seed))).alias("label"))
+    lowest_offer = F.min_by("offer", F.xxhash64("offer", F.lit(seed)))
+    return offers.groupBy("node").agg(lowest_offer.alias("label"))

@@ -40,7 +40,7 @@ class Baskets:
         self.count: int = measured["baskets"]
 
     def frequent_sets(self, min_baskets: int, max_size: int | None = None) -> list[DataFrame]:
-        """The sets that at least ``min_baskets`` baskets contain: single items, then pairs, and so on.
+        """The sets in at least ``min_baskets`` baskets: single items, then pairs, and so on.
 
         Each DataFrame has the sorted array ``items`` and the number of ``baskets``. There are
         always at least two.
@@ -49,9 +49,11 @@ class Baskets:
         if self._oversized_count:
             ordinary = spread_join(ordinary, self._oversized, "basket", "basket", "left_anti")
             members = spread_join(self._lines, self._oversized, "basket", "basket", "inner")
-            oversized = _OversizedBaskets(materialize(members.distinct()), self._oversized_count, min_baskets)
+            oversized = _OversizedBaskets(members.distinct(), self._oversized_count, min_baskets)
 
-        contents = materialize(ordinary.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("later")).drop("basket"))
+        # Each occurrence of a set, at first the empty one, has its basket's ``later`` items.
+        all_items = F.sort_array(F.collect_set("item")).alias("later")
+        contents = materialize(ordinary.groupBy("basket").agg(all_items).drop("basket"))
         growing = contents.withColumn("items", F.slice("later", 1, 0))
         levels: list[DataFrame] = []
         for size in count(1):
@@ -65,7 +67,8 @@ class Baskets:
             if size == max_size or (size > 1 and number <= size):
                 return [level.select("items", "baskets") for level in levels]
             extensible = found.where(F.size("later") > 0)
-            growing = spread_join(extensible, frequent.select("items"), "items", "items", "left_semi")
+            sets = frequent.select("items")
+            growing = spread_join(extensible, sets, "items", "items", "left_semi")
             if size > 1:
                 growing = materialize(growing)
 
@@ -81,8 +84,11 @@ class _OversizedBaskets:
     """The distinct ``basket``, ``item`` and basket ``lines`` of the oversized baskets."""
 
     def __init__(self, members: DataFrame, baskets: int, min_baskets: int):
-        self._members, self._baskets, self._min_baskets = members, baskets, min_baskets
-        self._spread = materialize(members.groupBy("item").agg(F.count("*").alias("oversized")))
+        self._baskets, self._min_baskets = baskets, min_baskets
+        self._members = materialize(members)
+        self._item_counts = materialize(
+            self._members.groupBy("item").agg(F.count("*").alias("oversized"))
+        )
 
     def add_to(self, ordinary_counts: DataFrame, levels: list[DataFrame]) -> DataFrame:
         """Complete the next level's counts. ``oversized`` is the part that these baskets add.
@@ -97,11 +103,14 @@ class _OversizedBaskets:
                 candidates = candidates.union(self._own_candidates(levels)).distinct()
             own_counts = self._count(candidates)
         else:
-            own_counts = self._spread.select(F.array("item").alias("items"), "oversized")
+            own_counts = self._item_counts.select(F.array("item").alias("items"), "oversized")
         return (
             union_all([ordinary_counts, own_counts])
             .groupBy("items")
-            .agg((total("baskets") + total("oversized")).alias("baskets"), total("oversized").alias("oversized"))
+            .agg(
+                (total("baskets") + total("oversized")).alias("baskets"),
+                total("oversized").alias("oversized"),
+            )
         )
 
     def _count(self, candidates: DataFrame) -> DataFrame:
@@ -109,7 +118,8 @@ class _OversizedBaskets:
         each_item = F.explode("items").alias("item")
         complete = F.col("present") == F.size("items")
         rarest = materialize(
-            spread_join(candidates.select("items", each_item), self._spread, "item", "item", "inner")
+            candidates.select("items", each_item)
+            .transform(spread_join, self._item_counts, "item", "item", "inner")
             .groupBy("items")
             .agg(F.min_by("item", "oversized").alias("item"), F.count("*").alias("present"))
             .where(complete)
@@ -130,22 +140,22 @@ class _OversizedBaskets:
             return self._own_pairs()
         frequent_here = F.col("oversized") >= self._min_baskets
         steps = levels[1].where(frequent_here).selectExpr("items[0] AS last", "items[1] AS next")
-        grown = spread_join(levels[-1].where(frequent_here), steps, F.element_at("items", -1), "last", "inner")
+        largest = levels[-1].where(frequent_here)
+        grown = spread_join(largest, steps, F.element_at("items", -1), "last", "inner")
         return grown.select(F.array_append("items", F.col("next")).alias("items"))
 
     def _own_pairs(self) -> DataFrame:
         """Pairs that may be frequent in these baskets alone, found by prefix filtering.
 
         Two items that share n baskets still share one after each has given up its n - 1 largest,
-        so the very largest baskets yield no pairs. The others are paired in tiles of bounded width.
+        so the very largest baskets yield no pairs. The rest are paired in tiles of bounded width.
         """
-        largest_first = [F.desc("lines"), "basket"]
-        spared = top_per_group(self._members, ["item"], largest_first, self._min_baskets - 1, "rank")
+        largest_first, given_up = [F.desc("lines"), "basket"], self._min_baskets - 1
+        spared = top_per_group(self._members, ["item"], largest_first, given_up, "rank")
         rest = self._members.join(spared, ["basket", "item"], "left_anti")
         tiles = F.ceil(F.col("lines") / ORDINARY_LINES)
         firsts = rest.select("basket", "item", F.pmod(F.xxhash64("item"), tiles).alias("tile"))
-        seconds = rest.select(
-            "basket", F.col("item").alias("other"), F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
-        )
+        every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
+        seconds = rest.select("basket", F.col("item").alias("other"), every_tile)
         pairs = firsts.join(seconds.hint("merge"), ["basket", "tile"]).where("item < other")
         return pairs.select(F.array("item", "other").alias("items"))

@@ -84,10 +84,11 @@ def spread_join(
     if how != "inner" and (how != "left" or also is not None):
         hot_right = []  # A copied left row could not tell whether it has matched in another slice.
 
-    sliced_left = _sliced(left, "_left_slice", key.isin(hot_left) | key.isNull(), key.isin(hot_right))
-    sliced_right = _sliced(
-        right, "_right_slice", other.isin(hot_right), other.isin(hot_left) | other.isNull()
-    )
+    def is_hot_left(value: Column) -> Column:
+        return value.isin(hot_left) | value.isNull()
+
+    sliced_left = _sliced(left, "_left_slice", is_hot_left(key), copied=key.isin(hot_right))
+    sliced_right = _sliced(right, "_right_slice", other.isin(hot_right), copied=is_hot_left(other))
     same_slice = F.col("_left_slice") == F.col("_right_slice")
     joined = sliced_left.join(sliced_right, condition & same_slice, how)
     if how == "left" and hot_right:
@@ -140,12 +141,17 @@ def without_keys_of(
     return spread_join(rows, keys, key, "key", "left_anti", nulls_match=nulls_match)
 
 
+def comparable_key(rows: DataFrame, name: str) -> Column:
+    """A key column in the form that lookups compare: text folded, numbers as they are."""
+    return fold_key(name) if name in text_columns(rows.schema) else F.col(name)
+
+
 def enrich(
     rows: DataFrame,
     lookup: DataFrame,
     key: str,
     lookup_key: str,
-    wanted: Sequence[str],
+    wanted: Sequence[ColumnOrName],
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add the ``wanted`` columns of every matching ``lookup`` row, or nulls if none matches.
@@ -153,6 +159,11 @@ def enrich(
     Text keys match ignoring case and trailing spaces; null matches nothing. A key that is on
     several lookup rows multiplies the rows that use it.
     """
-    comparable = fold_key if lookup_key in text_columns(lookup.schema) else F.col
-    entries = lookup.select(comparable(lookup_key).alias("_lookup_key"), *wanted)
-    return spread_join(rows, entries, comparable(key), "_lookup_key", keys_like=keys_like)
+    entries = lookup.select(comparable_key(lookup, lookup_key).alias("_lookup_key"), *wanted)
+    return spread_join(rows, entries, comparable_key(rows, key), "_lookup_key", keys_like=keys_like)
+
+
+def count_matches(lookup: DataFrame, key: str, wanted: Sequence[str] = ()) -> DataFrame:
+    """How many ``matches`` :func:`enrich` finds for each ``key``, per value of ``wanted``."""
+    entries = lookup.groupBy(comparable_key(lookup, key).alias("key"), *wanted)
+    return entries.agg(F.count("*").alias("matches"))

@@ -17,13 +17,15 @@ def chance_agreement(values: DataFrame) -> dict[str, float]:
     return dict(counts.groupBy("field").agg(rate).collect())
 
 
-def with_match_probability(pairs: DataFrame, chance: Mapping[str, float], records: int) -> DataFrame:
+def with_match_probability(
+    pairs: DataFrame, chance: Mapping[str, float], records: int
+) -> DataFrame:
     """Candidate ``pairs`` with the ``probability`` that both records describe the same thing.
 
     ``pairs`` has a boolean per field of ``chance``: whether the records agree on it, or null if one
-    lacks it. Expectation maximization learns how many of all possible pairs of ``records`` match and
-    how often matches agree. It needs only the count of each pattern of agreement, and there are at
-    most 3 ** fields of those.
+    lacks it. Expectation maximization learns how many of all possible pairs of ``records`` match
+    and how often matches agree. It needs only the count of each pattern of agreement, and there are
+    at most 3 ** fields of those.
     """
     fields = list(chance)
     patterns = {tuple(row[:-1]): row[-1] for row in pairs.groupBy(fields).count().collect()}
@@ -53,6 +55,6 @@ def with_match_probability(pairs: DataFrame, chance: Mapping[str, float], record
 
     odds = F.lit(prior_odds())
     for field in fields:
-        agrees = F.col(field)
-        odds *= F.when(agrees, evidence(field, True)).when(~agrees, evidence(field, False)).otherwise(1)
+        agrees, if_so, if_not = F.col(field), evidence(field, True), evidence(field, False)
+        odds *= F.when(agrees, if_so).when(~agrees, if_not).otherwise(1)
     return pairs.withColumn("probability", odds / (1 + odds))

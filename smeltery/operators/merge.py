@@ -16,7 +16,7 @@ EARLIEST_MARK = date(1900, 1, 1)
 
 
 class MergeConflict(ValueError):
-    """Several source rows match one target row. ``keys`` has each ``key`` and its ``batch_rows``."""
+    """Several source rows match one target row. ``keys`` has ``key`` and ``batch_rows``."""
 
     def __init__(self, keys: DataFrame, count: int):
         super().__init__(f"{count} stored key(s) are on more than one row of the batch")
@@ -57,21 +57,24 @@ def upsert(
 
     change = F.col("_change")
     changes = source.select(keyed, F.struct(*updated).alias("_change"))
-    values = {name: F.when(change.isNull(), F.col(name)).otherwise(change[name]) for name in updated}
+    values = {
+        name: F.when(change.isNull(), F.col(name)).otherwise(change[name]) for name in updated
+    }
     kept = spread_join(target, changes, key, "key").withColumns(values).drop("_change")
     inserted = spread_join(source, matched.select("key"), key, "key", "left_anti")
     return kept.unionByName(inserted.select(target.columns))
 
 
-def replace_groups(
-    target: DataFrame, source: DataFrame, key: ColumnOrName, nulls_match: bool = False
-) -> DataFrame:
+def replace_groups(target: DataFrame, source: DataFrame, key: ColumnOrName) -> DataFrame:
     """All of ``source``, and the rows of ``target`` whose key ``source`` does not mention."""
-    return without_keys_of(target, source, key, nulls_match).unionByName(source)
+    return without_keys_of(target, source, key).unionByName(source)
 
 
 def recompute_groups(
-    target: DataFrame, arrived: DataFrame, key: ColumnOrName, resolve: Callable[[DataFrame], DataFrame]
+    target: DataFrame,
+    arrived: DataFrame,
+    key: ColumnOrName,
+    resolve: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """``target`` in which each key that has ``arrived`` rows is worked out again. Null is a key.
 

@@ -32,11 +32,15 @@ def values_at_ranks(
     )
     in_band = Window.partitionBy("_band").orderBy(value)
     last_rank = F.col("_rows_before") + F.col("_rows_through")
+    found = [
+        F.min(F.when(last_rank >= F.expr(rank), F.col(value))).alias(name)
+        for name, rank in ranks.items()
+    ]
     return (
         counts.withColumn("_rows_through", F.sum("_rows").over(in_band))
         .join(bands, "_band")
         .groupBy(*keys)
-        .agg(*(F.min(F.when(last_rank >= F.expr(rank), F.col(value))).alias(name) for name, rank in ranks.items()))
+        .agg(*found)
     )
 
 

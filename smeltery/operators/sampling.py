@@ -13,7 +13,7 @@ BUCKETS = 1024
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
-    """Draw ``size`` rows of each stratum, or all it has, without replacement and with equal chances.
+    """Draw ``size`` rows of each stratum, or all it has, evenly and without replacement.
 
     Adds ``draw_no``, counted from 1 in each stratum, and ``stratum_rows``. Chance comes from hashes
     of the values, so the sample does not depend on row order; yet each of several identical rows
@@ -38,9 +38,13 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
         .groupBy("_place", *rows.columns)
         .agg(F.count("*").alias("_copies"))
     )
-    picks = _draw(candidates, ["_place"], rows.columns, size, seed).withColumnRenamed("draw_no", "_pick")
     others = [name for name in rows.columns if name not in strata]
-    return picks.join(drawn, ["_place", "_pick"]).select(*strata, "draw_no", "stratum_rows", *others)
+    return (
+        _draw(candidates, ["_place"], rows.columns, size, seed)
+        .withColumnRenamed("draw_no", "_pick")
+        .join(drawn, ["_place", "_pick"])
+        .select(*strata, "draw_no", "stratum_rows", *others)
+    )
 
 
 def _draw(
@@ -54,7 +58,8 @@ def _draw(
     """
     seeded = groups.withColumn("_luck", F.xxhash64(F.lit(seed), F.to_json(F.struct(*identity))))
     contenders = top_per_group(seeded, within, [F.expr(_wait("1")), *identity], size, "draw_no")
-    members = contenders.withColumn("_copy", F.expr(f"explode(sequence(1, int(least(_copies, {size}))))"))
+    each_copy = F.expr(f"explode(sequence(1, int(least(_copies, {size}))))")
+    members = contenders.withColumn("_copy", each_copy)
     finish = F.expr(f"aggregate(sequence(1, _copy), 0D, (waited, nth) -> waited + {_wait('nth')})")
     return top_per_group(members, within, [finish, *identity, "_copy"], size, "draw_no")
 

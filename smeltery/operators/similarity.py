@@ -5,19 +5,29 @@ unchanged in any close text, slightly shifted at most. Texts meet in an equi-joi
 triples, and only those that meet are compared (after Li, Deng, Wang and Feng, "Pass-Join", 2011).
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from itertools import combinations_with_replacement, product
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.joins import across_all_cores
+from smeltery.operators.joins import across_all_cores, spread_join
 from smeltery.sources.scratch import materialize
 
+# In a block with no more texts than this, length alone narrows a text's partners to fewer than it
+# would have signatures, so its length is its only signature.
+TINY_BLOCK = 32
+
 _INTACT_PARTS = 3
 
-# How much longer the edited text is, which parts are intact, and how far each of them has moved.
-_Variant = tuple[int, tuple[int, ...], tuple[int, ...]]
+
+class _Variant(NamedTuple):
+    """How much ``longer`` an edited text is, which parts are ``intact``, and their ``shifts``."""
+
+    longer: int
+    intact: tuple[int, ...] = ()
+    shifts: tuple[int, ...] = ()
 
 
 def similar_pairs(
@@ -28,14 +38,15 @@ def similar_pairs(
     An edit inserts, deletes or replaces one character. ``distance`` is the pair's fewest edits.
     Rows with a null in any of the named columns match nothing.
     """
-    complete = rows.dropna(subset=[identity, *block, text])
-    entries = complete.select(F.col(identity).alias("id"), F.struct(*block).alias("block"), F.col(text).alias("text"))
-    entries = across_all_cores(materialize(entries.distinct()))
+    complete = rows.dropna(subset=[identity, *block, text]).select(identity, F.struct(*block), text)
+    entries = _with_block_sizes(materialize(complete.toDF("id", "block", "text").distinct()))
 
     edited = _edited_variants(max_edits)
-    unedited = {(0, intact, (0,) * _INTACT_PARTS) for _, intact, _ in edited}
-    originals = _signatures(entries, unedited, max_edits).toDF("other_id", "other_block", "other_text", "signature")
-    # Spark's size estimate misses the expansion into signatures, so it must not decide to broadcast.
+    unedited = {_Variant(0, variant.intact, (0,) * _INTACT_PARTS) for variant in edited}
+    originals = _signatures(entries, unedited, max_edits).toDF(
+        "other_id", "other_block", "other_text", "signature"
+    )
+    # Spark's size estimate misses the expansion into signatures, so it must not choose a broadcast.
     met = _signatures(entries, edited, max_edits).join(originals.hint("merge"), "signature")
     return (
         met.where("id <> other_id AND block = other_block")
@@ -46,6 +57,14 @@ def similar_pairs(
     )
 
 
+def _with_block_sizes(entries: DataFrame) -> DataFrame:
+    """The entries that are not alone in their block, each with the ``block_size``."""
+    block = F.xxhash64("block")
+    sizes = entries.groupBy(block.alias("hash")).agg(F.count("*").alias("block_size"))
+    shared = materialize(sizes.where("block_size > 1"))
+    return spread_join(across_all_cores(entries), shared, block, "hash", "inner", keys_like=entries)
+
+
 def _edited_variants(max_edits: int) -> set[_Variant]:
     """What up to ``max_edits`` edits can do to a text's parts, if they do not shorten it."""
     parts = range(max_edits + _INTACT_PARTS)
@@ -55,21 +74,32 @@ def _edited_variants(max_edits: int) -> set[_Variant]:
         intact = tuple(part for part in parts if part not in spoiled)[-_INTACT_PARTS:]
         shifts = tuple(sum(growth for part, growth in edits if part < kept) for kept in intact)
         if (longer := sum(growth for _, growth in edits)) >= 0:
-            variants.add((longer, intact, shifts))
+            variants.add(_Variant(longer, intact, shifts))
     return variants
 
 
-def _signatures(entries: DataFrame, variants: Iterable[_Variant], max_edits: int) -> DataFrame:
+def _signatures(entries: DataFrame, variants: Collection[_Variant], max_edits: int) -> DataFrame:
     """Each entry once per variant, with the hash of what that variant says the original held."""
-    listed = ", ".join(f"array{(longer, *intact, *shifts)}" for longer, intact, shifts in sorted(variants))
-    parts = max_edits + _INTACT_PARTS
-    pieces = []
+    lengths_only = {_Variant(variant.longer) for variant in variants}
+    is_tiny = F.col("block_size") <= TINY_BLOCK
+    applicable = F.when(is_tiny, _as_arrays(lengths_only)).otherwise(_as_arrays(variants))
+
+    parts, pieces = max_edits + _INTACT_PARTS, []
     for nth in range(1, _INTACT_PARTS + 1):
-        part, shift = f"variant[{nth}]", f"variant[{nth + _INTACT_PARTS}]"
-        start, end = f"int({part} * original div {parts})", f"int(({part} + 1) * original div {parts})"
+        part, shift = f"get(variant, {nth})", f"get(variant, {nth + _INTACT_PARTS})"
+        start, end = (f"int(({part} + {step}) * original div {parts})" for step in (0, 1))
         pieces += [part, f"substring(text, {start} + {shift} + 1, {end} - {start})"]
+    signature = F.xxhash64("block", "original", *map(F.expr, pieces))
     return (
-        entries.selectExpr("*", "length(text) AS length", f"explode(array({listed})) AS variant")
+        entries.withColumn("length", F.length("text"))
+        .withColumn("variant", F.explode(applicable))
         .withColumn("original", F.expr("length - variant[0]"))
-        .selectExpr("id", "block", "text", f"xxhash64(block, original, {', '.join(pieces)}) AS signature")
+        .select("id", "block", "text", signature.alias("signature"))
     )
+
+
+def _as_arrays(variants: Collection[_Variant]) -> Column:
+    """A constant array with the numbers of each variant, in the order of its fields."""
+    listed = ((longer, *intact, *shifts) for longer, intact, shifts in sorted(variants))
+    arrays = (f"array({', '.join(map(str, numbers))})" for numbers in listed)
+    return F.expr(f"array({', '.join(arrays)})")

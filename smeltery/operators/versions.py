@@ -33,8 +33,8 @@ def top_per_group(
     Spark applies such a limit, up to 1,000, in every task before the shuffle. A hot key therefore
     sends on only ``limit`` rows per task.
     """
-    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by)))
-    return ranked.where(F.col(rank) <= limit)
+    in_order = Window.partitionBy(*keys).orderBy(*order_by)
+    return rows.withColumn(rank, F.row_number().over(in_order)).where(F.col(rank) <= limit)
 
 
 def keep_latest(

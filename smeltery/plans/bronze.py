@@ -1,17 +1,30 @@
 """Bronze: the six feeds, typed but otherwise as delivered."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.amounts import total
-from smeltery.operators.columns import count_null_cells, report_rows, union_all
-from smeltery.plans.loading import refresh_layer, write_measured
-from smeltery.schemas import BIGINT, BRONZE, DOUBLE, FEED_LINES, SALES, TEXT, columns, text_columns
+from smeltery.operators.columns import count_null_cells, labelled, report_rows
+from smeltery.plans.loading import Written, refresh_layer, write_measured
+from smeltery.schemas import (
+    BIGINT,
+    BRONZE,
+    DOUBLE,
+    FEED_LINES,
+    REJECTED_LINE,
+    SALES,
+    TEXT,
+    columns,
+    text_columns,
+)
 from smeltery.sources import feeds
 from smeltery.sources.dataset import read_table
+from smeltery.sources.lines import LineFormat, is_data_line
 from smeltery.sources.tables import StoredTable
 from smeltery.sources.warehouse import Warehouse
 
+LINE_FORMATS = {feed: LineFormat(schema) for feed, schema in BRONZE.items()}
+
 REPORT = columns(
     table_name=TEXT,
     row_count=BIGINT,
@@ -29,7 +42,7 @@ def bronze_table(warehouse: Warehouse, feed: str) -> StoredTable:
 
 def quarantine_table(warehouse: Warehouse) -> StoredTable:
     """``bronze.rejected_lines``: the feed lines that could not be loaded, each with its reason."""
-    return warehouse.table("bronze", "rejected_lines", feeds.REJECTED_LINE)
+    return warehouse.table("bronze", "rejected_lines", REJECTED_LINE)
 
 
 def refresh_bronze(
@@ -44,34 +57,46 @@ def refresh_bronze(
     Raises:
         LoadError: naming the table that failed. Bronze is then as it was before.
     """
-    spark = warehouse.spark
     tables = {feed: bronze_table(warehouse, feed) for feed in BRONZE}
     quarantine, quarantined = quarantine_table(warehouse), []
 
-    def write(feed: str) -> tuple[list[str], dict]:
-        schema = BRONZE[feed]
-        scanned = feeds.scan_feed(spark, feed_dir, feed)
+    def write(feed: str) -> Written:
+        scanned = feeds.scan_feed(warehouse.spark, feed_dir, feed)
         if not allow_missing and scanned.isEmpty():
             raise FileNotFoundError(f"no file of this feed under {feed_dir}")
-        checked = feeds.check_lines(feeds.number_lines(scanned), schema)
-        set_aside, rejects = write_measured(
-            quarantine, feeds.rejected_lines(checked, feed), rejected_lines=F.count("*")
-        )
+        parsed = feeds.parse_feed(scanned, LINE_FORMATS[feed])
         if strict:
-            feeds.require_no_rejects(quarantine.read(set_aside))
-        quarantined.extend(set_aside)
-        folders, measures = write_measured(
+            parsed.require_no_rejects()
+        rejected = labelled(parsed.rejected, feed=feed)
+        set_aside = write_measured(quarantine, rejected, rejected_lines=F.count("*"))
+        quarantined.extend(set_aside.folders)
+        loaded = write_measured(
             tables[feed],
-            feeds.accepted_rows(checked, schema),
+            parsed.rows,
             row_count=F.count("*"),
-            null_cells=count_null_cells(schema.names),
-            text_chars=sum(total(F.length(name)) for name in text_columns(schema)),
+            null_cells=count_null_cells(BRONZE[feed].names),
+            text_chars=sum(total(F.length(name)) for name in text_columns(BRONZE[feed])),
         )
-        return folders, measures | rejects
+        return Written(loaded.folders, loaded.measures | set_aside.measures)
 
     report = refresh_layer("bronze", tables, write)
     quarantine.start_over(quarantined)
-    return report_rows(spark, report, REPORT)
+    return report_rows(warehouse.spark, report, REPORT)
+
+
+def fits_its_feed() -> Column:
+    """Whether a ``line`` fits the table that its ``feed`` names; null for any other feed."""
+    return F.coalesce(
+        *(F.when(F.col("feed") == feed, form.fits()) for feed, form in LINE_FORMATS.items())
+    )
+
+
+def rejected_lines_of(lines: DataFrame) -> DataFrame:
+    """The numbered ``lines`` of any feeds that a load would set aside, each with its ``reason``."""
+    reason = F.coalesce(
+        *(F.when(F.col("feed") == feed, form.reason()) for feed, form in LINE_FORMATS.items())
+    )
+    return lines.where(is_data_line() & ~fits_its_feed()).withColumn("reason", reason)
 
 
 def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +108,7 @@ def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_bulk_load(spark: SparkSession, data_dir: str, feed: str = SALES) -> DataFrame:
     """The typed rows of one feed, read from a dataset's delivered files."""
     scanned = feeds.scan_feed(spark, feeds.restore_feeds(spark, data_dir, feed), feed)
-    checked = feeds.check_lines(feeds.number_lines(scanned), BRONZE[feed])
-    return feeds.accepted_rows(checked, BRONZE[feed])
+    return feeds.parse_feed(scanned, LINE_FORMATS[feed]).rows
 
 
 def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,11 +116,6 @@ def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The reasons, in order, are ``field_count``, ``bad_integer``, ``bad_date`` and ``too_long``.
     """
-    lines = read_table(spark, data_dir, FEED_LINES)
-    rejected = union_all(
-        feeds.rejected_lines(feeds.check_lines(lines.where(F.col("feed") == feed), schema), feed)
-        for feed, schema in BRONZE.items()
-    )
     quarantine = quarantine_table(Warehouse.scratch(spark))
-    quarantine.replace(rejected)
+    quarantine.replace(rejected_lines_of(read_table(spark, data_dir, FEED_LINES)))
     return quarantine.read()

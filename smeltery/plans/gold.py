@@ -7,13 +7,15 @@ valid only together with the dimensions it was built from.
 
 from collections.abc import Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.functions.amounts import default_if_null
 from smeltery.functions.text import prefer
 from smeltery.operators.columns import project
-from smeltery.operators.joins import enrich
+from smeltery.operators.joins import count_matches, enrich
 from smeltery.operators.ordering import assign_keys
 from smeltery.operators.versions import current_rows
 from smeltery.plans.silver import read_silver
@@ -62,7 +64,22 @@ CUSTOMER_ORDER = ["customer_id", "country", "gender", "birthdate"]
 PRODUCT_ORDER = ["start_date", "upper(rtrim(product_number))", *list(PRODUCT_COLUMNS)[:-1]]
 
 
-def join_customer_sources(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+class Link(NamedTuple):
+    """How a dimension joins sales: ``sales_column`` holds its natural key."""
+
+    sales_column: str
+    natural_key: str
+    surrogate_key: str
+
+
+TO_PRODUCT = Link("sls_prd_key", "product_number", "product_key")
+TO_CUSTOMER = Link("sls_cust_id", "customer_id", "customer_key")
+LINKS = (TO_PRODUCT, TO_CUSTOMER)
+
+
+def join_customer_sources(
+    customers: DataFrame, demographics: DataFrame, locations: DataFrame
+) -> DataFrame:
     """Silver customers with their ERP rows and a ``gender``, for which the CRM is the master."""
     joined = enrich(customers, demographics, "cst_key", "cid", ["bdate", "gen"])
     joined = enrich(joined, locations, "cst_key", "cid", ["cntry"], keys_like=customers)
@@ -92,13 +109,18 @@ def bind_sales(
     A line is bound to the current product whatever its date, and has nulls where it finds none.
     """
     bound = sales
-    for dimension, key, natural_key in (
-        (products, "sls_prd_key", "product_number"),
-        (customers, "sls_cust_id", "customer_id"),
-    ):
-        taken = [name for name in wanted if name in dimension.columns]
-        bound = enrich(bound, dimension, key, natural_key, taken, keys_like=sales)
-    return project(bound, {name: FACT_COLUMNS.get(name, name) for name in wanted})
+    for link, dimension in zip(LINKS, (products, customers)):
+        taken = _columns_of(dimension, wanted)
+        bound = enrich(bound, dimension, link.sales_column, link.natural_key, taken, sales)
+    return _as_fact(bound, wanted)
+
+
+def _columns_of(dimension: DataFrame, wanted: Sequence[str]) -> list[str]:
+    return [name for name in dimension.columns if name in wanted]
+
+
+def _as_fact(lines: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    return project(lines, {name: FACT_COLUMNS.get(name, name) for name in wanted})
 
 
 class Star:
@@ -106,6 +128,7 @@ class Star:
 
     def __init__(self, silver: Layer):
         self.silver = silver
+        self.spark = silver[SALES].sparkSession
 
     @classmethod
     def of_dataset(cls, spark: SparkSession, data_dir: str) -> "Star":
@@ -144,22 +167,46 @@ class Star:
         """
         return bind_sales(self.silver[SALES], *self.lookup_tables(wanted), wanted)
 
-    def lookup_tables(self, wanted: Sequence[str]) -> list[DataFrame]:
-        """Stored products and customers with at least the ``wanted`` columns, built side by side.
+    def weighted_sales(self, *wanted: str) -> DataFrame:
+        """Like :meth:`sales`, for totals: each row stands for ``weight`` equal fact rows.
 
-        A dimension whose surrogate key is not wanted is spared the sort that numbering takes.
+        Dimension rows that agree on the named columns are counted instead of joined one by one.
+        A dimension that supplies no column matters only through the few keys that it repeats, so
+        sales are rarely shuffled to meet it.
         """
 
-        def build(key: str) -> DataFrame:
-            of_products = key == "product_key"
-            if key in wanted:
-                return self.dim_product if of_products else self.dim_customers
-            rows = self.products if of_products else self.customers
-            needed = {"product_number", "customer_id", *wanted}
-            return materialize(rows.select([name for name in rows.columns if name in needed]))
+        def counted(link: Link) -> DataFrame:
+            dimension = self._dimension(link, wanted)
+            taken = _columns_of(dimension, wanted)
+            matches = count_matches(dimension, link.natural_key, taken)
+            return materialize(matches if taken else matches.where("matches > 1"))
+
+        sales = self.silver[SALES]
+        lines = sales.withColumn("weight", F.lit(1))
+        for link, lookup in zip(LINKS, run_concurrently(self.spark, counted, LINKS)):
+            taken = _columns_of(lookup, [*wanted, "matches"])
+            lines = (
+                enrich(lines, lookup, link.sales_column, "key", taken, keys_like=sales)
+                .withColumn("weight", F.col("weight") * default_if_null("matches", 1))
+                .drop("matches")
+            )
+        return _as_fact(lines, [*wanted, "weight"])
+
+    def lookup_tables(self, wanted: Sequence[str]) -> list[DataFrame]:
+        """Stored products and customers, each with its share of the ``wanted`` columns."""
+
+        def stored(link: Link) -> DataFrame:
+            dimension = self._dimension(link, wanted)
+            needed = dimension.select(_columns_of(dimension, [link.natural_key, *wanted]))
+            return needed if link.surrogate_key in wanted else materialize(needed)
+
+        return run_concurrently(self.spark, stored, LINKS)
 
-        spark = self.silver[SALES].sparkSession
-        return run_concurrently(spark, build, ["product_key", "customer_key"])
+    def _dimension(self, link: Link, wanted: Sequence[str]) -> DataFrame:
+        """A dimension, which is spared the sort that numbering takes unless its key is wanted."""
+        if link.surrogate_key in wanted:
+            return self.dim_product if link is TO_PRODUCT else self.dim_customers
+        return self.products if link is TO_PRODUCT else self.customers
 
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
-"""What the full loads of bronze and of silver have in common."""
+"""What all full loads have in common."""
 
 import logging
 import time
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 
@@ -20,34 +21,41 @@ class LoadError(RuntimeError):
         self.table = table
 
 
-def write_measured(table: StoredTable, rows: DataFrame, **measures: Column) -> tuple[list[str], dict]:
-    """The uncommitted folders that hold ``rows``, and aggregates taken while they were written."""
-    written = Observation()
+class Written(NamedTuple):
+    """The ``folders`` of a write that is not committed yet, and ``measures`` of its rows."""
+
+    folders: list[str]
+    measures: dict
+
+
+def write_measured(table: StoredTable, rows: DataFrame, **measures: Column) -> Written:
+    """Write ``rows`` for ``table``, and take the named aggregates on the way."""
+    observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return table.write(rows.observe(written, *named)), written.get
+    return Written(table.write(rows.observe(observation, *named)), observation.get)
 
 
 def refresh_layer(
-    layer: str, tables: Mapping[str, StoredTable], write: Callable[[str], tuple[list[str], dict]]
+    layer: str, tables: Mapping[str, StoredTable], write: Callable[[str], Written]
 ) -> list[dict]:
     """Replace the contents of all ``tables``, and return one report record for each.
 
-    ``write`` takes a table's name and returns its new folders and its measures. The tables are
-    written side by side and switched over only when all are complete, so a load that fails leaves
-    the previous layer in place.
+    ``write`` takes a table's name. The tables are written side by side and switched over only when
+    all are complete, so a load that fails leaves the previous layer in place.
     """
 
-    def timed_write(name: str) -> tuple[list[str], dict]:
+    def timed_write(name: str) -> Written:
         started = time.monotonic()
         try:
             folders, measures = write(name)
         except Exception as cause:
             raise LoadError(f"{layer}.{name}", cause) from cause
-        return folders, {"table_name": name, **measures, "seconds": time.monotonic() - started}
+        seconds = time.monotonic() - started
+        return Written(folders, {"table_name": name, **measures, "seconds": seconds})
 
     spark = next(iter(tables.values())).spark
-    written = run_concurrently(spark, timed_write, tables)
-    for table, (folders, record) in zip(tables.values(), written):
-        table.start_over(folders)
-        log.info("loaded %s: %s", layer, record)
-    return [record for _, record in written]
+    writes = run_concurrently(spark, timed_write, tables)
+    for table, written in zip(tables.values(), writes):
+        table.start_over(written.folders)
+        log.info("loaded %s: %s", layer, written.measures)
+    return [written.measures for written in writes]

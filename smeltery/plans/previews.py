@@ -24,16 +24,19 @@ from smeltery.schemas import (
     TEXT_WIDTH,
     text_columns,
 )
-from smeltery.sources.dataset import SNAPSHOT_TIME, read_table
+from smeltery.sources.dataset import SNAPSHOT_DATE, SNAPSHOT_TIME, read_table
 from smeltery.sources.warehouse import Warehouse
 
 
+def _beside_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return silver.cleanse_beside_raw(table, read_table(spark, data_dir, table), SNAPSHOT_DATE)
+
+
 def _before_and_after(
     spark: SparkSession, data_dir: str, table: str, context: list[str], changed: list[str]
 ) -> DataFrame:
-    rows = silver.cleansed_beside_raw(spark, data_dir, table)
     pairs = [side for name in changed for side in (f"raw.{name} AS raw_{name}", name)]
-    return rows.selectExpr(*context, *pairs)
+    return _beside_raw(spark, data_dir, table).selectExpr(*context, *pairs)
 
 
 def trim_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +72,7 @@ def normalize_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_category_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw product key and the category id at its start."""
-    products = silver.cleansed_beside_raw(spark, data_dir, PRODUCTS)
+    products = _beside_raw(spark, data_dir, PRODUCTS)
     return products.selectExpr("prd_id", "raw.prd_key AS raw_prd_key", "cat_id")
 
 

@@ -10,6 +10,7 @@ from smeltery.plans.silver import refresh_silver
 from smeltery.plans.views import publish_star
 from smeltery.quality.gold_audit import run_gold_audit
 from smeltery.quality.silver_audit import run_silver_audit
+from smeltery.session import side_by_side
 from smeltery.sources.dataset import SNAPSHOT_DATE, SNAPSHOT_TIME
 from smeltery.sources.feeds import restore_feeds
 from smeltery.sources.warehouse import Warehouse
@@ -34,9 +35,12 @@ def refresh_all(
         "silver": refresh_silver(warehouse, today=today, loaded_at=loaded_at),
     }
     publish_star(warehouse)
-    reports["silver audit"] = run_silver_audit(warehouse, today=today)
-    reports["gold audit"] = run_gold_audit(warehouse)
-    return reports
+    silver_audit, gold_audit = side_by_side(
+        warehouse.spark,
+        lambda: run_silver_audit(warehouse, today=today),
+        lambda: run_gold_audit(warehouse),
+    )
+    return reports | {"silver audit": silver_audit, "gold audit": gold_audit}
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ has added to the raw rows are passed through.
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.amounts import default_if_null, repair_price, repair_sales
@@ -14,13 +14,14 @@ from smeltery.functions.dates import as_date, int_to_date, null_if_future
 from smeltery.functions.text import decode, fold_key, key_part, remove_chars, strip_prefix
 from smeltery.operators.columns import count_null_cells, report_rows, stamp_load_time, trim_columns
 from smeltery.operators.versions import derive_validity, keep_latest
-from smeltery.plans.loading import refresh_layer, write_measured
+from smeltery.plans.loading import Written, refresh_layer, write_measured
 from smeltery.schemas import (
     BIGINT,
     CATEGORIES,
     CUSTOMERS,
     DEMOGRAPHICS,
     DOUBLE,
+    INT,
     LOAD_TIME,
     LOCATIONS,
     PRODUCTS,
@@ -86,12 +87,17 @@ def close_product_versions(raw: DataFrame) -> DataFrame:
     return derive_validity(raw, product, "prd_start_dt", "prd_end_dt", PRODUCT_TIE_BREAK)
 
 
+def product_number(raw_key: str) -> Column:
+    """The end of a raw product key, by which sales know the product."""
+    return key_part(raw_key, 7)
+
+
 def cleanse_products(raw: DataFrame) -> DataFrame:
     """Every product version with its validity, and its key split into category and number."""
     cleansed = close_product_versions(raw).withColumns(
         {
             "cat_id": key_part("prd_key", 1, 5, replace=("-", "_")),
-            "prd_key": key_part("prd_key", 7),
+            "prd_key": product_number("prd_key"),
             "prd_cost": default_if_null("prd_cost", 0),
             "prd_line": decode("prd_line", PRODUCT_LINES),
             "prd_start_dt": as_date("prd_start_dt"),
@@ -138,22 +144,35 @@ def cleanse(table: str, raw: DataFrame, today: date | None = None) -> DataFrame:
     return rules[table](raw)
 
 
+def cleanse_beside_raw(table: str, raw: DataFrame, today: date | None = None) -> DataFrame:
+    """Like :func:`cleanse`, and each row carries the row it came from as the struct ``raw``."""
+    return cleanse(table, raw.withColumn("raw", F.struct("*")), today)
+
+
 def read_silver(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DATE) -> Layer:
     """The six cleansed tables of a dataset folder, computed when they are read."""
     return {name: cleanse(name, raw, today) for name, raw in read_bronze(spark, data_dir).items()}
 
 
-def cleansed_beside_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A silver table in which each row carries the bronze row it came from, as struct ``raw``."""
-    raw = read_table(spark, data_dir, table)
-    return cleanse(table, raw.withColumn("raw", F.struct("*")), SNAPSHOT_DATE)
-
-
 def silver_table(warehouse: Warehouse, name: str) -> StoredTable:
     """The stored silver table of a feed, which ends with the load time."""
     return warehouse.table("silver", name, extended(SILVER[name], **{LOAD_TIME: TIMESTAMP}))
 
 
+def tracked_table(warehouse: Warehouse, name: str) -> StoredTable:
+    """:func:`silver_table` as the jobs that apply numbered deliveries write it.
+
+    They add the ``batch_no`` that brought each row, which is null in the rows of other loads.
+    """
+    schema = extended(SILVER[name], batch_no=INT, **{LOAD_TIME: TIMESTAMP})
+    return warehouse.table("silver", name, schema)
+
+
+def read_tracked(warehouse: Warehouse, name: str) -> DataFrame:
+    """A feed's silver rows, each with the ``batch_no`` that brought it, or 0 if none did."""
+    return tracked_table(warehouse, name).read().drop(LOAD_TIME).fillna(0, ["batch_no"])
+
+
 def refresh_silver(
     warehouse: Warehouse,
     bronze: Layer | None = None,
@@ -171,7 +190,7 @@ def refresh_silver(
     today, loaded_at = today or now.date(), loaded_at or now
     tables = {name: silver_table(warehouse, name) for name in SILVER}
 
-    def write(name: str) -> tuple[list[str], dict]:
+    def write(name: str) -> Written:
         raw = warehouse.table("bronze", name).read() if bronze is None else bronze[name]
         folders, measures = write_measured(
             tables[name],
@@ -180,7 +199,7 @@ def refresh_silver(
             null_cells=count_null_cells(tables[name].schema.names),
         )
         stamp = loaded_at if measures["row_count"] else None
-        return folders, measures | {"bronze_rows": raw.count(), LOAD_TIME: stamp}
+        return Written(folders, measures | {"bronze_rows": raw.count(), LOAD_TIME: stamp})
 
     return report_rows(warehouse.spark, refresh_layer("silver", tables, write), REPORT)
 
@@ -217,7 +236,9 @@ def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleanse_sales(read_table(spark, data_dir, SALES))
 
 
-def silver_demographics(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DATE) -> DataFrame:
+def silver_demographics(
+    spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DATE
+) -> DataFrame:
     """One row per ERP demographics row, with a bare customer number and plausible values."""
     return cleanse_demographics(read_table(spark, data_dir, DEMOGRAPHICS), today)
 

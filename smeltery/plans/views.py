@@ -74,27 +74,26 @@ def _numbered(rows: str, order_by: Sequence[str], key: str, range_bits: int) ->
 
     The rows with the lowest hashes are a repeatable sample, and serve as range bounds. Each row
     finds its range by binary search, is numbered within it, and is shifted by the rows before it.
+    ``sample`` and ``shifts`` have at most one row per range.
     """
-    last_range = 2**range_bits - 1
-    search, steps, found = [], [], "0"
-    for bit in reversed(range(range_bits)):
-        is_above = f"get(bounds, {found} + {2**bit - 1}) < place"
-        steps.append(f"step_{bit}")
-        search.append(f"{found} + if({is_above}, {2**bit}, 0) AS {steps[-1]}")
-        found = steps[-1]
+    order, last_range = ", ".join(order_by), 2**range_bits - 1
+    halving_steps = ", ".join(str(2**bit) for bit in reversed(range(range_bits)))
     return f"""
-        WITH placed AS (SELECT *, struct({", ".join(order_by)}) AS place FROM ({rows})),
+        WITH placed AS (SELECT *, struct({order}) AS place FROM ({rows})),
         sample AS (SELECT place FROM placed ORDER BY xxhash64(place), place LIMIT {last_range}),
+        bounded AS (
+          SELECT *, (SELECT sort_array(collect_list(place)) FROM sample) AS bounds FROM placed),
         ranged AS (
-          SELECT *, {", ".join(search)}, {found} AS range_no
-          FROM (SELECT *, (SELECT sort_array(collect_list(place)) FROM sample) AS bounds
-                FROM placed)),
+          SELECT * EXCEPT (place, bounds),
+            aggregate(array({halving_steps}), 0, (passed, step) ->
+              if(get(bounds, passed + step - 1) < place, passed + step, passed)) AS range_no
+          FROM bounded),
         shifts AS (
           SELECT later AS range_no, sum(if(later > range_no, size, 0)) AS rows_before
           FROM (SELECT range_no, count(*) AS size FROM ranged GROUP BY range_no)
           LATERAL VIEW explode(sequence(range_no, {last_range})) AS later
           GROUP BY later)
         SELECT /*+ BROADCAST(shifts) */
-          rows_before + row_number() OVER (PARTITION BY range_no ORDER BY place) AS {key},
-          * EXCEPT (place, bounds, range_no, rows_before, {", ".join(steps)})
+          rows_before + row_number() OVER (PARTITION BY range_no ORDER BY {order}) AS {key},
+          * EXCEPT (range_no, rows_before)
         FROM ranged LEFT JOIN shifts USING (range_no)"""

@@ -1,15 +1,17 @@
 """The three audits of the star schema: both surrogate keys are unique, and no sale is an orphan."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.operators.checks import key_violations, orphans
 from smeltery.operators.columns import report_rows
 from smeltery.plans.gold import CUSTOMER_COLUMNS, FACT_COLUMNS, PRODUCT_COLUMNS, Star
 from smeltery.plans.silver import silver_warehouse
-from smeltery.plans.views import GOLD_VIEWS, publish_star, read_view
+from smeltery.plans.views import publish_star, read_view
 from smeltery.quality.findings import store_findings, store_report
 from smeltery.schemas import BIGINT, TEXT, columns
-from smeltery.session import run_concurrently
+from smeltery.session import run_concurrently, side_by_side
 from smeltery.sources.scratch import materialize_counted
 from smeltery.sources.warehouse import Warehouse
 
@@ -25,24 +27,28 @@ def run_gold_audit(warehouse: Warehouse) -> DataFrame:
     """Audit what the published gold views show, and report on each check.
 
     Each check's rows are kept as ``audit.<check_name>`` and the report as ``audit.gold_report``.
-    Every view is evaluated once, however many checks read it.
+    The fact is read once, and only its orphans are written.
     """
     spark = warehouse.spark
-    (customers, customer_count), (products, product_count), (fact, line_count) = run_concurrently(
-        spark, lambda view: materialize_counted(read_view(warehouse, view)), GOLD_VIEWS
-    )
-    dimensions = {"customer_key": customers, "product_key": products}
-    audits = {
-        "customer_key_unique": (customer_count, lambda: repeated_keys(customers, "customer_key")),
-        "product_key_unique": (product_count, lambda: repeated_keys(products, "product_key")),
-        "fact_orphans": (line_count, lambda: orphans(fact, dimensions)),
-    }
-
-    def run(name: str) -> dict:
-        rows_checked, find = audits[name]
-        return store_findings(warehouse, name, find()) | {"rows_checked": rows_checked}
-
-    records = run_concurrently(spark, run, audits)
+    views = {"customer_key": "dim_customers", "product_key": "dim_product"}
+
+    def snapshot(key: str) -> tuple[DataFrame, int]:
+        return materialize_counted(read_view(warehouse, views[key]))
+
+    snapshots = dict(zip(views, run_concurrently(spark, snapshot, views)))
+
+    def check_key(key: str) -> dict:
+        dimension, rows_checked = snapshots[key]
+        record = store_findings(warehouse, f"{key}_unique", repeated_keys(dimension, key))
+        return record | {"rows_checked": rows_checked}
+
+    def check_fact() -> dict:
+        dimensions = {key: dimension for key, (dimension, _) in snapshots.items()}
+        found = orphans(read_view(warehouse, "fact_sales"), dimensions)
+        record = store_findings(warehouse, "fact_orphans", found.rows)
+        return record | {"rows_checked": found.rows_checked}
+
+    records = side_by_side(spark, *(partial(check_key, key) for key in views), check_fact)
     return store_report(warehouse, "gold_report", report_rows(spark, records, REPORT))
 
 
@@ -65,5 +71,6 @@ def check_product_key_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales that found no customer or no product, with all that the other dimension knows."""
-    sales = Star.of_dataset(spark, data_dir).sales(*FACT_COLUMNS, *CUSTOMER_COLUMNS, *PRODUCT_COLUMNS)
+    star = Star.of_dataset(spark, data_dir)
+    sales = star.sales(*FACT_COLUMNS, *CUSTOMER_COLUMNS, *PRODUCT_COLUMNS)
     return sales.where("customer_key IS NULL OR product_key IS NULL")

@@ -1,22 +1,16 @@
 """What the feeds look like: their columns, their hot keys and how well their keys overlap."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.text import fingerprint, fold_key
 from smeltery.operators.columns import labelled, union_all
-from smeltery.operators.versions import current_rows
+from smeltery.operators.joins import comparable_key
 from smeltery.plans.silver import read_silver
-from smeltery.schemas import (
-    CATEGORIES,
-    CUSTOMERS,
-    DEMOGRAPHICS,
-    LOCATIONS,
-    PRODUCTS,
-    SALES,
-    TEXT_WIDTH,
-    text_columns,
-)
+from smeltery.quality.lookups import LOOKUPS, lookup_sources
+from smeltery.schemas import SALES, TEXT_WIDTH, text_columns
 from smeltery.sources.dataset import Layer, read_bronze, read_table
 
 # A key is reported as hot from this estimated share of all lines on. The sketch's error stays far
@@ -33,38 +27,50 @@ def profile_table(rows: DataFrame, width: int = TEXT_WIDTH) -> DataFrame:
 
     All columns are counted in one scan, and lengths are measured once per distinct value.
     """
-    names, texts = rows.columns, text_columns(rows.schema)
-    cells = ", ".join(
-        f"{index}, bigint(`{name}`), NULL" if kind in ("int", "bigint") else f"{index}, NULL, string(`{name}`)"
-        for index, (name, kind) in enumerate(rows.dtypes)
-    )
-    values = (
-        rows.selectExpr(f"stack({len(names)}, {cells}) AS (position, number, text)")
-        .groupBy("position", F.col("number").cast("long"), F.col("text").cast("string"))
-        .agg(F.count("*").alias("rows"))
-    )
     # A weightless row per column, so that an empty table is profiled too.
-    placeholders = rows.sparkSession.range(len(names), numPartitions=1).selectExpr("int(id) AS position", "0L AS rows")
-    name = F.lit(names)[F.col("position")]
+    positions = rows.sparkSession.range(len(rows.columns), numPartitions=1)
+    placeholders = positions.selectExpr("int(id) AS position", "0L AS rows")
+    name = F.lit(rows.columns)[F.col("position")]
+    is_text = name.isin(text_columns(rows.schema))
     text_measures = {
-        "blank_count": "sum(if(trim(text) = '', rows, 0))",
-        "too_long_count": f"sum(if(length(text) > {width}, rows, 0))",
-        "max_length": "coalesce(max(length(text)), 0)",
+        "blank_count": F.expr("sum(if(trim(text) = '', rows, 0))"),
+        "too_long_count": F.expr(f"sum(if(length(text) > {width}, rows, 0))"),
+        "max_length": F.expr("coalesce(max(length(text)), 0)"),
     }
     return (
-        union_all([values, placeholders])
+        union_all([_value_counts(rows), placeholders])
         .groupBy("position")
         .agg(
             name.alias("column_name"),
             F.sum("rows").alias("row_count"),
             F.expr("sum(if(number IS NULL AND text IS NULL, rows, 0))").alias("null_count"),
             F.expr("count(number) + count(text)").alias("distinct_count"),
-            *(F.when(name.isin(texts), F.expr(measure)).alias(label) for label, measure in text_measures.items()),
+            *(F.when(is_text, measure).alias(label) for label, measure in text_measures.items()),
         )
         .drop("position")
     )
 
 
+def _value_counts(rows: DataFrame) -> DataFrame:
+    """The ``rows`` per column ``position`` and value, which is a ``number`` or else a ``text``."""
+    cells = [
+        f"{position}, bigint(`{name}`), string(NULL)"
+        if kind in ("int", "bigint")
+        else f"{position}, bigint(NULL), string(`{name}`)"
+        for position, (name, kind) in enumerate(rows.dtypes)
+    ]
+    return (
+        rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (position, number, text)")
+        .groupBy("position", "number", "text")
+        .agg(F.count("*").alias("rows"))
+    )
+
+
+def profile_layer(layer: Layer) -> DataFrame:
+    """:func:`profile_table` of every table, with its ``table_name``."""
+    return union_all(labelled(profile_table(rows), table_name=name) for name, rows in layer.items())
+
+
 def hot_keys_of(raw_sales: DataFrame) -> DataFrame:
     """The customers and products with a large share of all lines, from frequent-item sketches."""
     keys = raw_sales.select("sls_cust_id", fold_key("sls_prd_key").alias("sls_prd_key"))
@@ -72,7 +78,9 @@ def hot_keys_of(raw_sales: DataFrame) -> DataFrame:
     hottest = [
         F.expr(
             f"""transform(approx_top_k({name}, {most}, {TRACKED_KEYS}), top -> struct(
-                  '{name}' AS column_name, string(top.item) AS key_value, top.count AS line_count))"""
+                  '{name}' AS column_name,
+                  string(top.item) AS key_value,
+                  top.count AS line_count))"""
         )
         for name in keys.columns
     ]
@@ -89,23 +97,16 @@ def key_overlap_of(silver: Layer) -> DataFrame:
 
     Each table is read once, into theta sketches that are intersected instead of joined.
     """
-    tables = silver | {PRODUCTS: current_rows(silver[PRODUCTS], "prd_end_dt")}
-    lookups = {
-        "demographics": ((CUSTOMERS, "cst_key"), (DEMOGRAPHICS, "cid")),
-        "locations": ((CUSTOMERS, "cst_key"), (LOCATIONS, "cid")),
-        "categories": ((PRODUCTS, "cat_id"), (CATEGORIES, "id")),
-        "products": ((SALES, "sls_prd_key"), (PRODUCTS, "prd_key")),
-        "customers": ((SALES, "sls_cust_id"), (CUSTOMERS, "cst_id")),
-    }
-    sides = {table: [] for table in tables}
-    for name, ends in lookups.items():
-        for is_left, (table, key) in zip((True, False), ends):
-            value = fingerprint(fold_key(key) if key in text_columns(tables[table].schema) else key)
-            sketch = F.theta_sketch_agg(value, THETA_BITS).alias("keys")
-            sides[table].append(F.struct(F.lit(name).alias("lookup_name"), F.lit(is_left).alias("is_left"), sketch))
+    tables = lookup_sources(silver)
+    sides = defaultdict(list)
+    for name, lookup in LOOKUPS.items():
+        for is_left, (table, key) in ((True, lookup.using), (False, lookup.found_in)):
+            keys = F.theta_sketch_agg(fingerprint(comparable_key(tables[table], key)), THETA_BITS)
+            sides[table].append(F.struct(F.lit(name), F.lit(is_left), keys))
     sketches = union_all(
-        rows.agg(F.array(sides[table]).alias("sides")).select(F.inline("sides")) for table, rows in tables.items()
-    )
+        rows.agg(F.array(sides[table]).alias("sides")).select(F.inline("sides"))
+        for table, rows in tables.items()
+    ).toDF("lookup_name", "is_left", "keys")
     return sketches.groupBy("lookup_name").agg(
         F.expr("max(theta_sketch_estimate(keys)) FILTER (WHERE is_left)").alias("left_keys"),
         F.expr("max(theta_sketch_estimate(keys)) FILTER (WHERE NOT is_left)").alias("right_keys"),
@@ -115,8 +116,7 @@ def key_overlap_of(silver: Layer) -> DataFrame:
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, blanks and over-long text in every column of a dataset's bronze."""
-    bronze = read_bronze(spark, data_dir)
-    return union_all(labelled(profile_table(rows), table_name=name) for name, rows in bronze.items())
+    return profile_layer(read_bronze(spark, data_dir))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Explaining why the layers and the source systems do not add up to the same numbers."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,19 +9,11 @@ from smeltery.functions.amounts import default_if_null, total
 from smeltery.functions.dates import as_date, int_to_date, month_of
 from smeltery.functions.text import fold_key
 from smeltery.operators.columns import labelled, union_all
-from smeltery.operators.joins import enrich, without_keys_of
-from smeltery.operators.versions import current_rows
+from smeltery.operators.joins import count_matches, enrich, without_keys_of
 from smeltery.plans.gold import Star
-from smeltery.plans.silver import (
-    SALES_DATES,
-    cleanse_sales,
-    cleansed_beside_raw,
-    read_silver,
-    silver_sales,
-)
+from smeltery.plans.silver import SALES_DATES, cleanse_beside_raw, read_silver, silver_sales
 from smeltery.schemas import (
     BRONZE,
-    CATEGORIES,
     CUSTOMERS,
     DEMOGRAPHICS,
     LOCATIONS,
@@ -28,8 +22,8 @@ from smeltery.schemas import (
     STAGED_CUSTOMERS,
     TIMESTAMP,
 )
-from smeltery.session import run_concurrently
-from smeltery.sources.dataset import read_table
+from smeltery.session import side_by_side
+from smeltery.sources.dataset import SNAPSHOT_DATE, Layer, read_bronze, read_table
 from smeltery.sources.scratch import materialize
 
 # The columns whose values a cleansing rule can change.
@@ -42,21 +36,21 @@ CLEANSED_COLUMNS = {
 }
 
 
-def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_totals_of(raw_sales: DataFrame, star: Star) -> DataFrame:
     """Lines and amounts per order month in bronze, silver and gold, and gold's orphans.
 
     Silver differs from bronze by repairs, and gold from silver by multiplied lookups. All three
     come from one pass over sales: a line weighs in gold as much as it has matching dimension rows.
     """
-    star = Star.of_dataset(spark, data_dir)
-    matches = [
-        star.products.groupBy(fold_key("product_number").alias("key")).agg(F.count("*").alias("products")),
-        star.customers.groupBy(F.col("customer_id").alias("key")).agg(F.count("*").alias("customers")),
-    ]
-    products, customers = run_concurrently(spark, materialize, matches)
-    sales = cleanse_sales(read_table(spark, data_dir, SALES).withColumn("raw_sales", F.col("sls_sales")))
-    lines = enrich(sales, products, "sls_prd_key", "key", ["products"])
-    lines = enrich(lines, customers, "sls_cust_id", "key", ["customers"], keys_like=sales)
+    products, customers = side_by_side(
+        star.spark,
+        lambda: materialize(count_matches(star.products, "product_number")),
+        lambda: materialize(count_matches(star.customers, "customer_id")),
+    )
+    sales, matches = cleanse_beside_raw(SALES, raw_sales), F.col("matches")
+    lines = sales.withColumn("raw_sales", F.col("raw.sls_sales")).drop("raw")
+    lines = enrich(lines, products, "sls_prd_key", "key", [matches.alias("products")])
+    lines = enrich(lines, customers, "sls_cust_id", "key", [matches.alias("customers")], sales)
 
     fact_rows = default_if_null("products", 1) * default_if_null("customers", 1)
     orphan_rows = F.when(F.isnull("products") | F.isnull("customers"), fact_rows)
@@ -71,17 +65,15 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cleansing_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_impacts_of(bronze: Layer, today: date | None = None) -> DataFrame:
     """For each cleansed column, how many values its rule ``nulled``, ``filled`` or ``altered``."""
-    return union_all(
-        labelled(
-            cleansed_beside_raw(spark, data_dir, table)
-            .agg(F.array([_impact(table, name) for name in names]).alias("impacts"))
-            .select(F.inline("impacts")),
-            table_name=table,
-        )
-        for table, names in CLEANSED_COLUMNS.items()
-    )
+
+    def impacts(table: str) -> DataFrame:
+        of_columns = F.array([_impact(table, name) for name in CLEANSED_COLUMNS[table]])
+        rows = cleanse_beside_raw(table, bronze[table], today)
+        return rows.agg(of_columns.alias("impacts")).select(F.inline("impacts"))
+
+    return union_all(labelled(impacts(table), table_name=table) for table in CLEANSED_COLUMNS)
 
 
 def _impact(table: str, name: str) -> Column:
@@ -101,36 +93,8 @@ def _impact(table: str, name: str) -> Column:
     )
 
 
-def lookup_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lookup keys that are on several rows, and the ``extra_rows`` that each adds to the star.
-
-    Surrogate keys are given after the joins, so their uniqueness checks cannot see this.
-    """
-    star = Star.of_dataset(spark, data_dir)
-    silver = star.silver
-    lookups = {
-        "demographics": (silver[DEMOGRAPHICS], "cid", silver[CUSTOMERS], "cst_key"),
-        "locations": (silver[LOCATIONS], "cid", silver[CUSTOMERS], "cst_key"),
-        "categories": (silver[CATEGORIES], "id", current_rows(silver[PRODUCTS], "prd_end_dt"), "cat_id"),
-        "products": (star.products, "product_number", silver[SALES], "sls_prd_key"),
-    }
-    keys = union_all(
-        labelled(rows.select(fold_key(key).alias("lookup_key")), lookup_name=name, uses=uses)
-        for name, (lookup, lookup_key, users, user_key) in lookups.items()
-        for rows, key, uses in ((lookup, lookup_key, False), (users, user_key, True))
-    )
-    return (
-        keys.where("lookup_key IS NOT NULL")
-        .groupBy("lookup_name", "lookup_key")
-        .agg(F.count_if(~F.col("uses")).alias("lookup_rows"), F.count_if("uses").alias("using_rows"))
-        .where("lookup_rows > 1")
-        .withColumn("extra_rows", F.expr("using_rows * (lookup_rows - 1)"))
-    )
-
-
-def reconcile_customer_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_disagreements_of(silver: Layer) -> DataFrame:
     """Customer numbers that are not exactly once in each source, or whose genders disagree."""
-    silver = read_silver(spark, data_dir)
     sources = {
         "crm_rows": silver[CUSTOMERS].selectExpr("cst_key AS cid", "cst_gndr AS gen"),
         "demographic_rows": silver[DEMOGRAPHICS].select("cid", "gen"),
@@ -147,12 +111,11 @@ def reconcile_customer_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def late_arriving_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buyers without a loaded customer record, and the first staged batch that brings one."""
-    sales = silver_sales(spark, data_dir).withColumnRenamed("sls_cust_id", "cst_id")
-    loaded = read_table(spark, data_dir, CUSTOMERS)
-    unknown_buyers = (
-        without_keys_of(sales.where("cst_id IS NOT NULL"), loaded, "cst_id")
+def unknown_buyers_of(sales: DataFrame, loaded: DataFrame, staged: DataFrame) -> DataFrame:
+    """Buyers without a ``loaded`` customer record, and the first ``staged`` batch that has one."""
+    lines = sales.withColumnRenamed("sls_cust_id", "cst_id").where("cst_id IS NOT NULL")
+    buyers = (
+        without_keys_of(lines, loaded, "cst_id")
         .groupBy("cst_id")
         .agg(
             F.count("*").alias("line_count"),
@@ -160,6 +123,26 @@ def late_arriving_customers(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min("sls_order_dt").alias("first_order_date"),
         )
     )
-    staged = read_table(spark, data_dir, STAGED_CUSTOMERS)
     arrivals = staged.groupBy("cst_id").agg(F.min("batch_no").alias("arrival_batch"))
-    return unknown_buyers.join(arrivals, "cst_id", "left").withColumnRenamed("cst_id", "customer_id")
+    return buyers.join(arrivals, "cst_id", "left").withColumnRenamed("cst_id", "customer_id")
+
+
+def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dataset's sales lines and amounts per month, followed from bronze to gold."""
+    return layer_totals_of(read_table(spark, data_dir, SALES), Star.of_dataset(spark, data_dir))
+
+
+def cleansing_impact(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DATE) -> DataFrame:
+    """How many of a dataset's values each cleansing rule blanks, fills or alters."""
+    return rule_impacts_of(read_bronze(spark, data_dir), today)
+
+
+def reconcile_customer_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers that a dataset's CRM and two ERP feeds lack, repeat or disagree about."""
+    return source_disagreements_of(read_silver(spark, data_dir))
+
+
+def late_arriving_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dataset's buyers whose customer record is still in staging, or missing altogether."""
+    loaded, staged = (read_table(spark, data_dir, name) for name in (CUSTOMERS, STAGED_CUSTOMERS))
+    return unknown_buyers_of(silver_sales(spark, data_dir), loaded, staged)

@@ -14,9 +14,14 @@ from smeltery.schemas import SALES
 from smeltery.sources.dataset import read_table
 from smeltery.sources.scratch import materialize
 
+# A price is an outlier beyond this multiple or fraction of the usual one.
+OUTLIER_FACTOR = 3
+# The lines to review from each month, of those that were repaired and again of those that were not.
+SAMPLE_SIZE = 25
+
 
 def repeats_of(raw_sales: DataFrame) -> DataFrame:
-    """Each raw line that occurs more than once, its ``copies``, and the revenue the extra ones add."""
+    """Each raw line that occurs more than once, its ``copies``, and the revenue they add."""
     return (
         raw_sales.groupBy(raw_sales.columns)
         .agg(F.count("*").alias("copies"))
@@ -25,8 +30,28 @@ def repeats_of(raw_sales: DataFrame) -> DataFrame:
     )
 
 
-def outliers_of(sales: DataFrame, factor: float) -> DataFrame:
-    """Silver lines priced more than ``factor`` times above or below their product's exact median."""
+def mixed_orders_of(sales: DataFrame) -> DataFrame:
+    """Orders whose silver lines name more than one customer or order date.
+
+    Such a number was probably given out twice, so re-sending one order would replace the other too.
+    Numbers are compared as that replacement compares them: ignoring case and trailing spaces.
+    """
+    return (
+        sales.where("sls_ord_num IS NOT NULL")
+        .groupBy(fold_key("sls_ord_num").alias("order_number"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.min("sls_cust_id").alias("lowest_customer_id"),
+            F.max("sls_cust_id").alias("highest_customer_id"),
+            F.min("sls_order_dt").alias("first_order_date"),
+            F.max("sls_order_dt").alias("last_order_date"),
+        )
+        .where("lowest_customer_id < highest_customer_id OR first_order_date < last_order_date")
+    )
+
+
+def outliers_of(sales: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
+    """Silver lines priced over ``factor`` times above or below their product's exact median."""
     priced = sales.where("sls_prd_key IS NOT NULL AND sls_price > 0").select(
         "sls_ord_num", fold_key("sls_prd_key").alias("product_number"), "sls_order_dt", "sls_price"
     )
@@ -36,11 +61,14 @@ def outliers_of(sales: DataFrame, factor: float) -> DataFrame:
     return compared.where((price > median * factor) | (price * factor < median))
 
 
-def review_sample_of(raw_sales: DataFrame, size: int, seed: int) -> DataFrame:
-    """``size`` raw lines that silver repairs, and as many that it does not, from each order month."""
+def review_sample_of(raw_sales: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
+    """``size`` raw lines that silver repairs, and as many that it does not, per order month."""
     same_amount = repair_sales(*SALES_AMOUNTS).eqNullSafe(F.col("sls_sales"))
     same_price = repair_price(*SALES_AMOUNTS).eqNullSafe(F.col("sls_price"))
-    strata = {"order_month": month_of(int_to_date("sls_order_dt")), "repaired": ~(same_amount & same_price)}
+    strata = {
+        "order_month": month_of(int_to_date("sls_order_dt")),
+        "repaired": ~(same_amount & same_price),
+    }
     return stratified_sample(raw_sales.withColumns(strata), list(strata), size, seed)
 
 
@@ -49,11 +77,18 @@ def repeated_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats_of(read_table(spark, data_dir, SALES))
 
 
-def price_outliers(spark: SparkSession, data_dir: str, factor: float = 3) -> DataFrame:
+def check_order_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dataset's orders whose lines disagree about the customer or the order date."""
+    return mixed_orders_of(silver_sales(spark, data_dir))
+
+
+def price_outliers(spark: SparkSession, data_dir: str, factor: float = OUTLIER_FACTOR) -> DataFrame:
     """A dataset's sales whose price is far from the usual one, though their arithmetic may hold."""
     return outliers_of(silver_sales(spark, data_dir), factor)
 
 
-def audit_sample(spark: SparkSession, data_dir: str, size: int = 25, seed: int = 0) -> DataFrame:
+def audit_sample(
+    spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE, seed: int = 0
+) -> DataFrame:
     """A repeatable random sample of a dataset's repaired and unrepaired lines, to check by hand."""
     return review_sample_of(read_table(spark, data_dir, SALES), size, seed)

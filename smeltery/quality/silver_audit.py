@@ -8,7 +8,7 @@ from collections.abc import Callable
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.functions.dates import day_or_today
 from smeltery.operators import checks
@@ -77,8 +77,10 @@ def silver_audits(today: date | None = None) -> dict[str, Audit]:
         "sales_date_order": Audit(
             SALES, lambda rows: checks.order_violations(rows, "sls_order_dt", DATES_AFTER_ORDER)
         ),
-        "sales_arithmetic": Audit(SALES, lambda rows: checks.amount_violations(rows, *SALES_AMOUNTS)),
-        "birthdate_range": Audit(DEMOGRAPHICS, lambda rows: _bad_birthdates(rows, day_or_today(today))),
+        "sales_arithmetic": Audit(
+            SALES, lambda rows: checks.amount_violations(rows, *SALES_AMOUNTS)
+        ),
+        "birthdate_range": Audit(DEMOGRAPHICS, lambda rows: _bad_birthdates(rows, today)),
     }
     return audits | {name: _profile(table, name) for name, table in PROFILED_COLUMNS.items()}
 
@@ -93,9 +95,9 @@ def _bad_due_dates(raw_sales: DataFrame) -> DataFrame:
     return checks.invalid_int_dates(due_dates, "sls_due_dt", *DUE_DATE_RANGE)
 
 
-def _bad_birthdates(demographics: DataFrame, today: Column) -> DataFrame:
-    birthdates = demographics.select("bdate")
-    return checks.out_of_range(birthdates, "bdate", EARLIEST_BIRTHDATE, today).distinct()
+def _bad_birthdates(demographics: DataFrame, today: date | None) -> DataFrame:
+    birthdates = demographics.select("bdate").distinct()
+    return checks.out_of_range(birthdates, "bdate", EARLIEST_BIRTHDATE, day_or_today(today))
 
 
 def _profile(table: str, column: str) -> Audit:

@@ -86,7 +86,9 @@ def check_sales_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset_findings(spark, data_dir, "sales_arithmetic")
 
 
-def check_birthdate_range(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DATE) -> DataFrame:
+def check_birthdate_range(
+    spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DATE
+) -> DataFrame:
     """The distinct birth dates before 1924 or after ``today``."""
     return dataset_findings(spark, data_dir, "birthdate_range", today)
 
@@ -119,7 +121,9 @@ def profile_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_code_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of all five standardized columns, ascending. Variant spellings stay apart."""
     profiles = union_all(
-        labelled(dataset_findings(spark, data_dir, name).toDF("value", "row_count"), column_name=name)
+        dataset_findings(spark, data_dir, name)
+        .withColumnRenamed(name, "value")
+        .transform(labelled, column_name=name)
         for name in PROFILED_COLUMNS
     )
     return profiles.orderBy("column_name", "value")

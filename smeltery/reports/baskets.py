@@ -13,29 +13,37 @@ from smeltery.operators.joins import spread_join
 from smeltery.schemas import SALES
 from smeltery.sources.dataset import read_table
 
+# Products count as ordered together from this many orders on; bundles also need this share of all.
+MIN_ORDERS = 5
+MIN_SHARE = 0.0001
+
 
 def _orders(sales: DataFrame) -> Baskets:
     lines = sales.where("sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL")
-    return Baskets(lines.select(F.col("sls_ord_num").alias("basket"), fold_key("sls_prd_key").alias("item")))
+    return Baskets(lines.select("sls_ord_num", fold_key("sls_prd_key")).toDF("basket", "item"))
 
 
-def pairs_of(sales: DataFrame, min_orders: int) -> DataFrame:
+def pairs_of(sales: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` orders.
 
     ``lift`` says how many times more often they do than if they were ordered independently.
     """
     orders = _orders(sales)
     singles, pairs = orders.frequent_sets(min_orders, max_size=2)
-    named = pairs.selectExpr("items[0] AS product_a", "items[1] AS product_b", "baskets AS pair_orders")
-    counted = named
+    counted = named = pairs.selectExpr(
+        "items[0] AS product_a", "items[1] AS product_b", "baskets AS pair_orders"
+    )
     for side in "ab":
         totals = singles.selectExpr("items[0] AS product", f"baskets AS orders_{side}")
-        counted = spread_join(counted, totals, f"product_{side}", "product", "inner", keys_like=named)
+        key = f"product_{side}"
+        counted = spread_join(counted, totals, key, "product", "inner", keys_like=named)
     lift = F.expr(f"double(pair_orders) * {orders.count} / (double(orders_a) * orders_b)")
     return counted.withColumn("lift", lift)
 
 
-def bundles_of(sales: DataFrame, min_orders: int, min_share: float) -> DataFrame:
+def bundles_of(
+    sales: DataFrame, min_orders: int = MIN_ORDERS, min_share: float = MIN_SHARE
+) -> DataFrame:
     """Sets of two or more products in at least ``min_orders`` orders and ``min_share`` of all."""
     orders = _orders(sales)
     needed = max(min_orders, math.ceil(Fraction(str(min_share)) * orders.count))
@@ -48,13 +56,13 @@ def bundles_of(sales: DataFrame, min_orders: int, min_share: float) -> DataFrame
     )
 
 
-def product_pairs(spark: SparkSession, data_dir: str, min_orders: int = 5) -> DataFrame:
+def product_pairs(spark: SparkSession, data_dir: str, min_orders: int = MIN_ORDERS) -> DataFrame:
     """A dataset's pairs of products that are ordered together, with the strength of each."""
     return pairs_of(read_table(spark, data_dir, SALES), min_orders)
 
 
 def frequent_product_sets(
-    spark: SparkSession, data_dir: str, min_orders: int = 5, min_share: float = 0.0001
+    spark: SparkSession, data_dir: str, min_orders: int = MIN_ORDERS, min_share: float = MIN_SHARE
 ) -> DataFrame:
     """A dataset's bundles of products, of any size, that often appear in one order."""
     return bundles_of(read_table(spark, data_dir, SALES), min_orders, min_share)

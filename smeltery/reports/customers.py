@@ -6,15 +6,19 @@ customer with a large share of all lines is no heavier than any other.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.amounts import total
 from smeltery.functions.dates import age_on, month_number, month_with_number
 from smeltery.operators.balances import daily_balances
+from smeltery.operators.columns import filter_computed, project
+from smeltery.operators.joins import enrich, spread_join
 from smeltery.operators.quantiles import values_at_ranks
 from smeltery.plans.gold import Star
 from smeltery.plans.silver import silver_sales
+from smeltery.schemas import SALES
+from smeltery.session import side_by_side
 from smeltery.sources.dataset import SNAPSHOT_DATE
 from smeltery.sources.scratch import materialize
 
@@ -24,31 +28,36 @@ TOP_SCORE = 5
 
 def dated_purchases(sales: DataFrame) -> DataFrame:
     """The silver lines that say who ordered and when, whether or not the CRM knows the buyer."""
-    return sales.where("sls_cust_id IS NOT NULL AND sls_order_dt IS NOT NULL")
+    return filter_computed(sales.where("sls_cust_id IS NOT NULL"), F.isnotnull("sls_order_dt"))
 
 
 def lifetimes_of(star: Star, today: date) -> DataFrame:
     """Every row of the customer dimension with its age and its lifetime orders and spending."""
-    lifetimes = (
-        star.sales("customer_key", "product_key", "order_number", "order_date", "sales_amount")
-        .groupBy("customer_key")
-        .agg(
-            F.count_distinct("order_number").alias("order_count"),
-            F.count_distinct("product_key").alias("product_count"),
-            F.sum("sales_amount").alias("sales_amount"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-        )
+    dimension, totals = side_by_side(
+        star.spark, lambda: star.dim_customers, lambda: materialize(_totals_per_buyer(star))
     )
     age = age_on("birthdate", today).alias("age")
+    customers = dimension.select("customer_key", "customer_id", "country", "gender", age)
     return (
-        star.dim_customers.select("customer_key", "customer_id", "country", "gender", age)
-        .join(lifetimes, "customer_key", "left")
+        spread_join(customers, totals, "customer_id", "sls_cust_id")
         .fillna(0, ["order_count", "product_count", "sales_amount"])
         .withColumn("average_order_value", F.try_divide("sales_amount", "order_count"))
     )
 
 
+def _totals_per_buyer(star: Star) -> DataFrame:
+    """All dimension rows of an id have the same sales, so sales never meet that dimension."""
+    sales = star.silver[SALES].where("sls_cust_id IS NOT NULL")
+    lines = enrich(sales, star.dim_product, "sls_prd_key", "product_number", ["product_key"])
+    return lines.groupBy("sls_cust_id").agg(
+        F.count_distinct("sls_ord_num").alias("order_count"),
+        F.count_distinct("product_key").alias("product_count"),
+        F.sum("sls_sales").alias("sales_amount"),
+        F.min("sls_order_dt").alias("first_order_date"),
+        F.max("sls_order_dt").alias("last_order_date"),
+    )
+
+
 def retention_of(sales: DataFrame) -> DataFrame:
     """Per month of first order, how many of those customers bought in each later month."""
     customer_months = (
@@ -58,7 +67,8 @@ def retention_of(sales: DataFrame) -> DataFrame:
         .withColumn("cohort", F.min("month").over(Window.partitionBy("sls_cust_id")))
     )
     cells = customer_months.groupBy(
-        month_with_number("cohort").alias("cohort_month"), F.expr("month - cohort").alias("months_since")
+        month_with_number("cohort").alias("cohort_month"),
+        F.expr("month - cohort").alias("months_since"),
     ).agg(F.count("*").alias("active_customers"), F.sum("sales_amount").alias("sales_amount"))
     # A cohort is complete in its first month, and never larger afterwards.
     cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
@@ -81,12 +91,15 @@ def activity_of(sales: DataFrame, today: date) -> DataFrame:
     order_days = dated_purchases(sales).selectExpr("sls_cust_id", "sls_order_dt AS day").distinct()
     next_day = F.lead("day").over(Window.partitionBy("sls_cust_id").orderBy("day"))
 
-    def change(day, steps: dict[int, int]):
+    def change(day: Column, steps: dict[int, int]) -> Column:
         counts = [F.lit(steps.get(days, 0)).alias(f"active_{days}d") for days in ACTIVITY_PERIODS]
         return F.struct(day.alias("report_date"), *counts)
 
     start = change(F.col("day"), dict.fromkeys(ACTIVITY_PERIODS, 1))
-    ends = [change(F.least("next_day", F.date_add("day", days)), {days: -1}) for days in ACTIVITY_PERIODS]
+    ends = [
+        change(F.least("next_day", F.date_add("day", days)), {days: -1})
+        for days in ACTIVITY_PERIODS
+    ]
     changes = order_days.withColumn("next_day", next_day).select(F.inline(F.array(start, *ends)))
     return daily_balances(changes, "report_date", today)
 
@@ -94,7 +107,8 @@ def activity_of(sales: DataFrame, today: date) -> DataFrame:
 def buying_habits(sales: DataFrame, today: date) -> DataFrame:
     """Each buyer's days since the last order, number of orders and spending, as of ``today``."""
     return (
-        sales.where(F.col("sls_cust_id").isNotNull() & (F.col("sls_order_dt") <= today))
+        sales.where("sls_cust_id IS NOT NULL")
+        .transform(filter_computed, F.col("sls_order_dt") <= today)
         .groupBy(F.col("sls_cust_id").alias("customer_id"))
         .agg(
             F.datediff(F.lit(today), F.max("sls_order_dt")).alias("recency_days"),
@@ -116,13 +130,17 @@ def scores_of(sales: DataFrame, today: date) -> DataFrame:
         "f_score": F.col("order_count"),
         "m_score": F.col("sales_amount"),
     }
-    values = habits.unpivot([], [merit.alias(name) for name, merit in merits.items()], "score", "merit")
-    ranks = {f"cut_{k}": f"({k} * group_rows + {TOP_SCORE - 1}) div {TOP_SCORE}" for k in range(1, TOP_SCORE)}
-    cut_offs = {name: cuts for name, *cuts in values_at_ranks(values, ["score"], "merit", ranks).collect()}
+    ranks = {
+        f"cut_{fifths}": f"({fifths} * group_rows + {TOP_SCORE - 1}) div {TOP_SCORE}"
+        for fifths in range(1, TOP_SCORE)
+    }
+    values = project(habits, merits).unpivot([], list(merits), "score", "merit")
+    found = values_at_ranks(values, ["score"], "merit", ranks).collect()
+    cut_offs = {score: cuts for score, *cuts in found}
     return habits.withColumns(
         {
-            name: sum(((merit > cut).cast("int") for cut in cut_offs.get(name, [])), F.lit(1))
-            for name, merit in merits.items()
+            score: sum(((merit > cut).cast("int") for cut in cut_offs.get(score, [])), F.lit(1))
+            for score, merit in merits.items()
         }
     )
 
@@ -137,7 +155,9 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention_of(silver_sales(spark, data_dir))
 
 
-def rolling_active_customers(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DATE) -> DataFrame:
+def rolling_active_customers(
+    spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DATE
+) -> DataFrame:
     """A dataset's distinct buyers in the 1, 30 and 365 days that end with each day."""
     return activity_of(silver_sales(spark, data_dir), today)
 

@@ -18,9 +18,9 @@ PERCENTILES = (25, 50, 75, 90, 99)
 RANK_ACCURACY = 2000
 
 
-def store_monthly_sketches(warehouse: Warehouse, sales: DataFrame) -> StoredTable:
-    """Replace ``gold.monthly_sales_sketches``: each month's lines, buyers and orders, summarized."""
-    sketches = (
+def monthly_sketches(sales: DataFrame) -> DataFrame:
+    """Each order month's number of silver lines, and sketches of its buyers and its orders."""
+    return (
         sales.groupBy(month_of("sls_order_dt").alias("order_month"))
         .agg(
             F.count("sls_order_dt").alias("line_count"),
@@ -29,14 +29,20 @@ def store_monthly_sketches(warehouse: Warehouse, sales: DataFrame) -> StoredTabl
         )
         .where("line_count > 0")
     )
+
+
+def store_monthly_sketches(warehouse: Warehouse, sales: DataFrame) -> StoredTable:
+    """Replace ``gold.monthly_sales_sketches`` with the :func:`monthly_sketches` of ``sales``."""
+    sketches = monthly_sketches(sales)
     table = warehouse.table("gold", "monthly_sales_sketches", sketches.schema)
     table.replace(sketches)
     return table
 
 
 def buyers_by_period(sketches: DataFrame) -> DataFrame:
-    """Lines, buyers and orders per month, per year and in ``all``, from the monthly sketches alone."""
-    periods = F.expr("explode(array(left(string(order_month), 7), left(string(order_month), 4), 'all'))")
+    """Lines, buyers and orders per month, per year and in ``all``, from the sketches alone."""
+    day = F.col("order_month").cast("string")
+    periods = F.explode(F.array(day.substr(1, 7), day.substr(1, 4), F.lit("all")))
     return (
         sketches.withColumn("period", periods)
         .groupBy("period")
@@ -57,9 +63,10 @@ def order_value_percentiles(sales: DataFrame) -> DataFrame:
         .where("order_year IS NOT NULL")
     )
     values = F.percentile_approx("value", [rank / 100 for rank in PERCENTILES], RANK_ACCURACY)
+    by_rank = F.map_from_arrays(F.lit(list(PERCENTILES)), values)
     return (
         orders.groupBy("order_year")
-        .agg(F.count("*").alias("order_count"), F.map_from_arrays(F.lit(list(PERCENTILES)), values).alias("values"))
+        .agg(F.count("*").alias("order_count"), by_rank.alias("values"))
         .select("*", F.explode("values").alias("percentile_rank", "order_value"))
         .select("order_year", "percentile_rank", "order_count", "order_value")
     )

@@ -3,12 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.functions.amounts import line_amount, total
+from smeltery.functions.amounts import default_if_null, line_amount, weighted_total
 from smeltery.functions.text import fold_key
+from smeltery.operators.columns import filter_computed
+from smeltery.operators.joins import count_matches, enrich, spread_join
 from smeltery.operators.ordering import rank_with_running_total
 from smeltery.operators.versions import join_as_of, keep_first, top_per_group
 from smeltery.plans.gold import Star
 from smeltery.plans.silver import silver_products, silver_sales
+from smeltery.schemas import SALES
+from smeltery.session import side_by_side
+from smeltery.sources.scratch import materialize
+
+BEST_SELLERS = 10
 
 
 def ranking_of(star: Star) -> DataFrame:
@@ -16,46 +23,70 @@ def ranking_of(star: Star) -> DataFrame:
 
     ``margin`` uses the current cost; :func:`margins_of` uses the cost at the time of each sale.
     """
-    results = (
-        star.sales("product_key", "customer_key", "quantity", "sales_amount", "cost")
-        .groupBy("product_key")
-        .agg(
-            F.count_distinct("customer_key").alias("buyer_count"),
-            F.sum("quantity").alias("quantity"),
-            F.sum("sales_amount").alias("sales_amount"),
-            F.sum(F.col("sales_amount") - line_amount("quantity", "cost")).alias("margin"),
-        )
+    dimension, results = side_by_side(
+        star.spark, lambda: star.dim_product, lambda: materialize(_results_per_number(star))
     )
+    measures = ["buyer_count", "quantity", "sales_amount", "margin"]
     products = (
-        star.dim_product.select("product_key", "product_number", "category")
-        .join(results, "product_key", "left")
-        .fillna(0, ["buyer_count", "quantity", "sales_amount", "margin"])
+        spread_join(dimension, results, fold_key("product_number"), "product")
+        .withColumn("margin", F.expr("costed_amount - costed_units * cost"))
+        .select("product_key", "product_number", "category", *measures)
+        .fillna(0, measures)
     )
-    ranked = rank_with_running_total(products, [F.desc("sales_amount"), "product_key"], "sales_amount")
-    return ranked.select(
+    best_first = [F.desc("sales_amount"), "product_key"]
+    return rank_with_running_total(products, best_first, "sales_amount").select(
         *products.columns,
         F.col("rank").alias("revenue_rank"),
         F.try_divide("running_total", "grand_total").alias("cumulative_share"),
     )
 
 
-def best_sellers_of(star: Star, limit: int) -> DataFrame:
+def _results_per_number(star: Star) -> DataFrame:
+    """Totals per folded product number. The ``costed_`` ones are of lines with amount and units.
+
+    Sales are reduced to one row per product and buyer before they meet a dimension. A buyer then
+    counts once for each of their rows in the customer dimension.
+    """
+    measures = {
+        "quantity": F.col("sls_quantity"),
+        "sales_amount": F.col("sls_sales"),
+        "costed_units": F.when(F.isnotnull("sls_sales"), F.col("sls_quantity")),
+        "costed_amount": F.when(F.isnotnull("sls_quantity"), F.col("sls_sales")),
+    }
+    sales = star.silver[SALES]
+    purchases = sales.groupBy(fold_key("sls_prd_key").alias("product"), "sls_cust_id").agg(
+        *(F.sum(value).alias(name) for name, value in measures.items())
+    )
+    customers = materialize(count_matches(star.customers, "customer_id"))
+    return (
+        enrich(purchases, customers, "sls_cust_id", "key", ["matches"], keys_like=sales)
+        .withColumn("weight", default_if_null("matches", 1))
+        .groupBy("product")
+        .agg(
+            F.sum("matches").alias("buyer_count"),
+            *(weighted_total(name).alias(name) for name in measures),
+        )
+    )
+
+
+def best_sellers_of(star: Star, limit: int = BEST_SELLERS) -> DataFrame:
     """The ``limit`` products with the most revenue in each country and order year."""
     group = ["country", "order_year"]
     totals = (
-        star.sales("country", "order_date", "product_key", "sales_amount")
-        .where("order_date IS NOT NULL AND product_key IS NOT NULL")
+        star.weighted_sales("country", "order_date", "product_key", "sales_amount")
+        .transform(filter_computed, F.expr("order_date IS NOT NULL AND product_key IS NOT NULL"))
         .groupBy("country", F.year("order_date").alias("order_year"), "product_key")
-        .agg(total("sales_amount").alias("sales_amount"))
+        .agg(weighted_total("sales_amount").alias("sales_amount"))
     )
-    best = top_per_group(totals, group, [F.desc("sales_amount"), "product_key"], limit, "revenue_rank")
+    best_first = [F.desc("sales_amount"), "product_key"]
+    best = top_per_group(totals, group, best_first, limit, "revenue_rank")
     return best.join(star.dim_product, "product_key").select(
         *group, "revenue_rank", "product_key", "product_number", "product_name", "sales_amount"
     )
 
 
 def margins_of(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Each silver line with the product version valid on its order date, and the margin at its cost.
+    """Each silver line with the product version of its order date, and the margin at that cost.
 
     Where one number has several histories, the version that started last wins, then the highest id
     and cost. A history has no gaps and no end, so the last version to start is always still valid.
@@ -63,9 +94,12 @@ def margins_of(sales: DataFrame, products: DataFrame) -> DataFrame:
     in_force = products.where("prd_end_dt IS NULL OR prd_end_dt >= prd_start_dt").select(
         fold_key("prd_key").alias("product"), "prd_id", "prd_start_dt", "prd_cost"
     )
-    versions = keep_first(in_force, ["product", "prd_start_dt"], [F.desc_nulls_last("prd_id"), F.desc("prd_cost")])
+    precedence = [F.desc_nulls_last("prd_id"), F.desc("prd_cost")]
+    versions = keep_first(in_force, ["product", "prd_start_dt"], precedence)
     lines = sales.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity")
-    bound = join_as_of(lines, versions, fold_key("sls_prd_key"), "product", "sls_order_dt", "prd_start_dt")
+    bound = join_as_of(
+        lines, versions, fold_key("sls_prd_key"), "product", "sls_order_dt", "prd_start_dt"
+    )
     return bound.withColumn("margin", F.col("sls_sales") - line_amount("sls_quantity", "prd_cost"))
 
 
@@ -74,7 +108,9 @@ def product_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking_of(Star.of_dataset(spark, data_dir))
 
 
-def top_products_by_country(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def top_products_by_country(
+    spark: SparkSession, data_dir: str, limit: int = BEST_SELLERS
+) -> DataFrame:
     """A dataset's best-selling products of every country and year."""
     return best_sellers_of(Star.of_dataset(spark, data_dir), limit)
 

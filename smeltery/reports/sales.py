@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from smeltery.functions.amounts import total
+from smeltery.functions.amounts import total, weighted_total
 from smeltery.functions.dates import month_number, month_of, month_with_number
 from smeltery.operators.balances import daily_balances
-from smeltery.operators.columns import union_all
+from smeltery.operators.checks import any_of
+from smeltery.operators.columns import filter_computed, union_all
 from smeltery.plans.gold import Star
 from smeltery.plans.silver import silver_sales
 from smeltery.sources.dataset import SNAPSHOT_DATE
@@ -19,20 +20,56 @@ def cube_of(star: Star) -> DataFrame:
     """Lines, orders, units and revenue for every subset of order year, country and category.
 
     ``rolled_up`` adds 4, 2 and 1 for each of these, in that order, that a row totals over.
+
+    Nearly every order has a single year and country. It then counts once per category in groups
+    that have a category, and once in all others, so such orders are counted before the cube is
+    formed. Only the *scattered* rest carry their number into all eight subsets.
     """
-    sales = star.sales("order_date", "country", "category", "order_number", "quantity", "sales_amount")
     axes = ["order_year", "country", "category"]
-    measures = {
-        "line_count": F.count("*"),
-        "order_count": F.count_distinct("order_number"),
-        "quantity": total("quantity"),
-        "sales_amount": total("sales_amount"),
-    }
+    wanted = ["order_date", "country", "category", "order_number", "quantity", "sales_amount"]
+    order_cells = (
+        star.weighted_sales(*wanted)
+        .withColumn("order_year", F.year("order_date"))
+        .groupBy("order_number", *axes)
+        .agg(
+            F.sum("weight").alias("line_count"),
+            weighted_total("quantity").alias("quantity"),
+            weighted_total("sales_amount").alias("sales_amount"),
+        )
+    )
+
+    # However many lines an order has, it now has no more rows than the result.
+    order = Window.partitionBy("order_number").orderBy("order_year", "country")
+    whole_order = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_scattered = any_of(
+        ~F.first(axis).over(whole_order).eqNullSafe(F.last(axis).over(whole_order))
+        for axis in ("order_year", "country")
+    )
+    sums = [F.sum(name).alias(name) for name in ("line_count", "quantity", "sales_amount")]
+    cells = (
+        order_cells.withColumns(
+            {
+                "scattered": F.when(is_scattered, F.col("order_number")),
+                "is_simple": ~is_scattered & F.isnotnull("order_number"),
+                "is_first": F.row_number().over(order) == 1,
+            }
+        )
+        .groupBy(*axes, "scattered")
+        .agg(
+            *sums,
+            F.count_if("is_simple").alias("orders_in_category"),
+            F.expr("count_if(is_simple AND is_first)").alias("orders"),
+        )
+    )
+    simple_orders = F.expr("if(grouping(category) = 0, sum(orders_in_category), sum(orders))")
     return (
-        sales.withColumn("order_year", F.year("order_date"))
-        .cube(*axes)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), *(value.alias(name) for name, value in measures.items()))
-        .select("rolled_up", *axes, *measures)
+        cells.cube(*axes)
+        .agg(
+            F.grouping_id().cast("int").alias("rolled_up"),
+            (simple_orders + F.count_distinct("scattered")).alias("order_count"),
+            *sums,
+        )
+        .select("rolled_up", *axes, "line_count", "order_count", "quantity", "sales_amount")
     )
 
 
@@ -42,10 +79,10 @@ def trend_of(star: Star) -> DataFrame:
     Adds the year to date, the same month of the year before, and the ``growth`` over that.
     """
     monthly, span = materialize_measured(
-        star.sales("category", "order_date", "sales_amount")
-        .where("order_date IS NOT NULL")
+        star.weighted_sales("category", "order_date", "sales_amount")
+        .transform(filter_computed, F.isnotnull("order_date"))
         .groupBy("category", month_number("order_date").alias("month"))
-        .agg(total("sales_amount").alias("sales_amount")),
+        .agg(weighted_total("sales_amount").alias("sales_amount")),
         first=F.min("month"),
         last=F.max("month"),
     )
@@ -53,13 +90,14 @@ def trend_of(star: Star) -> DataFrame:
     grid = monthly.select("category").distinct().withColumn("month", every_month)
     in_time = Window.partitionBy("category").orderBy("month")
     in_year = Window.partitionBy("category", F.year("order_month")).orderBy("month")
+    increase = F.col("sales_amount") - F.col("prior_year_amount")
     return (
         union_all([monthly, grid])
         .groupBy("category", "month", month_with_number("month").alias("order_month"))
         .agg(total("sales_amount").alias("sales_amount"))
         .withColumn("year_to_date", F.sum("sales_amount").over(in_year))
         .withColumn("prior_year_amount", F.lag("sales_amount", 12).over(in_time))
-        .withColumn("growth", F.expr("try_divide(sales_amount - prior_year_amount, prior_year_amount)"))
+        .withColumn("growth", F.try_divide(increase, "prior_year_amount"))
         .drop("month")
     )
 
@@ -72,17 +110,17 @@ def shipping_of(star: Star) -> DataFrame:
     """
     group = ["country", "order_month"]
     per_duration = (
-        star.sales("country", "order_date", "ship_date", "due_date")
+        star.weighted_sales("country", "order_date", "ship_date", "due_date")
+        .transform(filter_computed, F.expr("order_date <= ship_date AND order_date <= due_date"))
         .groupBy(
             "country",
             month_of("order_date").alias("order_month"),
             F.datediff("ship_date", "order_date").alias("days"),
         )
         .agg(
-            F.expr("count_if(order_date <= ship_date AND order_date <= due_date)").alias("lines"),
-            F.expr("count_if(order_date <= due_date AND due_date < ship_date)").alias("late"),
+            F.sum("weight").alias("lines"),
+            F.expr("sum(if(ship_date > due_date, weight, 0))").alias("late"),
         )
-        .where("lines > 0")
     )
     whole = Window.partitionBy(group)
     covers_most = 10 * F.sum("lines").over(whole.orderBy("days")) >= 9 * F.sum("lines").over(whole)

@@ -138,6 +138,9 @@ CUSTOMER_DETAILS = columns(
 CONTACT = columns(customerid=TEXT, name=TEXT, email=TEXT)
 CONTACT_CHANGE = extended(CONTACT, updatedate=TIMESTAMP)
 
+FEED_LINE = columns(file_name=TEXT, line_no=BIGINT, feed=TEXT, line=TEXT)
+REJECTED_LINE = extended(FEED_LINE, reason=TEXT)
+
 # Every table of a dataset folder.
 DATASET = {
     **BRONZE,
@@ -145,5 +148,5 @@ DATASET = {
     STAGED_CUSTOMERS: extended(BRONZE[CUSTOMERS], batch_no=INT),
     STAGED_CONTACTS: extended(CONTACT_CHANGE, batch_no=INT),
     STAGED_SALES: extended(BRONZE[SALES], batch_no=INT),
-    FEED_LINES: columns(file_name=TEXT, line_no=BIGINT, feed=TEXT, line=TEXT),
+    FEED_LINES: FEED_LINE,
 }

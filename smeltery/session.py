@@ -13,21 +13,30 @@ Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
 
+# No result depends on a session's settings, so the library also runs in one that it did not start.
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def submitted_session() -> SparkSession:
+    """A session whose cluster, sizes and shared folders come from spark-submit or its defaults."""
+    return SparkSession.builder.appName("smeltery").config(map=_SETTINGS).getOrCreate()
+
 
 def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
-    """A session tuned for one machine. No result depends on these settings."""
+    """A session tuned for one machine."""
     settings = {
         "spark.driver.memory": memory,
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.files.openCostInBytes": "1m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("smeltery")
-    spark = builder.config(map=settings).getOrCreate()
+    spark = builder.config(map=_SETTINGS | settings).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
@@ -48,3 +57,8 @@ def run_concurrently(
             return [future.result() for future in running]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Like :func:`run_concurrently`, for jobs that take no argument."""
+    return run_concurrently(spark, lambda job: job(), jobs)

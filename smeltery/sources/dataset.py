@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from smeltery.schemas import BRONZE, DATASET
 
@@ -28,8 +29,12 @@ def read_bronze(spark: SparkSession, data_dir: str) -> Layer:
     return {table: read_table(spark, data_dir, table) for table in BRONZE}
 
 
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of file streams whose micro-batches are bounded in size."""
+    return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a dataset folder as a stream: its present files, then any that are added."""
-    reader = spark.readStream.schema(DATASET[table]).option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
     # A file stream takes a folder or a pattern. This pattern matches a single file as well.
-    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
+    return stream_reader(spark).schema(DATASET[table]).parquet(f"{data_dir}/{{{table}.parquet}}")

@@ -1,54 +1,60 @@
-"""Comma-separated feed files.
+"""Comma-separated feed files, each with one header line.
 
-A file has one header line. Fields are split at every comma and bound by position; quotes and
-spaces are ordinary characters, and an empty field is null. Files are read as text rather than with
-Spark's CSV reader, which silently drops blank-looking lines and cannot say where a bad line was.
+Files are read as text rather than with Spark's CSV reader, which silently drops blank-looking lines
+and cannot say where a bad line was. A large file is read in blocks, by many tasks.
 
-A file belongs to a feed if its name, or that of a folder above it, starts with the name of the
-feed's table, in any case and with or without ``crm_`` or ``erp_``. So ``source_erp/LOC_A101.csv``
-and ``erp_loc_a101/monday.csv`` both hold locations.
+A feed's files, or the folders that hold them, are named after its table: the name starts with the
+table's, in any case and with or without ``crm_`` or ``erp_``. They lie in the feed folder or one
+folder below it. So ``source_erp/LOC_A101.csv`` and ``erp_loc_a101/monday.csv`` both hold locations.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from typing import NamedTuple
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DataType, StructType
-
-from smeltery.functions.amounts import default_if_null
-from smeltery.schemas import (
-    BIGINT,
-    BRONZE,
-    DATASET,
-    DATE,
-    FEED_LINES,
-    INT,
-    TEXT,
-    TEXT_WIDTH,
-    TIMESTAMP,
-    extended,
-)
-from smeltery.sources.dataset import BYTES_PER_TRIGGER, read_table
-from smeltery.sources.files import Folder
-from smeltery.sources.scratch import materialize, scratch_path
-
-REJECTED_LINE = extended(DATASET[FEED_LINES], reason=TEXT)
-
-# How a value of each type must be spelt, and the reason for rejecting one that is not.
-_DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_SPELLINGS = {
-    "bad_integer": {INT: "-?[0-9]+", BIGINT: "-?[0-9]+"},
-    "bad_date": {DATE: _DAY, TIMESTAMP: f"{_DAY}( {_TIME})?"},
-}
+from pyspark.sql.types import StructType
+
+from smeltery.operators.columns import no_rows
+from smeltery.schemas import BIGINT, BRONZE, FEED_LINES, TEXT, columns
+from smeltery.sources.dataset import read_table, stream_reader
+from smeltery.sources.files import literal_pattern
+from smeltery.sources.lines import LineFormat, is_data_line
+from smeltery.sources.scratch import materialize, materialize_measured, scratch_path
 
 # A restored file is cut into pieces of this many lines, so that no task writes a huge file alone.
-LINES_PER_PIECE = 2_000_000
+LINES_PER_PIECE = 250_000
+
+_BLOCK = ["file_name", "block"]
 
 
 class RejectedLineError(ValueError):
     """A line does not fit its table, and the caller asked for all lines or none."""
 
 
+class ParsedFeed(NamedTuple):
+    """Typed ``rows``, and ``rejected`` lines with their file name, line number and reason."""
+
+    rows: DataFrame
+    rejected: DataFrame
+
+    def require_no_rejects(self) -> None:
+        """Raise :class:`RejectedLineError` if any line was rejected."""
+        if bad := self.rejected.select("file_name", "line_no", "reason").first():
+            raise RejectedLineError(f"{bad.file_name}, line {bad.line_no}: {bad.reason}")
+
+
+def feed_pattern(feed_dir: str, feed: str) -> str:
+    """The path pattern that matches one feed's files and folders under ``feed_dir``."""
+
+    def in_any_case(text: str) -> str:
+        return "".join(f"[{char}{char.upper()}]" if char.isalpha() else char for char in text)
+
+    system, name = map(in_any_case, feed.split("_", 1))
+    return literal_pattern(feed_dir) + "/{,*/}{,feed=}" + f"{{,{system}_}}{name}*"
+
+
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines under ``path``, each with the file and the block of that file it was read from."""
     return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
@@ -58,108 +64,76 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
     )
 
 
-def scan_feed(spark: SparkSession, feed_dir: str, feed: str, streaming: bool = False) -> DataFrame:
-    """:func:`scan_text` of one feed's files. Other files under ``feed_dir`` are not opened."""
-    reader = spark.read
-    if streaming:
-        reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
-    depth = len([part for part in Folder(spark, feed_dir).path.split("/") if part])
-    system, name = feed.split("_", 1)
-    below_feed_dir = f"^([^/]+/+){{{depth}}}(.*/)?"
-    in_feed = F.col("file_name").rlike(f"(?i){below_feed_dir}(feed=)?({system}_)?{name}")
-    return scan_text(reader, feed_dir).where(in_feed)
+def scan_feed(spark: SparkSession, feed_dir: str, feed: str) -> DataFrame:
+    """:func:`scan_text` of one feed's files, if it has any. Other files are not opened."""
+    try:
+        return scan_text(spark.read, feed_pattern(feed_dir, feed))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return no_rows(spark, columns(file_name=TEXT, block=BIGINT, line=TEXT))
+
 
+def watch_feed(spark: SparkSession, feed_dir: str, feed: str) -> DataFrame:
+    """:func:`scan_feed` as a stream: the present files, then any that are added."""
+    return scan_text(stream_reader(spark), feed_pattern(feed_dir, feed))
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Turn a :func:`scan_text` into ``file_name``, ``line_no`` and ``line`` without sorting it.
 
-    A first pass counts the lines of each block. The second reads the same blocks in the same
-    order, so a line's number follows from its position; should it not, the job fails.
+def parse_feed(scanned: DataFrame, line_format: LineFormat) -> ParsedFeed:
+    """Divide a :func:`scan_text` into rows and rejects, without headers and empty lines.
+
+    The files are read twice, and the lines that fit are never shuffled. The first pass keeps the
+    others, and counts all lines by block, from which line numbers follow. The second converts.
     """
     lines = scanned.withColumn("position", F.monotonically_increasing_id())
-    earlier_blocks = Window.partitionBy("file_name").orderBy("block")
-    blocks = materialize(
-        lines.groupBy("file_name", "block")
-        .agg(F.min("position").alias("first_position"), F.count("*").alias("size"))
-        .withColumn("lines_before", F.sum("size").over(earlier_blocks) - F.col("size"))
+    misfit = F.when(~line_format.fits(), F.struct("position", "line")).alias("misfit")
+    census = materialize(
+        lines.groupBy(*_BLOCK, misfit).agg(
+            F.min("position").alias("first_position"), F.count("*").alias("size")
+        )
+    )
+    blocks, fitting_headers = _summarize_blocks(census)
+    rejected = (
+        _with_line_no(census.where("misfit IS NOT NULL").select(*_BLOCK, "misfit.*"), blocks)
+        .where(is_data_line())
+        .withColumn("reason", line_format.reason())
     )
+    # A header drops out by itself unless it looks like data, as that of an all-text table does.
+    data = _with_line_no(lines, blocks).where(is_data_line()) if fitting_headers else scanned
+    return ParsedFeed(line_format.rows(data), rejected)
+
+
+def _summarize_blocks(census: DataFrame) -> tuple[DataFrame, int]:
+    """Where each block starts, in the scan and in its file; and how many headers fit the format."""
+    through_block = Window.partitionBy("file_name").orderBy("block")
+    blocks, measured = materialize_measured(
+        census.groupBy(_BLOCK)
+        .agg(
+            F.min_by(F.isnull("misfit"), "first_position").alias("first_line_fits"),
+            F.min("first_position").alias("first_position"),
+            F.sum("size").alias("size"),
+        )
+        .withColumn("lines_before", F.sum("size").over(through_block) - F.col("size")),
+        fitting_headers=F.expr("count_if(lines_before = 0 AND first_line_fits)"),
+    )
+    return blocks, measured["fitting_headers"]
+
+
+def _with_line_no(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Number lines by their position. If a scan met the blocks in another order, the job fails."""
     line_no = F.expr(
         """CASE WHEN position >= first_position AND position < first_position + size
                 THEN lines_before + position - first_position + 1
                 ELSE raise_error(file_name || ' was read differently twice; load it again') END"""
     )
-    located = lines.join(blocks, ["file_name", "block"], "left")
-    return located.select("file_name", line_no.alias("line_no"), "line")
-
-
-def check_lines(lines: DataFrame, schema: StructType, width: int | None = TEXT_WIDTH) -> DataFrame:
-    """Add each line's ``fields`` and the first ``reason`` why it does not fit, or null if it does.
-
-    Headers and empty lines are left out, and one final carriage return is ignored. ``width`` is
-    the most characters that a text field may hold, if there is a limit.
-    """
-    text = "if(endswith(line, '\\r'), left(line, length(line) - 1), line)"
-    data = lines.where("line_no <> 1 AND line NOT IN ('', '\\r')")
-    # Exploding a single element stops the optimizer from repeating the split for every field.
-    split = data.withColumn("fields", F.expr(f"explode(array(split({text}, ',')))"))
-    return split.withColumn("reason", _first_fault(schema, width))
-
-
-def _first_fault(schema: StructType, width: int | None) -> Column:
-    fields = [(_field(index), column.dataType) for index, column in enumerate(schema)]
-    faults = [(f"size(fields) <> {len(schema)}", "field_count")]
-    for reason, patterns in _SPELLINGS.items():
-        faults += [
-            (_misspelt(field, kind, patterns[kind]), reason)
-            for field, kind in fields
-            if kind in patterns
-        ]
-    if width is not None:
-        faults += [(f"length({field}) > {width}", "too_long") for field, kind in fields if kind == TEXT]
-    branches = " ".join(f"WHEN {fault} THEN '{reason}'" for fault, reason in faults)
-    return F.expr(f"CASE {branches} END")
-
-
-def _field(index: int) -> str:
-    return f"get(fields, {index})"
-
-
-def _typed(field: str, kind: DataType) -> str:
-    return f"if({field} = '', NULL, try_cast({field} AS {kind.simpleString()}))"
-
-
-def _misspelt(field: str, kind: DataType, pattern: str) -> str:
-    well_formed = f"{field} RLIKE r'^{pattern}\\z' AND {_typed(field, kind)} IS NOT NULL"
-    return f"{field} <> '' AND NOT ({well_formed})"
-
-
-def accepted_rows(checked: DataFrame, schema: StructType) -> DataFrame:
-    """One typed row for each line of :func:`check_lines` that fits."""
-    values = [
-        f"{_typed(_field(index), column.dataType)} AS `{column.name}`"
-        for index, column in enumerate(schema)
-    ]
-    return checked.where("reason IS NULL").selectExpr(*values)
-
-
-def rejected_lines(checked: DataFrame, feed: str) -> DataFrame:
-    """The lines of :func:`check_lines` that do not fit, as they were read, with the reason."""
-    rejected = checked.where("reason IS NOT NULL").withColumn("feed", F.lit(feed))
-    return rejected.select(REJECTED_LINE.names)
-
-
-def require_no_rejects(checked: DataFrame) -> None:
-    """Raise :class:`RejectedLineError` if any line of :func:`check_lines` does not fit."""
-    bad = checked.where("reason IS NOT NULL").select("file_name", "line_no", "reason").first()
-    if bad:
-        raise RejectedLineError(f"{bad.file_name}, line {bad.line_no}: {bad.reason}")
+    return lines.join(blocks, _BLOCK, "left").select("file_name", line_no.alias("line_no"), "line")
 
 
 def read_feed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The typed rows of a file or folder, every line of which must fit. Text may be any length."""
-    checked = check_lines(number_lines(scan_text(spark.read, path)), schema, width=None)
-    require_no_rejects(checked)
-    return accepted_rows(checked, schema)
+    parsed = parse_feed(scan_text(spark.read, path), LineFormat(schema, width=None))
+    parsed.require_no_rejects()
+    return parsed.rows
 
 
 def write_feed_files(lines: DataFrame, feed_dir: str) -> None:
@@ -169,14 +143,16 @@ def write_feed_files(lines: DataFrame, feed_dir: str) -> None:
     """
     file = ["feed", "file_name", "piece"]
     lines = lines.withColumn("piece", F.expr(f"line_no div {LINES_PER_PIECE}"))
-    is_header = F.col("line_no") == 1
-    header = default_if_null(F.max(F.when(is_header, F.col("line"))), "")
-    headers = lines.groupBy(file).agg(header.alias("line"))
+    empty_headers = (
+        lines.groupBy(file)
+        .agg(F.expr("any(line_no = 1)").alias("has_header"))
+        .where("NOT has_header")
+        .selectExpr(*file, "1L AS line_no", "'' AS line")
+    )
     (
-        lines.where(~is_header)
-        .unionByName(headers, allowMissingColumns=True)
+        lines.unionByName(empty_headers)
         .repartition(*file)
-        .sortWithinPartitions(*file, F.asc_nulls_first("line_no"))
+        .sortWithinPartitions(*file, F.col("line_no") != 1, "line_no")
         .select(*file, "line")
         .write.partitionBy(file)
         .text(feed_dir, lineSep="\n")

@@ -1,5 +1,6 @@
 """Small file operations on whichever file system a path names: local, HDFS or an object store."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,6 +8,11 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """The path pattern that matches just ``path``, whatever characters that holds."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder that every node of the cluster can reach."""
 
@@ -27,6 +33,10 @@ class Folder:
         """Whether the folder has an entry of that name."""
         return self._fs.exists(self._entry(name))
 
+    def size_of(self, name: str) -> int:
+        """The bytes in all files of an entry."""
+        return self._fs.getContentSummary(self._entry(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._entry(name))

@@ -26,7 +26,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Clear the block's scratch tables when it ends, so that an endless job does not pile them up."""
+    """Clear the block's scratch tables when it ends, so that an endless job piles none up."""
     with Folder(spark, _application_folder(spark)).child_for_block("scope") as folder:
         token = _scope_folder.set(folder)
         try:

@@ -5,22 +5,26 @@ folder empty. So every write here goes to a new folder, and only then a small nu
 the *commit*, names the folders that now make up the table and the last batch they include. A job
 that stops earlier has changed nothing; one that is run again skips the batches already included.
 
-One job writes a table at a time. Files are never removed: see :meth:`StoredTable.unused_folders`.
+One application writes a table at a time. Files are never removed: see
+:meth:`StoredTable.unused_folders`.
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.operators.columns import conform, no_rows
 from smeltery.sources.files import Folder
 
+# Streams of one application may append to the same table, so their commits take turns.
+_committing = threading.RLock()
+
 
 class Batch(NamedTuple):
     """One delivery of a source. Each source numbers its deliveries in ascending order."""
@@ -41,9 +45,14 @@ class Division(NamedTuple):
     part: Column
 
 
-@dataclass
+class ConcurrentChangeError(RuntimeError):
+    """Another job has replaced rows from which this one worked. Running it again is safe."""
+
+
+@dataclass(frozen=True)
 class _Commit:
     number: int = 0
+    full_loads: int = 0
     folders: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
     schema: dict | None = None
@@ -52,7 +61,8 @@ class _Commit:
 class StoredTable:
     """The table under ``path``. An existing table can be opened without its ``schema``.
 
-    ``on_commit`` is called with the table after every change.
+    ``on_commit`` is called with the table after every change. A change that is given a ``batch``
+    does nothing if the table includes that batch already.
     """
 
     def __init__(
@@ -76,9 +86,13 @@ class StoredTable:
         """Whether anything, even an empty result, has been stored."""
         return self._latest().number > 0
 
-    def includes(self, batch: Batch) -> bool:
-        """Whether ``batch`` has been applied already."""
-        last = self._latest().last_batches.get(batch.source)
+    def full_loads(self) -> int:
+        """How often the table has been started over."""
+        return self._latest().full_loads
+
+    def includes(self, batch: Batch | None) -> bool:
+        """Whether ``batch`` is given and has been applied already."""
+        last = self._latest().last_batches.get(batch.source) if batch else None
         return last is not None and batch.number <= last
 
     def folders(self) -> list[str]:
@@ -111,9 +125,12 @@ class StoredTable:
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def replace(self, rows: DataFrame, division: Division | None = None) -> None:
-        """Full refresh: ``rows`` become the whole table, and no batch counts as applied."""
-        self.start_over(self.write(rows, division))
+    def replace(
+        self, rows: DataFrame, division: Division | None = None, batch: Batch | None = None
+    ) -> None:
+        """Full refresh: ``rows`` become the whole table, and earlier batches are forgotten."""
+        if not self.includes(batch):
+            self.start_over(self.write(rows, division), batch)
 
     def create_if_absent(self, rows: DataFrame, division: Division | None = None) -> None:
         """Start the table with ``rows``, unless an earlier run has started it."""
@@ -123,8 +140,8 @@ class StoredTable:
     def append(
         self, rows: DataFrame, batch: Batch | None = None, division: Division | None = None
     ) -> None:
-        """Add ``rows``, unless their ``batch`` has been applied already."""
-        if batch is None or not self.includes(batch):
+        """Add ``rows`` to the table."""
+        if not self.includes(batch):
             self.commit(added=self.write(rows, division), batch=batch)
 
     def rewrite(
@@ -137,9 +154,9 @@ class StoredTable:
         """Pass the parts in which the rows of ``touching`` belong through ``change``.
 
         The other parts are neither read nor written. Without a ``division`` the whole table is one
-        part. A ``batch`` that has been applied already changes nothing.
+        part.
         """
-        if batch is None or not self.includes(batch):
+        if not self.includes(batch):
             touched = self.folders_holding(touching, division)
             self.commit(self.write(change(self.read(touched)), division), touched, batch)
 
@@ -163,16 +180,26 @@ class StoredTable:
         self, added: Sequence[str] = (), retired: Sequence[str] = (), batch: Batch | None = None
     ) -> None:
         """In one step, add written folders, retire others and record ``batch`` as applied."""
-        latest = self._latest()
-        folders = sorted(set(latest.folders).difference(retired).union(added))
-        self._write_commit(folders, latest.last_batches | (dict([batch]) if batch else {}))
-
-    def start_over(self, folders: Sequence[str]) -> None:
-        """In one step, make written ``folders`` the whole table and forget the applied batches."""
-        self._write_commit(list(folders), {})
-
-    def _write_commit(self, folders: list[str], last_batches: dict[str, int]) -> None:
-        commit = _Commit(self._latest().number + 1, folders, last_batches, self.schema.jsonValue())
+        with _committing:
+            latest = self._latest()
+            if not set(retired) <= set(latest.folders):
+                raise ConcurrentChangeError(f"{self.path} was changed by another job meanwhile")
+            folders = sorted(set(latest.folders).difference(retired).union(added))
+            self._write_next(replace(latest, folders=folders), batch)
+
+    def start_over(self, folders: Sequence[str], batch: Batch | None = None) -> None:
+        """In one step, make written ``folders`` the whole table and forget earlier batches."""
+        with _committing:
+            latest = self._latest()
+            self._write_next(_Commit(latest.number, latest.full_loads + 1, list(folders)), batch)
+
+    def _write_next(self, state: _Commit, batch: Batch | None) -> None:
+        commit = replace(
+            state,
+            number=state.number + 1,
+            last_batches=state.last_batches | ({batch.source: batch.number} if batch else {}),
+            schema=self.schema.jsonValue(),
+        )
         self._commits.create_text(_commit_name(commit.number), json.dumps(asdict(commit)))
         self._seen = commit
         if self._on_commit:

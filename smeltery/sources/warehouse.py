@@ -1,6 +1,7 @@
 """A warehouse: a folder of stored tables, which SQL sees under one namespace per layer."""
 
 import uuid
+from contextlib import suppress
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -25,6 +26,7 @@ class Warehouse:
         self.root = Folder(spark, root).path
         self.prefix = prefix
         self._created_layers: set[str] = set()
+        self._registered_columns: dict[str, str] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -40,6 +42,16 @@ class Warehouse:
             on_commit=lambda table: self._register(layer, name, table),
         )
 
+    def tables(self, *layers: str) -> dict[tuple[str, str], StoredTable]:
+        """The stored tables of the given layers, or of all, by layer and name."""
+        found = {}
+        for layer in layers or LAYERS:
+            for name in Folder(self.spark, f"{self.root}/{layer}").names():
+                # A folder holds no table if its first write never finished.
+                with suppress(FileNotFoundError):
+                    found[layer, name] = self.table(layer, name)
+        return found
+
     def read_layer(self, layer: str) -> Layer:
         """The six stored tables of bronze or of silver."""
         return {name: self.table(layer, name).read() for name in BRONZE}
@@ -55,12 +67,8 @@ class Warehouse:
 
     def attach(self, *layers: str) -> None:
         """Enter tables that another session stored into this session's catalog."""
-        for layer in layers or LAYERS:
-            for name in Folder(self.spark, f"{self.root}/{layer}").names():
-                try:
-                    self._register(layer, name, self.table(layer, name))
-                except FileNotFoundError:
-                    continue  # The table's first write never finished.
+        for (layer, name), table in self.tables(*layers).items():
+            self._register(layer, name, table)
 
     def stream_checkpoint(self, job: str) -> str:
         """The folder in which a streaming job records how far it has read."""
@@ -72,14 +80,25 @@ class Warehouse:
         folders = table.folders() or table.write(table.read())
         pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
         location = _quoted(f"{table.path}/{pattern}")
-        if self.spark.catalog.tableExists(sql_name):
-            if self.spark.table(sql_name).schema.simpleString() == table.schema.simpleString():
-                self.spark.sql(f"ALTER TABLE {sql_name} SET LOCATION {location}")
-                return
-            # The table is external, so this drops its catalog entry and leaves its files.
-            self.spark.sql(f"DROP TABLE {sql_name}")
         columns = table.schema.toNullable().toDDL()
-        self.spark.sql(f"CREATE TABLE {sql_name} ({columns}) USING parquet LOCATION {location}")
+        if self._catalog_columns(sql_name) == columns:
+            self.spark.sql(f"ALTER TABLE {sql_name} SET LOCATION {location}")
+        else:
+            self._forget(sql_name)
+            self.spark.sql(f"CREATE TABLE {sql_name} ({columns}) USING parquet LOCATION {location}")
+        self._registered_columns[sql_name] = columns
+
+    def _catalog_columns(self, sql_name: str) -> str | None:
+        if sql_name not in self._registered_columns and self.spark.catalog.tableExists(sql_name):
+            if self.spark.catalog.getTable(sql_name).tableType != "EXTERNAL":
+                raise ValueError(f"{sql_name} is taken by another owner; use another prefix")
+            self._registered_columns[sql_name] = self.spark.table(sql_name).schema.toDDL()
+        return self._registered_columns.get(sql_name)
+
+    def _forget(self, sql_name: str) -> None:
+        """Drop a catalog entry. The table is external, so its files stay."""
+        if self._registered_columns.pop(sql_name, None):
+            self.spark.sql(f"DROP TABLE {sql_name}")
 
 
 def _quoted(text: str) -> str:

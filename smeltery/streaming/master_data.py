@@ -1,4 +1,4 @@
-"""Streams of customers, contacts and products.
+"""Streams that keep contacts and whole customers current.
 
 A micro-batch works out again only the keys it names, from their stored and their new rows
 together, so the result does not depend on the order in which rows arrive. Each ``follow_`` job
@@ -7,17 +7,18 @@ takes ``every`` as :func:`run_stream` does.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.functions.text import fold_key
-from smeltery.operators.columns import union_all
+from smeltery.incremental.arrivals import load_arrivals, replace_keys
+from smeltery.operators.columns import no_rows, union_all
 from smeltery.operators.joins import with_keys_of, without_keys_of
-from smeltery.operators.merge import recompute_groups, replace_groups
+from smeltery.operators.merge import recompute_groups
 from smeltery.operators.versions import keep_latest
 from smeltery.plans.gold import customer_rows
-from smeltery.plans.silver import cleanse
+from smeltery.plans.silver import cleanse, silver_table
 from smeltery.schemas import (
     BRONZE,
     CONTACTS,
@@ -26,33 +27,21 @@ from smeltery.schemas import (
     DATASET,
     DEMOGRAPHICS,
     LOCATIONS,
-    PRODUCTS,
-    SILVER,
     STAGED_CONTACTS,
-    STAGED_CUSTOMERS,
-    extended,
 )
 from smeltery.session import run_concurrently
-from smeltery.sources.dataset import SNAPSHOT_DATE, read_table, stream_table
+from smeltery.sources.dataset import SNAPSHOT_DATE, Layer, read_table, stream_table
 from smeltery.sources.divisions import by_key
 from smeltery.sources.scratch import materialize
 from smeltery.sources.tables import Batch, StoredTable
 from smeltery.sources.warehouse import Warehouse
 from smeltery.streaming.runner import run_stream
 
-
-def latest_customers_table(warehouse: Warehouse) -> StoredTable:
-    """``silver.latest_customers``: silver customers, each with the ``raw`` record that won."""
-    return _table_with_raw(warehouse, "latest_customers", CUSTOMERS)
-
-
-def product_versions_table(warehouse: Warehouse) -> StoredTable:
-    """``silver.product_versions``: silver products, each with its ``raw`` version."""
-    return _table_with_raw(warehouse, "product_versions", PRODUCTS)
+ERP_FEEDS = (DEMOGRAPHICS, LOCATIONS)
 
 
 def current_contacts_table(warehouse: Warehouse) -> StoredTable:
-    """``silver.current_contacts``: each customer number's latest contact, with its time and batch."""
+    """``silver.current_contacts``: each customer number's latest contact, its time and batch."""
     return warehouse.table("silver", "current_contacts", DATASET[STAGED_CONTACTS])
 
 
@@ -66,40 +55,6 @@ def current_customers_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("gold", "current_customers", CUSTOMER_DETAILS)
 
 
-def _table_with_raw(warehouse: Warehouse, name: str, feed: str) -> StoredTable:
-    """Ties are settled on raw values, so those are kept to compare later rows with."""
-    return warehouse.table("silver", name, extended(SILVER[feed], raw=BRONZE[feed]))
-
-
-def _cleanse_into(table: StoredTable, feed: str, key: Column, raw: DataFrame, batch: Batch) -> None:
-    arrived = raw.select(F.struct(*BRONZE[feed].names).alias("raw"))
-
-    def cleansed(versions: DataFrame) -> DataFrame:
-        return cleanse(feed, versions.select("raw.*", "raw"))
-
-    table.rewrite(lambda stored: recompute_groups(stored, arrived, key, cleansed), arrived, by_key(table, key), batch)
-
-
-def follow_customers(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep each customer's newest record. A late record counts, but never replaces a newer one."""
-    table = latest_customers_table(warehouse)
-
-    def upsert(records: DataFrame, batch: Batch) -> None:
-        _cleanse_into(table, CUSTOMERS, F.col("raw.cst_id"), records, batch)
-
-    return run_stream(warehouse, "latest_customers", raw, upsert, every)
-
-
-def follow_product_versions(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the version history. A late version takes its place and shortens the one before it."""
-    table = product_versions_table(warehouse)
-
-    def insert(versions: DataFrame, batch: Batch) -> None:
-        _cleanse_into(table, PRODUCTS, fold_key("raw.prd_key"), versions, batch)
-
-    return run_stream(warehouse, "product_versions", raw, insert, every)
-
-
 def follow_contacts(
     warehouse: Warehouse, starting: DataFrame, changes: DataFrame, every: str | None = None
 ) -> StreamingQuery:
@@ -108,21 +63,24 @@ def follow_contacts(
     The ``starting`` contacts are merged first, once. They have neither, so any change beats them.
     """
     table, keyless = current_contacts_table(warehouse), keyless_contacts_table(warehouse)
+    key = "customerid"
 
     def latest(contacts: DataFrame) -> DataFrame:
-        return keep_latest(contacts, ["customerid"], "updatedate", [F.desc_nulls_last("batch_no"), "name", "email"])
+        tie_break = [F.desc_nulls_last("batch_no"), "name", "email"]
+        return keep_latest(contacts, [key], "updatedate", tie_break)
 
     def merge(contacts: DataFrame, batch: Batch) -> None:
-        keyless.append(contacts.where("customerid IS NULL"), batch)
-        keyed = contacts.where("customerid IS NOT NULL").withColumn("customerid", fold_key("customerid"))
+        keyless.append(contacts.where(F.isnull(key)), batch)
+        keyed = contacts.where(F.isnotnull(key)).withColumn(key, fold_key(key))
         table.rewrite(
-            lambda stored: recompute_groups(stored, keyed, "customerid", latest),
+            lambda stored: recompute_groups(stored, keyed, key, latest),
             touching=keyed,
-            division=by_key(table, "customerid"),
+            division=by_key(table, key),
             batch=batch,
         )
 
-    merge(union_all([table.read(folders=[]), starting]), Batch("starting_contacts", 0))
+    as_changes = union_all([no_rows(warehouse.spark, table.schema), starting])
+    merge(as_changes, Batch("starting_contacts", 0))
     return run_stream(warehouse, "contacts", changes, merge, every)
 
 
@@ -136,62 +94,45 @@ def follow_customer_sources(
 ) -> StreamingQuery:
     """Join three raw streams into current customers, whichever of them delivers first.
 
-    Each source is stored, so that a row can meet its partners at any later time. A customer's rows
-    are then rebuilt when they get a new record, or their number gets a new ERP row.
+    Each source is loaded into bronze and silver, so that a row can meet its partners at any later
+    time. A customer's rows are rebuilt when they get a new record, or their number a new ERP row.
     """
     streams = {CUSTOMERS: customers, DEMOGRAPHICS: demographics, LOCATIONS: locations}
-    crm = _table_with_raw(warehouse, f"streamed_{CUSTOMERS}", CUSTOMERS)
-    erp = {feed: warehouse.table("silver", f"streamed_{feed}", SILVER[feed]) for feed in (DEMOGRAPHICS, LOCATIONS)}
     current = current_customers_table(warehouse)
 
     def apply(mixed: DataFrame, batch: Batch) -> None:
         if current.includes(batch):
             return
-        raw = {feed: mixed.where(f"{feed} IS NOT NULL").select(f"{feed}.*") for feed in streams}
-        cleansed = {feed: cleanse(feed, raw[feed], today) for feed in erp}
-
-        def store(feed: str) -> None:
-            if feed == CUSTOMERS:
-                _cleanse_into(crm, feed, F.col("raw.cst_id"), raw[feed], batch)
-            else:
-                erp[feed].append(cleansed[feed], batch)
-
-        run_concurrently(warehouse.spark, store, streams)
-        affected = materialize(_affected_customers(crm.read(), raw[CUSTOMERS], union_all(cleansed.values())))
-        partners = [with_keys_of(table.read(), affected, fold_key("cid")) for table in erp.values()]
-        rebuilt = materialize(customer_rows(affected.drop("cid"), *partners))
-        current.rewrite(
-            lambda stored: replace_groups(stored, rebuilt, "customer_id", nulls_match=True),
-            touching=rebuilt,
-            division=by_key(current, "customer_id"),
-            batch=batch,
-        )
-
-    tagged = [rows.select(F.struct(*BRONZE[feed].names).alias(feed)) for feed, rows in streams.items()]
-    return run_stream(warehouse, "customer_sources", union_all(tagged), apply, every)
-
-
-def _affected_customers(stored: DataFrame, records: DataFrame, erp_rows: DataFrame) -> DataFrame:
-    """The stored customers with new ``records`` or ``erp_rows``, with their number also as ``cid``."""
-    customers = stored.drop("raw").withColumn("cid", F.col("cst_key"))
-    renewed = with_keys_of(customers, records, "cst_id", nulls_match=True)
-    others = without_keys_of(customers, records, "cst_id", nulls_match=True)
-    return renewed.unionByName(with_keys_of(others, erp_rows, fold_key("cid")))
-
-
-def stream_latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver customers after a dataset's loaded and staged records have been streamed."""
-    warehouse = Warehouse.scratch(spark)
-    records = union_all(stream_table(spark, data_dir, name) for name in (CUSTOMERS, STAGED_CUSTOMERS))
-    follow_customers(warehouse, records)
-    return latest_customers_table(warehouse).read().drop("raw")
-
-
-def stream_product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product history after a dataset's product versions have been streamed."""
-    warehouse = Warehouse.scratch(spark)
-    follow_product_versions(warehouse, stream_table(spark, data_dir, PRODUCTS))
-    return product_versions_table(warehouse).read().drop("raw")
+        raw = {feed: mixed.where(F.isnotnull(feed)).select(f"{feed}.*") for feed in streams}
+
+        def load(feed: str) -> None:
+            load_arrivals(warehouse, feed, raw[feed], batch, today)
+
+        run_concurrently(warehouse.spark, load, streams)
+        sources = {feed: silver_table(warehouse, feed).read() for feed in streams}
+        if current.exists():
+            sources = _affected_by(raw, sources)
+        rebuilt = customer_rows(*sources.values())
+        ids = sources[CUSTOMERS].selectExpr("cst_id AS customer_id")
+        replace_keys(current, rebuilt, "customer_id", batch, keys_like=ids)
+
+    # One stream carries all three, each row as a struct in the column named after its feed.
+    mixed = union_all(
+        rows.select(F.struct(BRONZE[feed].names).alias(feed)) for feed, rows in streams.items()
+    )
+    return run_stream(warehouse, "customer_sources", mixed, apply, every)
+
+
+def _affected_by(raw: Layer, silver: Layer) -> Layer:
+    """The silver customers whom the ``raw`` rows concern, and the ERP rows of just those."""
+    number = fold_key("cid")
+    customers = silver[CUSTOMERS].withColumn("cid", F.col("cst_key"))
+    renewed = with_keys_of(customers, raw[CUSTOMERS], "cst_id", nulls_match=True)
+    others = without_keys_of(customers, raw[CUSTOMERS], "cst_id", nulls_match=True)
+    erp_rows = union_all(cleanse(feed, raw[feed]).select("cid") for feed in ERP_FEEDS)
+    affected = materialize(renewed.unionByName(with_keys_of(others, erp_rows, number)))
+    partners = {feed: with_keys_of(silver[feed], affected, number) for feed in ERP_FEEDS}
+    return {CUSTOMERS: affected.drop("cid"), **partners}
 
 
 def stream_merge_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,9 +143,11 @@ def stream_merge_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_contacts_table(warehouse).read().drop("batch_no")
 
 
-def stream_customer_sources(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DATE) -> DataFrame:
+def stream_customer_sources(
+    spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DATE
+) -> DataFrame:
     """Current customers after a dataset's CRM and both ERP feeds have been streamed."""
     warehouse = Warehouse.scratch(spark)
-    streams = [stream_table(spark, data_dir, name) for name in (CUSTOMERS, DEMOGRAPHICS, LOCATIONS)]
+    streams = [stream_table(spark, data_dir, name) for name in (CUSTOMERS, *ERP_FEEDS)]
     follow_customer_sources(warehouse, *streams, today=today)
     return current_customers_table(warehouse).read()

@@ -6,16 +6,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.functions.amounts import total
 from smeltery.functions.dates import month_of
+from smeltery.incremental.arrivals import replace_keys
 from smeltery.operators import checks
-from smeltery.operators.columns import no_rows, stamp_load_time
+from smeltery.operators.columns import filter_computed
 from smeltery.operators.joins import fits_broadcast
-from smeltery.operators.merge import add_totals, replace_groups
-from smeltery.plans.bronze import bronze_table, quarantine_table
+from smeltery.operators.merge import add_totals
 from smeltery.plans.gold import Star, bind_sales
-from smeltery.plans.silver import SALES_AMOUNTS, cleanse_sales, silver_table
+from smeltery.plans.silver import SALES_AMOUNTS, cleanse_beside_raw, cleanse_sales
 from smeltery.quality.silver_audit import DATES_AFTER_ORDER, DUE_DATE_RANGE
-from smeltery.schemas import BIGINT, BRONZE, DATE, FACT, LOAD_TIME, SALES, TEXT, columns, extended
-from smeltery.sources import feeds
+from smeltery.schemas import BIGINT, BRONZE, DATE, FACT, SALES, TEXT, columns, extended
+from smeltery.session import run_concurrently
 from smeltery.sources.dataset import stream_table
 from smeltery.sources.divisions import by_key
 from smeltery.sources.scratch import materialize
@@ -59,25 +59,23 @@ def flagged_sales_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("audit", "flagged_sales", extended(BRONZE[SALES], failed_checks=TEXT))
 
 
-def follow_sales_files(warehouse: Warehouse, feed_dir: str, every: str | None = None) -> StreamingQuery:
-    """Append each sales file that lands under ``feed_dir`` to bronze and silver, once.
+def fixed_dimensions(warehouse: Warehouse, star: Star) -> list[DataFrame]:
+    """``gold.streamed_dim_product`` and ``gold.streamed_dim_customers``, for the streamed fact.
 
-    Lines that do not fit are kept in ``bronze.rejected_lines``.
+    They are copied from ``star`` on first use only. The fact's keys thereby stay valid across
+    restarts, although those of the star shift whenever silver changes.
     """
-    bronze, silver = bronze_table(warehouse, SALES), silver_table(warehouse, SALES)
-    quarantine = quarantine_table(warehouse)
+    stored = warehouse.tables("gold")
 
-    def load(scanned: DataFrame, batch: Batch) -> None:
-        if bronze.includes(batch):
-            return
-        checked = feeds.check_lines(feeds.number_lines(scanned), bronze.schema)
-        quarantine.append(feeds.rejected_lines(checked, SALES), batch)
-        typed = bronze.write(feeds.accepted_rows(checked, bronze.schema))
-        silver.append(stamp_load_time(cleanse_sales(bronze.read(typed))), batch)
-        bronze.commit(added=typed, batch=batch)
+    def fixed(name: str) -> DataFrame:
+        table = stored.get(("gold", f"streamed_{name}"))
+        if table is None:
+            dimension = star.dim_product if name == "dim_product" else star.dim_customers
+            table = warehouse.table("gold", f"streamed_{name}", dimension.schema)
+            table.replace(dimension)
+        return table.read()
 
-    files = feeds.scan_feed(warehouse.spark, feed_dir, SALES, streaming=True)
-    return run_stream(warehouse, "sales_files", files, load, every)
+    return run_concurrently(warehouse.spark, fixed, ["dim_product", "dim_customers"])
 
 
 def follow_fact(
@@ -96,7 +94,9 @@ def follow_fact(
     return run_stream(warehouse, "fact_sales", raw_sales, append, every)
 
 
-def follow_distinct_sales(warehouse: Warehouse, raw_sales: DataFrame, every: str | None = None) -> StreamingQuery:
+def follow_distinct_sales(
+    warehouse: Warehouse, raw_sales: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Store each arriving line unless an identical one has come before, however long ago.
 
     The stored table is the memory, so no state store has to hold every line for ever. Once it is
@@ -114,7 +114,9 @@ def follow_distinct_sales(warehouse: Warehouse, raw_sales: DataFrame, every: str
     return run_stream(warehouse, "distinct_sales", raw_sales, append, every)
 
 
-def follow_daily_totals(warehouse: Warehouse, raw_sales: DataFrame, every: str | None = None) -> StreamingQuery:
+def follow_daily_totals(
+    warehouse: Warehouse, raw_sales: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep the totals of every order day current. Spark's state holds one row per day."""
     table = daily_totals_table(warehouse)
     totals = (
@@ -129,13 +131,14 @@ def follow_daily_totals(warehouse: Warehouse, raw_sales: DataFrame, every: str |
 
     def store(changed_days: DataFrame, batch: Batch) -> None:
         # Reading the batch advances the state, so that must happen once, even on a replay.
-        days = materialize(changed_days)
-        table.rewrite(lambda stored: replace_groups(stored, days, "order_date", nulls_match=True), batch=batch)
+        replace_keys(table, materialize(changed_days), "order_date", batch)
 
     return run_stream(warehouse, "daily_sales", totals, store, every, output_mode="update")
 
 
-def follow_sales_audit(warehouse: Warehouse, raw_sales: DataFrame, every: str | None = None) -> StreamingQuery:
+def follow_sales_audit(
+    warehouse: Warehouse, raw_sales: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Run the three sales checks on arriving lines: keep the offenders, and add to the counts."""
     counts, flagged = fault_counts_table(warehouse), flagged_sales_table(warehouse)
     faults = {
@@ -147,8 +150,9 @@ def follow_sales_audit(warehouse: Warehouse, raw_sales: DataFrame, every: str |
     failed_checks = F.concat_ws(",", *(F.when(fault, name) for name, fault in faults.items()))
 
     def audit(raw: DataFrame, batch: Batch) -> None:
-        lines = cleanse_sales(raw.withColumn("raw", F.struct("*")))
-        flagged.append(lines.where(any_fault).select("raw.*", failed_checks.alias("failed_checks")), batch)
+        lines = cleanse_beside_raw(SALES, raw)
+        offenders = filter_computed(lines, any_fault)
+        flagged.append(offenders.select("raw.*", failed_checks.alias("failed_checks")), batch)
         added = lines.groupBy(month_of("sls_order_dt").alias("order_month")).agg(
             F.count("*").alias("line_count"),
             *(F.count_if(fault).alias(name) for name, fault in faults.items()),
@@ -159,17 +163,10 @@ def follow_sales_audit(warehouse: Warehouse, raw_sales: DataFrame, every: str |
     return run_stream(warehouse, "sales_audit", raw_sales, audit, every)
 
 
-def stream_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver sales after a dataset's delivered sales files have been streamed through bronze."""
-    warehouse = Warehouse.scratch(spark)
-    follow_sales_files(warehouse, feeds.restore_feeds(spark, data_dir, SALES))
-    return silver_table(warehouse, SALES).read().drop(LOAD_TIME)
-
-
 def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after a dataset's sales have been streamed against its dimensions."""
     warehouse, star = Warehouse.scratch(spark), Star.of_dataset(spark, data_dir)
-    follow_fact(warehouse, stream_table(spark, data_dir, SALES), *star.lookup_tables(FACT.names))
+    follow_fact(warehouse, stream_table(spark, data_dir, SALES), *fixed_dimensions(warehouse, star))
     return fact_table(warehouse).read()
 
 

@@ -1,50 +1,148 @@
-"""A warehouse's day, from the command line."""
+"""A warehouse's day, from the command line. The people in the batch files are made up."""
 
 import re
+import uuid
+from pathlib import Path
 
-from smeltery.cli import FINDINGS, REPORTS, main
-from tests.support import rows_of, write_feed_folder
+import pytest
 
+from smeltery.cli import main
+from smeltery.cli.commands import FINDINGS
+from smeltery.cli.reports import REPORTS
+from smeltery.cli.streams import STREAMS
+from smeltery.incremental.merges import contact_table
+from smeltery.incremental.staging import stage
+from smeltery.plans.bronze import bronze_table
+from smeltery.schemas import CONTACTS, CUSTOMERS, STAGED_CUSTOMERS
+from smeltery.session import run_concurrently
+from smeltery.sources.dataset import read_bronze, read_table
+from smeltery.sources.warehouse import Warehouse
+from tests.support import assert_matches, expected, rows_of, write_feed_folder
 
-def test_loading_correcting_auditing_and_querying(spark, tmp_path, capsys):
-    def run(*arguments) -> int:
-        location = ["--warehouse", str(tmp_path / "warehouse"), "--prefix", "command_"]
+
+class Terminal:
+    """Runs commands on a warehouse of its own, under ``folder``."""
+
+    def __init__(self, spark, folder: Path, capsys):
+        self.folder, self._capsys = folder, capsys
+        self.warehouse = Warehouse(spark, str(folder / "warehouse"), f"w{uuid.uuid4().hex}_")
+
+    def run(self, *arguments) -> int:
+        location = ["--warehouse", self.warehouse.root, "--prefix", self.warehouse.prefix]
         return main([*location, *map(str, arguments)])
 
-    def answer(statement: str) -> list[str]:
-        capsys.readouterr()
-        assert run("sql", statement) == 0
-        return re.findall(r"[^|\s]+", capsys.readouterr().out.splitlines()[3])
+    def printed(self, *arguments) -> list[str]:
+        self._capsys.readouterr()
+        assert self.run(*arguments) == 0
+        return self._capsys.readouterr().out.splitlines()
+
+    def first_row(self, statement: str) -> list[str]:
+        table = self.printed("sql", statement.replace("FROM ", f"FROM {self.warehouse.prefix}"))
+        return re.findall(r"[^|\s]+", table[3])
+
+    def batch_file(self, *lines: str) -> Path:
+        path = self.folder / f"{uuid.uuid4().hex}.csv"
+        path.write_text("\n".join(["header", *lines]))
+        return path
+
+
+@pytest.fixture
+def cli(spark, tmp_path, capsys) -> Terminal:
+    return Terminal(spark, tmp_path, capsys)
+
+
+@pytest.fixture
+def refreshed(cli) -> None:
+    assert cli.run("refresh", write_feed_folder(cli.folder / "feeds"), "--today", "2026-01-01") == 0
+
+
+@pytest.fixture
+def loaded(spark, cli, small) -> None:
+    for feed, rows in read_bronze(spark, small).items():
+        bronze_table(cli.warehouse, feed).replace(rows)
+    contact_table(cli.warehouse).replace(read_table(spark, small, CONTACTS))
+    stage(cli.warehouse, CUSTOMERS, read_table(spark, small, STAGED_CUSTOMERS))
+    assert cli.run("load-silver", "--today", "2026-01-01") == 0
+
 
-    def batch_file(name: str, *lines: str):
-        (tmp_path / name).write_text("\n".join(["header", *lines]))
-        return tmp_path / name
+def test_loading_customers_and_auditing(cli, refreshed):
+    assert cli.first_row("SELECT count(*) FROM audit.silver_report WHERE status = 'fail'") == ["0"]
+    assert cli.run("audit-gold") == 0
+    assert cli.run("assign-keys", "--batch-no", 0) == 0
 
-    assert run("refresh", write_feed_folder(tmp_path / "feeds"), "--today", "2026-01-01") == 0
-    assert answer("SELECT count(*) FROM command_audit.silver_report WHERE status = 'fail'") == ["0"]
-    assert run("audit-gold") == 0
+    assert cli.run("append-customers", cli.batch_file("0, KU0,Bo,Ek,M,M,2024-02-01")) == 0
+    assert cli.run("load-silver") == 0
+    assert cli.first_row("SELECT customer_key, sales_amount FROM gold.fact_sales") == ["2", "10"]
+    assert cli.run("audit-silver") == FINDINGS
+    assert cli.run("assign-keys", "--batch-no", 1) == 0
+    assert cli.first_row("SELECT * FROM gold.customer_key_map ORDER BY 1") == ["0", "2", "1"]
 
-    # The people in these batches are made up.
-    assert run("append-customers", batch_file("new.csv", "0, KU0,Bo,Ek,M,M,2024-02-01")) == 0
-    assert run("load-silver") == 0
-    assert answer("SELECT customer_key, sales_amount FROM command_gold.fact_sales") == ["2", "10"]
-    assert run("audit-silver") == FINDINGS
+    married = cli.batch_file("1,KU1,Ann,Ek,M,F,2024-03-01")
+    assert cli.run("update-customers", married, "--batch-no", 2) == 0
+    assert cli.first_row("SELECT last_name FROM gold.dim_customers WHERE customer_id = 1") == ["Ek"]
 
+
+def test_merging_and_refusing(cli):
     contact = "KU1,Ann Lee,ann@mail.example,2024-03-01 10:00:00"
-    assert run("merge-contacts", batch_file("one.csv", contact), "--batch-no", 1) == 0
-    assert run("merge-contacts", batch_file("two.csv", contact, contact), "--batch-no", 2) == FINDINGS
-    assert answer("SELECT * FROM command_audit.crm_cust_contact_refused") == ["2", "KU1", "2"]
+    assert cli.run("merge-contacts", cli.batch_file(contact), "--batch-no", 1) == 0
+    assert cli.run("merge-contacts", cli.batch_file(contact, contact), "--batch-no", 2) == FINDINGS
+    assert cli.first_row("SELECT * FROM audit.crm_cust_contact_refused") == ["2", "KU1", "2"]
+
+    merge = "merge-customers", cli.batch_file("1,KU1,Ann,Lee,S,F,2024-01-01"), "--batch-no", 1
+    assert cli.printed(*merge) + cli.printed(*merge) == ["merged", "skipped"]
+
 
-    correction = batch_file("orders.csv", "SO1,P1,1,20240205,0,0,15,3,5")
-    assert run("replace-orders", correction, "--batch-no", 1) == 0
-    totals = answer("SELECT * FROM command_gold.monthly_product_totals")
+def test_a_corrected_order_reaches_gold_until_the_next_full_load(spark, cli, refreshed):
+    correction = cli.batch_file("SO1,P1,1,20240205,0,0,15,3,5")
+    assert cli.run("replace-orders", correction, "--batch-no", 1) == 0
+    totals = cli.first_row("SELECT * FROM gold.monthly_product_totals")
     assert totals == ["2024-02-01", "P1", "1", "3", "15"]
+    assert cli.run("snapshot-gold") == 0
+    for fact in ("fact_sales", "stored_fact_sales"):
+        assert cli.first_row(f"SELECT count(*), sum(sales_amount) FROM gold.{fact}") == ["1", "15"]
+    assert cli.run("report", "margins", "--output", cli.folder / "margins") == 0
+    assert spark.read.parquet(str(cli.folder / "margins")).first().margin == 6
+
+    [export] = cli.printed("export", cli.folder / "export")
+    exported = spark.read.parquet(export).select("country", "order_year")
+    assert rows_of(exported) == [("Germany", 2024)]
+
+    assert cli.run("load-silver") == 0
+    late = cli.batch_file("SO2,P1,1,20240106,0,0,5,1,5")
+    assert cli.run("replace-orders", late, "--batch-no", 2) == 0
+    totals = cli.first_row("SELECT * FROM gold.monthly_product_totals ORDER BY 1 DESC")
+    assert totals == ["2024-01-01", "P1", "2", "3", "15"]
+
+
+def test_watching_all_feeds_and_compacting(cli):
+    landing = Path(write_feed_folder(cli.folder / "landing"))
+    assert cli.run("watch", landing) == 0
+    (landing / "crm/sales_details_2.csv").write_text("header\nSO2,P1,1,20240106,0,0,5,1,5\nbad\n")
+    assert cli.run("watch", landing, "--feeds", "crm_sales_details") == 0
+
+    superseded = cli.printed("compact")
+    assert sum("/silver/crm_sales_details/" in folder for folder in superseded) == 2
+    keyed = "SELECT sum(sales_amount) FROM gold.fact_sales WHERE product_key * customer_key = 1"
+    assert cli.first_row(keyed) == ["15"]
+    assert cli.first_row("SELECT line_no, line FROM bronze.rejected_lines") == ["3", "bad"]
+
+
+def test_every_report_runs_on_stored_layers(spark, cli, loaded, small):
+    def report(name: str):
+        output = cli.folder / name
+        today = "2025-01-01" if name == "late-shipments" else "2026-01-01"
+        assert cli.run("report", name, "--today", today, "--output", output) == 0
+        return spark.read.parquet(str(output)).toArrow()
+
+    results = dict(zip(REPORTS, run_concurrently(spark, report, REPORTS)))
+    assert [name for name, rows in results.items() if not rows.num_rows] == []
+    for name, statement in {"cube": "sales_cube", "layers": "reconcile_layers"}.items():
+        assert_matches(results[name], expected(small, statement))
 
-    capsys.readouterr()
-    assert run("export", tmp_path / "export") == 0
-    exported = spark.read.parquet(capsys.readouterr().out.strip())
-    assert rows_of(exported.select("country", "order_year")) == [("Germany", 2024)]
 
-    for report in REPORTS:
-        assert run("report", report, "--today", "2024-02-01", "--output", tmp_path / report) == 0
-    assert spark.read.parquet(str(tmp_path / "margins")).first().margin == 4
+def test_every_stream_runs_on_a_dataset_folder(spark, cli, loaded, small):
+    statuses = run_concurrently(spark, lambda name: cli.run("stream", name, small), STREAMS)
+    assert set(statuses) == {0}
+    stored = {"streamed_fact_sales": "fact_sales", "daily_sales": "daily_sales"}
+    for table, statement in stored.items():
+        assert_matches(cli.warehouse.table("gold", table).read(), expected(small, statement))

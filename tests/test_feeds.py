@@ -8,9 +8,10 @@ from smeltery.plans import bronze
 from smeltery.plans.loading import LoadError
 from smeltery.plans.refresh import refresh_all, refresh_warehouse
 from smeltery.plans.silver import silver_table
-from smeltery.schemas import BRONZE, CUSTOMERS, LOCATIONS, SALES
+from smeltery.schemas import BRONZE, CUSTOMERS, DATE, INT, LOCATIONS, SALES, columns
 from smeltery.sources import feeds
-from smeltery.streaming.sales_lines import stream_feed_files
+from smeltery.sources.lines import LineFormat
+from smeltery.streaming.ingest import stream_feed_files
 from tests.brute_force import parse_feeds
 from tests.support import (
     assert_matches,
@@ -76,15 +77,25 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path, a
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         scanned = feeds.scan_text(spark.read, str(tmp_path))
         assert scanned.select("block").distinct().count() > 5
-        numbered = feeds.number_lines(scanned).select("line_no", "line")
-        assert bag(numbered) == bag([(number, str(number)) for number in range(1, 2001)] * 2)
+        rows, _ = feeds.parse_feed(scanned, LineFormat(columns(number=INT)))
+        assert bag(rows) == bag([(number,) for number in range(2, 2001)] * 2)
+        _, rejected = feeds.parse_feed(scanned, LineFormat(columns(number=DATE)))
+        numbered = rejected.select("line_no", "line")
+        assert bag(numbered) == bag([(number, str(number)) for number in range(2, 2001)] * 2)
 
 
 def test_a_feed_name_above_the_feed_folder_claims_no_files(spark, tmp_path):
-    feed_dir = write_feed_folder(tmp_path / "cust_info and more")
+    feed_dir = write_feed_folder(tmp_path / "cust_info [and] {more}")
     assert feeds.scan_feed(spark, feed_dir, CUSTOMERS).select("file_name").distinct().count() == 1
 
 
+def test_a_file_is_read_once_if_both_it_and_its_folder_name_the_feed(spark, tmp_path):
+    (tmp_path / "ERP_loc_a101/2024").mkdir(parents=True)
+    for name in ("loc_a101_monday.csv", "2024/tuesday.csv"):
+        (tmp_path / "ERP_loc_a101" / name).write_text("cid,cntry\n")
+    assert feeds.scan_feed(spark, str(tmp_path), LOCATIONS).count() == 2
+
+
 def test_a_strict_load_names_the_bad_line_and_keeps_the_old_layer(warehouse, tmp_path):
     feed_dir = write_feed_folder(tmp_path)
     bronze.refresh_bronze(warehouse, feed_dir, strict=True)

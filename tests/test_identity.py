@@ -27,12 +27,14 @@ def test_similar_customers_equal_comparing_all_pairs(spark, data_dir):
             upper(first_name || ' ' || last_name) AS name
           FROM dim_customers WHERE country <> 'N/A' AND first_name <> '' AND last_name <> '')
         SELECT a.customer_id AS a, b.customer_id AS b, a.name AS one, b.name AS other
-        FROM people a JOIN people b USING (birthdate, country) WHERE a.customer_id < b.customer_id"""
+        FROM people a JOIN people b USING (birthdate, country)
+        WHERE a.customer_id < b.customer_id"""
     wanted = {}
     for a, b, *names in rows_of(query_dataset(data_dir, comparable, "dim_customers")):
         if (edits := edit_distance(*names)) <= 2:
             wanted[a, b] = min(edits, wanted.get((a, b), edits))
-    assert bag(similar_customers(spark, data_dir)) == bag((*p, edits) for p, edits in wanted.items())
+    found = similar_customers(spark, data_dir)
+    assert bag(found) == bag((*pair, edits) for pair, edits in wanted.items())
 
 
 def test_clusters_equal_following_every_link(spark, data_dir):
@@ -61,7 +63,8 @@ def test_master_records_merge_typos_but_not_users_of_the_shops_address(spark, tm
             cst_id, is_faulty = 1000 * account + person, account == 2
             surname, created = last[:-1] if is_faulty else last, date(2020 + account, 1, 1)
             tables[CUSTOMERS].append((cst_id, f"KU{cst_id}", first, surname, "S", gender, created))
-            tables["erp_cust_az12"].append((f"NASNASKU{cst_id}", None if is_faulty else born, gender))
+            birthdate = None if is_faulty else born
+            tables["erp_cust_az12"].append((f"NASNASKU{cst_id}", birthdate, gender))
             tables["erp_loc_a101"].append((f" ku–{cst_id}", country))
             tables[CONTACTS].append((f"KU{cst_id}", f"{first} {surname}", email))
         wanted.append((person, accounts, f"{first} {last}", born, country, email))

@@ -5,21 +5,32 @@ from datetime import date
 import pytest
 
 from smeltery.incremental import appends, history, merges, orders
+from smeltery.incremental.arrivals import load_arrivals
 from smeltery.incremental.staging import deliveries
 from smeltery.operators.merge import MergeConflict, rows_after_mark, upsert
 from smeltery.plans.bronze import bronze_table
-from smeltery.plans.silver import cleanse_sales, silver_sales
+from smeltery.plans.silver import (
+    cleanse_sales,
+    read_silver,
+    read_tracked,
+    refresh_silver,
+    silver_sales,
+    silver_table,
+)
 from smeltery.schemas import (
     BRONZE,
     CONTACTS,
     CUSTOMERS,
+    LOAD_TIME,
     SALES,
     STAGED_CONTACTS,
     STAGED_CUSTOMERS,
     STAGED_SALES,
 )
+from smeltery.session import run_concurrently
 from smeltery.sources import divisions
-from smeltery.sources.dataset import read_table
+from smeltery.sources.dataset import SNAPSHOT_DATE, read_table
+from smeltery.sources.tables import Batch
 from tests.brute_force import merge_batches
 from tests.support import (
     assert_matches,
@@ -116,10 +127,9 @@ def test_restarted_customer_loads_give_the_same_tables(spark, warehouse, awkward
     bronze = bronze_table(warehouse, CUSTOMERS)
     bronze.replace(read_table(spark, awkward, CUSTOMERS))
     history.extend_key_map(warehouse, bronze.read(), batch_no=0)
-    silver = appends.tracked_customers(warehouse)
     apply_with_stops(spark, awkward, STAGED_CUSTOMERS, load)
     assert_matches(bronze.read(), expected(awkward, "append_new_customers"))
-    assert_matches(silver.read(), expected(awkward, "update_silver_customers"))
+    assert_matches(read_tracked(warehouse, CUSTOMERS), expected(awkward, "update_silver_customers"))
     key_map = history.key_map_table(warehouse).read()
     assert_matches(key_map, expected(awkward, "stable_customer_keys"))
 
@@ -132,8 +142,8 @@ def test_restarted_order_corrections_count_no_batch_twice(spark, warehouse, awkw
 
     orders.start_monthly_totals(warehouse, silver_sales(spark, awkward))
     apply_with_stops(spark, awkward, STAGED_SALES, correct)
-    lines, totals = orders.monthly_sales_table(warehouse), orders.monthly_totals_table(warehouse)
-    assert_matches(lines.read(), expected(awkward, "replace_resent_orders"))
+    totals = orders.monthly_totals_table(warehouse)
+    assert_matches(read_tracked(warehouse, SALES), expected(awkward, "replace_resent_orders"))
     assert_matches(totals.read(), expected(awkward, "update_monthly_totals"))
 
 
@@ -144,9 +154,26 @@ def test_a_moved_order_empties_its_month_and_leaves_the_others_alone(spark, ware
 
     loaded = cleanse_sales(lines(("A", 20240105), ("B", 20240205), ("C", 0)))
     orders.start_monthly_sales(warehouse, loaded)
-    table = orders.monthly_sales_table(warehouse)
+    table = silver_table(warehouse, SALES)
     undated, _, february = table.folders()
     orders.replace_orders(warehouse, lines(("a ", 20240305)), batch_no=1)
     [march] = set(table.folders()) - {undated, february}
     assert len(table.folders()) == 3 and march.endswith("month=202403")
-    assert bag(table.read().select("sls_ord_num", "batch_no")) == bag([("a ", 1), ("B", 0), ("C", 0)])
+    stored = read_tracked(warehouse, SALES).select("sls_ord_num", "batch_no")
+    assert bag(stored) == bag([("a ", 1), ("B", 0), ("C", 0)])
+
+
+def test_arrivals_leave_silver_as_a_full_load_would(spark, warehouse, awkward, bucketed, at_scale):
+    def half(feed: str, start: int):
+        return frame(spark, dataset_rows(awkward, feed)[start::2], BRONZE[feed])
+
+    def arrive_twice(feed: str) -> None:
+        for _ in range(2):
+            load_arrivals(warehouse, feed, half(feed, 1), Batch("test", 0), SNAPSHOT_DATE)
+
+    for feed in BRONZE:
+        bronze_table(warehouse, feed).replace(half(feed, 0))
+    refresh_silver(warehouse, today=SNAPSHOT_DATE)
+    run_concurrently(spark, arrive_twice, BRONZE)
+    for feed, rows in read_silver(spark, awkward).items():
+        assert bag(silver_table(warehouse, feed).read().drop(LOAD_TIME)) == bag(rows)

@@ -6,6 +6,7 @@ import pytest
 
 from smeltery.operators.checks import orphans
 from smeltery.plans.gold import Star
+from smeltery.plans.inferred import complete_star
 from smeltery.plans.loading import LoadError
 from smeltery.plans.publishing import export_star, publish_gold
 from smeltery.plans.silver import load_silver, refresh_silver, silver_warehouse
@@ -85,10 +86,10 @@ def test_published_views_are_measured_before_and_after_new_customers(spark, awkw
 
 
 def test_misses_keep_a_sale_and_repeated_lookup_keys_multiply_it(spark, tmp_path):
-    start = datetime(2020, 1, 1)
+    start, created = datetime(2020, 1, 1), date(2020, 1, 1)
     data_dir = write_dataset(
         tmp_path,
-        crm_cust_info=[(n, f"K{n}", None, None, None, None, date(2020, 1, 1)) for n in (7, None, 3)],
+        crm_cust_info=[(n, f"K{n}", None, None, None, None, created) for n in (7, None, 3)],
         erp_loc_a101=[("k-7 ", " ")],
         crm_prd_info=[(n, f"0{n}-01-X", None, 1, None, start, None) for n in (1, 2)],
         crm_sales_details=[
@@ -132,7 +133,19 @@ def test_gold_checks_notice_repeated_and_dangling_keys(spark):
     dimension = frame(spark, [(1, "a"), (2, "b"), (2, "c"), (None, "d")], "key long, name string")
     fact = frame(spark, [(1,), (2,), (3,), (None,)], "key long")
     assert rows_of(repeated_keys(dimension, "key")) == [(2, 2)]
-    assert bag(orphans(fact, {"key": dimension})) == bag([(3, None), (None, None)])
+    found = orphans(fact, {"key": dimension})
+    assert bag(found.rows) == bag([(3, None), (None, None)]) and found.rows_checked == 4
+
+
+def test_a_key_that_falls_in_a_gap_of_its_dimension_is_an_orphan(spark, at_scale):
+    found = orphans(spark.range(5), {"id": spark.range(1, 5).where("id <> 2")})
+    assert bag(found.rows) == bag([(0,), (2,)]) and found.rows_checked == 5
+
+
+def test_inner_joins_lose_no_sale_of_a_completed_star(spark, awkward):
+    products, customers, fact = complete_star(Star.of_dataset(spark, awkward))
+    joined = fact.join(products, "product_key").join(customers, "customer_key")
+    assert joined.count() == expected(awkward, "fact_sales").num_rows
 
 
 def test_sorted_audits_deliver_their_rows_in_order(spark, awkward):

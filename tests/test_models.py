@@ -70,7 +70,7 @@ def test_demand_forecast(spark, data_dir, medium):
           coalesce(sum(quantity), 0)::BIGINT
         FROM star_lines WHERE category_id IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL"""
     sold = rows_of(query_dataset(data_dir, monthly, "star_lines"))
-    demand = Counter({(category, month.year, month.month): units for category, month, units in sold})
+    demand = Counter({(category, day.year, day.month): units for category, day, units in sold})
     known = {category for category, *month in demand if month < [2025, 7]}
     rows = rows_of(forecast_category_demand(spark, data_dir))
     assert bag((category, month.month, actual) for category, month, actual, _ in rows) == bag(
@@ -81,7 +81,7 @@ def test_demand_forecast(spark, data_dir, medium):
     assert all(0 <= forecast < float("inf") for *_, forecast in rows)
     if data_dir == medium:
         error = sum(abs(actual - forecast) for _, _, actual, forecast in rows)
-        last_years = sum(abs(actual - demand[of, 2024, month.month]) for of, month, actual, _ in rows)
+        last_years = sum(abs(actual - demand[of, 2024, day.month]) for of, day, actual, _ in rows)
         assert error < 0.9 * last_years
 
 
@@ -159,7 +159,8 @@ def test_product_lines(spark, data_dir, medium):
 
 def test_held_out_lines_do_not_influence_suggestions(spark, small):
     products = dim_product(spark, small)
-    altered = products.withColumn("product_line", F.expr("if(product_key % 5 = 0, 'X', product_line)"))
+    hidden = F.expr("if(product_key % 5 = 0, 'X', product_line)")
+    altered = products.withColumn("product_line", hidden)
     first, second = (suggested_lines_of(rows).drop("product_line") for rows in (products, altered))
     assert bag(first) == bag(second)
 

@@ -9,7 +9,7 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
-from smeltery.operators import itemsets, quantiles, versions
+from smeltery.operators import itemsets, quantiles, similarity, versions
 from smeltery.operators.components import connected_components
 from smeltery.operators.joins import spread_join
 from smeltery.operators.ordering import assign_keys, rank_with_running_total
@@ -70,7 +70,8 @@ def test_running_totals_carry_across_ranges(spark, at_scale, chance):
     rows = frame(spark, zip(amounts), "amount long")
     ranked = rank_with_running_total(rows, [F.desc("amount")], "amount")
     falling = sorted(amounts, reverse=True)
-    assert bag(ranked) == bag(zip(falling, range(1, 301), accumulate(falling), [sum(amounts)] * 300))
+    wanted = zip(falling, range(1, 301), accumulate(falling), [sum(amounts)] * 300)
+    assert bag(ranked) == bag(wanted)
 
 
 def test_validity_does_not_depend_on_how_versions_are_partitioned(spark, at_scale, awkward):
@@ -144,8 +145,11 @@ def test_components_follow_chains_stars_and_tangles(spark, chance):
     assert bag(found) == bag(wanted)
 
 
+@pytest.mark.parametrize("tiny_block", [1, 50])
 @pytest.mark.parametrize("max_edits", [0, 1, 2, 3])
-def test_every_close_pair_of_texts_is_found(spark, chance, max_edits):
+def test_every_close_pair_of_texts_is_found(spark, chance, monkeypatch, max_edits, tiny_block):
+    monkeypatch.setattr(similarity, "TINY_BLOCK", tiny_block)
+
     def mistyped(text: str) -> str:
         for _ in range(chance.randint(0, 2)):
             at = chance.randint(0, len(text))

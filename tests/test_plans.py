@@ -4,8 +4,9 @@ import re
 
 import pytest
 
+from smeltery.models import late_shipment
 from smeltery.plans import gold, publishing, silver
-from smeltery.quality import sales_review, silver_checks
+from smeltery.quality import gold_audit, sales_review, silver_checks
 from smeltery.reports import customers, products, sales
 from tests.support import settings
 
@@ -56,3 +57,21 @@ def test_a_check_reads_only_its_columns_and_pushes_its_filter_down(spark, small)
 def test_a_report_does_not_read_the_columns_that_cleansing_could_use(spark, small):
     plan = plan_of(customers.cohort_retention(spark, small))
     assert not re.search("sls_ord_num|sls_prd_key|sls_ship_dt|sls_due_dt", plan)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        gold.fact_sales,
+        gold_audit.check_fact_orphans,
+        silver_checks.check_sales_date_order,
+        sales.shipping_performance,
+        late_shipment.predict_late_shipment,
+    ],
+)
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, awkward, capsys, query):
+    rows = query(spark, awkward)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows.select("*").explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from smeltery.schemas import BIGINT, columns
 from smeltery.sources import divisions
+from smeltery.sources.compaction import compact
 from smeltery.sources.files import Folder
 from smeltery.sources.scratch import checkpoint_folder, materialize, scratch_scope
-from smeltery.sources.tables import Batch, Division
+from smeltery.sources.tables import Batch, ConcurrentChangeError, Division
 from smeltery.sources.warehouse import Warehouse
 from tests.support import bag, run_with_stops
 
@@ -63,6 +64,38 @@ def test_a_growing_table_is_divided_into_more_buckets(spark, warehouse, monkeypa
         assert ids(table.read()) == list(range(500))
 
 
+def test_compaction_merges_each_parts_small_folders_and_keeps_the_batches(spark, warehouse):
+    table, parity = warehouse.table("silver", "numbers", IDS), Division("odd", F.col("id") % 2)
+    for number, division in enumerate([None, parity, parity, parity, None]):
+        table.append(spark.range(number, number + 1), Batch("feed", number), division)
+    [even] = [folder for folder in table.folders() if folder.endswith("odd=0")]
+    assert [compact(table), compact(table)] == [4, 0]
+    assert len(table.folders()) == 3 and even in table.folders()
+    assert ids(table.read(table.folders_holding(spark.range(1, 2), parity))) == [0, 1, 3, 4]
+    assert table.includes(Batch("feed", 4))
+
+
+def test_a_rewrite_of_rows_that_another_job_has_replaced_fails(spark, warehouse):
+    table = warehouse.table("silver", "numbers", IDS)
+    table.replace(spark.range(3))
+
+    def overtaken(stored):
+        warehouse.table("silver", "numbers").replace(spark.range(1))
+        return stored
+
+    with pytest.raises(ConcurrentChangeError):
+        table.rewrite(overtaken)
+    assert ids(table.read()) == [0]
+
+
+def test_another_owners_catalog_entry_is_left_alone(spark, warehouse):
+    name = warehouse.sql_name("gold", "numbers")
+    spark.sql(f"CREATE TABLE {name} USING parquet AS SELECT 'theirs' AS note")
+    with pytest.raises(ValueError, match="another owner"):
+        warehouse.table("gold", "numbers", IDS).replace(spark.range(1))
+    assert spark.table(name).columns == ["note"]
+
+
 def test_sql_sees_every_kind_of_change(spark, warehouse):
     table, name = warehouse.table("gold", "numbers", IDS), warehouse.sql_name("gold", "numbers")
     parity = Division("odd", F.col("id") % 2)

@@ -14,6 +14,7 @@ from smeltery.schemas import (
     CUSTOMERS,
     DATASET,
     DEMOGRAPHICS,
+    LOAD_TIME,
     LOCATIONS,
     PRODUCTS,
     SALES,
@@ -22,7 +23,7 @@ from smeltery.schemas import (
 )
 from smeltery.sources import divisions
 from smeltery.sources.dataset import SNAPSHOT_DATE, read_table, stream_table
-from smeltery.streaming import master_data, sales_lines
+from smeltery.streaming import ingest, master_data, sales_lines
 from tests.support import arrow_table, assert_matches, bag, dataset_rows, expected, run_with_stops
 
 DELIVERIES = 3
@@ -76,6 +77,12 @@ def test_fact(spark, warehouse, awkward, deliver):
     assert_matches(sales_lines.fact_table(warehouse).read(), expected(awkward, "fact_sales"))
 
 
+def test_the_streamed_facts_dimensions_outlast_a_change_of_silver(spark, warehouse, awkward, small):
+    sales_lines.fixed_dimensions(warehouse, Star.of_dataset(spark, awkward))
+    _, customers = sales_lines.fixed_dimensions(warehouse, Star.of_dataset(spark, small))
+    assert_matches(customers, expected(awkward, "dim_customers"))
+
+
 def test_audit_keeps_as_many_offenders_as_it_counts(warehouse, awkward, deliver):
     deliver(lambda sales: sales_lines.follow_sales_audit(warehouse, sales), SALES)
     counts = expected(awkward, "sales_fault_counts")
@@ -83,21 +90,22 @@ def test_audit_keeps_as_many_offenders_as_it_counts(warehouse, awkward, deliver)
     offenders = sales_lines.flagged_sales_table(warehouse).read().collect()
     assert len(offenders) == sum(counts["flagged_lines"].to_pylist())
     for check in ("bad_due_dates", "bad_date_order", "bad_arithmetic"):
-        assert sum(check in row.failed_checks for row in offenders) == sum(counts[check].to_pylist())
+        failures = sum(check in row.failed_checks for row in offenders)
+        assert failures == sum(counts[check].to_pylist())
 
 
 def test_latest_customers(warehouse, awkward, deliver):
     def follow(loaded, staged):
-        master_data.follow_customers(warehouse, loaded.unionByName(staged.drop("batch_no")))
+        ingest.follow_feed(warehouse, CUSTOMERS, loaded.unionByName(staged.drop("batch_no")))
 
     deliver(follow, CUSTOMERS, STAGED_CUSTOMERS)
-    stored = master_data.latest_customers_table(warehouse).read().drop("raw")
+    stored = silver_table(warehouse, CUSTOMERS).read().drop(LOAD_TIME)
     assert_matches(stored, expected(awkward, "latest_customers"))
 
 
 def test_product_versions(warehouse, awkward, deliver):
-    deliver(lambda raw: master_data.follow_product_versions(warehouse, raw), PRODUCTS)
-    stored = master_data.product_versions_table(warehouse).read().drop("raw")
+    deliver(lambda raw: ingest.follow_feed(warehouse, PRODUCTS, raw), PRODUCTS)
+    stored = silver_table(warehouse, PRODUCTS).read().drop(LOAD_TIME)
     assert_matches(stored, expected(awkward, "silver_products"))
 
 
@@ -126,8 +134,8 @@ def test_each_sales_file_is_loaded_once(warehouse, tmp_path):
 
     land("A")
     (tmp_path / "cust_info.csv").write_text("header\nanother feed\n")
-    run_with_stops(lambda: sales_lines.follow_sales_files(warehouse, str(tmp_path)))
-    watching = sales_lines.follow_sales_files(warehouse, str(tmp_path), every="1 second")
+    run_with_stops(lambda: ingest.follow_feed_files(warehouse, SALES, str(tmp_path)))
+    watching = ingest.follow_feed_files(warehouse, SALES, str(tmp_path), every="1 second")
     try:
         land("B")
         watching.processAllAvailable()
