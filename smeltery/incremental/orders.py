@@ -18,7 +18,7 @@ from smeltery.plans.silver import (
     tracked_table,
 )
 from smeltery.schemas import BIGINT, DATE, INT, SALES, STAGED_SALES, TEXT, columns, extended
-from smeltery.sources.divisions import by_key, by_month
+from smeltery.sources.divisions import by_month, by_month_if_large
 from smeltery.sources.tables import Batch, StoredTable
 from smeltery.sources.warehouse import Warehouse
 
@@ -92,7 +92,7 @@ def correct_monthly_totals(warehouse: Warehouse, delivery: Delivery, batch_no: i
     totals.rewrite(
         lambda stored: add_totals(stored, changes, TOTALS_KEY).where("line_count <> 0"),
         touching=changes,
-        division=by_key(totals, "order_month"),
+        division=by_month_if_large(totals, "order_month"),
         batch=batch,
     )
 

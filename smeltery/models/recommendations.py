@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.text import fold_key
 from smeltery.operators.columns import union_all
-from smeltery.operators.joins import across_all_cores, spread_join, with_keys_of
+from smeltery.operators.inspection import across_all_cores
+from smeltery.operators.joins import spread_join, with_keys_of
 from smeltery.operators.ordering import assign_keys
 from smeltery.operators.versions import current_rows, top_per_group
 from smeltery.plans.silver import silver_products, silver_sales

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from smeltery.functions import ColumnOrName, as_column
 from smeltery.functions.text import fold_key
+from smeltery.operators.inspection import fits_broadcast, fits_hash_join, has_repeatable_order
 from smeltery.schemas import text_columns
 
-# A hot group is cut into at most this many slices.
+# A hot group is cut into at most this many slices, to which it is dealt in runs of 2 ** 12 rows.
 SLICES = 1024
+_RUN_BITS = 12
 
 # A key is hot from this many rows on, as estimated from a sample. Only the hottest keys need
 # slicing: beyond them no key can hold more than about 1 / _HOTTEST of the rows.
@@ -19,29 +21,16 @@ _SAMPLED_ROWS_OF_HOT_KEY = 50
 _HOTTEST = 1000
 
 
-def slice_number() -> Column:
-    """A salt that spreads any group, even one of identical rows, as widely as it was read.
+def slice_number(rows: DataFrame) -> Column:
+    """A salt that spreads any group of ``rows``, even one of identical rows.
 
-    Unlike a random salt, it sends each row to the same place when a lost task is run again.
+    Unlike a random salt, it sends each row to the same place when a lost task is run again. It
+    follows the row's partition, and also its position there unless a shuffle has left that open.
     """
-    return F.spark_partition_id() % SLICES
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of ``rows``, which for stored rows comes from their files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
-def across_all_cores(rows: DataFrame) -> DataFrame:
-    """Stored ``rows`` in at least one partition per core, ahead of a step that multiplies them."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)
+    if not has_repeatable_order(rows):
+        return F.spark_partition_id() % SLICES
+    run = F.shiftright(F.monotonically_increasing_id(), _RUN_BITS)
+    return ((F.spark_partition_id() + run) % SLICES).cast("int")
 
 
 def spread_join(
@@ -60,7 +49,8 @@ def spread_join(
     A right side within the broadcast threshold is left to Spark, which then does not shuffle the
     left side at all. Otherwise each hot key is sliced on the side where it is commoner, and its
     rows on the other side are copied to every slice. The sample that finds hot keys affects only
-    the balance, never the result.
+    the balance, never the result. The shuffled sides meet in a hash join where that is safe, and
+    in a sort-merge join, which can spill, beyond that.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``. The last two expect distinct
@@ -69,32 +59,37 @@ def spread_join(
         nulls_match: whether a null key matches a null key.
         keys_like: rows that are cheaper to sample than ``left`` and have the same hot keys.
     """
-    key, other = as_column(left_key), F.col("_right_key")
-    right = right.withColumnRenamed(right_key, "_right_key")
+    # As a column of its own, the key is computed once per row instead of once per comparison.
+    keyed_left = left.withColumn("_left_key", as_column(left_key))
+    keyed_right = right.withColumnRenamed(right_key, "_right_key")
+    key, other = F.col("_left_key"), F.col("_right_key")
     condition = key.eqNullSafe(other) if nulls_match else key == other
     if also is not None:
         condition &= also
     if fits_broadcast(right):
-        return left.join(right, condition, how).drop("_right_key")
+        return keyed_left.join(keyed_right, condition, how).drop("_left_key", "_right_key")
 
-    if not nulls_match:
-        right = right.where(other.isNotNull())
-    left_keys = (left if keys_like is None else keys_like).select(key)
-    hot_left, hot_right = _hot_keys(left_keys, right.select(other))
-    if how != "inner" and (how != "left" or also is not None):
-        hot_right = []  # A copied left row could not tell whether it has matched in another slice.
+    # In other joins, a copied left row could not tell whether it has matched in another slice.
+    may_copy_left = how == "inner" or (how == "left" and also is None)
+    hot_left, hot_right = _hot_keys(
+        (left if keys_like is None else keys_like).select(left_key),
+        right.select(right_key).where(F.lit(may_copy_left)),
+    )
 
     def is_hot_left(value: Column) -> Column:
         return value.isin(hot_left) | value.isNull()
 
-    sliced_left = _sliced(left, "_left_slice", is_hot_left(key), copied=key.isin(hot_right))
-    sliced_right = _sliced(right, "_right_slice", other.isin(hot_right), copied=is_hot_left(other))
-    same_slice = F.col("_left_slice") == F.col("_right_slice")
-    joined = sliced_left.join(sliced_right, condition & same_slice, how)
+    if not nulls_match:
+        keyed_right = keyed_right.where(other.isNotNull())
+    sliced_left = _sliced(keyed_left, "_left_slice", is_hot_left(key), key.isin(hot_right))
+    sliced_right = _sliced(keyed_right, "_right_slice", other.isin(hot_right), is_hot_left(other))
+    if fits_hash_join(right):
+        sliced_right = sliced_right.hint("shuffle_hash")
+    joined = sliced_left.join(sliced_right, condition & F.expr("_left_slice = _right_slice"), how)
     if how == "left" and hot_right:
         # These keys do have matches, so a copy that met an empty slice is not a miss.
         joined = joined.where(other.isNotNull() | key.isNull() | ~key.isin(hot_right))
-    return joined.drop("_right_key", "_left_slice", "_right_slice")
+    return joined.drop("_left_key", "_right_key", "_left_slice", "_right_slice")
 
 
 def _hot_keys(left_keys: DataFrame, right_keys: DataFrame) -> tuple[list[Column], list[Column]]:
@@ -120,7 +115,8 @@ def _hot_keys(left_keys: DataFrame, right_keys: DataFrame) -> tuple[list[Column]
 
 
 def _sliced(rows: DataFrame, name: str, spread: Column, copied: Column) -> DataFrame:
-    own_slice = rows.withColumn(name, F.when(spread, slice_number()).otherwise(0))
+    """Add a slice: their own for ``spread`` rows, each in turn for ``copied`` ones, else 0."""
+    own_slice = rows.withColumn(name, F.when(spread, slice_number(rows)).otherwise(0))
     slices = F.when(copied, F.sequence(F.lit(0), F.lit(SLICES - 1))).otherwise(F.array(name))
     return own_slice.withColumn(name, F.explode(slices))
 

@@ -51,7 +51,8 @@ def _sort_into_ranges(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> Data
     The slice lets a long run of tied rows span ranges. Spark draws range bounds anew for every
     job, so the outcome is stored before anything is counted.
     """
-    ordered = rows.withColumn("_slice", slice_number()).orderBy(*order_by, "_slice").drop("_slice")
+    sliced = rows.withColumn("_slice", slice_number(rows))
+    ordered = sliced.orderBy(*order_by, "_slice").drop("_slice")
     places = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
     return materialize(ordered.withColumns(places))
 

@@ -12,7 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.joins import across_all_cores, spread_join
+from smeltery.operators.inspection import across_all_cores
+from smeltery.operators.joins import spread_join
 from smeltery.sources.scratch import materialize
 
 # In a block with no more texts than this, length alone narrows a text's partners to fewer than it
@@ -43,13 +44,14 @@ def similar_pairs(
 
     edited = _edited_variants(max_edits)
     unedited = {_Variant(0, variant.intact, (0,) * _INTACT_PARTS) for variant in edited}
-    originals = _signatures(entries, unedited, max_edits).toDF(
-        "other_id", "other_block", "other_text", "signature"
+    originals = _signatures(entries, unedited, max_edits).selectExpr(
+        "id AS other_id", "block AS other_block", "text AS other_text", "signature"
     )
     # Spark's size estimate misses the expansion into signatures, so it must not choose a broadcast.
     met = _signatures(entries, edited, max_edits).join(originals.hint("merge"), "signature")
+    # Texts of one length meet twice, each as the other's original.
     return (
-        met.where("id <> other_id AND block = other_block")
+        met.where("if(is_longer, id <> other_id, id < other_id) AND block = other_block")
         .withColumn("distance", F.levenshtein("text", "other_text", max_edits))
         .where("distance >= 0")
         .groupBy(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
@@ -94,7 +96,8 @@ def _signatures(entries: DataFrame, variants: Collection[_Variant], max_edits: i
         entries.withColumn("length", F.length("text"))
         .withColumn("variant", F.explode(applicable))
         .withColumn("original", F.expr("length - variant[0]"))
-        .select("id", "block", "text", signature.alias("signature"))
+        .withColumn("signature", signature)
+        .selectExpr("id", "block", "text", "signature", "length > original AS is_longer")
     )
 
 

@@ -60,10 +60,11 @@ def derive_validity(
     day, order = as_date(start), [start, *tie_break]
     same_day = Window.partitionBy(*keys, day, "_slice").orderBy(*order)
     followed = F.col("_followed")
-    same_key = Window.partitionBy(*keys, F.when(followed, F.col("_slice"))).orderBy(*order)
+    kept_apart = F.when(followed, F.xxhash64(day, "_slice"))
+    same_key = Window.partitionBy(*keys, kept_apart).orderBy(*order)
     next_day = F.when(followed, day).otherwise(F.lead(day).over(same_key))
     return (
-        rows.withColumn("_slice", slice_number())
+        rows.withColumn("_slice", slice_number(rows))
         .withColumn("_followed", F.lead("_slice").over(same_day).isNotNull())
         .withColumn(end, F.date_sub(next_day, 1))
         .drop("_slice", "_followed")

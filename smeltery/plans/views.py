@@ -34,26 +34,27 @@ def read_view(warehouse: Warehouse, name: str) -> DataFrame:
 def view_definitions(warehouse: Warehouse) -> dict[str, str]:
     """The query behind each gold view, dimensions first."""
     silver = {name: warehouse.sql_name("silver", name) for name in SILVER}
+    views = {name: warehouse.sql_name("gold", name) for name in GOLD_VIEWS}
     ranges = _RANGES_PER_CORE * warehouse.spark.sparkContext.defaultParallelism
     range_bits = min((ranges - 1).bit_length(), _MOST_RANGE_BITS)
     customers = f"""
         SELECT {_select_list(gold.CUSTOMER_COLUMNS)}
-        FROM (SELECT c.*, bdate, cntry,
+        FROM (SELECT crm.*, bdate, cntry,
                      coalesce(nullif(cst_gndr, '{UNKNOWN}'), gen, '{UNKNOWN}') AS gender
-              FROM {silver[CUSTOMERS]} c
-              LEFT JOIN {silver[DEMOGRAPHICS]} d ON {_same_key("cst_key", "d.cid")}
-              LEFT JOIN {silver[LOCATIONS]} l ON {_same_key("cst_key", "l.cid")})"""
+              FROM {_keyed(silver[CUSTOMERS], "cst_key")} AS crm
+              LEFT JOIN {_keyed(silver[DEMOGRAPHICS], "cid")} USING (folded_key)
+              LEFT JOIN {_keyed(silver[LOCATIONS], "cid")} USING (folded_key))"""
     products = f"""
         SELECT {_select_list(gold.PRODUCT_COLUMNS)}
-        FROM {silver[PRODUCTS]} LEFT JOIN {silver[CATEGORIES]} ON {_same_key("cat_id", "id")}
+        FROM {_keyed(silver[PRODUCTS], "cat_id")}
+        LEFT JOIN {_keyed(silver[CATEGORIES], "id")} USING (folded_key)
         WHERE prd_end_dt IS NULL"""
     # Adaptive execution splits the partitions that a hot customer or product makes too large.
     sales = f"""
         SELECT {_select_list(gold.FACT_COLUMNS)}
-        FROM {silver[SALES]}
-        LEFT JOIN {warehouse.sql_name("gold", "dim_product")}
-          ON {_same_key("sls_prd_key", "product_number")}
-        LEFT JOIN {warehouse.sql_name("gold", "dim_customers")} ON sls_cust_id = customer_id"""
+        FROM {_keyed(silver[SALES], "sls_prd_key")}
+        LEFT JOIN {_keyed(views["dim_product"], "product_number")} USING (folded_key)
+        LEFT JOIN {views["dim_customers"]} ON sls_cust_id = customer_id"""
     return {
         "dim_customers": _numbered(customers, gold.CUSTOMER_ORDER, "customer_key", range_bits),
         "dim_product": _numbered(products, gold.PRODUCT_ORDER, "product_key", range_bits),
@@ -65,8 +66,9 @@ def _select_list(sources: Mapping[str, str]) -> str:
     return ", ".join(f"{source} AS {name}" for name, source in sources.items())
 
 
-def _same_key(left: str, right: str) -> str:
-    return f"upper(rtrim({left})) = upper(rtrim({right}))"
+def _keyed(table: str, column: str) -> str:
+    """``table`` with a text key in the form that joins compare, as ``folded_key``."""
+    return f"(SELECT *, upper(rtrim({column})) AS folded_key FROM {table})"
 
 
 def _numbered(rows: str, order_by: Sequence[str], key: str, range_bits: int) -> str:

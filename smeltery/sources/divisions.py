@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions import ColumnOrName
 from smeltery.functions.amounts import default_if_null
-from smeltery.operators.joins import estimated_bytes
+from smeltery.operators.inspection import estimated_bytes
 from smeltery.sources.tables import Division, StoredTable
 
 # The size at which a table that is divided by key doubles its number of buckets.
@@ -16,6 +16,11 @@ def by_month(day: ColumnOrName) -> Division:
     return Division("month", default_if_null(F.year(day) * 100 + F.month(day)))
 
 
+def by_month_if_large(table: StoredTable, day: ColumnOrName) -> Division | None:
+    """:func:`by_month`, once the table is large enough to be worth that many folders."""
+    return by_month(day) if estimated_bytes(table.read()) >= BUCKET_BYTES // 8 else None
+
+
 def by_key(table: StoredTable, key: ColumnOrName) -> Division | None:
     """Hash buckets of ``key``, as many as suit the table's present size; none while it is small.
 

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.functions.amounts import total
-from smeltery.functions.dates import month_of
+from smeltery.functions.dates import int_to_date, month_of
 from smeltery.incremental.arrivals import replace_keys
 from smeltery.operators import checks
 from smeltery.operators.columns import filter_computed
-from smeltery.operators.joins import fits_broadcast
+from smeltery.operators.inspection import fits_broadcast
 from smeltery.operators.merge import add_totals
 from smeltery.plans.gold import Star, bind_sales
 from smeltery.plans.silver import SALES_AMOUNTS, cleanse_beside_raw, cleanse_sales
@@ -17,7 +17,7 @@ from smeltery.quality.silver_audit import DATES_AFTER_ORDER, DUE_DATE_RANGE
 from smeltery.schemas import BIGINT, BRONZE, DATE, FACT, SALES, TEXT, columns, extended
 from smeltery.session import run_concurrently
 from smeltery.sources.dataset import stream_table
-from smeltery.sources.divisions import by_key
+from smeltery.sources.divisions import by_month_if_large
 from smeltery.sources.scratch import materialize
 from smeltery.sources.tables import Batch, StoredTable
 from smeltery.sources.warehouse import Warehouse
@@ -105,7 +105,7 @@ def follow_distinct_sales(
     table = distinct_sales_table(warehouse)
 
     def append(lines: DataFrame, batch: Batch) -> None:
-        division = by_key(table, F.expr("sls_order_dt div 100"))
+        division = by_month_if_large(table, int_to_date("sls_order_dt"))
         arrived, seen = lines.distinct(), table.read(table.folders_holding(lines, division))
         if fits_broadcast(arrived):
             seen = seen.intersect(arrived)

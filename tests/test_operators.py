@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators import itemsets, quantiles, similarity, versions
 from smeltery.operators.components import connected_components
-from smeltery.operators.joins import spread_join
+from smeltery.operators.joins import slice_number, spread_join
 from smeltery.operators.ordering import assign_keys, rank_with_running_total
 from smeltery.operators.sampling import stratified_sample
 from smeltery.operators.similarity import similar_pairs
@@ -19,6 +19,7 @@ from smeltery.plans.gold import fact_sales
 from smeltery.plans.silver import cleanse_products
 from smeltery.schemas import PRODUCTS
 from smeltery.sources.dataset import read_table
+from smeltery.sources.scratch import materialize
 from tests.brute_force import components, edit_distance
 from tests.support import assert_matches, bag, expected, frame, rows_of
 
@@ -53,6 +54,17 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, at_scale, hot_side):
     assert largest_task_share(spread_join(*sides, "key", "key")) < 0.25
 
 
+def test_copies_that_one_task_reads_are_joined_in_many(spark, at_scale):
+    copies = spark.range(0, 300_000, numPartitions=1).selectExpr("id div 300000 AS key")
+    assert largest_task_share(spread_join(copies, spark.range(9), "key", "id")) < 0.25
+
+
+def test_slices_ignore_the_order_in_which_a_shuffle_delivers_rows(spark, at_scale):
+    shuffled = spark.range(100_000).repartition(3, "id")
+    slices = shuffled.select(F.spark_partition_id(), slice_number(shuffled))
+    assert len(set(rows_of(slices))) == 3
+
+
 def test_the_fact_is_the_same_when_no_dimension_can_be_broadcast(spark, at_scale, awkward):
     assert_matches(fact_sales(spark, awkward), expected(awkward, "fact_sales"))
 
@@ -79,6 +91,17 @@ def test_validity_does_not_depend_on_how_versions_are_partitioned(spark, at_scal
     assert_matches(cleanse_products(scattered), expected(awkward, "silver_products"))
 
 
+def test_a_product_with_very_many_versions_is_closed_in_many_tasks(spark, at_scale):
+    history = spark.range(0, 100_000, numPartitions=1).selectExpr(
+        "id", "string(id div 100000) AS key", "date_from_unix_date(int(id % 50)) AS start"
+    )
+    closed = versions.derive_validity(materialize(history), ["key"], "start", "end", ["id"])
+    placed = rows_of(closed.select(F.spark_partition_id(), "id", F.datediff("end", "start")))
+    lasting = {number: days for _, number, days in placed if days != -1}
+    assert lasting == dict.fromkeys(range(99_950, 99_999), 0) | {99_999: None}
+    assert max(Counter(task for task, *_ in placed).values()) < 25_000
+
+
 def test_as_of_join_finds_versions_in_long_histories(spark, at_scale, chance, monkeypatch):
     monkeypatch.setattr(versions, "VERSIONS_PER_ERA", 4)
     days = [date(2024, 1, 1) + timedelta(n) for n in range(60)]

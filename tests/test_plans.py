@@ -5,6 +5,7 @@ import re
 import pytest
 
 from smeltery.models import late_shipment
+from smeltery.operators.joins import spread_join
 from smeltery.plans import gold, publishing, silver
 from smeltery.quality import gold_audit, sales_review, silver_checks
 from smeltery.reports import customers, products, sales
@@ -42,6 +43,12 @@ def test_nothing_is_broadcast_beyond_the_threshold(spark, small, at_scale):
     assert "Broadcast" not in plan_of(gold.fact_sales(spark, small))
 
 
+def test_a_growing_lookup_is_broadcast_then_hashed_then_sorted(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10000"}):
+        for size, join in {100: "Broadcast", 5000: "ShuffledHash", 100_000: "SortMerge"}.items():
+            assert join in plan_of(spread_join(spark.range(10**6), spark.range(size), "id", "id"))
+
+
 def test_older_customer_records_are_dropped_before_the_shuffle(spark, small):
     plan = plan_of(silver.silver_customers(spark, small))
     assert plan.count("Exchange") == 1
