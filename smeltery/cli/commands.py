@@ -15,6 +15,7 @@ from smeltery.plans.publishing import export_star
 from smeltery.plans.refresh import refresh_all
 from smeltery.plans.silver import refresh_silver, silver_table
 from smeltery.plans.views import publish_star
+from smeltery.quality.deliveries import check_feed_folder
 from smeltery.quality.gold_audit import run_gold_audit
 from smeltery.quality.silver_audit import run_silver_audit
 from smeltery.schemas import BRONZE, CUSTOMERS, SILVER
@@ -56,6 +57,11 @@ def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
         _deliver(report)
 
 
+def _check_feeds(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Show what a load would make of each file of a feed folder, without loading it."""
+    _deliver(check_feed_folder(warehouse.spark, options.feed_dir), options.output)
+
+
 def _load_bronze(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Replace the six bronze tables with the files of a feed folder."""
     _deliver(refresh_bronze(warehouse, options.feed_dir, options.strict))
@@ -164,6 +170,7 @@ def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 COMMANDS = {
     "refresh": (_refresh, "feed_dir", "--strict", "--today", "--loaded-at"),
+    "check-feeds": (_check_feeds, "feed_dir", "--output"),
     "load-bronze": (_load_bronze, "feed_dir", "--strict"),
     "load-silver": (_load_silver, "--today", "--loaded-at"),
     "publish-gold": (_publish_gold,),

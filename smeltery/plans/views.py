@@ -2,6 +2,9 @@
 
 The views store nothing, so they show a reload of silver at once, without being published again.
 They take their columns and key orders from :mod:`smeltery.plans.gold` and give the same rows.
+
+A view cannot know which keys will be hot. Instead every join has a shuffle of its own, which lets
+adaptive execution split any partition that turns out too large.
 """
 
 from collections.abc import Mapping, Sequence
@@ -37,19 +40,20 @@ def view_definitions(warehouse: Warehouse) -> dict[str, str]:
     views = {name: warehouse.sql_name("gold", name) for name in GOLD_VIEWS}
     ranges = _RANGES_PER_CORE * warehouse.spark.sparkContext.defaultParallelism
     range_bits = min((ranges - 1).bit_length(), _MOST_RANGE_BITS)
+    with_demographics = f"""(
+        SELECT crm.* EXCEPT (folded_key), bdate,
+          coalesce(nullif(cst_gndr, '{UNKNOWN}'), gen, '{UNKNOWN}') AS gender
+        FROM {_keyed(silver[CUSTOMERS], "cst_key")} AS crm
+        LEFT JOIN {_keyed(silver[DEMOGRAPHICS], "cid")} USING (folded_key))"""
     customers = f"""
         SELECT {_select_list(gold.CUSTOMER_COLUMNS)}
-        FROM (SELECT crm.*, bdate, cntry,
-                     coalesce(nullif(cst_gndr, '{UNKNOWN}'), gen, '{UNKNOWN}') AS gender
-              FROM {_keyed(silver[CUSTOMERS], "cst_key")} AS crm
-              LEFT JOIN {_keyed(silver[DEMOGRAPHICS], "cid")} USING (folded_key)
-              LEFT JOIN {_keyed(silver[LOCATIONS], "cid")} USING (folded_key))"""
+        FROM {_keyed(with_demographics, "cst_key")}
+        LEFT JOIN {_keyed(silver[LOCATIONS], "cid")} USING (folded_key)"""
     products = f"""
         SELECT {_select_list(gold.PRODUCT_COLUMNS)}
         FROM {_keyed(silver[PRODUCTS], "cat_id")}
         LEFT JOIN {_keyed(silver[CATEGORIES], "id")} USING (folded_key)
         WHERE prd_end_dt IS NULL"""
-    # Adaptive execution splits the partitions that a hot customer or product makes too large.
     sales = f"""
         SELECT {_select_list(gold.FACT_COLUMNS)}
         FROM {_keyed(silver[SALES], "sls_prd_key")}

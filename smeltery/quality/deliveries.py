@@ -25,7 +25,9 @@ from smeltery.schemas import (
     TEXT,
     TEXT_WIDTH,
 )
+from smeltery.session import run_concurrently
 from smeltery.sources.dataset import SNAPSHOT_DATE, read_table
+from smeltery.sources.feeds import number_lines, scan_feed
 from smeltery.sources.lines import is_data_line, line_text
 
 # The table of a dataset that holds the deliveries for each loaded table.
@@ -67,6 +69,15 @@ def file_report_of(lines: DataFrame) -> DataFrame:
     )
 
 
+def check_feed_folder(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """:func:`file_report_of` the files in a feed folder: a trial of a load that stores nothing."""
+
+    def lines_of(feed: str) -> DataFrame:
+        return labelled(number_lines(scan_feed(spark, feed_dir, feed)), feed=feed)
+
+    return file_report_of(union_all(run_concurrently(spark, lines_of, BRONZE)))
+
+
 def drift_of(loaded: DataFrame, staged: DataFrame) -> DataFrame:
     """For each ``batch_no`` of ``staged`` and each column, how unlike the ``loaded`` values it is.
 

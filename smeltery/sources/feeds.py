@@ -11,7 +11,7 @@ folder below it. So ``source_erp/LOC_A101.csv`` and ``erp_loc_a101/monday.csv``
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -85,13 +85,8 @@ def parse_feed(scanned: DataFrame, line_format: LineFormat) -> ParsedFeed:
     The files are read twice, and the lines that fit are never shuffled. The first pass keeps the
     others, and counts all lines by block, from which line numbers follow. The second converts.
     """
-    lines = scanned.withColumn("position", F.monotonically_increasing_id())
-    misfit = F.when(~line_format.fits(), F.struct("position", "line")).alias("misfit")
-    census = materialize(
-        lines.groupBy(*_BLOCK, misfit).agg(
-            F.min("position").alias("first_position"), F.count("*").alias("size")
-        )
-    )
+    lines = _with_position(scanned)
+    census = materialize(_census(lines, fits=line_format.fits()))
     blocks, fitting_headers = _summarize_blocks(census)
     rejected = (
         _with_line_no(census.where("misfit IS NOT NULL").select(*_BLOCK, "misfit.*"), blocks)
@@ -103,6 +98,25 @@ def parse_feed(scanned: DataFrame, line_format: LineFormat) -> ParsedFeed:
     return ParsedFeed(line_format.rows(data), rejected)
 
 
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """Every line of a :func:`scan_text`, with its ``file_name`` and ``line_no``."""
+    lines = _with_position(scanned)
+    blocks, _ = _summarize_blocks(_census(lines, fits=F.lit(True)))
+    return _with_line_no(lines, blocks)
+
+
+def _with_position(scanned: DataFrame) -> DataFrame:
+    return scanned.withColumn("position", F.monotonically_increasing_id())
+
+
+def _census(lines: DataFrame, fits: Column) -> DataFrame:
+    """One row for each ``misfit``, and one for all other lines of each block."""
+    misfit = F.when(~fits, F.struct("position", "line")).alias("misfit")
+    return lines.groupBy(*_BLOCK, misfit).agg(
+        F.min("position").alias("first_position"), F.count("*").alias("size")
+    )
+
+
 def _summarize_blocks(census: DataFrame) -> tuple[DataFrame, int]:
     """Where each block starts, in the scan and in its file; and how many headers fit the format."""
     through_block = Window.partitionBy("file_name").orderBy("block")
@@ -139,10 +153,17 @@ def read_feed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def write_feed_files(lines: DataFrame, feed_dir: str) -> None:
     """Restore a table of delivered lines as files, under ``feed=<table>/file_name=<name>/``.
 
-    Every file starts with a header line, which is empty where the table has none for it.
+    Every file starts with a header line, which is empty where the table has none for it. A name
+    that some file system might refuse is replaced with its MD5 hash.
     """
     file = ["feed", "file_name", "piece"]
-    lines = lines.withColumn("piece", F.expr(f"line_no div {LINES_PER_PIECE}"))
+    is_plain = F.col("file_name").rlike(r"\A[\w./-]{1,80}\z")
+    lines = lines.withColumns(
+        {
+            "file_name": F.when(is_plain, F.col("file_name")).otherwise(F.md5("file_name")),
+            "piece": F.expr(f"line_no div {LINES_PER_PIECE}"),
+        }
+    )
     empty_headers = (
         lines.groupBy(file)
         .agg(F.expr("any(line_no = 1)").alias("has_header"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from smeltery.sources.files import Folder
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -57,11 +57,11 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        shared = Folder(spark, checkpoint_folder(spark))
-        _application_folders[application] = shared.child_until_exit("smeltery")
-    return _application_folders[application]
+    shared = checkpoint_folder(spark)
+    owner = spark.sparkContext.applicationId, shared
+    if owner not in _application_folders:
+        _application_folders[owner] = Folder(spark, shared).child_until_exit("smeltery")
+    return _application_folders[owner]
 
 
 def checkpoint_folder(spark: SparkSession) -> str:

@@ -81,6 +81,7 @@ FEED_FILES = {
     ],
     ("../loc_a101.csv", "erp_loc_a101"): ["cid,cntry", "cid,cntry", "KU-1,DE\r\r", "KU-2"],
     ("erp/px_cat_g1v2.csv", "erp_px_cat_g1v2"): ["id,cat,subcat,maintenance"],
+    ("données/" * 60, "erp_loc_a101"): ["cid,cntry", "KU-3,Chile"],
     ("other.csv", "CRM_CUST_INFO"): ["header", "not one of the six feeds"],
 }
 

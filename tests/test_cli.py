@@ -82,6 +82,16 @@ def test_loading_customers_and_auditing(cli, refreshed):
     assert cli.first_row("SELECT last_name FROM gold.dim_customers WHERE customer_id = 1") == ["Ek"]
 
 
+def test_checking_feeds_stores_nothing(spark, cli):
+    feed_dir = write_feed_folder(cli.folder / "feeds", without="erp/CUST_AZ12.csv")
+    Path(feed_dir, "erp/LOC_A101.csv").write_text("CID,CNTRY\nKU-1,DE\n\ncid,cntry\nKU-2\n")
+    assert cli.run("check-feeds", feed_dir, "--output", cli.folder / "report") == 0
+    report = {row[0]: row[2:] for row in rows_of(spark.read.parquet(str(cli.folder / "report")))}
+    assert report.pop("erp_loc_a101") == (5, 2, 1, 1, 1, "as_declared")
+    assert list(report.values()) == [(2, 1, 0, 0, 0, "different")] * 4
+    assert not cli.warehouse.tables()
+
+
 def test_merging_and_refusing(cli):
     contact = "KU1,Ann Lee,ann@mail.example,2024-03-01 10:00:00"
     assert cli.run("merge-contacts", cli.batch_file(contact), "--batch-no", 1) == 0
