@@ -1,5 +1,6 @@
 """Column expressions for cleansing text, dates and amounts. All of them run inside the JVM."""
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -15,5 +16,4 @@ def as_column(column: ColumnOrName) -> Column:
 
 def number_array(numbers: Iterable[float], element_type: str) -> Column:
     """A constant array, handed to the JVM in one piece instead of element by element."""
-    listed = ", ".join(f"'{number!r}'" for number in numbers)
-    return F.expr(f"cast(array({listed}) AS array<{element_type}>)")
+    return F.from_json(F.lit(json.dumps(list(numbers))), f"array<{element_type}>")

@@ -84,8 +84,3 @@ def prefer(primary: ColumnOrName, fallback: ColumnOrName, unknown: str = UNKNOWN
 def has_outer_space(column: ColumnOrName) -> Column:
     """Whether the value starts or ends with a space."""
     return as_column(column) != F.trim(column)
-
-
-def fingerprint(column: ColumnOrName) -> Column:
-    """A 64-bit hash for sketches, which would skip empty text. Null stays null."""
-    return F.when(as_column(column).isNotNull(), F.xxhash64(column))

@@ -27,6 +27,8 @@ MIN_EXAMPLES = 100
 # A line far beyond nearly all others is taken for a typing error, and learned from as if it were
 # only this many times the 99.9th percentile of quantities.
 PLAUSIBLE_MULTIPLE = 5
+# That percentile is sought up to this quantity, which bounds the values to keep count of.
+LARGEST_USUAL_QUANTITY = 100_000
 
 
 def _months_before(series: str, months: int, skipped: int = 0) -> str:
@@ -75,7 +77,8 @@ def _monthly_series(star: Star, cutoff: date) -> tuple[DataFrame, list[float]]:
         .agg(F.sum("weight").alias("lines"))
         .fillna(0, ["quantity"])
     )
-    usual = counts.where("month < 0").agg(F.percentile("quantity", 0.999, F.col("lines"))).scalar()
+    bounded = F.expr(f"least(greatest(quantity, 0), {LARGEST_USUAL_QUANTITY})")
+    usual = counts.where("month < 0").agg(F.percentile(bounded, 0.999, F.col("lines"))).scalar()
     plausible = F.least("quantity", PLAUSIBLE_MULTIPLE * usual)
     monthly = (
         counts.withColumn("plausible", plausible)

@@ -21,6 +21,8 @@ GOLD_VIEWS = ("dim_customers", "dim_product", "fact_sales")
 # A dimension is numbered in about four ranges per core, and in no more than 2 ** 12.
 _RANGES_PER_CORE = 4
 _MOST_RANGE_BITS = 12
+# The bounds are picked from about this many rows per range, which is all that one task must see.
+_CANDIDATES_PER_RANGE = 32
 
 
 def publish_star(warehouse: Warehouse) -> None:
@@ -60,8 +62,12 @@ def view_definitions(warehouse: Warehouse) -> dict[str, str]:
         LEFT JOIN {_keyed(views["dim_product"], "product_number")} USING (folded_key)
         LEFT JOIN {views["dim_customers"]} ON sls_cust_id = customer_id"""
     return {
-        "dim_customers": _numbered(customers, gold.CUSTOMER_ORDER, "customer_key", range_bits),
-        "dim_product": _numbered(products, gold.PRODUCT_ORDER, "product_key", range_bits),
+        "dim_customers": _numbered(
+            customers, silver[CUSTOMERS], gold.CUSTOMER_ORDER, "customer_key", range_bits
+        ),
+        "dim_product": _numbered(
+            products, silver[PRODUCTS], gold.PRODUCT_ORDER, "product_key", range_bits
+        ),
         "fact_sales": sales,
     }
 
@@ -75,18 +81,22 @@ def _keyed(table: str, column: str) -> str:
     return f"(SELECT *, upper(rtrim({column})) AS folded_key FROM {table})"
 
 
-def _numbered(rows: str, order_by: Sequence[str], key: str, range_bits: int) -> str:
+def _numbered(rows: str, source: str, order_by: Sequence[str], key: str, range_bits: int) -> str:
     """SQL that numbers ``rows`` from 1 in parallel, and needs nothing computed beforehand.
 
-    The rows with the lowest hashes are a repeatable sample, and serve as range bounds. Each row
-    finds its range by binary search, is numbered within it, and is shifted by the rows before it.
-    ``sample`` and ``shifts`` have at most one row per range.
+    Rows chosen by their hash are a repeatable sample, and serve as range bounds. The size of
+    ``source``, the table behind the rows, says how sparsely to choose. Each row finds its range by
+    binary search, is numbered within it, and is shifted by the rows before it. ``sample`` and
+    ``shifts`` have at most one row per range.
     """
     order, last_range = ", ".join(order_by), 2**range_bits - 1
+    sparsity = f"(SELECT count(*) div {_CANDIDATES_PER_RANGE * last_range} + 1 FROM {source})"
     halving_steps = ", ".join(str(2**bit) for bit in reversed(range(range_bits)))
     return f"""
         WITH placed AS (SELECT *, struct({order}) AS place FROM ({rows})),
-        sample AS (SELECT place FROM placed ORDER BY xxhash64(place), place LIMIT {last_range}),
+        sample AS (
+          SELECT place FROM placed WHERE xxhash64(place) % {sparsity} = 0
+          ORDER BY xxhash64(place), place LIMIT {last_range}),
         bounded AS (
           SELECT *, (SELECT sort_array(collect_list(place)) FROM sample) AS bounds FROM placed),
         ranged AS (

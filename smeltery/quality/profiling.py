@@ -1,13 +1,12 @@
 """What the feeds look like: their columns, their hot keys and how well their keys overlap."""
 
-from collections import defaultdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.functions.text import fingerprint, fold_key
+from smeltery.functions.text import fold_key
 from smeltery.operators.columns import labelled, union_all
 from smeltery.operators.joins import comparable_key
+from smeltery.operators.sketches import frequent_values, set_sketch, summarize
 from smeltery.plans.silver import read_silver
 from smeltery.quality.lookups import LOOKUPS, lookup_sources
 from smeltery.schemas import SALES, TEXT_WIDTH, text_columns
@@ -16,10 +15,6 @@ from smeltery.sources.dataset import Layer, read_bronze, read_table
 # A key is reported as hot from this estimated share of all lines on. The sketch's error stays far
 # below the margin, so no key with 1% is missed and none with less than 0.5% is reported.
 HOT_SHARE = 0.0075
-TRACKED_KEYS = 10_000
-
-# 2 ** 14 hashes per theta sketch, for a standard error of 0.8%.
-THETA_BITS = 14
 
 
 def profile_table(rows: DataFrame, width: int = TEXT_WIDTH) -> DataFrame:
@@ -74,22 +69,7 @@ def profile_layer(layer: Layer) -> DataFrame:
 def hot_keys_of(raw_sales: DataFrame) -> DataFrame:
     """The customers and products with a large share of all lines, from frequent-item sketches."""
     keys = raw_sales.select("sls_cust_id", fold_key("sls_prd_key").alias("sls_prd_key"))
-    most = int(1 / HOT_SHARE) + 2
-    hottest = [
-        F.expr(
-            f"""transform(approx_top_k({name}, {most}, {TRACKED_KEYS}), top -> struct(
-                  '{name}' AS column_name,
-                  string(top.item) AS key_value,
-                  top.count AS line_count))"""
-        )
-        for name in keys.columns
-    ]
-    return (
-        keys.agg(F.concat(*hottest).alias("hottest"), F.count("*").alias("all_lines"))
-        .select(F.inline("hottest"), "all_lines")
-        .where(f"key_value IS NOT NULL AND line_count >= {HOT_SHARE} * all_lines")
-        .drop("all_lines")
-    )
+    return frequent_values(keys, HOT_SHARE).toDF("column_name", "key_value", "line_count")
 
 
 def key_overlap_of(silver: Layer) -> DataFrame:
@@ -97,16 +77,7 @@ def key_overlap_of(silver: Layer) -> DataFrame:
 
     Each table is read once, into theta sketches that are intersected instead of joined.
     """
-    tables = lookup_sources(silver)
-    sides = defaultdict(list)
-    for name, lookup in LOOKUPS.items():
-        for is_left, (table, key) in ((True, lookup.using), (False, lookup.found_in)):
-            keys = F.theta_sketch_agg(fingerprint(comparable_key(tables[table], key)), THETA_BITS)
-            sides[table].append(F.struct(F.lit(name), F.lit(is_left), keys))
-    sketches = union_all(
-        rows.agg(F.array(sides[table]).alias("sides")).select(F.inline("sides"))
-        for table, rows in tables.items()
-    ).toDF("lookup_name", "is_left", "keys")
+    sketches = union_all(_key_sketches(name, rows) for name, rows in lookup_sources(silver).items())
     return sketches.groupBy("lookup_name").agg(
         F.expr("max(theta_sketch_estimate(keys)) FILTER (WHERE is_left)").alias("left_keys"),
         F.expr("max(theta_sketch_estimate(keys)) FILTER (WHERE NOT is_left)").alias("right_keys"),
@@ -114,6 +85,18 @@ def key_overlap_of(silver: Layer) -> DataFrame:
     )
 
 
+def _key_sketches(table: str, rows: DataFrame) -> DataFrame:
+    """One row for each side of a lookup that lies in ``table``, with a sketch of its ``keys``."""
+    sketches, sides = {}, []
+    for name, lookup in LOOKUPS.items():
+        for is_left, (source, key) in ((True, lookup.using), (False, lookup.found_in)):
+            if source == table:
+                sketches[key] = set_sketch(comparable_key(rows, key))
+                sides.append(F.struct(F.lit(name), F.lit(is_left), F.col(key).alias("keys")))
+    by_side = summarize(rows, [], **sketches).select(F.inline(F.array(sides)))
+    return by_side.toDF("lookup_name", "is_left", "keys")
+
+
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, blanks and over-long text in every column of a dataset's bronze."""
     return profile_layer(read_bronze(spark, data_dir))

@@ -5,29 +5,24 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.amounts import total
 from smeltery.functions.dates import month_of
-from smeltery.functions.text import fingerprint
+from smeltery.operators.columns import filter_computed
+from smeltery.operators.sketches import distinct_count_sketch, quantile_sketch, row_count, summarize
 from smeltery.plans.silver import silver_sales
 from smeltery.sources.tables import StoredTable
 from smeltery.sources.warehouse import Warehouse
 
-# 2 ** 14 HyperLogLog registers: at most 16 KiB per sketch, and a standard error of 0.8%.
-REGISTER_BITS = 14
-
 PERCENTILES = (25, 50, 75, 90, 99)
-# An estimated percentile's rank is off by at most one in this many.
-RANK_ACCURACY = 2000
 
 
 def monthly_sketches(sales: DataFrame) -> DataFrame:
     """Each order month's number of silver lines, and sketches of its buyers and its orders."""
-    return (
-        sales.groupBy(month_of("sls_order_dt").alias("order_month"))
-        .agg(
-            F.count("sls_order_dt").alias("line_count"),
-            F.hll_sketch_agg("sls_cust_id", REGISTER_BITS).alias("buyers"),
-            F.hll_sketch_agg(fingerprint("sls_ord_num"), REGISTER_BITS).alias("orders"),
-        )
-        .where("line_count > 0")
+    dated = filter_computed(sales, F.isnotnull("sls_order_dt"))
+    return summarize(
+        dated.withColumn("order_month", month_of("sls_order_dt")),
+        ["order_month"],
+        line_count=row_count(),
+        buyers=distinct_count_sketch("sls_cust_id"),
+        orders=distinct_count_sketch("sls_ord_num"),
     )
 
 
@@ -62,13 +57,13 @@ def order_value_percentiles(sales: DataFrame) -> DataFrame:
         .agg(F.year(F.min("sls_order_dt")).alias("order_year"), total("sls_sales").alias("value"))
         .where("order_year IS NOT NULL")
     )
-    values = F.percentile_approx("value", [rank / 100 for rank in PERCENTILES], RANK_ACCURACY)
-    by_rank = F.map_from_arrays(F.lit(list(PERCENTILES)), values)
-    return (
-        orders.groupBy("order_year")
-        .agg(F.count("*").alias("order_count"), by_rank.alias("values"))
-        .select("*", F.explode("values").alias("percentile_rank", "order_value"))
-        .select("order_year", "percentile_rank", "order_count", "order_value")
+    years = summarize(
+        orders, ["order_year"], order_count=row_count(), sketch=quantile_sketch("value")
+    )
+    values = F.kll_sketch_get_quantile_bigint("sketch", F.lit([rank / 100 for rank in PERCENTILES]))
+    by_rank = F.explode(F.map_from_arrays(F.lit(list(PERCENTILES)), values))
+    return years.select("*", by_rank.alias("percentile_rank", "order_value")).select(
+        "order_year", "percentile_rank", "order_count", "order_value"
     )
 
 

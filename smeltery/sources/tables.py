@@ -76,9 +76,8 @@ class StoredTable:
         self._commits = Folder(spark, f"{path}/_commits")
         self.path = self._commits.path.removesuffix("/_commits")
         self._on_commit = on_commit
-        names = [name for name in self._commits.names() if name.endswith(".json")]
-        self._seen = self._read_commit(names[-1]) if names else _Commit()
-        if schema is None and not names:
+        self._seen = _Commit()
+        if schema is None and not self.exists():
             raise FileNotFoundError(f"no table has been stored at {self.path}")
         self.schema = schema or StructType.fromJson(self._seen.schema)
 
@@ -206,13 +205,17 @@ class StoredTable:
             self._on_commit(self)
 
     def _latest(self) -> _Commit:
-        while self._commits.contains(newer := _commit_name(self._seen.number + 1)):
-            self._seen = self._read_commit(newer)
+        """Commits are numbered without gaps, so a few probes find the last of any number."""
+        number, step = self._seen.number, 1
+        while step:
+            if self._commits.contains(_commit_name(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number > self._seen.number:
+            self._seen = _Commit(**json.loads(self._commits.read_text(_commit_name(number))))
         return self._seen
 
-    def _read_commit(self, name: str) -> _Commit:
-        return _Commit(**json.loads(self._commits.read_text(name)))
-
 
 def _commit_name(number: int) -> str:
     return f"{number:012d}.json"
