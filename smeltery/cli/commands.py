@@ -9,12 +9,11 @@ from smeltery.cli.reports import REPORTS, Stored
 from smeltery.cli.streams import STREAMS, start_stream
 from smeltery.incremental import appends, history, merges, orders
 from smeltery.plans.bronze import bronze_table, refresh_bronze
-from smeltery.plans.gold import Star
 from smeltery.plans.inferred import store_complete_star
 from smeltery.plans.publishing import export_star
 from smeltery.plans.refresh import refresh_all
 from smeltery.plans.silver import refresh_silver, silver_table
-from smeltery.plans.views import publish_star
+from smeltery.plans.views import publish_star, stored_star
 from smeltery.quality.deliveries import check_feed_folder
 from smeltery.quality.gold_audit import run_gold_audit
 from smeltery.quality.silver_audit import run_silver_audit
@@ -74,7 +73,6 @@ def _load_silver(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _publish_gold(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Create or replace the three gold views."""
-    warehouse.attach("silver")
     publish_star(warehouse)
 
 
@@ -85,7 +83,7 @@ def _audit_silver(warehouse: Warehouse, options: argparse.Namespace) -> int:
 
 def _audit_gold(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Run the three gold audits."""
-    _publish_gold(warehouse, options)
+    publish_star(warehouse)
     return _audit_status(run_gold_audit(warehouse))
 
 
@@ -137,7 +135,7 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _snapshot_gold(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Store the star schema as three tables, with placeholder members instead of orphans."""
-    store_complete_star(warehouse, Star(warehouse.read_layer("silver")))
+    store_complete_star(warehouse, stored_star(warehouse))
 
 
 def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -150,7 +148,7 @@ def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Write the star schema as one flat table, and print the folder that holds it."""
-    export = export_star(Star(warehouse.read_layer("silver")), options.target)
+    export = export_star(stored_star(warehouse), options.target)
     print(*(f"{export.path}/{folder}" for folder in export.folders()))
 
 

@@ -20,6 +20,7 @@ from smeltery.models import (
 )
 from smeltery.operators.columns import labelled, union_all
 from smeltery.plans.gold import Star
+from smeltery.plans.views import stored_star
 from smeltery.quality import deliveries, lookups, profiling, reconciliation, sales_review
 from smeltery.reports import baskets, customers, estimates, products, sales
 from smeltery.schemas import CONTACTS, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
@@ -48,7 +49,7 @@ class Stored:
     @cached_property
     def star(self) -> Star:
         """The star schema of silver."""
-        return Star(self.silver)
+        return stored_star(self.warehouse)
 
     @property
     def sales(self) -> DataFrame:

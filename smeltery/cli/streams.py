@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.incremental.merges import contact_table
-from smeltery.plans.gold import Star
+from smeltery.plans.views import stored_star
 from smeltery.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES, STAGED_CONTACTS
 from smeltery.sources.dataset import stream_table
 from smeltery.sources.warehouse import Warehouse
@@ -16,7 +16,7 @@ def _follow_contacts(warehouse: Warehouse, changes: DataFrame, every: str | None
 
 
 def _follow_fact(warehouse: Warehouse, raw_sales: DataFrame, every: str | None) -> StreamingQuery:
-    dimensions = sales_lines.fixed_dimensions(warehouse, Star(warehouse.read_layer("silver")))
+    dimensions = sales_lines.fixed_dimensions(warehouse, stored_star(warehouse))
     return sales_lines.follow_fact(warehouse, raw_sales, *dimensions, every)
 
 

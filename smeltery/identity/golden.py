@@ -22,7 +22,7 @@ from smeltery.operators.components import connected_components, link_to_lowest
 from smeltery.operators.joins import spread_join, without_keys_of
 from smeltery.operators.linkage import chance_agreement, with_match_probability
 from smeltery.operators.similarity import similar_pairs
-from smeltery.plans.silver import ERP_ID_PREFIX, read_silver, standardize_customers
+from smeltery.plans.cleansing import ERP_ID_PREFIX, read_silver, standardize_customers
 from smeltery.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS
 from smeltery.session import run_concurrently, side_by_side
 from smeltery.sources.dataset import read_table

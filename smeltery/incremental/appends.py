@@ -13,7 +13,9 @@ from smeltery.operators.columns import report_rows, stamp_load_time
 from smeltery.operators.joins import spread_join, with_keys_of
 from smeltery.operators.merge import latest_mark, rows_after_mark
 from smeltery.plans.bronze import bronze_table
-from smeltery.plans.silver import cleanse_customers, read_tracked, silver_table, tracked_table
+from smeltery.plans.cleansing import cleanse_customers
+from smeltery.plans.silver import read_tracked, silver_table, tracked_table
+from smeltery.plans.views import follow_silver
 from smeltery.schemas import CUSTOMERS, DATE, INT, STAGED_CUSTOMERS, columns
 from smeltery.sources.dataset import read_table
 from smeltery.sources.scratch import materialize
@@ -52,6 +54,7 @@ def append_customers_through_silver(
     appended = bronze.read(written)
     newest = stamp_load_time(cleanse_customers(appended).withColumn("batch_no", F.lit(batch_no)))
     replace_keys(tracked_table(warehouse, CUSTOMERS), newest, "cst_id", keys_like=appended)
+    follow_silver(warehouse)
     bronze.commit(added=written)
 
 

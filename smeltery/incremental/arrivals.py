@@ -1,7 +1,7 @@
 """Carrying new rows of any feed through bronze into silver, without a reload.
 
 Afterwards silver holds what a full load from bronze would give, whatever the order and grouping in
-which the rows arrived, and the gold views show it at once.
+which the rows arrived, and the gold views show it.
 """
 
 from datetime import date
@@ -14,7 +14,9 @@ from smeltery.functions.text import fold_key
 from smeltery.operators.columns import stamp_load_time
 from smeltery.operators.joins import with_keys_of, without_keys_of
 from smeltery.plans.bronze import bronze_table
-from smeltery.plans.silver import cleanse, product_number, silver_table
+from smeltery.plans.cleansing import cleanse, product_number
+from smeltery.plans.silver import silver_table
+from smeltery.plans.views import follow_silver
 from smeltery.schemas import CUSTOMERS, PRODUCTS
 from smeltery.sources.divisions import by_key
 from smeltery.sources.tables import Batch, StoredTable
@@ -42,6 +44,7 @@ def load_arrivals(
         replace_keys(silver, renewed, silver_key, batch, keys_like=cleanse(feed, arrived))
     else:
         silver.append(stamp_load_time(cleanse(feed, arrived, today)), batch)
+    follow_silver(warehouse)
     bronze.commit(added=written, batch=batch)
 
 

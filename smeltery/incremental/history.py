@@ -8,7 +8,7 @@ from smeltery.incremental.merges import merge_customers
 from smeltery.incremental.staging import deliveries
 from smeltery.operators.ordering import assign_keys
 from smeltery.operators.versions import join_as_of, keep_first
-from smeltery.plans.silver import (
+from smeltery.plans.cleansing import (
     CUSTOMER_TIE_BREAK,
     cleanse_customers,
     silver_customers,

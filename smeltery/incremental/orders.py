@@ -10,13 +10,8 @@ from smeltery.incremental.staging import Delivery, deliveries, stage
 from smeltery.operators.columns import stamp_load_time
 from smeltery.operators.joins import with_keys_of
 from smeltery.operators.merge import add_totals, replace_groups
-from smeltery.plans.silver import (
-    cleanse_sales,
-    read_tracked,
-    silver_sales,
-    silver_table,
-    tracked_table,
-)
+from smeltery.plans.cleansing import cleanse_sales, silver_sales
+from smeltery.plans.silver import read_tracked, silver_table, tracked_table
 from smeltery.schemas import BIGINT, DATE, INT, SALES, STAGED_SALES, TEXT, columns, extended
 from smeltery.sources.divisions import by_month, by_month_if_large
 from smeltery.sources.tables import Batch, StoredTable

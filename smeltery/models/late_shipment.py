@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from smeltery.models.logistic import learn_probability
 from smeltery.operators.checks import any_of
 from smeltery.operators.columns import filter_computed
+from smeltery.plans.cleansing import SALES_DATES
 from smeltery.plans.gold import Star, bind_sales
-from smeltery.plans.silver import SALES_DATES
 from smeltery.schemas import SALES
 
 # What is known at order time: the days allowed, the destination and the season's workload.

@@ -16,7 +16,7 @@ from smeltery.operators.inspection import across_all_cores
 from smeltery.operators.joins import spread_join, with_keys_of
 from smeltery.operators.ordering import assign_keys
 from smeltery.operators.versions import current_rows, top_per_group
-from smeltery.plans.silver import silver_products, silver_sales
+from smeltery.plans.cleansing import silver_products, silver_sales
 from smeltery.sources.scratch import materialize
 
 LIST_LENGTH = 10

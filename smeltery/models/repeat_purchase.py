@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.models.logistic import learn_probability
-from smeltery.plans.silver import silver_sales
+from smeltery.plans.cleansing import silver_sales
 from smeltery.reports.customers import dated_purchases
 from smeltery.sources.scratch import materialize
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.models.fitting import fit
-from smeltery.plans.silver import silver_sales
+from smeltery.plans.cleansing import silver_sales
 from smeltery.reports.customers import buying_habits
 from smeltery.sources.dataset import SNAPSHOT_DATE
 from smeltery.sources.scratch import materialize_measured

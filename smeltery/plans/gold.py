@@ -18,7 +18,7 @@ from smeltery.operators.columns import project
 from smeltery.operators.joins import count_matches, enrich
 from smeltery.operators.ordering import assign_keys
 from smeltery.operators.versions import current_rows
-from smeltery.plans.silver import read_silver
+from smeltery.plans.cleansing import read_silver
 from smeltery.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from smeltery.session import run_concurrently
 from smeltery.sources.dataset import Layer
@@ -124,11 +124,23 @@ def _as_fact(lines: DataFrame, wanted: Sequence[str]) -> DataFrame:
 
 
 class Star:
-    """The star schema of one silver layer. Each dimension is numbered once, when first needed."""
+    """The star schema of one silver layer. Each dimension is numbered once, when first needed.
 
-    def __init__(self, silver: Layer):
+    A dimension that has been built from the same silver rows already can be passed in instead.
+    """
+
+    def __init__(
+        self,
+        silver: Layer,
+        dim_customers: DataFrame | None = None,
+        dim_product: DataFrame | None = None,
+    ):
         self.silver = silver
         self.spark = silver[SALES].sparkSession
+        if dim_customers is not None:
+            self.dim_customers, self.customers = dim_customers, dim_customers.drop("customer_key")
+        if dim_product is not None:
+            self.dim_product, self.products = dim_product, dim_product.drop("product_key")
 
     @classmethod
     def of_dataset(cls, spark: SparkSession, data_dir: str) -> "Star":

@@ -11,7 +11,7 @@ from smeltery.operators import columns
 from smeltery.operators.columns import conform, project
 from smeltery.operators.ordering import assign_keys
 from smeltery.operators.versions import current_rows
-from smeltery.plans import gold, silver
+from smeltery.plans import cleansing, gold
 from smeltery.plans.bronze import bronze_table
 from smeltery.schemas import (
     BRONZE,
@@ -29,7 +29,7 @@ from smeltery.sources.warehouse import Warehouse
 
 
 def _beside_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return silver.cleanse_beside_raw(table, read_table(spark, data_dir, table), SNAPSHOT_DATE)
+    return cleansing.cleanse_beside_raw(table, read_table(spark, data_dir, table), SNAPSHOT_DATE)
 
 
 def _before_and_after(
@@ -103,7 +103,7 @@ def timestamp_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_int_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sales line's three yyyymmdd integers and the dates they stand for, if any."""
-    return _before_and_after(spark, data_dir, SALES, ["sls_ord_num"], silver.SALES_DATES)
+    return _before_and_after(spark, data_dir, SALES, ["sls_ord_num"], cleansing.SALES_DATES)
 
 
 def null_future_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def repair_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw customer records that survive into silver: the newest of each id."""
-    return silver.latest_customers(read_table(spark, data_dir, CUSTOMERS))
+    return cleansing.latest_customers(read_table(spark, data_dir, CUSTOMERS))
 
 
 def derive_validity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,12 +136,12 @@ def derive_validity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver product versions that have not ended, from which the dimension is built."""
-    return current_rows(silver.silver_products(spark, data_dir), "prd_end_dt")
+    return current_rows(cleansing.silver_products(spark, data_dir), "prd_end_dt")
 
 
 def enrich_from_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver customers beside every matching demographics and location row."""
-    layer = silver.read_silver(spark, data_dir)
+    layer = cleansing.read_silver(spark, data_dir)
     return gold.join_customer_sources(layer[CUSTOMERS], layer[DEMOGRAPHICS], layer[LOCATIONS])
 
 
@@ -152,7 +152,7 @@ def resolve_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver sales under the business names that the fact gives their columns."""
-    sales = silver.silver_sales(spark, data_dir)
+    sales = cleansing.silver_sales(spark, data_dir)
     own = {name: source for name, source in gold.FACT_COLUMNS.items() if source in sales.columns}
     return project(sales, own)
 
@@ -189,4 +189,4 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamp_load_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver customers as they are stored, ending with the time of the load."""
-    return columns.stamp_load_time(silver.silver_customers(spark, data_dir), SNAPSHOT_TIME)
+    return columns.stamp_load_time(cleansing.silver_customers(spark, data_dir), SNAPSHOT_TIME)

@@ -5,9 +5,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.plans.bronze import refresh_bronze
-from smeltery.plans.gold import FACT_COLUMNS, Star
+from smeltery.plans.gold import FACT_COLUMNS
 from smeltery.plans.silver import refresh_silver
-from smeltery.plans.views import publish_star
+from smeltery.plans.views import publish_star, stored_star
 from smeltery.quality.gold_audit import run_gold_audit
 from smeltery.quality.silver_audit import run_silver_audit
 from smeltery.session import side_by_side
@@ -51,5 +51,5 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     feed_dir = restore_feeds(spark, data_dir)
     refresh_all(warehouse, feed_dir, SNAPSHOT_DATE, SNAPSHOT_TIME, allow_missing=True)
-    star = Star(warehouse.read_layer("silver"))
+    star = stored_star(warehouse)
     return star.sales(*FACT_COLUMNS, "customer_id", "country", "product_number", "category")

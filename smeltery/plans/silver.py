@@ -1,56 +1,29 @@
-"""Silver: the cleansing rules of each feed, and the load that stores their results.
-
-Every rule of a table reads raw values, never the result of another rule. Columns that a caller
-has added to the raw rows are passed through.
-"""
+"""Silver: the six cleansed tables as they are stored, and their full load."""
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.functions.amounts import default_if_null, repair_price, repair_sales
-from smeltery.functions.dates import as_date, int_to_date, null_if_future
-from smeltery.functions.text import decode, fold_key, key_part, remove_chars, strip_prefix
-from smeltery.operators.columns import count_null_cells, report_rows, stamp_load_time, trim_columns
-from smeltery.operators.versions import derive_validity, keep_latest
+from smeltery.operators.columns import count_null_cells, report_rows, stamp_load_time
+from smeltery.plans.cleansing import cleanse
 from smeltery.plans.loading import Written, refresh_layer, write_measured
+from smeltery.plans.views import follow_silver
 from smeltery.schemas import (
     BIGINT,
-    CATEGORIES,
-    CUSTOMERS,
-    DEMOGRAPHICS,
     DOUBLE,
     INT,
     LOAD_TIME,
-    LOCATIONS,
-    PRODUCTS,
-    SALES,
     SILVER,
     TEXT,
     TIMESTAMP,
     columns,
     extended,
 )
-from smeltery.sources.dataset import SNAPSHOT_DATE, SNAPSHOT_TIME, Layer, read_bronze, read_table
+from smeltery.sources.dataset import SNAPSHOT_DATE, SNAPSHOT_TIME, Layer, read_bronze
 from smeltery.sources.tables import StoredTable
 from smeltery.sources.warehouse import Warehouse
 
-# The source systems' codes and the labels that reports know them by, spelling included.
-MARITAL_STATUSES = {"S": "Single", "M": "Married"}
-CRM_GENDERS = {"F": "Female", "M": "Male"}
-ERP_GENDERS = {"F": "Female", "Female": "Female", "M": "Male", "Male": "Male"}
-PRODUCT_LINES = {"M": "MOUNTAIN", "R": "Road", "S": "Other Sales", "T": "Touring"}
-COUNTRIES = {"DE": "Germany", "US": "United States", "USA": "United States"}
-ERP_ID_PREFIX = "NAS"
-
-# The raw columns that order versions with the same date, so that row order never matters.
-CUSTOMER_TIE_BREAK = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
-PRODUCT_TIE_BREAK = ["prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"]
-
-SALES_DATES = ["sls_order_dt", "sls_ship_dt", "sls_due_dt"]
-SALES_AMOUNTS = ["sls_sales", "sls_quantity", "sls_price"]
-
 REPORT = columns(
     table_name=TEXT,
     bronze_rows=BIGINT,
@@ -61,99 +34,6 @@ REPORT = columns(
 )
 
 
-def latest_customers(raw: DataFrame) -> DataFrame:
-    """The newest raw record of each customer id. Records without an id count as one customer."""
-    return keep_latest(raw, ["cst_id"], "cst_create_date", CUSTOMER_TIE_BREAK)
-
-
-def standardize_customers(raw: DataFrame) -> DataFrame:
-    """Every record with trimmed names, and marital status and gender in words."""
-    return trim_columns(raw, ["cst_firstname", "cst_lastname"]).withColumns(
-        {
-            "cst_marital_status": decode("cst_marital_status", MARITAL_STATUSES),
-            "cst_gndr": decode("cst_gndr", CRM_GENDERS),
-        }
-    )
-
-
-def cleanse_customers(raw: DataFrame) -> DataFrame:
-    """Each customer's newest record, standardized."""
-    return standardize_customers(latest_customers(raw))
-
-
-def close_product_versions(raw: DataFrame) -> DataFrame:
-    """Replace the feed's unreliable end dates with the day before each product's next version."""
-    product = [fold_key("prd_key")]
-    return derive_validity(raw, product, "prd_start_dt", "prd_end_dt", PRODUCT_TIE_BREAK)
-
-
-def product_number(raw_key: str) -> Column:
-    """The end of a raw product key, by which sales know the product."""
-    return key_part(raw_key, 7)
-
-
-def cleanse_products(raw: DataFrame) -> DataFrame:
-    """Every product version with its validity, and its key split into category and number."""
-    cleansed = close_product_versions(raw).withColumns(
-        {
-            "cat_id": key_part("prd_key", 1, 5, replace=("-", "_")),
-            "prd_key": product_number("prd_key"),
-            "prd_cost": default_if_null("prd_cost", 0),
-            "prd_line": decode("prd_line", PRODUCT_LINES),
-            "prd_start_dt": as_date("prd_start_dt"),
-        }
-    )
-    return cleansed.select(*dict.fromkeys(SILVER[PRODUCTS].names + raw.columns))
-
-
-def cleanse_sales(raw: DataFrame) -> DataFrame:
-    """Every order line with real dates, and its amount and price repaired from each other."""
-    dates = {name: int_to_date(name) for name in SALES_DATES}
-    amounts = {"sls_sales": repair_sales(*SALES_AMOUNTS), "sls_price": repair_price(*SALES_AMOUNTS)}
-    return raw.withColumns(dates | amounts)
-
-
-def cleanse_demographics(raw: DataFrame, today: date | None = None) -> DataFrame:
-    """Demographics keyed like the CRM, without future birth dates and with gender in words."""
-    return raw.withColumns(
-        {
-            "cid": strip_prefix("cid", ERP_ID_PREFIX),
-            "bdate": null_if_future("bdate", today),
-            "gen": decode("gen", ERP_GENDERS),
-        }
-    )
-
-
-def cleanse_locations(raw: DataFrame) -> DataFrame:
-    """Locations keyed like the CRM, with country codes replaced by names."""
-    return raw.withColumns(
-        {"cid": remove_chars("cid", "-"), "cntry": decode("cntry", COUNTRIES, passthrough=True)}
-    )
-
-
-def cleanse(table: str, raw: DataFrame, today: date | None = None) -> DataFrame:
-    """The silver rows of the named bronze table. Categories are carried over unchanged."""
-    rules = {
-        CUSTOMERS: cleanse_customers,
-        PRODUCTS: cleanse_products,
-        SALES: cleanse_sales,
-        DEMOGRAPHICS: lambda rows: cleanse_demographics(rows, today),
-        LOCATIONS: cleanse_locations,
-        CATEGORIES: lambda rows: rows,
-    }
-    return rules[table](raw)
-
-
-def cleanse_beside_raw(table: str, raw: DataFrame, today: date | None = None) -> DataFrame:
-    """Like :func:`cleanse`, and each row carries the row it came from as the struct ``raw``."""
-    return cleanse(table, raw.withColumn("raw", F.struct("*")), today)
-
-
-def read_silver(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DATE) -> Layer:
-    """The six cleansed tables of a dataset folder, computed when they are read."""
-    return {name: cleanse(name, raw, today) for name, raw in read_bronze(spark, data_dir).items()}
-
-
 def silver_table(warehouse: Warehouse, name: str) -> StoredTable:
     """The stored silver table of a feed, which ends with the load time."""
     return warehouse.table("silver", name, extended(SILVER[name], **{LOAD_TIME: TIMESTAMP}))
@@ -181,7 +61,8 @@ def refresh_silver(
 ) -> DataFrame:
     """Replace all six silver tables with cleansed, stamped rows, and report on each.
 
-    ``bronze`` defaults to the warehouse's own; ``today`` and ``loaded_at`` default to now.
+    ``bronze`` defaults to the warehouse's own; ``today`` and ``loaded_at`` default to now. Gold
+    views that have been published show the new rows when this returns.
 
     Raises:
         LoadError: naming the table that failed. Silver is then as it was before.
@@ -201,7 +82,9 @@ def refresh_silver(
         stamp = loaded_at if measures["row_count"] else None
         return Written(folders, measures | {"bronze_rows": raw.count(), LOAD_TIME: stamp})
 
-    return report_rows(warehouse.spark, refresh_layer("silver", tables, write), REPORT)
+    report = refresh_layer("silver", tables, write)
+    follow_silver(warehouse)
+    return report_rows(warehouse.spark, report, REPORT)
 
 
 def silver_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -219,35 +102,3 @@ def load_silver(
 ) -> DataFrame:
     """Load a dataset's bronze tables into a new silver layer: one report row per table."""
     return refresh_silver(Warehouse.scratch(spark), read_bronze(spark, data_dir), today, loaded_at)
-
-
-def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per customer id: the newest record, with trimmed names and decoded codes."""
-    return cleanse_customers(read_table(spark, data_dir, CUSTOMERS))
-
-
-def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per product version, valid until the day before the next version starts."""
-    return cleanse_products(read_table(spark, data_dir, PRODUCTS))
-
-
-def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per order line, with real dates and repaired amounts and prices."""
-    return cleanse_sales(read_table(spark, data_dir, SALES))
-
-
-def silver_demographics(
-    spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DATE
-) -> DataFrame:
-    """One row per ERP demographics row, with a bare customer number and plausible values."""
-    return cleanse_demographics(read_table(spark, data_dir, DEMOGRAPHICS), today)
-
-
-def silver_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per ERP location row, with a bare customer number and a country name."""
-    return cleanse_locations(read_table(spark, data_dir, LOCATIONS))
-
-
-def silver_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ERP categories exactly as delivered, faults included, so that audits can find those."""
-    return cleanse(CATEGORIES, read_table(spark, data_dir, CATEGORIES))

@@ -1,115 +1,113 @@
-"""The star schema as SQL views over the stored silver tables.
+"""The star schema as three SQL views that follow the stored silver tables.
 
-The views store nothing, so they show a reload of silver at once, without being published again.
-They take their columns and key orders from :mod:`smeltery.plans.gold` and give the same rows.
-
-A view cannot know which keys will be hot. Instead every join has a shuffle of its own, which lets
-adaptive execution split any partition that turns out too large.
+The fact is by far the largest, and is never stored: its view joins silver sales to the dimensions
+whenever it is queried. Numbering a dimension takes a sort, which is too costly to repeat for every
+query. So the rows behind each dimension view are kept, and every load that changes one of their
+silver tables renews them before it ends.
 """
 
-from collections.abc import Mapping, Sequence
+import threading
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-
-from smeltery.functions.text import UNKNOWN
-from smeltery.plans import gold
-from smeltery.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, SILVER
+from pyspark.sql.types import StructType
+
+from smeltery.plans.gold import FACT_COLUMNS, Star
+from smeltery.schemas import (
+    CATEGORIES,
+    CUSTOMERS,
+    DEMOGRAPHICS,
+    DIM_CUSTOMERS,
+    DIM_PRODUCT,
+    LOCATIONS,
+    PRODUCTS,
+    SALES,
+)
+from smeltery.session import run_concurrently
+from smeltery.sources.scratch import scratch_scope
+from smeltery.sources.tables import Batch, StoredTable
 from smeltery.sources.warehouse import Warehouse
 
-GOLD_VIEWS = ("dim_customers", "dim_product", "fact_sales")
 
-# A dimension is numbered in about four ranges per core, and in no more than 2 ** 12.
-_RANGES_PER_CORE = 4
-_MOST_RANGE_BITS = 12
-# The bounds are picked from about this many rows per range, which is all that one task must see.
-_CANDIDATES_PER_RANGE = 32
+class _Dimension(NamedTuple):
+    schema: StructType
+    sources: list[str]
+    rows: Callable[[Star], DataFrame]
+
+
+_DIMENSIONS = {
+    "dim_customers": _Dimension(
+        DIM_CUSTOMERS, [CUSTOMERS, DEMOGRAPHICS, LOCATIONS], lambda star: star.dim_customers
+    ),
+    "dim_product": _Dimension(DIM_PRODUCT, [PRODUCTS, CATEGORIES], lambda star: star.dim_product),
+}
+GOLD_VIEWS = (*_DIMENSIONS, "fact_sales")
+
+# Streams of several feeds may finish a batch at once, and one renewal then serves them all.
+_renewing = threading.Lock()
 
 
 def publish_star(warehouse: Warehouse) -> None:
     """Create or replace ``dim_customers``, ``dim_product`` and ``fact_sales`` in ``gold``."""
-    for name, query in view_definitions(warehouse).items():
+    _renew_dimensions(warehouse)
+    customers, products = (warehouse.attached("gold", f"{name}_rows") for name in _DIMENSIONS)
+    shown = ", ".join(f"{source} AS {name}" for name, source in FACT_COLUMNS.items())
+    # Spark broadcasts a dimension that is small enough. Otherwise adaptive execution splits the
+    # partitions that a hot product or customer makes too large.
+    fact = f"""
+        SELECT {shown}
+        FROM {_with_folded_key(warehouse.attached("silver", SALES), "sls_prd_key")}
+        LEFT JOIN {_with_folded_key(products, "product_number")} USING (folded_key)
+        LEFT JOIN {customers} ON sls_cust_id = customer_id"""
+    queries = [f"SELECT * FROM {customers}", f"SELECT * FROM {products}", fact]
+    for name, query in zip(GOLD_VIEWS, queries):
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.sql_name('gold', name)} AS {query}")
 
 
+def follow_silver(warehouse: Warehouse) -> None:
+    """Bring the views up to date after a change of silver, if they have ever been published."""
+    if any(_kept_rows(warehouse, name).exists() for name in _DIMENSIONS):
+        _renew_dimensions(warehouse)
+
+
 def read_view(warehouse: Warehouse, name: str) -> DataFrame:
     """What a published gold view shows now."""
     return warehouse.spark.table(warehouse.sql_name("gold", name))
 
 
-def view_definitions(warehouse: Warehouse) -> dict[str, str]:
-    """The query behind each gold view, dimensions first."""
-    silver = {name: warehouse.sql_name("silver", name) for name in SILVER}
-    views = {name: warehouse.sql_name("gold", name) for name in GOLD_VIEWS}
-    ranges = _RANGES_PER_CORE * warehouse.spark.sparkContext.defaultParallelism
-    range_bits = min((ranges - 1).bit_length(), _MOST_RANGE_BITS)
-    with_demographics = f"""(
-        SELECT crm.* EXCEPT (folded_key), bdate,
-          coalesce(nullif(cst_gndr, '{UNKNOWN}'), gen, '{UNKNOWN}') AS gender
-        FROM {_keyed(silver[CUSTOMERS], "cst_key")} AS crm
-        LEFT JOIN {_keyed(silver[DEMOGRAPHICS], "cid")} USING (folded_key))"""
-    customers = f"""
-        SELECT {_select_list(gold.CUSTOMER_COLUMNS)}
-        FROM {_keyed(with_demographics, "cst_key")}
-        LEFT JOIN {_keyed(silver[LOCATIONS], "cid")} USING (folded_key)"""
-    products = f"""
-        SELECT {_select_list(gold.PRODUCT_COLUMNS)}
-        FROM {_keyed(silver[PRODUCTS], "cat_id")}
-        LEFT JOIN {_keyed(silver[CATEGORIES], "id")} USING (folded_key)
-        WHERE prd_end_dt IS NULL"""
-    sales = f"""
-        SELECT {_select_list(gold.FACT_COLUMNS)}
-        FROM {_keyed(silver[SALES], "sls_prd_key")}
-        LEFT JOIN {_keyed(views["dim_product"], "product_number")} USING (folded_key)
-        LEFT JOIN {views["dim_customers"]} ON sls_cust_id = customer_id"""
-    return {
-        "dim_customers": _numbered(
-            customers, silver[CUSTOMERS], gold.CUSTOMER_ORDER, "customer_key", range_bits
-        ),
-        "dim_product": _numbered(
-            products, silver[PRODUCTS], gold.PRODUCT_ORDER, "product_key", range_bits
-        ),
-        "fact_sales": sales,
+def stored_star(warehouse: Warehouse) -> Star:
+    """The star of a warehouse's silver layer. It reuses the published dimensions, if current."""
+    current = {
+        name: table.read()
+        for name in _DIMENSIONS
+        if (table := _kept_rows(warehouse, name)).includes(_silver_state(warehouse, name))
     }
+    return Star(warehouse.read_layer("silver"), **current)
 
 
-def _select_list(sources: Mapping[str, str]) -> str:
-    return ", ".join(f"{source} AS {name}" for name, source in sources.items())
+def _renew_dimensions(warehouse: Warehouse) -> None:
+    """Number each dimension whose silver tables have changed since it was last numbered."""
 
+    def renew(name: str) -> None:
+        table, state = _kept_rows(warehouse, name), _silver_state(warehouse, name)
+        if not table.includes(state):
+            star = Star(warehouse.read_layer("silver"))
+            table.replace(_DIMENSIONS[name].rows(star), batch=state)
 
-def _keyed(table: str, column: str) -> str:
-    """``table`` with a text key in the form that joins compare, as ``folded_key``."""
-    return f"(SELECT *, upper(rtrim({column})) AS folded_key FROM {table})"
+    with _renewing, scratch_scope(warehouse.spark):
+        run_concurrently(warehouse.spark, renew, _DIMENSIONS)
+
+
+def _kept_rows(warehouse: Warehouse, name: str) -> StoredTable:
+    return warehouse.table("gold", f"{name}_rows", _DIMENSIONS[name].schema)
 
 
-def _numbered(rows: str, source: str, order_by: Sequence[str], key: str, range_bits: int) -> str:
-    """SQL that numbers ``rows`` from 1 in parallel, and needs nothing computed beforehand.
-
-    Rows chosen by their hash are a repeatable sample, and serve as range bounds. The size of
-    ``source``, the table behind the rows, says how sparsely to choose. Each row finds its range by
-    binary search, is numbered within it, and is shifted by the rows before it. ``sample`` and
-    ``shifts`` have at most one row per range.
-    """
-    order, last_range = ", ".join(order_by), 2**range_bits - 1
-    sparsity = f"(SELECT count(*) div {_CANDIDATES_PER_RANGE * last_range} + 1 FROM {source})"
-    halving_steps = ", ".join(str(2**bit) for bit in reversed(range(range_bits)))
-    return f"""
-        WITH placed AS (SELECT *, struct({order}) AS place FROM ({rows})),
-        sample AS (
-          SELECT place FROM placed WHERE xxhash64(place) % {sparsity} = 0
-          ORDER BY xxhash64(place), place LIMIT {last_range}),
-        bounded AS (
-          SELECT *, (SELECT sort_array(collect_list(place)) FROM sample) AS bounds FROM placed),
-        ranged AS (
-          SELECT * EXCEPT (place, bounds),
-            aggregate(array({halving_steps}), 0, (passed, step) ->
-              if(get(bounds, passed + step - 1) < place, passed + step, passed)) AS range_no
-          FROM bounded),
-        shifts AS (
-          SELECT later AS range_no, sum(if(later > range_no, size, 0)) AS rows_before
-          FROM (SELECT range_no, count(*) AS size FROM ranged GROUP BY range_no)
-          LATERAL VIEW explode(sequence(range_no, {last_range})) AS later
-          GROUP BY later)
-        SELECT /*+ BROADCAST(shifts) */
-          rows_before + row_number() OVER (PARTITION BY range_no ORDER BY {order}) AS {key},
-          * EXCEPT (range_no, rows_before)
-        FROM ranged LEFT JOIN shifts USING (range_no)"""
+def _silver_state(warehouse: Warehouse, name: str) -> Batch:
+    """A number that rises with every change of a dimension's silver tables."""
+    sources = [warehouse.table("silver", table) for table in _DIMENSIONS[name].sources]
+    return Batch("silver", sum(table.version() for table in sources))
+
+
+def _with_folded_key(table: str, column: str) -> str:
+    return f"(SELECT *, upper(rtrim({column})) AS folded_key FROM {table})"

@@ -10,7 +10,7 @@ from smeltery.functions.amounts import default_if_null, total
 from smeltery.functions.text import has_outer_space
 from smeltery.operators.columns import labelled, union_all
 from smeltery.plans.bronze import fits_its_feed
-from smeltery.plans.silver import silver_sales
+from smeltery.plans.cleansing import silver_sales
 from smeltery.schemas import (
     BIGINT,
     BRONZE,

@@ -8,11 +8,10 @@ from smeltery.operators.checks import key_violations, orphans
 from smeltery.operators.columns import report_rows
 from smeltery.plans.gold import CUSTOMER_COLUMNS, FACT_COLUMNS, PRODUCT_COLUMNS, Star
 from smeltery.plans.silver import silver_warehouse
-from smeltery.plans.views import publish_star, read_view
+from smeltery.plans.views import GOLD_VIEWS, publish_star, read_view
 from smeltery.quality.findings import store_findings, store_report
 from smeltery.schemas import BIGINT, TEXT, columns
-from smeltery.session import run_concurrently, side_by_side
-from smeltery.sources.scratch import materialize_counted
+from smeltery.session import side_by_side
 from smeltery.sources.warehouse import Warehouse
 
 REPORT = columns(check_name=TEXT, rows_checked=BIGINT, finding_count=BIGINT, status=TEXT)
@@ -30,25 +29,19 @@ def run_gold_audit(warehouse: Warehouse) -> DataFrame:
     The fact is read once, and only its orphans are written.
     """
     spark = warehouse.spark
-    views = {"customer_key": "dim_customers", "product_key": "dim_product"}
-
-    def snapshot(key: str) -> tuple[DataFrame, int]:
-        return materialize_counted(read_view(warehouse, views[key]))
-
-    snapshots = dict(zip(views, run_concurrently(spark, snapshot, views)))
+    customers, products, fact = (read_view(warehouse, name) for name in GOLD_VIEWS)
+    dimensions = {"customer_key": customers, "product_key": products}
 
     def check_key(key: str) -> dict:
-        dimension, rows_checked = snapshots[key]
-        record = store_findings(warehouse, f"{key}_unique", repeated_keys(dimension, key))
-        return record | {"rows_checked": rows_checked}
+        record = store_findings(warehouse, f"{key}_unique", repeated_keys(dimensions[key], key))
+        return record | {"rows_checked": dimensions[key].count()}
 
     def check_fact() -> dict:
-        dimensions = {key: dimension for key, (dimension, _) in snapshots.items()}
-        found = orphans(read_view(warehouse, "fact_sales"), dimensions)
+        found = orphans(fact, dimensions)
         record = store_findings(warehouse, "fact_orphans", found.rows)
         return record | {"rows_checked": found.rows_checked}
 
-    records = side_by_side(spark, *(partial(check_key, key) for key in views), check_fact)
+    records = side_by_side(spark, *(partial(check_key, key) for key in dimensions), check_fact)
     return store_report(warehouse, "gold_report", report_rows(spark, records, REPORT))
 
 

@@ -9,8 +9,8 @@ from smeltery.functions.text import bare_key, fold_key
 from smeltery.operators.columns import filter_computed, labelled, union_all
 from smeltery.operators.joins import spread_join, with_keys_of
 from smeltery.operators.versions import current_rows
+from smeltery.plans.cleansing import ERP_ID_PREFIX, read_silver
 from smeltery.plans.gold import Star
-from smeltery.plans.silver import ERP_ID_PREFIX, read_silver
 from smeltery.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from smeltery.sources.dataset import Layer
 from smeltery.sources.scratch import materialize

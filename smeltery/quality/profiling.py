@@ -7,7 +7,7 @@ from smeltery.functions.text import fold_key
 from smeltery.operators.columns import labelled, union_all
 from smeltery.operators.joins import comparable_key
 from smeltery.operators.sketches import frequent_values, set_sketch, summarize
-from smeltery.plans.silver import read_silver
+from smeltery.plans.cleansing import read_silver
 from smeltery.quality.lookups import LOOKUPS, lookup_sources
 from smeltery.schemas import SALES, TEXT_WIDTH, text_columns
 from smeltery.sources.dataset import Layer, read_bronze, read_table

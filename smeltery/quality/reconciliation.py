@@ -10,8 +10,8 @@ from smeltery.functions.dates import as_date, int_to_date, month_of
 from smeltery.functions.text import fold_key
 from smeltery.operators.columns import labelled, union_all
 from smeltery.operators.joins import count_matches, enrich, without_keys_of
+from smeltery.plans.cleansing import SALES_DATES, cleanse_beside_raw, read_silver, silver_sales
 from smeltery.plans.gold import Star
-from smeltery.plans.silver import SALES_DATES, cleanse_beside_raw, read_silver, silver_sales
 from smeltery.schemas import (
     BRONZE,
     CUSTOMERS,

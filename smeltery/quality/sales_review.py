@@ -9,7 +9,7 @@ from smeltery.functions.text import fold_key
 from smeltery.operators.joins import spread_join
 from smeltery.operators.quantiles import medians
 from smeltery.operators.sampling import stratified_sample
-from smeltery.plans.silver import SALES_AMOUNTS, silver_sales
+from smeltery.plans.cleansing import SALES_AMOUNTS, silver_sales
 from smeltery.schemas import SALES
 from smeltery.sources.dataset import read_table
 from smeltery.sources.scratch import materialize

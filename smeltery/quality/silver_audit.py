@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from smeltery.functions.dates import day_or_today
 from smeltery.operators import checks
 from smeltery.operators.columns import report_rows
-from smeltery.plans.silver import SALES_AMOUNTS, cleanse, silver_warehouse
+from smeltery.plans.cleansing import SALES_AMOUNTS, cleanse
+from smeltery.plans.silver import silver_warehouse
 from smeltery.quality.findings import store_findings, store_report
 from smeltery.schemas import (
     BIGINT,

@@ -15,8 +15,8 @@ from smeltery.operators.balances import daily_balances
 from smeltery.operators.columns import filter_computed, project
 from smeltery.operators.joins import enrich, spread_join
 from smeltery.operators.quantiles import values_at_ranks
+from smeltery.plans.cleansing import silver_sales
 from smeltery.plans.gold import Star
-from smeltery.plans.silver import silver_sales
 from smeltery.schemas import SALES
 from smeltery.session import side_by_side
 from smeltery.sources.dataset import SNAPSHOT_DATE

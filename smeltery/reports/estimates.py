@@ -7,7 +7,7 @@ from smeltery.functions.amounts import total
 from smeltery.functions.dates import month_of
 from smeltery.operators.columns import filter_computed
 from smeltery.operators.sketches import distinct_count_sketch, quantile_sketch, row_count, summarize
-from smeltery.plans.silver import silver_sales
+from smeltery.plans.cleansing import silver_sales
 from smeltery.sources.tables import StoredTable
 from smeltery.sources.warehouse import Warehouse
 

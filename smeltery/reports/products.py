@@ -9,8 +9,8 @@ from smeltery.operators.columns import filter_computed
 from smeltery.operators.joins import count_matches, enrich, spread_join
 from smeltery.operators.ordering import rank_with_running_total
 from smeltery.operators.versions import join_as_of, keep_first, top_per_group
+from smeltery.plans.cleansing import silver_products, silver_sales
 from smeltery.plans.gold import Star
-from smeltery.plans.silver import silver_products, silver_sales
 from smeltery.schemas import SALES
 from smeltery.session import side_by_side
 from smeltery.sources.scratch import materialize

@@ -10,8 +10,8 @@ from smeltery.functions.dates import month_number, month_of, month_with_number
 from smeltery.operators.balances import daily_balances
 from smeltery.operators.checks import any_of
 from smeltery.operators.columns import filter_computed, union_all
+from smeltery.plans.cleansing import silver_sales
 from smeltery.plans.gold import Star
-from smeltery.plans.silver import silver_sales
 from smeltery.sources.dataset import SNAPSHOT_DATE
 from smeltery.sources.scratch import materialize_measured
 

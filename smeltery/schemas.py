@@ -112,7 +112,7 @@ SILVER = {
 }
 LOAD_TIME = "dwh_create_date"
 
-# The gold shapes that streams store: the sales fact, and customers without their surrogate key.
+# The star schema.
 FACT = columns(
     order_number=TEXT,
     product_key=BIGINT,
@@ -134,6 +134,20 @@ CUSTOMER_DETAILS = columns(
     birthdate=DATE,
     create_date=DATE,
 )
+DIM_CUSTOMERS = StructType([StructField("customer_key", BIGINT), *CUSTOMER_DETAILS])
+DIM_PRODUCT = columns(
+    product_key=BIGINT,
+    product_id=BIGINT,
+    product_number=TEXT,
+    product_name=TEXT,
+    category_id=TEXT,
+    category=TEXT,
+    subcategory=TEXT,
+    maintenance=TEXT,
+    cost=INT,
+    product_line=TEXT,
+    start_date=DATE,
+)
 
 CONTACT = columns(customerid=TEXT, name=TEXT, email=TEXT)
 CONTACT_CHANGE = extended(CONTACT, updatedate=TIMESTAMP)

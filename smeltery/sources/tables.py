@@ -83,7 +83,11 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether anything, even an empty result, has been stored."""
-        return self._latest().number > 0
+        return self.version() > 0
+
+    def version(self) -> int:
+        """How often the table has been changed."""
+        return self._latest().number
 
     def full_loads(self) -> int:
         """How often the table has been started over."""

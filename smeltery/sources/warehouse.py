@@ -70,6 +70,13 @@ class Warehouse:
         for (layer, name), table in self.tables(*layers).items():
             self._register(layer, name, table)
 
+    def attached(self, layer: str, name: str) -> str:
+        """The :meth:`sql_name` of a stored table, which is entered into the catalog if need be."""
+        sql_name = self.sql_name(layer, name)
+        if sql_name not in self._registered_columns:
+            self._register(layer, name, self.table(layer, name))
+        return sql_name
+
     def stream_checkpoint(self, job: str) -> str:
         """The folder in which a streaming job records how far it has read."""
         return f"{self.root}/_streams/{job}"

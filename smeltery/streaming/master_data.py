@@ -17,8 +17,9 @@ from smeltery.operators.columns import no_rows, union_all
 from smeltery.operators.joins import with_keys_of, without_keys_of
 from smeltery.operators.merge import recompute_groups
 from smeltery.operators.versions import keep_latest
+from smeltery.plans.cleansing import cleanse
 from smeltery.plans.gold import customer_rows
-from smeltery.plans.silver import cleanse, silver_table
+from smeltery.plans.silver import silver_table
 from smeltery.schemas import (
     BRONZE,
     CONTACTS,

@@ -1,8 +1,11 @@
 """Streams of sales lines. Each ``follow_`` job takes ``every`` as :func:`run_stream` does."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from smeltery.functions.amounts import total
 from smeltery.functions.dates import int_to_date, month_of
@@ -11,11 +14,22 @@ from smeltery.operators import checks
 from smeltery.operators.columns import filter_computed
 from smeltery.operators.inspection import fits_broadcast
 from smeltery.operators.merge import add_totals
+from smeltery.plans.cleansing import SALES_AMOUNTS, cleanse_beside_raw, cleanse_sales
 from smeltery.plans.gold import Star, bind_sales
-from smeltery.plans.silver import SALES_AMOUNTS, cleanse_beside_raw, cleanse_sales
 from smeltery.quality.silver_audit import DATES_AFTER_ORDER, DUE_DATE_RANGE
-from smeltery.schemas import BIGINT, BRONZE, DATE, FACT, SALES, TEXT, columns, extended
-from smeltery.session import run_concurrently
+from smeltery.schemas import (
+    BIGINT,
+    BRONZE,
+    DATE,
+    DIM_CUSTOMERS,
+    DIM_PRODUCT,
+    FACT,
+    SALES,
+    TEXT,
+    columns,
+    extended,
+)
+from smeltery.session import side_by_side
 from smeltery.sources.dataset import stream_table
 from smeltery.sources.divisions import by_month_if_large
 from smeltery.sources.scratch import materialize
@@ -65,17 +79,18 @@ def fixed_dimensions(warehouse: Warehouse, star: Star) -> list[DataFrame]:
     They are copied from ``star`` on first use only. The fact's keys thereby stay valid across
     restarts, although those of the star shift whenever silver changes.
     """
-    stored = warehouse.tables("gold")
-
-    def fixed(name: str) -> DataFrame:
-        table = stored.get(("gold", f"streamed_{name}"))
-        if table is None:
-            dimension = star.dim_product if name == "dim_product" else star.dim_customers
-            table = warehouse.table("gold", f"streamed_{name}", dimension.schema)
-            table.replace(dimension)
+
+    def fixed(name: str, schema: StructType, build: Callable[[], DataFrame]) -> DataFrame:
+        table = warehouse.table("gold", name, schema)
+        if not table.exists():
+            table.replace(build())
         return table.read()
 
-    return run_concurrently(warehouse.spark, fixed, ["dim_product", "dim_customers"])
+    return side_by_side(
+        warehouse.spark,
+        lambda: fixed("streamed_dim_product", DIM_PRODUCT, lambda: star.dim_product),
+        lambda: fixed("streamed_dim_customers", DIM_CUSTOMERS, lambda: star.dim_customers),
+    )
 
 
 def follow_fact(

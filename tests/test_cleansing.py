@@ -9,7 +9,7 @@ from smeltery.functions.amounts import repair_price, repair_sales
 from smeltery.functions.dates import age_on, int_to_date, null_if_future
 from smeltery.functions.text import decode, key_part, prefer, remove_chars, strip_prefix
 from smeltery.operators.columns import conform, stamp_load_time
-from smeltery.plans import silver
+from smeltery.plans import cleansing
 from smeltery.schemas import BIGINT, BRONZE, CUSTOMERS, PRODUCTS, TEXT, columns
 from tests.support import bag, frame, rows_of, settings
 
@@ -18,23 +18,23 @@ TODAY = date(2026, 1, 1)
 # Each rule, and what it makes of some values.
 TEXT_RULES = {
     "marital status": (
-        lambda name: decode(name, silver.MARITAL_STATUSES),
+        lambda name: decode(name, cleansing.MARITAL_STATUSES),
         {" s ": "Single", "M": "Married", "X": "N/A", None: "N/A"},
     ),
     "CRM gender": (
-        lambda name: decode(name, silver.CRM_GENDERS),
+        lambda name: decode(name, cleansing.CRM_GENDERS),
         {"f": "Female", "Male": "N/A", "\tM": "N/A"},
     ),
     "product line": (
-        lambda name: decode(name, silver.PRODUCT_LINES),
+        lambda name: decode(name, cleansing.PRODUCT_LINES),
         {"m": "MOUNTAIN", "R ": "Road", "S": "Other Sales", "t": "Touring", "Z": "N/A"},
     ),
     "ERP gender": (
-        lambda name: decode(name, silver.ERP_GENDERS),
+        lambda name: decode(name, cleansing.ERP_GENDERS),
         {" male": "Male", "FEMALE": "Female", "": "N/A", "F\r": "N/A"},
     ),
     "country": (
-        lambda name: decode(name, silver.COUNTRIES, passthrough=True),
+        lambda name: decode(name, cleansing.COUNTRIES, passthrough=True),
         {"de": "Germany", " USA ": "United States", " ": "N/A", None: "N/A", " chile": "chile"},
     ),
     "category id": (
@@ -129,7 +129,7 @@ def test_the_newest_record_survives_and_ties_go_by_raw_values(spark):
         (None, "B", "Second", None, None, None, None),
         (None, "A", "First", None, None, None, None),
     ]
-    customers = silver.cleanse_customers(frame(spark, records, BRONZE[CUSTOMERS]))
+    customers = cleansing.cleanse_customers(frame(spark, records, BRONZE[CUSTOMERS]))
     assert bag(customers.select("cst_id", "cst_firstname")) == bag([(1, "Zed"), (None, "First")])
 
 
@@ -141,7 +141,7 @@ def test_a_version_ends_the_day_before_the_next_of_the_same_raw_key(spark):
         (4, "BB-01-X", datetime(2020, 2, 1), None),
     ]
     raw = [(number, key, None, None, None, start, start) for number, key, start, _ in versions]
-    products = silver.cleanse_products(frame(spark, raw, BRONZE[PRODUCTS]))
+    products = cleansing.cleanse_products(frame(spark, raw, BRONZE[PRODUCTS]))
     assert dict(rows_of(products.select("prd_id", "prd_end_dt"))) == {v[0]: v[3] for v in versions}
 
 

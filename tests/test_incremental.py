@@ -9,14 +9,8 @@ from smeltery.incremental.arrivals import load_arrivals
 from smeltery.incremental.staging import deliveries
 from smeltery.operators.merge import MergeConflict, rows_after_mark, upsert
 from smeltery.plans.bronze import bronze_table
-from smeltery.plans.silver import (
-    cleanse_sales,
-    read_silver,
-    read_tracked,
-    refresh_silver,
-    silver_sales,
-    silver_table,
-)
+from smeltery.plans.cleansing import cleanse_sales, read_silver, silver_sales
+from smeltery.plans.silver import read_tracked, refresh_silver, silver_table
 from smeltery.schemas import (
     BRONZE,
     CONTACTS,

@@ -1,21 +1,25 @@
 """Loading silver, publishing gold and auditing both."""
 
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
+from smeltery.incremental.arrivals import load_arrivals
 from smeltery.operators.checks import orphans
+from smeltery.plans.bronze import bronze_table
 from smeltery.plans.gold import Star
 from smeltery.plans.inferred import complete_star
 from smeltery.plans.loading import LoadError
 from smeltery.plans.publishing import export_star, publish_gold
 from smeltery.plans.silver import load_silver, refresh_silver, silver_warehouse
-from smeltery.plans.views import GOLD_VIEWS, publish_star, read_view
+from smeltery.plans.views import GOLD_VIEWS, publish_star, read_view, stored_star
 from smeltery.quality.gold_audit import repeated_keys, run_gold_audit
 from smeltery.quality.silver_audit import run_silver_audit
 from smeltery.quality.silver_checks import check_sales_arithmetic, profile_code_values
-from smeltery.schemas import BRONZE, CUSTOMERS, LOAD_TIME, LOCATIONS
+from smeltery.schemas import BRONZE, CUSTOMERS, LOAD_TIME, LOCATIONS, SALES
 from smeltery.sources.dataset import SNAPSHOT_DATE, SNAPSHOT_TIME, read_bronze
+from smeltery.sources.tables import Batch
 from tests.support import (
     assert_matches,
     bag,
@@ -74,6 +78,24 @@ def test_views_show_a_reload_without_being_published_again(spark, small, awkward
         assert_matches(read_view(warehouse, view), expected(awkward, view))
 
 
+def test_views_follow_incremental_loads_that_are_stopped_and_run_again(spark, warehouse, awkward):
+    def arrive(feed: str) -> None:
+        load_arrivals(warehouse, feed, bronze[feed], Batch("test", 0), SNAPSHOT_DATE)
+
+    bronze, late_feeds = read_bronze(spark, awkward), (LOCATIONS, SALES)
+    for feed, rows in bronze.items():
+        bronze_table(warehouse, feed).replace(rows.limit(0) if feed in late_feeds else rows)
+    refresh_silver(warehouse, today=SNAPSHOT_DATE)
+    publish_star(warehouse)
+    for feed in late_feeds:
+        run_with_stops(partial(arrive, feed))
+    for view in GOLD_VIEWS:
+        assert_matches(read_view(warehouse, view), expected(awkward, view))
+    assert_matches(stored_star(warehouse).fact_sales, expected(awkward, "fact_sales"))
+    numberings = {name: table.version() for (_, name), table in warehouse.tables("gold").items()}
+    assert numberings == {"dim_customers_rows": 2, "dim_product_rows": 1}
+
+
 def test_published_views_are_measured_before_and_after_new_customers(spark, awkward, tmp_path):
     tables = {name: dataset_rows(awkward, name) for name in BRONZE}
     tables[CUSTOMERS] = rows_of(expected(awkward, "append_new_customers"))

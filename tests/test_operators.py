@@ -15,8 +15,8 @@ from smeltery.operators.joins import slice_number, spread_join
 from smeltery.operators.ordering import assign_keys, rank_with_running_total
 from smeltery.operators.sampling import stratified_sample
 from smeltery.operators.similarity import similar_pairs
+from smeltery.plans.cleansing import cleanse_products
 from smeltery.plans.gold import fact_sales
-from smeltery.plans.silver import cleanse_products
 from smeltery.schemas import PRODUCTS
 from smeltery.sources.dataset import read_table
 from smeltery.sources.scratch import materialize

@@ -6,12 +6,12 @@ import pytest
 
 from smeltery.models import late_shipment
 from smeltery.operators.joins import spread_join
-from smeltery.plans import gold, publishing, silver
+from smeltery.plans import cleansing, gold, publishing
 from smeltery.plans.silver import silver_warehouse
 from smeltery.plans.views import publish_star, read_view
 from smeltery.quality import gold_audit, sales_review, silver_checks
 from smeltery.reports import customers, products, sales
-from smeltery.schemas import CUSTOMERS, SALES
+from smeltery.schemas import SALES
 from tests.awkward_data import awkward_tables
 from tests.support import settings, write_dataset
 
@@ -53,14 +53,11 @@ def test_a_growing_lookup_is_broadcast_then_hashed_then_sorted(spark):
             assert join in plan_of(spread_join(spark.range(10**6), spark.range(size), "id", "id"))
 
 
-def test_adaptive_execution_splits_the_hot_keys_of_the_views(spark, tmp_path, at_scale):
-    hot = {
-        CUSTOMERS: [(n, "SHARED", None, None, None, None, None) for n in range(9000)],
-        SALES: [(f"SO{n}", "P1", 1, 0, 0, 0, n, 1, n) for n in range(9000)],
-    }
+def test_adaptive_execution_splits_the_hot_keys_of_the_fact_view(spark, tmp_path, at_scale):
+    hot = {SALES: [(f"SO{n}", "P1", 1, 0, 0, 0, n, 1, n) for n in range(9000)]}
     warehouse = silver_warehouse(spark, write_dataset(tmp_path, **awkward_tables() | hot))
-    for table in (warehouse.table("silver", name) for name in hot):
-        table.replace(table.read().repartition(8))
+    lines = warehouse.table("silver", SALES)
+    lines.replace(lines.read().repartition(8))
     publish_star(warehouse)
     sensitive = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -69,11 +66,12 @@ def test_adaptive_execution_splits_the_hot_keys_of_the_views(spark, tmp_path, at
     with settings(spark, sensitive):
         fact = read_view(warehouse, "fact_sales")
         fact.collect()
-    assert len(set(re.findall(r"Join\(skew=true\) .*", plan_of(fact)))) >= 4
+    final_plan = plan_of(fact).partition("== Initial Plan ==")[0]
+    assert final_plan.count("Join") == final_plan.count("Join(skew=true)") == 2
 
 
 def test_older_customer_records_are_dropped_before_the_shuffle(spark, small):
-    plan = plan_of(silver.silver_customers(spark, small))
+    plan = plan_of(cleansing.silver_customers(spark, small))
     assert plan.count("Exchange") == 1
     assert re.search("Exchange.*WindowGroupLimit.*Partial", plan, re.DOTALL)
 
