@@ -94,7 +94,7 @@ def correct_monthly_totals(warehouse: Warehouse, delivery: Delivery, batch_no: i
 
 def apply_resent_orders(warehouse: Warehouse, delivery: Delivery, batch_no: int) -> None:
     """Apply a delivery both to the loaded silver sales and to their monthly totals."""
-    sales = silver_table(warehouse, SALES)
+    sales = warehouse.table("silver", SALES)
     start_monthly_totals(warehouse, sales.read(), sales.full_loads())
     correct_monthly_totals(warehouse, delivery, batch_no)
     replace_orders(warehouse, delivery, batch_no)

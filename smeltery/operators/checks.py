@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.amounts import default_if_null, line_amount
 from smeltery.functions.text import has_outer_space
 from smeltery.operators.columns import filter_computed
-from smeltery.operators.joins import spread_join
+from smeltery.operators.joins import spread_join, with_dimensions
 from smeltery.sources.scratch import materialize
 
 
@@ -100,10 +100,8 @@ def orphans(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> Orphans:
         marked = _mark_known_keys(marked, dimension.select(key).distinct(), key, mark)
     checked = Observation()
     counted = marked.observe(checked, F.count("*").alias("rows"))
-    found = described = materialize(counted.where(any_of(map(F.isnull, marks))).drop(*marks))
-    for key, dimension in dimensions.items():
-        described = spread_join(described, dimension, key, key, keys_like=found)
-    return Orphans(described, checked.get["rows"])
+    found = materialize(counted.where(any_of(map(F.isnull, marks))).drop(*marks))
+    return Orphans(with_dimensions(found, dimensions), checked.get["rows"])
 
 
 def _mark_known_keys(rows: DataFrame, keys: DataFrame, key: str, mark: str) -> DataFrame:

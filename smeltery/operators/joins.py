@@ -1,6 +1,6 @@
 """Equi-joins that stay parallel when one key holds a large share of either side."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -163,3 +163,11 @@ def count_matches(lookup: DataFrame, key: str, wanted: Sequence[str] = ()) -> Da
     """How many ``matches`` :func:`enrich` finds for each ``key``, per value of ``wanted``."""
     entries = lookup.groupBy(comparable_key(lookup, key).alias("key"), *wanted)
     return entries.agg(F.count("*").alias("matches"))
+
+
+def with_dimensions(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """``fact`` with the other columns of each dimension, which is named by the key they share."""
+    described = fact
+    for key, dimension in dimensions.items():
+        described = spread_join(described, dimension, key, key, keys_like=fact)
+    return described

@@ -42,7 +42,7 @@ def silver_table(warehouse: Warehouse, name: str) -> StoredTable:
 def tracked_table(warehouse: Warehouse, name: str) -> StoredTable:
     """:func:`silver_table` as the jobs that apply numbered deliveries write it.
 
-    They add the ``batch_no`` that brought each row, which is null in the rows of other loads.
+    They also store the ``batch_no`` that brought each row. Other readers do not see it.
     """
     schema = extended(SILVER[name], batch_no=INT, **{LOAD_TIME: TIMESTAMP})
     return warehouse.table("silver", name, schema)
@@ -78,9 +78,9 @@ def refresh_silver(
             stamp_load_time(cleanse(name, raw, today), loaded_at),
             row_count=F.count("*"),
             null_cells=count_null_cells(tables[name].schema.names),
+            dwh_create_date=F.max(LOAD_TIME).cast("string"),
         )
-        stamp = loaded_at if measures["row_count"] else None
-        return Written(folders, measures | {"bronze_rows": raw.count(), LOAD_TIME: stamp})
+        return Written(folders, measures | {"bronze_rows": raw.count()})
 
     report = refresh_layer("silver", tables, write)
     follow_silver(warehouse)

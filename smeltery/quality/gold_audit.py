@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.operators.checks import key_violations, orphans
 from smeltery.operators.columns import report_rows
-from smeltery.plans.gold import CUSTOMER_COLUMNS, FACT_COLUMNS, PRODUCT_COLUMNS, Star
+from smeltery.operators.joins import with_dimensions
+from smeltery.plans.gold import Star
 from smeltery.plans.silver import silver_warehouse
 from smeltery.plans.views import GOLD_VIEWS, publish_star, read_view
 from smeltery.quality.findings import store_findings, store_report
 from smeltery.schemas import BIGINT, TEXT, columns
 from smeltery.session import side_by_side
+from smeltery.sources.scratch import materialize
 from smeltery.sources.warehouse import Warehouse
 
 REPORT = columns(check_name=TEXT, rows_checked=BIGINT, finding_count=BIGINT, status=TEXT)
@@ -65,5 +67,6 @@ def check_product_key_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales that found no customer or no product, with all that the other dimension knows."""
     star = Star.of_dataset(spark, data_dir)
-    sales = star.sales(*FACT_COLUMNS, *CUSTOMER_COLUMNS, *PRODUCT_COLUMNS)
-    return sales.where("customer_key IS NULL OR product_key IS NULL")
+    unmatched = materialize(star.fact_sales.where("customer_key IS NULL OR product_key IS NULL"))
+    dimensions = {"customer_key": star.dim_customers, "product_key": star.dim_product}
+    return with_dimensions(unmatched, dimensions)

@@ -59,10 +59,11 @@ class _Commit:
 
 
 class StoredTable:
-    """The table under ``path``. An existing table can be opened without its ``schema``.
+    """The table under ``path``, read and written with the columns of ``schema``.
 
-    ``on_commit`` is called with the table after every change. A change that is given a ``batch``
-    does nothing if the table includes that batch already.
+    These default to the columns that the table was started with. Any further ones are null in rows
+    that were written without them. ``on_commit`` is called after every change. A change that is
+    given a ``batch`` does nothing if the table includes that batch already.
     """
 
     def __init__(
@@ -70,7 +71,7 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         schema: StructType | None = None,
-        on_commit: Callable[["StoredTable"], None] | None = None,
+        on_commit: Callable[[], None] | None = None,
     ):
         self.spark = spark
         self._commits = Folder(spark, f"{path}/_commits")
@@ -201,12 +202,12 @@ class StoredTable:
             state,
             number=state.number + 1,
             last_batches=state.last_batches | ({batch.source: batch.number} if batch else {}),
-            schema=self.schema.jsonValue(),
+            schema=state.schema or self.schema.jsonValue(),
         )
         self._commits.create_text(_commit_name(commit.number), json.dumps(asdict(commit)))
         self._seen = commit
         if self._on_commit:
-            self._on_commit(self)
+            self._on_commit()
 
     def _latest(self) -> _Commit:
         """Commits are numbered without gaps, so a few probes find the last of any number."""

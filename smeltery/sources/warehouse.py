@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from smeltery.schemas import BRONZE
+from smeltery.sources.catalog import Catalog
 from smeltery.sources.dataset import Layer
 from smeltery.sources.files import Folder
 from smeltery.sources.scratch import scratch_path
@@ -25,8 +26,7 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root).path
         self.prefix = prefix
-        self._created_layers: set[str] = set()
-        self._registered_columns: dict[str, str] = {}
+        self._catalog = Catalog(spark)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -35,12 +35,8 @@ class Warehouse:
 
     def table(self, layer: str, name: str, schema: StructType | None = None) -> StoredTable:
         """A stored table whose catalog entry follows every change."""
-        return StoredTable(
-            self.spark,
-            f"{self.root}/{layer}/{name}",
-            schema,
-            on_commit=lambda table: self._register(layer, name, table),
-        )
+        path = f"{self.root}/{layer}/{name}"
+        return StoredTable(self.spark, path, schema, on_commit=lambda: self._enter(layer, name))
 
     def tables(self, *layers: str) -> dict[tuple[str, str], StoredTable]:
         """The stored tables of the given layers, or of all, by layer and name."""
@@ -59,54 +55,24 @@ class Warehouse:
     def sql_name(self, layer: str, name: str) -> str:
         """The name by which SQL knows a table or view. Its namespace is created if absent."""
         namespace = f"`{self.prefix}{layer}`"
-        if layer not in self._created_layers:
-            location = _quoted(f"{self.root}/{layer}")
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {location}")
-            self._created_layers.add(layer)
+        self._catalog.create_namespace(namespace, f"{self.root}/{layer}")
         return f"{namespace}.`{name}`"
 
     def attach(self, *layers: str) -> None:
         """Enter tables that another session stored into this session's catalog."""
-        for (layer, name), table in self.tables(*layers).items():
-            self._register(layer, name, table)
+        for layer, name in self.tables(*layers):
+            self._enter(layer, name)
 
     def attached(self, layer: str, name: str) -> str:
         """The :meth:`sql_name` of a stored table, which is entered into the catalog if need be."""
         sql_name = self.sql_name(layer, name)
-        if sql_name not in self._registered_columns:
-            self._register(layer, name, self.table(layer, name))
+        if not self._catalog.has_entered(sql_name):
+            self._enter(layer, name)
         return sql_name
 
     def stream_checkpoint(self, job: str) -> str:
         """The folder in which a streaming job records how far it has read."""
         return f"{self.root}/_streams/{job}"
 
-    def _register(self, layer: str, name: str, table: StoredTable) -> None:
-        sql_name = self.sql_name(layer, name)
-        # A table without rows still needs a folder to point at.
-        folders = table.folders() or table.write(table.read())
-        pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
-        location = _quoted(f"{table.path}/{pattern}")
-        columns = table.schema.toNullable().toDDL()
-        if self._catalog_columns(sql_name) == columns:
-            self.spark.sql(f"ALTER TABLE {sql_name} SET LOCATION {location}")
-        else:
-            self._forget(sql_name)
-            self.spark.sql(f"CREATE TABLE {sql_name} ({columns}) USING parquet LOCATION {location}")
-        self._registered_columns[sql_name] = columns
-
-    def _catalog_columns(self, sql_name: str) -> str | None:
-        if sql_name not in self._registered_columns and self.spark.catalog.tableExists(sql_name):
-            if self.spark.catalog.getTable(sql_name).tableType != "EXTERNAL":
-                raise ValueError(f"{sql_name} is taken by another owner; use another prefix")
-            self._registered_columns[sql_name] = self.spark.table(sql_name).schema.toDDL()
-        return self._registered_columns.get(sql_name)
-
-    def _forget(self, sql_name: str) -> None:
-        """Drop a catalog entry. The table is external, so its files stay."""
-        if self._registered_columns.pop(sql_name, None):
-            self.spark.sql(f"DROP TABLE {sql_name}")
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    def _enter(self, layer: str, name: str) -> None:
+        self._catalog.enter(self.sql_name(layer, name), self.table(layer, name))

@@ -104,6 +104,8 @@ def test_sql_sees_every_kind_of_change(spark, warehouse):
         lambda: table.append(spark.range(5, 8), division=parity),
         lambda: table.rewrite(lambda stored: stored.where("id <> 5"), spark.range(1, 2), parity),
         lambda: table.replace(spark.range(0), parity),
+        lambda: table.replace(spark.range(3)),
+        lambda: table.replace(spark.range(4)),
     ):
         change()
         assert bag(spark.sql(f"SELECT * FROM {name}")) == bag(table.read())
