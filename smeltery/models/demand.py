@@ -3,26 +3,37 @@
 The forecast blends simple guesses, with weights that one regression learns from how well each
 guess would have done in earlier months, over all categories together. Small categories thereby
 borrow the season and the growth of the whole business.
+
+Months are counted from that of the cutoff, so the negative ones are the past.
 """
 
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from smeltery.functions import number_array
-from smeltery.functions.amounts import total
+from smeltery.functions.amounts import default_if_null, total
 from smeltery.functions.dates import month_number
 from smeltery.functions.text import fold_key
-from smeltery.operators.columns import filter_computed
+from smeltery.operators.columns import filter_computed, union_all
 from smeltery.plans.gold import Star
-from smeltery.sources.scratch import materialize, materialize_counted
+from smeltery.sources.scratch import materialize, materialize_counted, materialize_measured
 
 HISTORY_MONTHS = 60
 FORECAST_MONTHS = 6
+
+# The guesses, and the weights that they have while there are too few examples to learn from.
+UNTRAINED_WEIGHTS = {
+    "recent_average": 1.0,
+    "same_month_last_year": 0.0,
+    "share_of_last_year": 0.0,
+    "share_with_growth": 0.0,
+}
 MIN_EXAMPLES = 100
+# The longest that a guess looks back.
+LOOK_BACK_MONTHS = 18
 
 # A line far beyond nearly all others is taken for a typing error, and learned from as if it were
 # only this many times the 99.9th percentile of quantities.
@@ -31,44 +42,28 @@ PLAUSIBLE_MULTIPLE = 5
 LARGEST_USUAL_QUANTITY = 100_000
 
 
-def _months_before(series: str, months: int, skipped: int = 0) -> str:
-    """SQL for a series' sum over the months before ``origin``, the latest ``skipped`` left out."""
-    window = f"slice({series}, origin + 1 - {months + skipped}, {months})"
-    return f"aggregate({window}, 0D, (sum, units) -> sum + units)"
-
-
-# Guesses at month ``origin + ahead`` of a category's ``own`` series, from the months before
-# ``origin``. ``overall`` is the series of all categories together.
-_SHARE = f"coalesce(try_divide({_months_before('own', 12)}, {_months_before('overall', 12)}), 0)"
-_GROWTH = f"try_divide({_months_before('overall', 6)}, {_months_before('overall', 6, 12)})"
-GUESSES = {
-    "recent_average": f"{_months_before('own', 6)} / 6",
-    "same_month_last_year": "own[origin + ahead - 12]",
-    "share_of_last_year": f"{_SHARE} * overall[origin + ahead - 12]",
-    "share_with_growth": f"{_SHARE} * overall[origin + ahead - 12] * coalesce({_GROWTH}, 1)",
-}
-# The longest that a guess looks back, and the weights to use while the history is shorter.
-LOOK_BACK_MONTHS = 18
-UNTRAINED_WEIGHTS = [1.0, 0.0, 0.0, 0.0]
-
-
 def forecast_of(star: Star, cutoff: date) -> DataFrame:
     """Each category's ``forecast`` and ``actual`` units in six months from that of ``cutoff``."""
-    series, overall = _monthly_series(star, cutoff)
-    series = series.withColumn("overall", number_array(overall, "double"))
-    first_month = next((month for month, units in enumerate(overall) if units), HISTORY_MONTHS)
-    weights = _learn_weights(series, list(range(first_month + LOOK_BACK_MONTHS, HISTORY_MONTHS)))
-    blend = sum(weight * F.col(name) for name, weight in zip(GUESSES, weights))
-    return _guesses(series, [HISTORY_MONTHS]).select(
+    demand, measured = materialize_measured(
+        _monthly_demand(star, cutoff), first_month=F.expr("min(if(own > 0, month, 0))")
+    )
+    guesses = _guesses(demand)
+    has_history = F.col("month") >= (measured["first_month"] or 0) + LOOK_BACK_MONTHS
+    weights = _learn_weights(guesses.where(has_history).where("month + ahead < 0"))
+    blend = sum(weight * F.col(name) for name, weight in weights.items())
+    return guesses.where("month = 0").select(
         "category_id",
         F.add_months(F.lit(cutoff.replace(day=1)), "ahead").alias("order_month"),
-        F.expr("actual[ahead]").alias("actual"),
+        "actual",
         F.greatest(blend, F.lit(0.0)).alias("forecast"),
     )
 
 
-def _monthly_series(star: Star, cutoff: date) -> tuple[DataFrame, list[float]]:
-    """Per category the arrays ``own`` before the cutoff and ``actual`` after; and ``overall``."""
+def _monthly_demand(star: Star, cutoff: date) -> DataFrame:
+    """For each category sold before the cutoff, a row for every month of history and forecast.
+
+    ``units`` is what was sold. ``own`` is what may be learned from: plausible units of the past.
+    """
     month = month_number("order_date") - month_number(F.lit(cutoff))
     counts = materialize(
         star.weighted_sales("category_id", "order_date", "quantity")
@@ -77,59 +72,75 @@ def _monthly_series(star: Star, cutoff: date) -> tuple[DataFrame, list[float]]:
         .agg(F.sum("weight").alias("lines"))
         .fillna(0, ["quantity"])
     )
-    bounded = F.expr(f"least(greatest(quantity, 0), {LARGEST_USUAL_QUANTITY})")
-    usual = counts.where("month < 0").agg(F.percentile(bounded, 0.999, F.col("lines"))).scalar()
-    plausible = F.least("quantity", PLAUSIBLE_MULTIPLE * usual)
-    monthly = (
-        counts.withColumn("plausible", plausible)
+    past, lines = counts.where("month < 0"), F.col("lines")
+    bounded = F.least(F.greatest("quantity", F.lit(0)), F.lit(LARGEST_USUAL_QUANTITY))
+    usual = past.agg(F.percentile(bounded, 0.999, lines)).scalar()
+    plausible = F.when(F.col("month") < 0, F.least("quantity", PLAUSIBLE_MULTIPLE * usual))
+
+    every_month = F.explode(F.sequence(F.lit(-HISTORY_MONTHS), F.lit(FORECAST_MONTHS - 1)))
+    grid = past.select("category_id").distinct().withColumn("month", every_month)
+    return (
+        union_all([counts.withColumn("plausible", plausible), grid])
         .groupBy("category_id", "month")
         .agg(
-            F.expr("sum(lines * quantity)").alias("units"),
-            F.expr("greatest(sum(lines * plausible), 0)").alias("plausible_units"),
-        )
-    )
-    past, future = f"sequence(-{HISTORY_MONTHS}, -1)", f"sequence(0, {FORECAST_MONTHS - 1})"
-    series = materialize(
-        monthly.groupBy("category_id")
-        .agg(
-            F.min("month").alias("first_month"),
-            F.expr("map_from_entries(collect_list((month, (units, plausible_units))))").alias("of"),
-        )
-        .where("first_month < 0")
-        .selectExpr(
-            "category_id",
-            f"transform({past}, month -> coalesce(of[month].plausible_units, 0)) AS own",
-            f"transform({future}, month -> coalesce(of[month].units, 0)) AS actual",
+            total(lines * F.col("quantity")).alias("units"),
+            F.greatest(F.sum(lines * F.col("plausible")), F.lit(0.0)).alias("own"),
+            F.bool_or(lines.isNull()).alias("is_in_grid"),
         )
+        .where("is_in_grid")
     )
-    sums = dict(series.select(F.posexplode("own")).groupBy("pos").agg(total("col")).collect())
-    return series, [sums.get(month, 0.0) for month in range(HISTORY_MONTHS)]
 
 
-def _guesses(series: DataFrame, origins: list[int]) -> DataFrame:
+def _guesses(demand: DataFrame) -> DataFrame:
+    """What could be guessed, as each ``month`` began, about that month and each one ``ahead``."""
+    timeline = Window.partitionBy("category_id").orderBy("month")
+
+    def earlier(name: str, months: int, skipped: int = 0) -> Column:
+        return F.sum(name).over(timeline.rowsBetween(-months - skipped, -1 - skipped))
+
+    def target(ahead: int) -> Column:
+        return F.struct(
+            F.lit(ahead).alias("ahead"),
+            F.lead("units", ahead).over(timeline).alias("actual"),
+            F.lead("own", ahead).over(timeline).alias("label"),
+            F.lag("own", 12 - ahead).over(timeline).alias("same_month_last_year"),
+            F.lag("overall", 12 - ahead).over(timeline).alias("overall_last_year"),
+        )
+
+    # One row per month of the grid, however large the data is.
+    overall = F.broadcast(demand.groupBy("month").agg(F.sum("own").alias("overall")))
+    share = F.try_divide(earlier("own", 12), earlier("overall", 12))
+    growth = F.try_divide(earlier("overall", 6), earlier("overall", 6, skipped=12))
     return (
-        series.withColumn("origin", F.explode(number_array(origins, "int")))
-        .withColumn("ahead", F.explode(number_array(range(FORECAST_MONTHS), "int")))
-        .withColumns({name: F.expr(guess) for name, guess in GUESSES.items()})
+        demand.join(overall, "month")
+        .withColumns(
+            {
+                "recent_average": earlier("own", 6) / 6,
+                "share": default_if_null(share, 0),
+                "growth": default_if_null(growth, 1),
+                "targets": F.array([target(ahead) for ahead in range(FORECAST_MONTHS)]),
+            }
+        )
+        .select("*", F.inline("targets"))
+        .withColumn("share_of_last_year", F.expr("share * overall_last_year"))
+        .withColumn("share_with_growth", F.expr("share_of_last_year * growth"))
     )
 
 
-def _learn_weights(series: DataFrame, origins: list[int]) -> list[float]:
-    """Least squares on past months. Noise grows with volume, and recent months count most."""
+def _learn_weights(past_guesses: DataFrame) -> dict[str, float]:
+    """Least squares. Noise grows with volume, and an example's weight halves every year."""
     examples, count = materialize_counted(
-        _guesses(series, origins)
-        .where(f"origin + ahead < {HISTORY_MONTHS} AND recent_average > 0")
-        .selectExpr(
-            f"array({', '.join(GUESSES)}) AS guesses",
-            "own[origin + ahead] AS label",
-            f"pow(2, (origin - {HISTORY_MONTHS}) / 12) / (recent_average + 1) AS weight",
+        past_guesses.where("recent_average > 0").select(
+            F.array(*UNTRAINED_WEIGHTS).alias("guesses"),
+            "label",
+            F.expr("pow(2, month / 12) / (recent_average + 1)").alias("weight"),
         )
     )
     if count < MIN_EXAMPLES:
         return UNTRAINED_WEIGHTS
     learner = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal")
     model = learner.fit(examples.withColumn("features", array_to_vector(F.col("guesses"))))
-    return model.coefficients.toArray().tolist()
+    return dict(zip(UNTRAINED_WEIGHTS, model.coefficients.toArray().tolist()))
 
 
 def forecast_category_demand(

@@ -1,8 +1,9 @@
 """Recommending products by item-to-item collaborative filtering.
 
-Two products are related if customers tend to buy them at about the same point of their history.
-Everything a customer has bought votes for its closest relatives, and best sellers fill whatever
-places remain. The work is linear in purchases, however much one customer or product holds.
+Two products are related if customers buy them at about the same point of their history, and more
+often than their popularity explains. Everything a customer has bought votes for its relatives, and
+the best sellers vote for themselves. The work is linear in purchases, however much one customer or
+product holds.
 """
 
 from datetime import date
@@ -10,6 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.functions import number_array
+from smeltery.functions.amounts import total
 from smeltery.functions.text import fold_key
 from smeltery.operators.columns import union_all
 from smeltery.operators.inspection import across_all_cores
@@ -17,17 +20,25 @@ from smeltery.operators.joins import spread_join, with_keys_of
 from smeltery.operators.ordering import assign_keys
 from smeltery.operators.versions import current_rows, top_per_group
 from smeltery.plans.cleansing import silver_products, silver_sales
-from smeltery.sources.scratch import materialize
+from smeltery.session import side_by_side
+from smeltery.sources.scratch import materialize, materialize_counted
 
 LIST_LENGTH = 10
 
-# Each purchase is related to this many that follow it, and each product keeps this many relatives.
-FOLLOWING_PURCHASES = 4
-RELATIVES = 12
-# How strongly a relative's own popularity is discounted, from 0 (not at all) to 1 (wholly).
-POPULARITY_DISCOUNT = 0.35
+# Two purchases are at about the same point of a history if they are at most this far apart.
+NEARBY_PURCHASES = 4
+# A relative must be that close for this share of a product's buyers. A purchase has only eight
+# neighbours, so no product can have more than 80 relatives.
+MIN_CONFIDENCE = 0.1
+# It must also exceed chance by this many standard deviations and by this many further buyers.
+MIN_DEVIATIONS, MIN_SURPLUS = 3, 2
+
 # A longer history is dealt into several runs of about this many products.
 RUN_LENGTH = 512
+# A vote is a share of buyers, in whole millionths so that sums do not depend on their order.
+FULL_VOTE = 1_000_000
+# Beyond this rank, a product's popularity only settles ties.
+VOTING_BEST_SELLERS = 200
 
 
 def recommendations_of(
@@ -37,32 +48,38 @@ def recommendations_of(
 
     A buyer gets fewer only if there are no more such products. ``rec_rank`` 1 is the best.
     """
-    bought = materialize(_first_purchases(sales, products, cutoff))
+    bought, purchase_count = materialize_counted(_first_purchases(sales, products, cutoff))
+    per_product = bought.groupBy("product_number").agg(F.count("*").alias("buyers"))
+    per_customer = bought.groupBy("customer_id").agg(F.count("*").alias("owned"))
     # From here on a product is known by its rank in popularity.
-    catalogue = assign_keys(
-        bought.groupBy("product_number").agg(F.count("*").alias("buyers")),
-        [F.desc("buyers"), "product_number"],
-        "product",
+    catalogue, (sizes, customer_count) = side_by_side(
+        sales.sparkSession,
+        lambda: assign_keys(per_product, [F.desc("buyers"), "product_number"], "product"),
+        lambda: materialize_counted(per_customer),
     )
-    sizes = materialize(bought.groupBy("customer_id").agg(F.count("*").alias("owned")))
-    purchases = spread_join(
-        across_all_cores(bought), catalogue, "product_number", "product_number", "inner"
-    ).select("customer_id", "product", "day")
-
-    relatives = _relatives(purchases, sizes, catalogue.select("product", "buyers"))
-    votes = spread_join(purchases, relatives, "product", "product", "inner").selectExpr(
-        "customer_id", "relative AS product", "affinity"
+    purchases = materialize(
+        across_all_cores(bought)
+        .transform(spread_join, catalogue, "product_number", "product_number", keys_like=bought)
+        .select("customer_id", "product", "day")
     )
-    owned = purchases.selectExpr("customer_id", "product", "true AS is_owned")
+
+    relatives = _relatives(_neighbour_counts(purchases, sizes), catalogue, purchase_count)
+    votes = [
+        spread_join(purchases, relatives, "product", "product", "inner").selectExpr(
+            "customer_id", "relative AS product", "vote"
+        ),
+        _best_sellers(sizes, catalogue, customer_count, limit),
+        purchases.selectExpr("customer_id", "product", "true AS is_owned"),
+    ]
     scores = (
-        union_all([votes, _best_sellers(sizes, catalogue, limit), owned])
+        union_all(votes)
         .groupBy("customer_id", "product")
-        .agg(F.sum("affinity").alias("score"), F.max("is_owned").alias("is_owned"))
+        .agg(total("vote").alias("score"), F.max("is_owned").alias("is_owned"))
         .where("is_owned IS NULL")
     )
-    order = [F.desc_nulls_last("score"), "product"]
-    best = materialize(top_per_group(scores, ["customer_id"], order, limit, "rec_rank"))
-    named = spread_join(best, catalogue, "product", "product", "inner")
+    best_first = [F.desc("score"), "product"]
+    best = materialize(top_per_group(scores, ["customer_id"], best_first, limit, "rec_rank"))
+    named = spread_join(best, catalogue, "product", "product")
     return named.select("customer_id", "rec_rank", "product_number")
 
 
@@ -78,44 +95,56 @@ def _first_purchases(sales: DataFrame, products: DataFrame, cutoff: date) -> Dat
     )
 
 
-def _relatives(purchases: DataFrame, sizes: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Each product's closest relatives, with an ``affinity``."""
-    long_histories = sizes.where(F.col("owned") > RUN_LENGTH)
+def _neighbour_counts(purchases: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Products ``a`` < ``b``, and in how many histories they are ``together``, if not too few."""
+    long_histories = materialize(sizes.where(F.col("owned") > RUN_LENGTH))
     run = F.pmod(F.xxhash64("product"), F.ceil(F.col("owned") / RUN_LENGTH))
     # Shuffling each day's products keeps their popularity from deciding which are neighbours.
-    step = F.struct("day", F.xxhash64("customer_id", "product"), "product")
-    together = materialize(
+    step = F.struct("day", F.hash("customer_id", "product"), "product")
+    return materialize(
         spread_join(purchases, long_histories, "customer_id", "customer_id")
         .groupBy("customer_id", run)
         .agg(F.sort_array(F.collect_list(step))["product"].alias("history"))
         .selectExpr("history", "posexplode(history) AS (position, one)")
-        .selectExpr("one", f"explode(slice(history, position + 2, {FOLLOWING_PURCHASES})) AS other")
+        .selectExpr("one", f"explode(slice(history, position + 2, {NEARBY_PURCHASES})) AS other")
         .groupBy(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
-        .agg(F.count("*").alias("shared"))
-        .where("shared > 1")
-        .selectExpr("stack(2, a, b, b, a) AS (product, relative)", "shared")
+        .agg(F.count("*").alias("together"))
+        .where(F.col("together") > MIN_SURPLUS)
+    )
+
+
+def _relatives(neighbours: DataFrame, catalogue: DataFrame, purchase_count: int) -> DataFrame:
+    """Each ``product`` with each ``relative``, and the ``vote`` that buying the one gives it."""
+    weighed = pairs = neighbours.selectExpr(
+        "stack(2, a, b, b, a) AS (product, relative)", "together"
     )
-    weighed = together
     for side in ("product", "relative"):
-        buyers = popularity.withColumnRenamed("buyers", f"{side}_buyers")
-        weighed = spread_join(weighed, buyers, side, "product", "inner", keys_like=together)
-    affinity = f"shared / product_buyers / pow(relative_buyers, {POPULARITY_DISCOUNT}) AS affinity"
-    related = weighed.selectExpr("product", "relative", affinity)
-    closest_first = [F.desc("affinity"), "relative"]
-    closest = top_per_group(related, ["product"], closest_first, RELATIVES, "rank")
-    return materialize(closest.drop("rank"))
+        buyers = catalogue.selectExpr("product", f"buyers AS {side}_buyers")
+        weighed = spread_join(weighed, buyers, side, "product", keys_like=pairs)
+    places = 2 * NEARBY_PURCHASES * F.col("product_buyers")
+    by_chance = places * (F.col("relative_buyers") / purchase_count)
+    confidence = F.col("together") / F.col("product_buyers")
+    return materialize(
+        weighed.where(confidence >= MIN_CONFIDENCE)
+        .where(F.col("together") > by_chance + MIN_DEVIATIONS * F.sqrt(by_chance) + MIN_SURPLUS)
+        .select("product", "relative", F.floor(confidence * FULL_VOTE).alias("vote"))
+    )
 
 
-def _best_sellers(sizes: DataFrame, catalogue: DataFrame, limit: int) -> DataFrame:
+def _best_sellers(
+    sizes: DataFrame, catalogue: DataFrame, customer_count: int, limit: int
+) -> DataFrame:
     """The top n + ``limit`` products for a buyer who owns n: at least ``limit`` of them are new."""
+    top = catalogue.where(F.col("product") <= VOTING_BEST_SELLERS).select("product", "buyers")
+    votes = [FULL_VOTE * buyers // customer_count for _, buyers in sorted(top.collect())]
     last = F.least(F.col("owned") + limit, catalogue.agg(F.count("*")).scalar())
+    # Two steps keep the arrays short, even for a buyer who owns most of the catalogue.
+    in_run = F.expr(f"sequence(first, least(first + {RUN_LENGTH - 1}, last))")
     return (
         sizes.withColumn("last", last)
-        .selectExpr("*", f"explode(sequence(1, last, {RUN_LENGTH})) AS first")
-        .selectExpr(
-            "customer_id",
-            f"explode(sequence(first, least(first + {RUN_LENGTH - 1}, last))) AS product",
-        )
+        .withColumn("first", F.expr(f"explode(sequence(1, last, {RUN_LENGTH}))"))
+        .select("customer_id", F.explode(in_run).alias("product"))
+        .withColumn("vote", F.get(number_array(votes, "long"), F.expr("int(product - 1)")))
     )
 
 

@@ -3,6 +3,7 @@
 Sets grow one item at a time, and only frequent sets grow. An ordinary basket is a short sorted
 array that offers its later items to the sets it contains. An oversized basket is never gathered or
 expanded: it stays one row per item, and is asked only about sets that have a reason to be frequent.
+MLlib's FP-growth would need every basket as one array, however large.
 """
 
 from itertools import count

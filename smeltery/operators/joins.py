@@ -46,11 +46,11 @@ def spread_join(
 ) -> DataFrame:
     """Join on one key without sending a hot key's rows to one task. ``right_key`` is dropped.
 
-    A right side within the broadcast threshold is left to Spark, which then does not shuffle the
-    left side at all. Otherwise each hot key is sliced on the side where it is commoner, and its
-    rows on the other side are copied to every slice. The sample that finds hot keys affects only
-    the balance, never the result. The shuffled sides meet in a hash join where that is safe, and
-    in a sort-merge join, which can spill, beyond that.
+    A join that Spark can do by broadcast, within its threshold, is left to Spark and shuffles
+    nothing. Otherwise each hot key is sliced on the side where it is commoner, and its rows on the
+    other side are copied to every slice. The sample that finds hot keys affects only the balance,
+    never the result. The shuffled sides meet in a hash join where that is safe, and in a sort-merge
+    join, which can spill, beyond that.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``. The last two expect distinct
@@ -66,7 +66,7 @@ def spread_join(
     condition = key.eqNullSafe(other) if nulls_match else key == other
     if also is not None:
         condition &= also
-    if fits_broadcast(right):
+    if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
         return keyed_left.join(keyed_right, condition, how).drop("_left_key", "_right_key")
 
     # In other joins, a copied left row could not tell whether it has matched in another slice.

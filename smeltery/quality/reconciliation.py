@@ -9,7 +9,7 @@ from smeltery.functions.amounts import default_if_null, total
 from smeltery.functions.dates import as_date, int_to_date, month_of
 from smeltery.functions.text import fold_key
 from smeltery.operators.columns import labelled, union_all
-from smeltery.operators.joins import count_matches, enrich, without_keys_of
+from smeltery.operators.joins import count_matches, enrich
 from smeltery.plans.cleansing import SALES_DATES, cleanse_beside_raw, read_silver, silver_sales
 from smeltery.plans.gold import Star
 from smeltery.schemas import (
@@ -112,19 +112,29 @@ def source_disagreements_of(silver: Layer) -> DataFrame:
 
 
 def unknown_buyers_of(sales: DataFrame, loaded: DataFrame, staged: DataFrame) -> DataFrame:
-    """Buyers without a ``loaded`` customer record, and the first ``staged`` batch that has one."""
-    lines = sales.withColumnRenamed("sls_cust_id", "cst_id").where("cst_id IS NOT NULL")
-    buyers = (
-        without_keys_of(lines, loaded, "cst_id")
-        .groupBy("cst_id")
+    """Buyers without a ``loaded`` customer record, and the first ``staged`` batch that has one.
+
+    One aggregation over all three tables stands in for two joins, so no id can overload a task.
+    """
+    mentions = [
+        sales.selectExpr("sls_cust_id AS cst_id", "sls_sales", "sls_order_dt", "true AS is_line"),
+        loaded.selectExpr("cst_id", "true AS is_loaded"),
+        staged.select("cst_id", "batch_no"),
+    ]
+    return (
+        union_all(mentions)
+        .where("cst_id IS NOT NULL")
+        .groupBy(F.col("cst_id").alias("customer_id"))
         .agg(
-            F.count("*").alias("line_count"),
+            F.count("is_line").alias("line_count"),
             total("sls_sales").alias("sales_amount"),
             F.min("sls_order_dt").alias("first_order_date"),
+            F.min("batch_no").alias("arrival_batch"),
+            F.bool_or("is_loaded").alias("is_loaded"),
         )
+        .where("line_count > 0 AND is_loaded IS NULL")
+        .drop("is_loaded")
     )
-    arrivals = staged.groupBy("cst_id").agg(F.min("batch_no").alias("arrival_batch"))
-    return buyers.join(arrivals, "cst_id", "left").withColumnRenamed("cst_id", "customer_id")
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:

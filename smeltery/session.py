@@ -46,17 +46,14 @@ def run_concurrently(
 ) -> list[Result]:
     """Call ``job`` on each item from its own thread, so that their Spark stages overlap.
 
-    The first failure is raised, and jobs that have not started by then never start.
+    Every job runs to its end, whatever happens to the others. Then the first failure is raised.
     """
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
             for item in items
         ]
-        try:
-            return [future.result() for future in running]
-        finally:
-            pool.shutdown(cancel_futures=True)
+    return [future.result() for future in running]
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:

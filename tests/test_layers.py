@@ -4,6 +4,7 @@ from datetime import date, datetime
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from smeltery.incremental.arrivals import load_arrivals
 from smeltery.operators.checks import orphans
@@ -151,6 +152,14 @@ def test_audits_keep_their_findings_and_reports(spark, awkward):
         assert_matches(stored, expected(awkward, statement))
 
 
+def test_an_audit_that_breaks_is_named_and_does_not_stop_the_others(spark, awkward):
+    warehouse, bronze = silver_warehouse(spark, awkward), read_bronze(spark, awkward)
+    unreadable = bronze[SALES].withColumn("sls_due_dt", F.raise_error("sls_ord_num").cast("int"))
+    with pytest.raises(LoadError, match="audit.raw_due_dates"):
+        run_silver_audit(warehouse, bronze | {SALES: unreadable}, SNAPSHOT_DATE)
+    assert len(warehouse.tables("audit")) == 15
+
+
 def test_gold_checks_notice_repeated_and_dangling_keys(spark):
     dimension = frame(spark, [(1, "a"), (2, "b"), (2, "c"), (None, "d")], "key long, name string")
     fact = frame(spark, [(1,), (2,), (3,), (None,)], "key long")
