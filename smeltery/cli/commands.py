@@ -138,6 +138,13 @@ def _snapshot_gold(warehouse: Warehouse, options: argparse.Namespace) -> None:
     store_complete_star(warehouse, stored_star(warehouse))
 
 
+def _status(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """List the stored tables, with the last batch that each has taken from every source."""
+    for (layer, name), table in warehouse.tables().items():
+        facts = {"version": table.version(), "folders": len(table.folders())} | table.last_batches()
+        print(f"{layer}.{name}", *(f"{fact}={value}" for fact, value in facts.items()))
+
+
 def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Merge the small files of every table, and print the folders that no table uses any more."""
     for table in warehouse.tables().values():
@@ -186,6 +193,7 @@ COMMANDS = {
     "export": (_export, "target"),
     "report": (_report, "report", "--today", "--output"),
     "sql": (_sql, "statement", "--output"),
+    "status": (_status,),
     "compact": (_compact,),
 }
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-_ROW_BY_ROW = {"LogicalRelation", "Range", "Project", "Filter", "Generate", "Union"}
+# The sources that always give their rows in the same order, and the steps that keep that order.
+_ORDERLY = {"HadoopFsRelation", "Range", "Project", "Filter", "Generate", "Union"}
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -26,7 +27,8 @@ def has_repeatable_order(rows: DataFrame) -> bool:
     steps = [rows._jdf.queryExecution().optimizedPlan()]
     while steps:
         step = steps.pop()
-        if step.nodeName() not in _ROW_BY_ROW:
+        origin = step.relation() if step.nodeName() == "LogicalRelation" else step
+        if origin.getClass().getSimpleName() not in _ORDERLY:
             return False
         inputs = step.children()
         steps += map(inputs.apply, range(inputs.size()))

@@ -94,9 +94,13 @@ class StoredTable:
         """How often the table has been started over."""
         return self._latest().full_loads
 
+    def last_batches(self) -> dict[str, int]:
+        """The number of the last batch from each source since the table was started over."""
+        return self._latest().last_batches
+
     def includes(self, batch: Batch | None) -> bool:
         """Whether ``batch`` is given and has been applied already."""
-        last = self._latest().last_batches.get(batch.source) if batch else None
+        last = self.last_batches().get(batch.source) if batch else None
         return last is not None and batch.number <= last
 
     def folders(self) -> list[str]:

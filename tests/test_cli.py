@@ -100,6 +100,7 @@ def test_merging_and_refusing(cli):
 
     merge = "merge-customers", cli.batch_file("1,KU1,Ann,Lee,S,F,2024-01-01"), "--batch-no", 1
     assert cli.printed(*merge) + cli.printed(*merge) == ["merged", "skipped"]
+    assert "bronze.crm_cust_contact version=2 folders=1 merge=2" in cli.printed("status")
 
 
 def test_a_corrected_order_reaches_gold_until_the_next_full_load(spark, cli, refreshed):
