@@ -13,6 +13,7 @@ from smeltery.schemas import text_columns
 # A hot group is cut into at most this many slices, to which it is dealt in runs of 2 ** 12 rows.
 SLICES = 1024
 _RUN_BITS = 12
+_PINNED_SLICE = "_pinned_slice"
 
 # A key is hot from this many rows on, as estimated from a sample. Only the hottest keys need
 # slicing: beyond them no key can hold more than about 1 / _HOTTEST of the rows.
@@ -27,12 +28,19 @@ def slice_number(rows: DataFrame) -> Column:
     Unlike a random salt, it sends each row to the same place when a lost task is run again. It
     follows the row's partition, and also its position there unless a shuffle has left that open.
     """
+    if _PINNED_SLICE in rows.columns:
+        return F.col(_PINNED_SLICE)
     if not has_repeatable_order(rows):
         return F.spark_partition_id() % SLICES
     run = F.shiftright(F.monotonically_increasing_id(), _RUN_BITS)
     return ((F.spark_partition_id() + run) % SLICES).cast("int")
 
 
+def pin_slices(rows: DataFrame) -> DataFrame:
+    """``rows`` with a further column that keeps their present slices through a series of joins."""
+    return rows.withColumn(_PINNED_SLICE, slice_number(rows))
+
+
 def spread_join(
     left: DataFrame,
     right: DataFrame,

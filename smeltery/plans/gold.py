@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.amounts import default_if_null
 from smeltery.functions.text import prefer
 from smeltery.operators.columns import project
-from smeltery.operators.joins import count_matches, enrich
+from smeltery.operators.joins import count_matches, enrich, pin_slices
 from smeltery.operators.ordering import assign_keys
 from smeltery.operators.versions import current_rows
 from smeltery.plans.cleansing import read_silver
@@ -108,7 +108,7 @@ def bind_sales(
 
     A line is bound to the current product whatever its date, and has nulls where it finds none.
     """
-    bound = sales
+    bound = pin_slices(sales)
     for link, dimension in zip(LINKS, (products, customers)):
         taken = _columns_of(dimension, wanted)
         bound = enrich(bound, dimension, link.sales_column, link.natural_key, taken, sales)
@@ -194,7 +194,7 @@ class Star:
             return materialize(matches if taken else matches.where("matches > 1"))
 
         sales = self.silver[SALES]
-        lines = sales.withColumn("weight", F.lit(1))
+        lines = pin_slices(sales).withColumn("weight", F.lit(1))
         for link, lookup in zip(LINKS, run_concurrently(self.spark, counted, LINKS)):
             taken = _columns_of(lookup, [*wanted, "matches"])
             lines = (

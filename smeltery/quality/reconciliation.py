@@ -9,7 +9,7 @@ from smeltery.functions.amounts import default_if_null, total
 from smeltery.functions.dates import as_date, int_to_date, month_of
 from smeltery.functions.text import fold_key
 from smeltery.operators.columns import labelled, union_all
-from smeltery.operators.joins import count_matches, enrich
+from smeltery.operators.joins import count_matches, enrich, pin_slices
 from smeltery.plans.cleansing import SALES_DATES, cleanse_beside_raw, read_silver, silver_sales
 from smeltery.plans.gold import Star
 from smeltery.schemas import (
@@ -48,7 +48,7 @@ def layer_totals_of(raw_sales: DataFrame, star: Star) -> DataFrame:
         lambda: materialize(count_matches(star.customers, "customer_id")),
     )
     sales, matches = cleanse_beside_raw(SALES, raw_sales), F.col("matches")
-    lines = sales.withColumn("raw_sales", F.col("raw.sls_sales")).drop("raw")
+    lines = pin_slices(sales).withColumn("raw_sales", F.col("raw.sls_sales")).drop("raw")
     lines = enrich(lines, products, "sls_prd_key", "key", [matches.alias("products")])
     lines = enrich(lines, customers, "sls_cust_id", "key", [matches.alias("customers")], sales)
 

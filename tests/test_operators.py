@@ -16,12 +16,12 @@ from smeltery.operators.ordering import assign_keys, rank_with_running_total
 from smeltery.operators.sampling import stratified_sample
 from smeltery.operators.similarity import similar_pairs
 from smeltery.plans.cleansing import cleanse_products
-from smeltery.plans.gold import fact_sales
+from smeltery.plans.gold import bind_sales, fact_sales
 from smeltery.schemas import PRODUCTS
 from smeltery.sources.dataset import read_table
 from smeltery.sources.scratch import materialize
 from tests.brute_force import components, edit_distance
-from tests.support import assert_matches, bag, expected, frame, rows_of
+from tests.support import assert_matches, bag, expected, frame, rows_of, settings
 
 
 @pytest.fixture
@@ -59,6 +59,16 @@ def test_copies_that_one_task_reads_are_joined_in_many(spark, at_scale):
     assert largest_task_share(spread_join(copies, spark.range(9), "key", "id")) < 0.25
 
 
+def test_copies_of_a_sale_stay_spread_after_a_broadcast_lookup(spark, at_scale):
+    sale = "'P1' AS sls_prd_key", "7L AS sls_cust_id"
+    sales = materialize(spark.range(0, 300_000, numPartitions=1).selectExpr(*sale))
+    products = spark.range(3).selectExpr("id AS product_key", "'P' || id AS product_number")
+    customers = spark.range(9000).selectExpr("id AS customer_key", "id AS customer_id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        bound = bind_sales(sales, products, customers, ["product_key", "customer_key"])
+        assert largest_task_share(bound) < 0.25
+
+
 def test_slices_ignore_the_order_in_which_a_shuffle_delivers_rows(spark, at_scale):
     shuffled = spark.range(100_000).repartition(3, "id")
     slices = shuffled.select(F.spark_partition_id(), slice_number(shuffled))

@@ -43,6 +43,11 @@ def test_sales_are_cleansed_and_keyed_without_a_shuffle_while_dimensions_are_sma
     assert "Exchange hashpartitioning" not in plan_of(gold.fact_sales(spark, small))
 
 
+def test_a_filter_on_the_fact_reaches_the_scan_of_sales(spark, small):
+    plan = plan_of(gold.fact_sales(spark, small).where("order_number = 'SO1'"))
+    assert "EqualTo(sls_ord_num,SO1)" in plan and "slice" not in plan
+
+
 def test_nothing_is_broadcast_beyond_the_threshold(spark, small, at_scale):
     assert "Broadcast" not in plan_of(gold.fact_sales(spark, small))
 
