@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from smeltery.functions.amounts import default_if_null, total
+from smeltery.functions.amounts import default_if_null
 from smeltery.functions.text import has_outer_space
 from smeltery.operators.columns import labelled, union_all
 from smeltery.plans.bronze import fits_its_feed
@@ -122,9 +122,9 @@ def _shape(column: StructField) -> Column:
 def daily_volumes_of(sales: DataFrame, today: date) -> DataFrame:
     """Each day before ``today`` that has, or usually has, silver lines, with a ``status``.
 
-    A single ``low`` day suggests a lost file and a ``high`` day one that was loaded twice; a run
-    of them is more likely a turn of the season. A day whose weekday usually has no lines is
-    ``unknown``, and the others are ``usual``.
+    A ``low`` day suggests a lost file and a ``high`` day one that was loaded twice. It must be far
+    from both the usual volume and that of a week before, so a turn of the season soon goes quiet.
+    A day whose weekday usually has no lines is ``unknown``, and the others are ``usual``.
     """
     daily = sales.groupBy("sls_order_dt").agg(F.count("*").alias("lines"))
     earlier = F.sort_array(F.collect_list(F.expr("if(weeks > 0, lines, NULL)")), asc=False)
@@ -132,17 +132,18 @@ def daily_volumes_of(sales: DataFrame, today: date) -> DataFrame:
         daily.withColumn("weeks", F.explode(F.sequence(F.lit(0), F.lit(USUAL_WEEKS))))
         .groupBy(F.expr("date_add(sls_order_dt, 7 * weeks)").alias("order_date"))
         .agg(
-            total(F.expr("if(weeks = 0, lines, 0)")).alias("line_count"),
+            F.expr("sum(if(weeks = 0, lines, 0))").alias("line_count"),
+            F.expr("sum(if(weeks = 1, lines, 0))").alias("week_before"),
             # Weeks without lines are missing from the low end, so the middle is still the median.
             default_if_null(F.get(earlier, USUAL_WEEKS // 2)).alias("usual_lines"),
         )
     )
     lines, usual = F.col("line_count"), F.col("usual_lines")
-    beyond_chance = F.abs(lines - usual) > SUSPECT_DEVIATIONS * F.sqrt(usual)
     status = (
         F.when(usual == 0, "unknown")
-        .when(beyond_chance & (lines * SUSPECT_FACTOR < usual), "low")
-        .when(beyond_chance & (lines > usual * SUSPECT_FACTOR), "high")
+        .when(F.abs(lines - usual) <= SUSPECT_DEVIATIONS * F.sqrt(usual), "usual")
+        .when(lines * SUSPECT_FACTOR < F.least(usual, "week_before"), "low")
+        .when(lines > SUSPECT_FACTOR * F.greatest(usual, "week_before"), "high")
         .otherwise("usual")
     )
     reported = (F.col("order_date") < today) & (lines + usual > 0)

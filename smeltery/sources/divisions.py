@@ -9,6 +9,8 @@ from smeltery.sources.tables import Division, StoredTable
 
 # The size at which a table that is divided by key doubles its number of buckets.
 BUCKET_BYTES = 256 * 2**20
+# The size from which rewriting a few months of a table is quicker than rewriting all of it.
+MONTHLY_FROM_BYTES = 32 * 2**20
 
 
 def by_month(day: ColumnOrName) -> Division:
@@ -18,7 +20,7 @@ def by_month(day: ColumnOrName) -> Division:
 
 def by_month_if_large(table: StoredTable, day: ColumnOrName) -> Division | None:
     """:func:`by_month`, once the table is large enough to be worth that many folders."""
-    return by_month(day) if estimated_bytes(table.read()) >= BUCKET_BYTES // 8 else None
+    return by_month(day) if estimated_bytes(table.read()) >= MONTHLY_FROM_BYTES else None
 
 
 def by_key(table: StoredTable, key: ColumnOrName) -> Division | None:

@@ -40,7 +40,8 @@ from tests.support import (
 
 @pytest.fixture
 def bucketed(monkeypatch):
-    """Divide even tiny tables by key."""
+    """Divide even tiny tables by key or by month."""
+    monkeypatch.setattr(divisions, "MONTHLY_FROM_BYTES", 1)
     monkeypatch.setattr(divisions, "BUCKET_BYTES", 2500)
 
 

@@ -36,6 +36,7 @@ def deliver(spark, awkward, tmp_path, monkeypatch):
     During the second delivery the job is also stopped before each of its commits.
     """
     monkeypatch.setattr(divisions, "BUCKET_BYTES", 5000)
+    monkeypatch.setattr(divisions, "MONTHLY_FROM_BYTES", 1)
 
     def run(job, *tables: str) -> None:
         shuffled = {table: dataset_rows(awkward, table) for table in tables}
