@@ -108,7 +108,7 @@ def _merge_contacts(warehouse: Warehouse, options: argparse.Namespace) -> int:
 
 
 def _replace_orders(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Apply a file of late and corrected orders to silver sales and to their monthly totals."""
+    """Apply a file of late and corrected orders to bronze, silver and the monthly totals."""
     orders.apply_resent_orders(warehouse, options.file, options.batch_no)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.amounts import default_if_null, total
-from smeltery.functions.dates import month_of
+from smeltery.functions.dates import int_to_date, month_of
 from smeltery.functions.text import fold_key
 from smeltery.incremental.staging import Delivery, deliveries, stage
 from smeltery.operators.columns import stamp_load_time
@@ -14,9 +14,12 @@ from smeltery.plans.cleansing import cleanse_sales, silver_sales
 from smeltery.plans.silver import read_tracked, silver_table, tracked_table
 from smeltery.schemas import BIGINT, DATE, INT, SALES, STAGED_SALES, TEXT, columns, extended
 from smeltery.sources.divisions import by_month, by_month_if_large
-from smeltery.sources.tables import Batch, StoredTable
+from smeltery.sources.tables import Batch, Division, StoredTable
 from smeltery.sources.warehouse import Warehouse
 
+# The name under which tables record these deliveries.
+SOURCE = "orders"
+
 TOTALS_KEY = ["order_month", "product_number"]
 MEASURES = ["line_count", "quantity", "sales_amount"]
 TOTALS = columns(order_month=DATE, product_number=TEXT, **dict.fromkeys(MEASURES, BIGINT))
@@ -30,21 +33,24 @@ def start_monthly_sales(warehouse: Warehouse, sales: DataFrame) -> None:
 
 
 def replace_orders(warehouse: Warehouse, delivery: Delivery, batch_no: int) -> None:
-    """Replace in silver the orders that a delivery names, in one step. Other lines are added.
+    """Replace in silver the orders that a delivery names, in one step. Other lines are added."""
+    table, batch = tracked_table(warehouse, SALES), Batch(SOURCE, batch_no)
+    if not table.includes(batch):
+        cleansed = cleanse_sales(stage(warehouse, SALES, delivery))
+        lines = stamp_load_time(cleansed.withColumn("batch_no", F.lit(batch_no)))
+        _replace_in(table, lines, by_month("sls_order_dt"), batch)
+
+
+def _replace_in(table: StoredTable, lines: DataFrame, months: Division, batch: Batch) -> None:
+    """Rewrite only the months that lose or gain lines; finding them reads two columns.
 
-    Only the months that lose or gain lines are rewritten; finding them reads two columns. Lines
-    that another load has stored undivided are divided by month on the way.
+    Lines that another load has stored undivided are divided by month on the way.
     """
-    table, batch = tracked_table(warehouse, SALES), Batch("orders", batch_no)
-    if table.includes(batch):
-        return
     order = fold_key("sls_ord_num")
-    cleansed = cleanse_sales(stage(warehouse, SALES, delivery))
-    lines = stamp_load_time(cleansed.withColumn("batch_no", F.lit(batch_no)))
     table.rewrite(
         lambda stored: replace_groups(stored, lines, order),
         touching=with_keys_of(table.read(), lines, order).unionByName(lines),
-        division=by_month("sls_order_dt"),
+        division=months,
         batch=batch,
     )
 
@@ -60,12 +66,12 @@ def order_ledger(warehouse: Warehouse) -> StoredTable:
 
 
 def start_monthly_totals(warehouse: Warehouse, sales: DataFrame, load_no: int = 0) -> None:
-    """Open the ledger and the totals with the cleansed ``sales`` of a full load, once.
+    """Open the ledger and the totals with cleansed ``sales``, once.
 
-    A higher ``load_no`` says that sales have been loaded afresh, and both tables start over.
+    A higher ``load_no`` says that another load has changed sales since, and both tables start over.
     """
     ledger, totals = order_ledger(warehouse), monthly_totals_table(warehouse)
-    load = Batch("full_load", load_no)
+    load = Batch("sales_load", load_no)
     ledger.replace(_ledger_entries(sales).withColumn("batch_no", F.lit(None)), batch=load)
     totals.replace(_net(ledger.read(), TOTALS_KEY), batch=load)
 
@@ -77,7 +83,7 @@ def correct_monthly_totals(warehouse: Warehouse, delivery: Delivery, batch_no: i
     entries for its new lines. The totals then add the entries of this batch.
     """
     ledger, totals = order_ledger(warehouse), monthly_totals_table(warehouse)
-    batch = Batch("orders", batch_no)
+    batch = Batch(SOURCE, batch_no)
     if not ledger.includes(batch):
         entries = _ledger_entries(cleanse_sales(stage(warehouse, SALES, delivery)))
         booked = _net(with_keys_of(ledger.read(), entries, "order_key"), [*TOTALS_KEY, "order_key"])
@@ -93,11 +99,26 @@ def correct_monthly_totals(warehouse: Warehouse, delivery: Delivery, batch_no: i
 
 
 def apply_resent_orders(warehouse: Warehouse, delivery: Delivery, batch_no: int) -> None:
-    """Apply a delivery both to the loaded silver sales and to their monthly totals."""
-    sales = warehouse.table("silver", SALES)
-    start_monthly_totals(warehouse, sales.read(), sales.full_loads())
-    correct_monthly_totals(warehouse, delivery, batch_no)
-    replace_orders(warehouse, delivery, batch_no)
+    """Apply a delivery to a loaded warehouse: to the monthly totals, to silver and to bronze.
+
+    Bronze must have it too, or the next silver load would undo it. Bronze commits last, and so says
+    whether the delivery is complete.
+    """
+    bronze, silver = (warehouse.table(layer, SALES) for layer in ("bronze", "silver"))
+    batch = Batch(SOURCE, batch_no)
+    if bronze.includes(batch):
+        return
+    raw = stage(warehouse, SALES, delivery)
+    start_monthly_totals(warehouse, silver.read(), _load_no(silver))
+    correct_monthly_totals(warehouse, raw, batch_no)
+    replace_orders(warehouse, raw, batch_no)
+    _replace_in(bronze, raw, by_month(int_to_date("sls_order_dt")), batch)
+
+
+def _load_no(sales: StoredTable) -> int:
+    """A number that rises whenever a full load or a stream has changed ``sales``."""
+    streamed = sum(last + 1 for source, last in sales.last_batches().items() if source != SOURCE)
+    return sales.full_loads() * 10**12 + streamed
 
 
 def _ledger_entries(sales: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from smeltery.cli.streams import STREAMS
 from smeltery.incremental.merges import contact_table
 from smeltery.incremental.staging import stage
 from smeltery.plans.bronze import bronze_table
+from smeltery.plans.views import GOLD_VIEWS, read_view
 from smeltery.schemas import CONTACTS, CUSTOMERS, STAGED_CUSTOMERS
 from smeltery.session import run_concurrently
 from smeltery.sources.dataset import read_bronze, read_table
@@ -103,7 +104,7 @@ def test_merging_and_refusing(cli):
     assert "bronze.crm_cust_contact version=2 folders=1 merge=2" in cli.printed("status")
 
 
-def test_a_corrected_order_reaches_gold_until_the_next_full_load(spark, cli, refreshed):
+def test_a_corrected_order_reaches_gold_and_outlasts_a_silver_load(spark, cli, refreshed):
     correction = cli.batch_file("SO1,P1,1,20240205,0,0,15,3,5")
     assert cli.run("replace-orders", correction, "--batch-no", 1) == 0
     totals = cli.first_row("SELECT * FROM gold.monthly_product_totals")
@@ -119,10 +120,24 @@ def test_a_corrected_order_reaches_gold_until_the_next_full_load(spark, cli, ref
     assert rows_of(exported) == [("Germany", 2024)]
 
     assert cli.run("load-silver") == 0
-    late = cli.batch_file("SO2,P1,1,20240106,0,0,5,1,5")
-    assert cli.run("replace-orders", late, "--batch-no", 2) == 0
-    totals = cli.first_row("SELECT * FROM gold.monthly_product_totals ORDER BY 1 DESC")
-    assert totals == ["2024-01-01", "P1", "2", "3", "15"]
+    assert cli.first_row("SELECT count(*), sum(sales_amount) FROM gold.fact_sales") == ["1", "15"]
+
+
+def test_monthly_totals_catch_up_with_other_loads_and_ignore_old_batches(cli, refreshed):
+    def total_after(batch_no: int, order: str, amount: int) -> int:
+        delivery = cli.batch_file(f"{order},P1,1,20240106,0,0,{amount},1,{amount}")
+        assert cli.run("replace-orders", delivery, "--batch-no", batch_no) == 0
+        [month] = cli.warehouse.table("gold", "monthly_product_totals").read().collect()
+        return month.sales_amount
+
+    assert total_after(1, "SO2", 100) == 10 + 100
+    landing = write_feed_folder(cli.folder / "landing")
+    assert cli.run("watch", landing, "--feeds", "crm_sales_details") == 0
+    assert total_after(2, "SO2", 200) == 10 + 10 + 200
+    assert cli.run("load-silver") == 0
+    assert total_after(1, "SO2", 100) == 10 + 10 + 200
+    assert cli.run("refresh", cli.folder / "feeds") == 0
+    assert total_after(1, "SO3", 5) == 10 + 5
 
 
 def test_watching_all_feeds_and_compacting(cli):
@@ -138,6 +153,20 @@ def test_watching_all_feeds_and_compacting(cli):
     assert cli.first_row("SELECT line_no, line FROM bronze.rejected_lines") == ["3", "bad"]
 
 
+def test_published_views_follow_six_feeds_that_deliver_at_once(cli, refreshed):
+    landing = Path(write_feed_folder(cli.folder / "landing"))
+    for file in landing.rglob("*.csv"):
+        file.write_text(file.read_text().replace("1", "2").replace("AB", "EF").replace("DE", "US"))
+    assert cli.run("watch", landing) == 0
+
+    customers, products, fact = (read_view(cli.warehouse, name) for name in GOLD_VIEWS)
+    star = fact.join(customers, "customer_key").join(products, "product_key")
+    assert sorted(rows_of(star.select("order_number", "country", "category_id", "category"))) == [
+        ("SO1", "Germany", "AB_CD", "Camping"),
+        ("SO2", "United States", "EF_CD", "Camping"),
+    ]
+
+
 def test_every_report_runs_on_stored_layers(spark, cli, loaded, small):
     def report(name: str):
         output = cli.folder / name
