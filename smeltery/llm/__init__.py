@@ -1,7 +1,7 @@
 """Preparing a text corpus for model training: filtering, deduplication, mixing and tokenizing.
 
 Nothing else in the library depends on this package. Its task functions are sent to the executors
-with each job, so these need NumPy, PyArrow, xxhash and tokenizers, but no copy of the library.
+with each job, so these need the packages of the ``llm`` extra, but no copy of the library.
 """
 
 import sys

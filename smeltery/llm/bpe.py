@@ -16,15 +16,15 @@ from heapq import heapify, heappop, heappush
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import as_lists, owners, slices_of_size
 from smeltery.llm.corpus import utf8
+from smeltery.llm.word_splitting import BYTE_OF_CHARACTER, word_splitter
 
 # A task remembers up to twice this many words, and works on this many bytes or ids at a time.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 250_000
 SLICE_SIZE = 2**20
 
 _NO_SYMBOL = -1
@@ -106,14 +106,9 @@ class BytePairTokenizer:
             self._ranks[self._ids[left]][self._ids[right]] = rank
             self._merged.append(self._ids[left + right])
 
-        # What counts as a letter or as its lower case depends on the Unicode version. These two
-        # steps are therefore left to the library that defines the file, which gets no vocabulary.
-        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
-        front = tokenizers.Tokenizer.from_str(json.dumps(description | no_model))
-        self._normalize = front.normalizer.normalize_str if description["normalizer"] else str
-        self._split = front.pre_tokenizer.pre_tokenize_str
-        self._ignores_spaces = not self._split(self._normalize(" \t\n\v\f\r"))
-
+        self._split = word_splitter(description)
+        # If white space only separates words, the chunks between it can be looked up whole.
+        self._ignores_spaces = not self._split(" \t\n\v\f\r")
         self._chunk_ids = _RecentResults(self._encode_chunk)
         self._word_ids = _RecentResults(self._encode_word)
 
@@ -137,9 +132,9 @@ class BytePairTokenizer:
         tokens = as_lists(strings.drop_null(), lengths)
         if not self._decodes_bytes:
             return pc.binary_join(tokens, " ")
-        to_bytes = _byte_of_character()
-        spelt = (text.translate(to_bytes) for text in pc.binary_join(tokens, "").to_pylist())
-        return pa.array([text.encode("latin-1").decode(errors="replace") for text in spelt])
+        spelt = pc.binary_join(tokens, "").to_pylist()
+        texts = (text.translate(BYTE_OF_CHARACTER).encode("latin-1") for text in spelt)
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     def merge(self, characters: list[int]) -> list[int]:
         """The ids that remain when merges are applied by rank, and from the left within a rank."""
@@ -174,7 +169,7 @@ class BytePairTokenizer:
             if part in self._added_ids:
                 packed.append(array("i", [self._added_ids[part]]))
             else:
-                packed += [self._word_ids[word] for word, _ in self._split(self._normalize(part))]
+                packed += map(self._word_ids.__getitem__, self._split(part))
         return b"".join(packed)
 
     def _encode_word(self, word: str) -> bytes:
@@ -196,12 +191,6 @@ class _RecentResults(dict):
         return result
 
 
-def _byte_of_character() -> dict[int, int]:
-    """Byte-level vocabularies spell unprintable bytes as the characters from 256 on, in order."""
-    unprintable = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
-    return dict(enumerate(unprintable, 256))
-
-
 def _shared_tokenizer(spark: SparkSession, path: str) -> Callable[[], BytePairTokenizer]:
     """A function for tasks that builds the tokenizer once per worker, which keeps its caches."""
     with open(path, encoding="utf-8") as file:
@@ -230,7 +219,6 @@ def _check_supported(description: dict, path: str) -> None:
         refused.append(f"a {model['type']} model")
     if decoder and decoder["type"] != "ByteLevel":
         refused.append(f"a {decoder['type']} decoder")
-    if not description["pre_tokenizer"]:
-        refused.append("no pre-tokenizer")
     if refused:
         raise ValueError(f"{path} is not supported: it has {', '.join(sorted(set(refused)))}")
+    word_splitter(description)

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.bpe import encode_documents
 from smeltery.llm.corpus import read_corpus_table
+from smeltery.llm.graph_search import search
 from smeltery.llm.licenses import scan_licenses
 from smeltery.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from smeltery.llm.mixing import Mix, cyclic_weights, plan_mix
+from smeltery.llm.neighbour_graph import build_graph
 from smeltery.llm.quality_rules import judge_documents, learn_quality_rules
 from smeltery.llm.simhash import near_duplicate_groups
 from smeltery.llm.substring_dedup import remove_repeated_words
@@ -108,6 +110,12 @@ def earlier_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 rows of largest inner product that are found for every twentieth embedding."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return search(build_graph(embeddings), embeddings.where("vec_id % 20 = 0"), k=20).neighbours
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's record, as read back and verified after all pages were written to archives."""
     folder = scratch_path(spark, "archives")
