@@ -27,7 +27,8 @@ def word_splitter(description: dict) -> Callable[[str], list[str]]:
     such text is split by that library. It is ten times slower, and is given no vocabulary.
     """
     normalizers = list(map(_normalizer, _steps(description["normalizer"], "normalizers")))
-    find_words = _word_pattern(_steps(description["pre_tokenizer"], "pretokenizers")).findall
+    pattern = _word_pattern(_steps(description["pre_tokenizer"], "pretokenizers"))
+    find_words = regex.compile(pattern).findall
     no_vocabulary = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
     library = tokenizers.Tokenizer.from_str(json.dumps(description | no_vocabulary))
 
@@ -60,13 +61,13 @@ def _normalizer(step: dict) -> Callable[[str], str]:
     raise ValueError(f"unsupported normalizer: {step}")
 
 
-def _word_pattern(steps: list[dict]) -> regex.Pattern:
+def _word_pattern(steps: list[dict]) -> str:
     match steps:
         case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
-            return regex.compile(_DEFAULT_WORDS)
+            return _DEFAULT_WORDS
         case [
             {"type": "Split", "pattern": {"Regex": words}, "behavior": "Removed", "invert": True},
             {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
         ]:
-            return regex.compile(words)
+            return words
     raise ValueError(f"unsupported pre-tokenizer: {steps}")
