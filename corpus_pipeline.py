@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, drop shared lines and near copies, mix, and encode.
 
-Each stage is a function of ``(spark, docs, data_dir)`` and works on all that the stage before it kept.
-All but the last return the five document columns; any further column of their input is left behind.
-Nulls, repeated rows and empty tables are treated as each stage's operator describes.
+Each stage is a function of ``(spark, docs, data_dir)`` and works on all that the stage before it
+kept. All but the last return the five document columns; any further column of their input is left
+behind. Nulls, repeated rows and empty tables are treated as each stage's operator describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +35,7 @@ def dedup_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document as often and as far as the mix takes it, so an id may come twice or not at all."""
+    """Each document as far as the mix takes it, so an id may come twice or not at all."""
     docs = docs.select(DOCUMENT_COLUMNS)
     return mixed_documents(docs, standard_mix(docs))
 
@@ -60,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A dataset's documents through all stages, stored on shared storage between one and the next."""
+    """A dataset's documents through all stages, kept on shared storage between them."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
     for _, stage in cleaning:

@@ -23,7 +23,9 @@ class RankedBits:
 
     def ones_before(self, positions: np.ndarray) -> np.ndarray:
         word = positions >> 6
-        return self._before[word] + np.bitwise_count(self._words[word] & self._below[positions & 63])
+        return self._before[word] + np.bitwise_count(
+            self._words[word] & self._below[positions & 63]
+        )
 
 
 class WaveletTree:
@@ -68,7 +70,7 @@ class WaveletTree:
 
 
 class FmIndex:
-    """An index of texts, each closed by the symbol 0, that measures matches up to ``reach`` symbols."""
+    """An index of texts, each closed by the symbol 0, for matches of up to ``reach`` symbols."""
 
     def __init__(self, text: np.ndarray, reach: int):
         suffixes = _sorted_suffixes(text)
@@ -92,8 +94,8 @@ class FmIndex:
         """From each position of ``stream`` on, the most symbols that the index has that many times.
 
         The pieces from ``starts`` to ``ends`` are searched side by side, each from its end. When a
-        symbol cannot be put before the match, the match is shortened to the next prefix that has more
-        rows (Ohlebusch, Gog and Kügel, 2010). A piece takes at most two steps per symbol.
+        symbol cannot be put before the match, the match is shortened to the next prefix that has
+        more rows (Ohlebusch, Gog and Kügel, 2010). A piece takes at most two steps per symbol.
         """
         statistics = np.zeros(len(stream), np.int64)
         at, starts = ends[ends > starts] - 1, starts[ends > starts]
@@ -147,7 +149,8 @@ def _previous_smaller(values: np.ndarray) -> np.ndarray:
     previous = np.zeros(len(values), np.int32)
     positions = np.flatnonzero(values)
     while len(positions):
-        # What remains is at least as high as the lowest of it, so each stretch follows a smaller value.
+        # What remains is at least as high as the lowest of it, so each stretch follows a smaller
+        # value.
         stretches = np.flatnonzero(np.diff(positions, prepend=-1) > 1)
         heights = values[positions]
         lowest = heights == heights.min()

@@ -1,11 +1,12 @@
 """Greedy best-first search of a neighbour graph, for many queries at once.
 
-Each query keeps a beam of the best nodes that it has seen. In a hop it expands the best of those that
-it has not expanded yet: their blocks look up their links, the blocks of the linked nodes score them,
-and the scores return to the beam. Neither the graph nor the queries are ever in one place.
+Each query keeps a beam of the best nodes that it has seen. In a hop it expands the best of those
+that it has not expanded yet: their blocks look up their links, the blocks of the linked nodes score
+them, and the scores return to the beam. Neither the graph nor the queries are ever in one place.
 
-How far a search must go depends on the data. A bounded sample of the queries is therefore also answered
-by brute force, and hops continue, ever wider, until the search has the wanted recall on that sample.
+How far a search must go depends on the data. A bounded sample of the queries is therefore also
+answered by brute force, and hops continue, ever wider, until the search has the wanted recall on
+that sample.
 """
 
 import math
@@ -39,11 +40,13 @@ from smeltery.llm.neighbour_graph import (
 from smeltery.operators.joins import spread_join
 from smeltery.sources.scratch import materialize, materialize_counted
 
-# The pairs of a query and a node that one call of a task handles, and that it scores in one product.
+# The pairs of a query and a node that one call of a task handles, and that it scores in one
+# product.
 PAIRS_PER_CALL = 1_000_000
 _SCORED_AT_ONCE = 2048
 
-# Each hop expands this many times the nodes of the hop before, and a few more unrelated entry points.
+# Each hop expands this many times the nodes of the hop before, and a few more unrelated entry
+# points.
 _GROWTH = 1.5
 _EXPANSIONS_PER_ENTRY = 8
 
@@ -72,14 +75,17 @@ def search(
 ) -> SearchResult:
     """For each query, the ``k`` rows of largest inner product that the search finds.
 
-    ``queries`` have the columns of the embeddings, and unusable vectors take no part. A result has the
-    ``query_id``, its ``rank`` from 1, a ``vec_id`` other than the query's own and their ``score`` in double
-    precision. Ties go to the lower id. Repeated rows count once, and of two vectors of different length
-    the shorter is filled with zeros. With no rows or no queries, the result is empty.
+    ``queries`` have the columns of the embeddings, and unusable vectors take no part. A result has
+    the ``query_id``, its ``rank`` from 1, a ``vec_id`` other than the query's own and their
+    ``score`` in double precision. Ties go to the lower id. Repeated rows count once, and of two
+    vectors of different length the shorter is filled with zeros. With no rows or no queries, the
+    result is empty.
     """
     asked = materialize(usable_vectors(queries))
     distinct = asked.groupBy("digest").agg(F.first("vector").alias("vector"))
-    distinct, count = materialize_counted(distinct.withColumn("query", F.monotonically_increasing_id()))
+    distinct, count = materialize_counted(
+        distinct.withColumn("query", F.monotonically_increasing_id())
+    )
     # One more node is needed in case the query finds itself.
     wanted = min(k + 1, graph.size)
     beams = distinct.join(_exact_bars(graph, distinct, wanted, sampled_queries), "query", "left")
@@ -118,7 +124,9 @@ def _exact_bars(graph: NeighbourGraph, queries: DataFrame, wanted: int, sample:
         for batch in batches:
             asked, held = _same_width(matrix, as_matrix(batch["vector"]))
             best = np.sort(asked @ held.T)[:, -wanted:]
-            yield pa.record_batch({"query": np.repeat(numbers, best.shape[1]), "score": best.ravel()})
+            yield pa.record_batch(
+                {"query": np.repeat(numbers, best.shape[1]), "score": best.ravel()}
+            )
 
     scores = graph.nodes.select("vector").mapInArrow(best_scores, "query long, score double")
     place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score")))
@@ -128,7 +136,7 @@ def _exact_bars(graph: NeighbourGraph, queries: DataFrame, wanted: int, sample:
 
 
 def _ranked_rows(graph: NeighbourGraph, asked: DataFrame, beams: DataFrame, k: int) -> DataFrame:
-    """From distinct vectors back to rows. Only a vector's k + 1 lowest ids can be among any best k."""
+    """From distinct vectors back to rows. Only a vector's k + 1 lowest ids can ever be ranked."""
     place = F.dense_rank().over(Window.partitionBy("digest").orderBy("vec_id"))
     lowest = graph.members.withColumn("place", place).where(F.col("place") <= k + 1)
     ids = lowest.groupBy("digest").agg(F.collect_set("vec_id").alias("ids"))
@@ -143,7 +151,9 @@ def _ranked_rows(graph: NeighbourGraph, asked: DataFrame, beams: DataFrame, k: i
     ranked = spread_join(questions, answers, "digest", "digest", "inner").select(
         "query_id", F.posexplode(F.slice(others, 1, k))
     )
-    return ranked.selectExpr("query_id", "pos + 1 AS rank", "col.id AS vec_id", "0 - col.distance AS score")
+    return ranked.selectExpr(
+        "query_id", "pos + 1 AS rank", "col.id AS vec_id", "0 - col.distance AS score"
+    )
 
 
 @dataclass(frozen=True)
@@ -153,8 +163,9 @@ class _Hop:
     beam_size: int
 
     def run(self, graph: NeighbourGraph, beams: DataFrame, entries: range, pairs: int) -> DataFrame:
-        """Expand each beam's frontier, and ``entries`` of the nodes that follow its own starting point."""
-        # When a block would get too many pairs, it is copied, and each copy serves some of the queries.
+        """Expand each beam's frontier, and the nodes at ``entries`` from its starting point."""
+        # When a block would get too many pairs, it is copied, and each copy serves some of the
+        # queries.
         copies = math.ceil(pairs / self.blocks / PAIRS_PER_CALL)
         copy = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1))).alias("copy")
         home = (F.col("node") % self.blocks).alias("block")
@@ -166,10 +177,14 @@ class _Hop:
 
         steps = F.sequence(F.lit(entries.start), F.lit(entries.stop - 1))
         origin = hashed_into(graph.size, "digest")
-        frontier = F.concat("frontier", F.transform(steps, lambda step: (origin + step) % graph.size))
+        frontier = F.concat(
+            "frontier", F.transform(steps, lambda step: (origin + step) % graph.size)
+        )
         starts = beams.select("query", "vector", "floor", frontier.alias("nodes"))
         requests = starts.mapInArrow(lambda batches: self._start(batches), _REQUESTS)
-        linked = visit(requests, F.array_append("links", F.col("node")).alias("links")).applyInArrow(
+        linked = visit(
+            requests, F.array_append("links", F.col("node")).alias("links")
+        ).applyInArrow(
             lambda nodes, asked: self._follow_links(nodes, asked), _REQUESTS
         )
         scored = visit(linked, "vector").applyInArrow(
@@ -193,7 +208,7 @@ class _Hop:
         return self._requests(requests, np.repeat(owners(counts), degrees), linked)
 
     def _requests(self, queries: pa.Table, rows: np.ndarray, nodes: np.ndarray) -> pa.Table:
-        """One row for each query and block, with its distinct nodes by their places in that block."""
+        """One row for each query and block, with its distinct nodes by their seats there."""
         seats, blocks = np.divmod(nodes, self.blocks)
         room = seats.max(initial=0) + 1
         pairs = np.sort((rows * self.blocks + blocks) * room + seats)
@@ -201,7 +216,9 @@ class _Hop:
         starts, counts = runs(addresses)
         rows, blocks = np.divmod(addresses[starts], self.blocks)
         asked = {name: queries[name].take(rows) for name in ("query", "vector", "floor")}
-        return pa.table(asked | {"block": blocks, "nodes": as_lists(seats.astype(np.int32), counts)})
+        return pa.table(
+            asked | {"block": blocks, "nodes": as_lists(seats.astype(np.int32), counts)}
+        )
 
     def _score(self, nodes: pa.Table, requests: pa.Table) -> pa.Table:
         nodes, queries = nodes.sort_by("node"), requests["query"].to_numpy()
@@ -228,7 +245,9 @@ class _Hop:
 
     def _merge(self, beams: pa.Table, found: pa.Table) -> pa.Table:
         beams = beams.sort_by("query")
-        seen = pa.concat_tables([beams.select(found.column_names), found], promote_options="default")
+        seen = pa.concat_tables(
+            [beams.select(found.column_names), found], promote_options="default"
+        )
         nodes, counts = from_lists(seen["nodes"])
         scores = from_lists(seen["scores"])[0]
         rows = np.repeat(beams["query"].to_numpy().searchsorted(seen["query"].to_numpy()), counts)
@@ -247,7 +266,9 @@ class _Hop:
             "nodes": as_lists(nodes, sizes),
             "scores": as_lists(scores, sizes),
             "expanded": as_lists(expanded, sizes),
-            "frontier": as_lists(nodes[frontier], np.bincount(rows[frontier], minlength=len(beams))),
+            "frontier": as_lists(
+                nodes[frontier], np.bincount(rows[frontier], minlength=len(beams))
+            ),
             "floor": np.where(sizes == self.beam_size, scores[np.cumsum(sizes) - 1], -np.inf),
         }
         return pa.table(merged | {name: beams[name] for name in ("digest", "vector", "bar")})

@@ -10,7 +10,8 @@ LEGAL_CUES = (
     "|misrepresent|creative commons|cc.by|cc0|gpl|notice may|acknowledge?ment|\\(c\\)"
 )
 
-# Spellings that mean the same, with the form that the patterns use. They are replaced in this order.
+# Spellings that mean the same, with the form that the patterns use. They are replaced in this
+# order.
 EQUIVALENTS = {
     "licence": "license",
     "licenced": "licensed",
@@ -49,7 +50,7 @@ SENTENCES = {
     f"(?:not|never|no longer) (?:be |been )?{_GRANT}": "<denial>",
     "permission is hereby granted free of charge to any person or organization": "<boost-grant>",
     "permission is hereby granted free of charge to any person obtaining a copy": "<mit-grant>",
-    "copyright notice and this permission notice.{0,40} shall be included in all": "<mit-condition>",
+    "and this permission notice.{0,40} shall be included in all": "<mit-condition>",
     "copyright notices in the software and this entire statement": "<boost-condition>",
     "permission to use copy modify and(?: or)? distribute this software for any purpose with or"
     " without fee is hereby granted provided that": "<isc-grant>",
@@ -83,6 +84,7 @@ SENTENCES = {
 
 _WORDS = "(?: style| software)?(?: license)?"
 _LATER = "(?:\\+| or[a-z ]* later)"
+_BSD = "<bsd-grant><bsd-source><bsd-binary>"
 _ASIDE = "(?:<unknown>)?"
 
 
@@ -106,12 +108,13 @@ def _versioned_rules(name: str, spdx: str) -> dict[str, str]:
     }
 
 
-# A pattern over a document's identifiers and the SPDX name that it gives. Rules apply in this order,
-# and each uses up the identifiers that it matches, so a longer licence hides those that it contains.
+# A pattern over a document's identifiers and the SPDX name that it gives. Rules apply in this
+# order, and each uses up the identifiers that it matches, so a longer licence hides those that it
+# contains.
 RULES = {
-    f"<bsd-grant><bsd-source><bsd-binary><bsd-advertising>{_ASIDE}<bsd-endorsement>": "BSD-4-Clause",
-    "<bsd-grant><bsd-source><bsd-binary><bsd-endorsement>": "BSD-3-Clause",
-    "<bsd-grant><bsd-source><bsd-binary>(?=<as-is>|$)": "BSD-2-Clause",
+    f"{_BSD}<bsd-advertising>{_ASIDE}<bsd-endorsement>": "BSD-4-Clause",
+    f"{_BSD}<bsd-endorsement>": "BSD-3-Clause",
+    f"{_BSD}(?=<as-is>|$)": "BSD-2-Clause",
     "<mit-grant><mit-condition>(?=<as-is>|$)": "MIT",
     "<boost-grant><boost-condition>": "BSL-1.0",
     "<isc-grant><as-is>": "ISC",

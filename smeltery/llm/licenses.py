@@ -1,7 +1,7 @@
 """Recognising licences by their sentences (German, Manabe and Inoue, ASE 2010).
 
-A text is cut into sentences. Those that sound legal are normalised and replaced by the identifier of
-the known licence sentence that they match, and ordered rules read licences from the sequence of
+A text is cut into sentences. Those that sound legal are normalised and replaced by the identifier
+of the known licence sentence that they match, and ordered rules read licences from the sequence of
 identifiers. It is all one projection of built-in expressions, with no shuffle.
 """
 
@@ -24,10 +24,10 @@ _SENTENCE_END = r"(?i)[.!?:](?<!\bv\.|\bver\.|identifier:|licen[sc]e:)\s|\n[ \t\
 def scan_licenses(documents: DataFrame) -> DataFrame:
     """Each row's ``doc_id``, its ``licenses``, their strictest ``category`` and the ``evidence``.
 
-    Licences are SPDX names, each once, in the order of the text. The evidence is the identifier of every
-    legal-sounding sentence, and ``unknown`` for one that the catalogue lacks. A text without a licence,
-    such as a null or empty one, has none and a null category. Every row is scanned alone and whole,
-    whatever its id, and other columns are ignored.
+    Licences are SPDX names, each once, in the order of the text. The evidence is the identifier of
+    every legal-sounding sentence, and ``unknown`` for one that the catalogue lacks. A text without
+    a licence, such as a null or empty one, has none and a null category. Every row is scanned alone
+    and whole, whatever its id, and other columns are ignored.
     """
     cues = f"(?i){LEGAL_CUES}"
     text = F.when(F.col("text").rlike(cues), F.col("text")).otherwise("")

@@ -37,9 +37,9 @@ def keep_bitmaps(
     """The ``key`` and compressed ``keep`` bitmap of every document that loses a line.
 
     Texts are split at line feeds. Lines are compared by a 128-bit hash, without their outer ASCII
-    white space and with A to Z in lower case. A line that is in at least ``min_documents`` documents
-    goes from all of them. Blank lines always stay, and a null or empty text is one blank line. Rows
-    that share an id, or have none, count as one document. Other columns are ignored.
+    white space and with A to Z in lower case. A line that is in at least ``min_documents``
+    documents goes from all of them. Blank lines always stay, and a null or empty text is one blank
+    line. Rows that share an id, or have none, count as one document. Other columns are ignored.
 
     Args:
         keep_first: spare the first occurrence of each such line: that in the document with the
@@ -76,7 +76,8 @@ def drop_shared_lines(
 ) -> DataFrame:
     """``documents`` without the lines that :func:`keep_bitmaps` drops.
 
-    Every row and column stays. A text that loses all its lines becomes empty; a null one stays null.
+    Every row and column stays. A text that loses all its lines becomes empty; a null one stays
+    null.
     """
     kept = apply_bitmaps(documents, keep_bitmaps(documents, min_documents, keep_first))
     return with_text(kept, F.when(F.isnotnull("row.text"), F.col("kept_text")))

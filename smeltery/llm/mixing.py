@@ -3,8 +3,8 @@
 1. A source's documents are laid end to end and cut into blocks of equally many tokens.
 2. Each output shard draws how many of its slots go to each source. The draws are multinomial, given
    every source's total, so the shards vary at random while the whole mix meets its targets.
-3. A source's slots, in shard order, walk through a pseudorandom permutation of its blocks, and a new
-   one in each further pass. No block comes twice before all have come once.
+3. A source's slots, in shard order, walk through a pseudorandom permutation of its blocks, and a
+   new one in each further pass. No block comes twice before all have come once.
 4. The slots are joined to the blocks by source and index.
 
 A token is a word. Blocks name spans of documents, so the text is not moved until it is asked for.
@@ -72,9 +72,9 @@ def plan_mix(
     source gives its target rounded to a whole token, so its last block of a pass may be short. The
     same rows and seed give the same mix, however they are partitioned.
 
-    Null is a source like any other. One that ``weights`` lacks weighs nothing, and the weights of one
-    that it repeats add up. A null or blank text has no tokens. Every row is a document of its own,
-    whatever its id, and other columns are ignored.
+    Null is a source like any other. One that ``weights`` lacks weighs nothing, and the weights of
+    one that it repeats add up. A null or blank text has no tokens. Every row is a document of its
+    own, whatever its id, and other columns are ignored.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = materialize(
@@ -145,8 +145,8 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
 def permuted(index: Column, size: Column, *key: Column) -> Column:
     """Where the permutation named by ``key`` sends an ``index`` below ``size``.
 
-    This is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012), which fits any size. Each round
-    pairs the indices up around a pivot, and a hash decides for each pair whether it swaps.
+    This is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012), which fits any size. Each
+    round pairs the indices up around a pivot, and a hash decides for each pair whether it swaps.
     """
 
     def swap_or_not(at: Column, step: Column) -> Column:

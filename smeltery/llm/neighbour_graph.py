@@ -5,8 +5,8 @@ nodes that list it. The circles are joined to their members' vectors, the member
 compared with each other, and each node keeps the best of what it had and was offered. Neighbours of
 neighbours are usually near, so the graph converges in few rounds.
 
-Nodes are dealt into blocks of bounded size, and a vector is sent once to each block that needs it. A
-circle is bounded however many nodes list its centre, and equal vectors are a single node.
+Nodes are dealt into blocks of bounded size, and a vector is sent once to each block that needs it.
+A circle is bounded however many nodes list its centre, and equal vectors are a single node.
 """
 
 import math
@@ -41,8 +41,8 @@ class NeighbourGraph:
     """An index of embeddings by inner product.
 
     Attributes:
-        nodes: each distinct ``vector`` with its ``digest``, its ``links`` in both directions, and its
-            ``node`` number, which counts from 0 in the order of the vectors' lowest ids.
+        nodes: each distinct ``vector`` with its ``digest``, its ``links`` in both directions, and
+            its ``node`` number, which counts from 0 in the order of the vectors' lowest ids.
         members: the ``vec_id`` and ``digest`` of every indexed row.
         blocks: a node's block is its number modulo this.
     """
@@ -76,7 +76,9 @@ def build_graph(
     draws = F.sequence(F.lit(1), F.lit(degree))
     lists = nodes.select(
         "node",
-        F.transform(draws, lambda draw: hashed_into(max(size, 1), "node", draw)).alias("neighbours"),
+        F.transform(
+            draws, lambda draw: hashed_into(max(size, 1), "node", draw)
+        ).alias("neighbours"),
         F.array_repeat(F.lit(-math.inf), degree).alias("scores"),
         F.array_repeat(F.lit(True), degree).alias("fresh"),
     )
@@ -109,7 +111,7 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def store_step(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Store one step of an iteration and release its shuffle files, so that these do not pile up."""
+    """Store one step of an iteration and release its shuffle files, which would pile up."""
     with _setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return materialize_measured(rows, rows_stored=F.count("*"), **measures)
 
@@ -122,7 +124,9 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix
 
 
-def best_per_key(keys: np.ndarray, others: np.ndarray, scores: np.ndarray, limit: int) -> np.ndarray:
+def best_per_key(
+    keys: np.ndarray, others: np.ndarray, scores: np.ndarray, limit: int
+) -> np.ndarray:
     """The positions of each small key's ``limit`` best others, by key, falling score and other.
 
     Of a pair that is listed several times, the first listing counts.
@@ -196,7 +200,7 @@ class _Descent:
         )
 
     def _compare(self, members: pa.Table) -> pa.Table:
-        """Offer each member the best others of its circles, unless both were there last round too."""
+        """Offer each member the best others of its circles, unless the two have met before."""
         members = members.sort_by("node")
         nodes, floors = members["node"].to_numpy(), members["floor"].to_numpy()
         vectors = as_matrix(members["vector"])
@@ -209,7 +213,9 @@ class _Descent:
 
         offers = []
         for first in range(0, len(seats), _CIRCLES_AT_ONCE):
-            rows, taken, new = (part[first : first + _CIRCLES_AT_ONCE] for part in (seats, seated, fresh))
+            rows, taken, new = (
+                part[first : first + _CIRCLES_AT_ONCE] for part in (seats, seated, fresh)
+            )
             unseen = (new[:, :, None] & taken[:, None]) | (taken[:, :, None] & new[:, None])
             unseen &= ~np.eye(2 * self.degree, dtype=bool)
             scores = np.where(unseen, vectors[rows] @ vectors[rows].mT, -np.inf)
@@ -242,7 +248,9 @@ class _Descent:
         )
 
     def _best(self, pairs: np.ndarray, limit: int) -> np.ndarray:
-        return pairs[best_per_key(pairs["node"] // self.blocks, pairs["other"], pairs["score"], limit)]
+        return pairs[
+            best_per_key(pairs["node"] // self.blocks, pairs["other"], pairs["score"], limit)
+        ]
 
     def _parcels(self, pairs: np.ndarray) -> pa.Table:
         """The pairs in one packed row for each block of their nodes."""

@@ -1,17 +1,19 @@
 """Sharding a corpus by content, so that all copies of a window meet in one small text index.
 
 Searching every document in every shard's index would take quadratic time. Instead each window is
-represented by its *anchor*, the stretch inside it that hashes lowest (winnowing: Schleimer, Wilkerson
-and Aiken, 2003). Equal windows have equal anchors, and neighbouring windows mostly share theirs.
+represented by its *anchor*, the stretch inside it that hashes lowest (winnowing: Schleimer,
+Wilkerson and Aiken, 2003). Equal windows have equal anchors, and neighbouring windows mostly share
+theirs.
 
 1. Documents are dealt into batches of a few megabytes, which report the hashes of their anchors.
-2. Each anchor that occurs more than once gets a *route*. Other windows cannot repeat, and stay home.
+2. Each anchor that occurs more than once gets a *route*. Other windows cannot repeat, and stay
+   home.
 3. A batch cuts out its *passages*, the runs of windows with one route, and sends each to its shard.
 4. A shard indexes the text that it has received, and the index tells which windows repeat.
 5. The findings return to the batches, which remove what the repeated windows cover.
 
-Hashes only decide where text goes, so a collision costs work but never changes the result. The three
-passes over the batches read one shuffle of the documents.
+Hashes only decide where text goes, so a collision costs work but never changes the result. The
+three passes over the batches read one shuffle of the documents.
 """
 
 from collections.abc import Callable, Iterable
@@ -41,9 +43,9 @@ from smeltery.llm.arrays import (
 )
 from smeltery.llm.corpus import group_count, hashed_into, utf8
 
-# An anchor with up to RARE occurrences is routed by the set of batches that hold it. The anchors of a
-# copied text share that set, so the text travels in one piece. A commoner anchor is routed by its own
-# hash, and beyond CROWDED each of its windows is, so that no phrase can overload a shard.
+# An anchor with up to RARE occurrences is routed by the set of batches that hold it. The anchors of
+# a copied text share that set, so the text travels in one piece. A commoner anchor is routed by its
+# own hash, and beyond CROWDED each of its windows is, so that no phrase can overload a shard.
 RARE = 16
 CROWDED = 20_000
 
@@ -53,7 +55,8 @@ INDEX_UNITS = 2**19
 _NOWHERE, _BY_WINDOW = 0, 1
 _HASHED_AT_ONCE = 2**15
 
-# A row without text says that a batch's windows from `start` on are judged like those from `like` on.
+# A row without text says that a batch's windows from `start` on are judged like those from `like`
+# on.
 _PASSAGES = pa.schema(
     {
         "route": pa.int64(),
@@ -125,8 +128,8 @@ class WindowSearch:
     """A search for repeated windows of ``window`` units, with anchors of ``anchor`` units.
 
     ``find`` indexes a shard's passages. Given them, their document ids and the window's length, it
-    tells for each unit whether a window to be removed starts there. Its verdict on equal windows may
-    depend only on whether they lie in the lowest document that has one.
+    tells for each unit whether a window to be removed starts there. Its verdict on equal windows
+    may depend only on whether they lie in the lowest document that has one.
     """
 
     units: type[Texts]
@@ -221,7 +224,9 @@ class WindowSearch:
         routed = route_of_unit[starts] != _NOWHERE
         starts, windows = starts[routed], windows[routed]
 
-        doc_ids = ids.fill_null(2**63 - 1).to_numpy()[texts.bounds.searchsorted(starts, "right") - 1]
+        doc_ids = ids.fill_null(2**63 - 1).to_numpy()[
+            texts.bounds.searchsorted(starts, "right") - 1
+        ]
         begins = texts.byte_offsets(starts)
         ends = texts.byte_offsets(starts + windows + self.window - 1)
 
@@ -262,7 +267,9 @@ class WindowSearch:
         firsts, counts = runs(passages["route"].to_numpy())
         sizes = np.add.reduceat(passages["windows"].to_numpy() + self.window - 1, firsts)
         for routes in slices_of_size(sizes, INDEX_UNITS):
-            findings.append(self._search(passages.slice(firsts[routes.start], counts[routes].sum())))
+            findings.append(
+                self._search(passages.slice(firsts[routes.start], counts[routes].sum()))
+            )
         return pa.concat_tables(findings)
 
     def _search(self, passages: pa.Table) -> pa.Table:
@@ -286,7 +293,9 @@ class WindowSearch:
 
     def _remove(self, batch: pa.Table, findings: pa.Table) -> pa.Table:
         ids, texts = self._read(batch)
-        found, notes = (findings.filter(test(findings["like"])) for test in (pc.is_null, pc.is_valid))
+        found, notes = (
+            findings.filter(test(findings["like"])) for test in (pc.is_null, pc.is_valid)
+        )
         firsts = found["start"].to_numpy()
         repeated = span_flags(firsts, firsts + found["windows"].to_numpy(), texts.bounds[-1])
         copies, like, windows = (notes[name].to_numpy() for name in ("start", "like", "windows"))
@@ -342,7 +351,8 @@ def _route_chooser(rare: int, crowded: int) -> Callable[[pa.Table], pa.Table]:
 def _stand_ins(passages: Iterable[bytes], doc_ids: np.ndarray) -> np.ndarray:
     """For passages whose copies come in document order, the copy whose verdict each one takes.
 
-    Two copies are enough to index: the first speaks for its own document, and the last for all others.
+    Two copies are enough to index: the first speaks for its own document, and the last for all
+    others.
     """
     own = np.arange(len(doc_ids))
     first = np.fromiter(map({}.setdefault, passages, count()), np.int64, len(own))
@@ -376,7 +386,9 @@ def _as_route(hashes: np.ndarray) -> np.ndarray:
 
 def _sliding_hashes(values: np.ndarray, width: int) -> np.ndarray:
     factors = iter(scramble(np.arange(1, 65)) | np.uint64(1))
-    mixed = _sliding(values.astype(np.uint64), width, lambda one, other: one * next(factors) + other)
+    mixed = _sliding(
+        values.astype(np.uint64), width, lambda one, other: one * next(factors) + other
+    )
     return scramble(mixed)
 
 

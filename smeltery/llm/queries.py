@@ -1,7 +1,7 @@
 """Each corpus operator as a function of a dataset folder, with the settings used in production.
 
-Where an operator returns text, its query returns the text's SHA-256 instead, which is small enough to
-keep for every run and to compare between runs.
+Where an operator returns text, its query returns the text's SHA-256 instead, which is small enough
+to keep for every run and to compare between runs.
 """
 
 import os
@@ -41,7 +41,7 @@ def standard_mix(documents: DataFrame) -> Mix:
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of tokens, and digests of its ids and of the text decoded from them."""
+    """Each document's number of tokens, and digests of its ids and of their decoded text."""
     encoded = encode_documents(_documents(spark, data_dir), tokenizer_path(), with_decoded=True)
     return encoded.select(
         "doc_id",
@@ -135,4 +135,6 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _covered(spans: str) -> Column:
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return F.aggregate(
+        spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]
+    )

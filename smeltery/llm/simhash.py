@@ -45,8 +45,9 @@ ENTRIES_PER_GROUP = 200_000
 def fingerprint_column(shingle_words: int = 4) -> Column:
     """The SimHash of ``text`` as a signed long.
 
-    A bit is set if it is set in over half the XXH64 hashes of the text's shingles, repeats included,
-    with A to Z in lower case. A shorter text is one shingle, and a text without words has zero.
+    A bit is set if it is set in over half the XXH64 hashes of the text's shingles, repeats
+    included, with A to Z in lower case. A shorter text is one shingle, and a text without words has
+    zero.
     """
 
     def fingerprint(text: bytes) -> int:
@@ -127,7 +128,7 @@ class Ring:
         return masks
 
     def near(self, differences: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The positions of the candidates that pass every chain from their start, then the whole."""
+        """The positions of the candidates that pass every chain, and then the full check."""
         alive = np.arange(len(differences))
         for chain, budget in zip(self._chains[1:-1], self._budgets[1:-1]):
             alive = alive[np.bitwise_count(differences[alive] & chain[starts[alive]]) <= budget]
@@ -136,7 +137,7 @@ class Ring:
     def _agreeing_bits(
         self, start: int, length: int, agreed: list[int], free: list[int], step: int = 0
     ) -> Iterator[list[int]]:
-        """If n bits of a chain may differ, one of n + 1 parts of its free bits has no difference."""
+        """If n bits of a chain may differ, one of n + 1 parts of its free bits does not."""
         if step == length:
             yield agreed
             return

@@ -36,7 +36,8 @@ WITH split AS (
     FROM runs
 ), judged AS (
     SELECT *,
-           bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY position ROWS 34 PRECEDING) AS removed
+           bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY position ROWS 34 PRECEDING)
+               AS removed
     FROM starts
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
@@ -60,7 +61,8 @@ WITH split AS (
            length(string) = 100 AND min(doc_id) OVER (PARTITION BY string) < doc_id AS seen
     FROM strings
 ), judged AS (
-    SELECT *, bool_or(seen) OVER (PARTITION BY doc_id ORDER BY position ROWS 49 PRECEDING) AS removed
+    SELECT *,
+           bool_or(seen) OVER (PARTITION BY doc_id ORDER BY position ROWS 49 PRECEDING) AS removed
     FROM starts
 ), spans AS (
     SELECT *, removed > lag(removed, 1, false) OVER (PARTITION BY doc_id ORDER BY position) AS opens

@@ -1,8 +1,8 @@
-"""Removing every long run of words that the corpus holds more than once, with an FM-index per shard.
+"""Removing every long run of words that the corpus repeats, with an FM-index per shard.
 
-Each shard indexes the passages that :mod:`smeltery.llm.passages` has sent it and streams them through
-that index. A passage always matches itself, so its matching statistics ask for two occurrences. Where
-they reach the threshold, a repeated interval starts.
+Each shard indexes the passages that :mod:`smeltery.llm.passages` has sent it and streams them
+through that index. A passage always matches itself, so its matching statistics ask for two
+occurrences. Where they reach the threshold, a repeated interval starts.
 """
 
 import numpy as np
@@ -20,12 +20,12 @@ _PIECE_WINDOWS = 96
 def remove_repeated_words(
     documents: DataFrame, min_words: int = 35, batch_bytes: int = 8 * 2**20
 ) -> DataFrame:
-    """Remove every word in a run of ``min_words`` that also starts anywhere else, even in its own text.
+    """Remove every word in a run of ``min_words`` that also starts elsewhere in any text.
 
-    Returns each row's ``doc_id``, its ``size`` in words, the maximal removed ``spans`` of words and the
-    ``kept`` words, joined by one space. No copy is spared. Runs are judged on the input, and never reach
-    across documents. A null or blank text has no words. Every row is a document whatever its id, so
-    repeated rows repeat each other. Other columns are ignored.
+    Returns each row's ``doc_id``, its ``size`` in words, the maximal removed ``spans`` of words and
+    the ``kept`` words, joined by one space. No copy is spared. Runs are judged on the input, and
+    never reach across documents. A null or blank text has no words. Every row is a document
+    whatever its id, so repeated rows repeat each other. Other columns are ignored.
     """
     search = WindowSearch(Words, min_words, max(1, min_words // 2), _repeated_windows)
     cleaned = search.remove_from(documents, batch_bytes)

@@ -2,8 +2,9 @@
 
 The array is built by two-stage sorting (Itoh and Tanaka, 1999). Only the suffixes that are smaller
 than their successors, about half, are sorted by comparison; a scan of the buckets induces the order
-of the rest. Suffixes that begin with the same window then stand side by side, and the common prefixes
-of neighbours mark those groups. :mod:`smeltery.llm.passages` brings all copies to one shard.
+of the rest. Suffixes that begin with the same window then stand side by side, and the common
+prefixes of neighbours mark those groups. :mod:`smeltery.llm.passages` brings all copies to one
+shard.
 """
 
 import numpy as np
@@ -20,10 +21,10 @@ def remove_earlier_strings(
 ) -> DataFrame:
     """Remove every byte in a string of ``min_bytes`` that a document with a lower id also has.
 
-    Returns each row's ``doc_id``, its ``size`` in bytes of UTF-8, the maximal removed ``spans`` and the
-    ``kept`` bytes, whose cuts may fall inside a character. Strings are judged on the input, and never
-    reach across documents. A null text is an empty one. Rows that share an id take nothing from each
-    other, and a null id counts as the highest. Other columns are ignored.
+    Returns each row's ``doc_id``, its ``size`` in bytes of UTF-8, the maximal removed ``spans`` and
+    the ``kept`` bytes, whose cuts may fall inside a character. Strings are judged on the input, and
+    never reach across documents. A null text is an empty one. Rows that share an id take nothing
+    from each other, and a null id counts as the highest. Other columns are ignored.
     """
     search = WindowSearch(Bytes, min_bytes, max(1, min_bytes * 2 // 3), _seen_in_lower_document)
     return search.remove_from(documents, batch_bytes)
@@ -58,7 +59,8 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     enqueue(ends[-1:][~rises[-1:]])
     buckets = [np.empty(0, np.int64)]
     for byte in np.flatnonzero(np.diff(direct_bounds) + np.diff(queue_bounds)):
-        # Of the suffixes that start with this byte and then fall, those with a shorter run come first.
+        # Of the suffixes that start with this byte and then fall, those with a shorter run come
+        # first.
         run_ends = queues[queue_bounds[byte] : queue_bounds[byte + 1]]
         longer = run_ends[run_length[run_ends] > 1]
         back = ranges(1, run_length[longer] - 1)

@@ -1,7 +1,7 @@
 """Writing web pages to WARC archives, and reading archives record by record.
 
-Both directions go through Spark's own file sources. They therefore work on any file system that Spark
-can reach, and a task that is lost or run twice leaves no partial or doubled archive.
+Both directions go through Spark's own file sources. They therefore work on any file system that
+Spark can reach, and a task that is lost or run twice leaves no partial or doubled archive.
 """
 
 import hashlib
@@ -44,7 +44,9 @@ RECORDS = pa.schema(
 )
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _EMPTY_MEMBER = bytes.fromhex("1f8b08000000000000ff03000000000000000000")
 _BATCH_BYTES = 2**22
 
@@ -59,13 +61,14 @@ def write_archives(
 ) -> None:
     """Write a record for each ``page_id``, ``url`` and ``html`` into archives in a new folder.
 
-    Of equal payloads of at least ``min_revisit_bytes``, that with the highest id is stored as a response,
-    and the others as revisits that refer to it. A null page is empty, a null address is ``about:blank``,
-    and spaces and control characters in one are percent-encoded. Every row gives a record: rows that
-    repeat a response's id are responses too, and a null id is below all others. Other columns are ignored.
+    Of equal payloads of at least ``min_revisit_bytes``, that with the highest id is stored as a
+    response, and the others as revisits that refer to it. A null page is empty, a null address is
+    ``about:blank``, and spaces and control characters in one are percent-encoded. Every row gives a
+    record: rows that repeat a response's id are responses too, and a null id is below all others.
+    Other columns are ignored.
 
-    The files are gzipped WARC, though Spark names them like its text files. ``fetched_at`` is taken as
-    UTC unless it has a time zone.
+    The files are gzipped WARC, though Spark names them like its text files. ``fetched_at`` is taken
+    as UTC unless it has a time zone.
     """
     payloads = pages.select(F.col("page_id").cast("long"), "url", utf8("html").alias("payload"))
     content = F.when(F.length("payload") >= min_revisit_bytes, F.sha2("payload", 256))
@@ -91,9 +94,9 @@ def write_archives(
 def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """The :data:`RECORDS` of all gzipped archives at ``path``, with their digests verified.
 
-    Archives are read in parallel. A task holds an archive's compressed bytes, of which Spark allows up to
-    2 GB, and inflates one record at a time. A revisit has the length and digest of the payload that it
-    stands for. An empty archive or folder has no records.
+    Archives are read in parallel. A task holds an archive's compressed bytes, of which Spark allows
+    up to 2 GB, and inflates one record at a time. A revisit has the length and digest of the
+    payload that it stands for. An empty archive or folder has no records.
 
     Args:
         strict: fail on a damaged record, instead of returning its ``fault`` and reading on.
@@ -123,7 +126,12 @@ def page_id_of(record_id: str) -> Column:
 
 
 def _page_record(
-    date: str, level: int, page_id: int | None, url: str | None, payload: bytes, response_id: int | None
+    date: str,
+    level: int,
+    page_id: int | None,
+    url: str | None,
+    payload: bytes,
+    response_id: int | None,
 ) -> bytes:
     digest = labelled_sha1(hashlib.sha1(payload).digest())
     revisits = response_id not in (None, page_id)
@@ -144,7 +152,8 @@ def _page_record(
 def _without_last_zero(member: bytes) -> bytes:
     """Spark's text sink ends each row with a separator, which stands in for a member's last byte.
 
-    That is the top byte of the record's length. From 16 MiB on it is not zero, and an empty member follows.
+    That is the top byte of the record's length. From 16 MiB on it is not zero, and an empty member
+    follows.
     """
     return (member + _EMPTY_MEMBER if member[-1] else member)[:-1]
 

@@ -19,7 +19,7 @@ class DamagedRecord(ValueError):
 
 @dataclass(frozen=True)
 class Record:
-    """The member at ``offset``. Header names are in lower case. A damaged one has only a ``fault``."""
+    """The member at ``offset``. Header names are in lower case. If damaged, it has a ``fault``."""
 
     offset: int
     headers: dict[str, str] = field(default_factory=dict)
@@ -46,12 +46,14 @@ def parse_digest(labelled: str) -> tuple[str, bytes]:
 
 
 def write_record(headers: Mapping[str, str | None], block: bytes, level: int) -> bytes:
-    """One gzip member, with the block's length and digest added to the headers that have a value."""
+    """One gzip member, with the headers that have a value and the block's length and digest."""
     framing = {
         "WARC-Block-Digest": labelled_sha1(hashlib.sha1(block).digest()),
         "Content-Length": len(block),
     }
-    lines = (f"{name}: {value}" for name, value in {**headers, **framing}.items() if value is not None)
+    lines = (
+        f"{name}: {value}" for name, value in {**headers, **framing}.items() if value is not None
+    )
     head = "\r\n".join(["WARC/1.1", *lines]).encode()
     return gzip.compress(b"".join([head, _BLANK_LINE, block, _BLANK_LINE]), level, mtime=0)
 

@@ -23,8 +23,8 @@ _END_OF_LATIN = "ɐ"
 def word_splitter(description: dict) -> Callable[[str], list[str]]:
     """The normalizer and pre-tokenizer of a parsed ``tokenizer.json``, as one function.
 
-    Beyond Latin, their outcome depends on the Unicode tables of the library that defines the file, so
-    such text is split by that library. It is ten times slower, and is given no vocabulary.
+    Beyond Latin, their outcome depends on the Unicode tables of the library that defines the file,
+    so such text is split by that library. It is ten times slower, and is given no vocabulary.
     """
     normalizers = list(map(_normalizer, _steps(description["normalizer"], "normalizers")))
     pattern = _word_pattern(_steps(description["pre_tokenizer"], "pretokenizers"))

@@ -41,13 +41,17 @@ def prose(seed: int, words: int) -> str:
     """Invented words that no other seed repeats in the same order."""
     chance = random.Random(seed)
     syllables = "ba de ki lo mu na pé ri so tu ve zo".split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words)
+    )
 
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """Rows of an id, a text and perhaps a source, as a documents table with clashing columns."""
     padded = ((*row, "web")[:3] for row in rows)
-    full = [(number, text, "xx", source, text and len(text) or 0) for number, text, source in padded]
+    full = [
+        (number, text, "xx", source, text and len(text) or 0) for number, text, source in padded
+    ]
     return with_clashing_columns(frame(spark, full, DOCUMENTS))
 
 

@@ -126,4 +126,6 @@ def test_the_query_finds_every_notice_of_a_dataset_and_nothing_else(spark, mediu
         for row in dataset_rows(medium, "documents")
     }
     assert any(wanted.values())
-    assert dict(rows_of(queries.document_licenses(spark, medium).select("doc_id", "licenses"))) == wanted
+    assert dict(
+        rows_of(queries.document_licenses(spark, medium).select("doc_id", "licenses"))
+    ) == wanted

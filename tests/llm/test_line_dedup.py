@@ -56,7 +56,9 @@ def test_lines_of_every_frequency_over_many_ranges_and_batches(
         table = documents(spark, rows)
         kept = line_dedup.drop_shared_lines(table, min_documents, keep_first).toArrow()
     assert kept.column_names == table.columns
-    assert bag(kept.select(["doc_id", "text"])) == bag(by_brute_force(rows, min_documents, keep_first))
+    assert bag(kept.select(["doc_id", "text"])) == bag(
+        by_brute_force(rows, min_documents, keep_first)
+    )
     lengths = [None if text is None else len(text) for text in kept["text"].to_pylist()]
     assert kept["n_chars"].to_pylist() == lengths
 

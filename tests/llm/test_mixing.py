@@ -19,8 +19,12 @@ def targets_of(sizes: dict) -> dict:
     while True:
         left = 1.5 * sum(sizes.values()) - sum(targets.values())
         sharing = {source: weights[source] for source in sizes if source not in targets}
-        shares = {source: left * weight / sum(sharing.values()) for source, weight in sharing.items()}
-        above = {source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]}
+        shares = {
+            source: left * weight / sum(sharing.values()) for source, weight in sharing.items()
+        }
+        above = {
+            source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]
+        }
         if not above:
             return targets | shares
         targets |= above
@@ -81,7 +85,9 @@ def test_blocks_and_shards_are_full_and_nothing_repeats_early(spark, mix, rows):
     blocks = sorted(rows_of(mixing.mixed_blocks(documents(spark, rows), mix)))
     *full_shards, _ = Counter(shard for shard, *_ in blocks).values()
     assert set(full_shards) == {SHARD}
-    assert len(set(Counter(shard for shard, _, source, _ in blocks if source == "hot").values())) > 2
+    assert len(
+        set(Counter(shard for shard, _, source, _ in blocks if source == "hot").values())
+    ) > 2
 
     streams = defaultdict(list)
     for _, _, source, tokens in blocks:
@@ -100,7 +106,9 @@ def test_blocks_and_shards_are_full_and_nothing_repeats_early(spark, mix, rows):
 
 
 def test_permutations_of_any_size_are_one_to_one_and_differ_by_key(spark):
-    indices = frame(spark, [(size, at) for size in (1, 2, 7, 500) for at in range(size)], "n long, i long")
+    indices = frame(
+        spark, [(size, at) for size in (1, 2, 7, 500) for at in range(size)], "n long, i long"
+    )
     shuffles = (mixing.permuted(F.col("i"), F.col("n"), F.lit(key)) for key in "ab")
     found = rows_of(indices.select("n", "i", *shuffles))
     assert bag((n, a) for n, _, a, _ in found) == bag((n, i) for n, i, _, _ in found)

@@ -18,7 +18,9 @@ def embeddings(spark, rows):
 
 
 def by_brute_force(vectors: dict, query_ids, k: int) -> dict:
-    ids, matrix = np.array(list(vectors)), np.array(list(vectors.values()), np.float32).astype(float)
+    ids, matrix = np.array(list(vectors)), np.array(
+        list(vectors.values()), np.float32
+    ).astype(float)
     best = {}
     for query in query_ids:
         scores = (matrix * matrix[ids == query]).sum(axis=1)

@@ -9,7 +9,14 @@ import corpus_pipeline
 from smeltery.llm.corpus import DOCUMENT_COLUMNS
 from smeltery.llm.queries import tokenizer_path
 from smeltery.sources.scratch import materialize
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns, words_of
+from tests.llm.support import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    documents,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import arrow_table, bag, rows_of
 
 FOOTER = "Subscribe to our newsletter"
@@ -39,11 +46,15 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, labelled):
         docs = with_clashing_columns(outputs[-1])
     assert all(output.columns == DOCUMENT_COLUMNS for output in outputs[:-1])
 
-    filtered, lined, unique, mixed = (rows_of(rows.select("doc_id", "text")) for rows in outputs[:-1])
+    filtered, lined, unique, mixed = (
+        rows_of(rows.select("doc_id", "text")) for rows in outputs[:-1]
+    )
     assert bag(filtered) == bag(row[:2] for row in rows[:good])
     assert bag(lined) == bag((n, text.removesuffix(f"\n{FOOTER}")) for n, text in filtered)
     assert bag(unique) == bag(CLEAN.items())
-    taken = [sum(len(words_of(text)) for n, text in mixed if n % 3 == source) for source in range(3)]
+    taken = [
+        sum(len(words_of(text)) for n, text in mixed if n % 3 == source) for source in range(3)
+    ]
     assert taken == [8000, 3333, 6667]
     library = Tokenizer.from_file(tokenizer_path())
     wanted = [(n, library.encode(text, add_special_tokens=False).ids) for n, text in mixed]

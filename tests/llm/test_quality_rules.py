@@ -1,4 +1,4 @@
-"""Statistics match their definitions, and learned rules hold on documents that they have not seen."""
+"""Statistics match their definitions, and learned rules hold on unseen documents."""
 
 from collections import Counter
 
@@ -39,7 +39,9 @@ def test_the_query_counts_what_brute_force_does(spark, small):
 
 def test_odd_texts_and_the_edges_of_the_fixed_rules(spark):
     twice = "a b c d e x a b c d e "
-    texts = [*ODD_TEXTS, "a " * 5, "a " * 6, "x\nx\n x\n \n \nx\r\nx", "#<|>*$%&!", prose(1, 60_000)]
+    texts = [
+        *ODD_TEXTS, "a " * 5, "a " * 6, "x\nx\n x\n \n \nx\r\nx", "#<|>*$%&!", prose(1, 60_000)
+    ]
     texts += [prose(2, 9), prose(2, 10), prose(2, 10), twice + prose(3, 38), twice + prose(3, 39)]
     table = documents(spark, [(None, text) for text in texts])
     judged = quality_rules.judge_documents(table, []).select("row.text", *BASE)
@@ -51,7 +53,9 @@ def test_odd_texts_and_the_edges_of_the_fixed_rules(spark):
 def test_rules_learned_on_half_the_labels_judge_the_other_half(spark, medium):
     texts, labels = (read_corpus_table(spark, medium, name) for name in ("documents", "labels"))
     rules = quality_rules.learn_quality_rules(texts, labels.where("doc_id % 2 = 0"))
-    judged = quality_rules.judge_documents(texts.join(labels.where("doc_id % 2 = 1"), "doc_id"), rules)
+    judged = quality_rules.judge_documents(
+        texts.join(labels.where("doc_id % 2 = 1"), "doc_id"), rules
+    )
     outcomes = bag(judged.where("NOT base_failed").select("row.quality", "kept"))
     assert outcomes[0, False] >= 9 * max(1, outcomes[0, True])
     assert outcomes[1, True] >= 99 * max(1, outcomes[1, False])

@@ -20,7 +20,9 @@ def windows_of(units, size):
 def removing(doc_id, units, size, is_repeated):
     starts = [at for at, window in enumerate(windows_of(units, size)) if is_repeated(window)]
     covered = {at + n for at in starts for n in range(size)}
-    stretches = (list(run) for gone, run in groupby(range(len(units)), covered.__contains__) if gone)
+    stretches = (
+        list(run) for gone, run in groupby(range(len(units)), covered.__contains__) if gone
+    )
     spans = tuple((run[0], run[-1] + 1) for run in stretches)
     return doc_id, len(units), spans, [unit for at, unit in enumerate(units) if at not in covered]
 
@@ -58,7 +60,10 @@ def rows() -> list[tuple]:
         start = chance.randrange(380)
         return " ".join(original[start : start + chance.choice([5, 9, 34, 35, 36, 80])])
 
-    texts = [f"{prose(100 + n, 20)} {footer if n % 3 == 0 else excerpt()}\n{prose(n, 3)}" for n in range(150)]
+    texts = [
+        f"{prose(100 + n, 20)} {footer if n % 3 == 0 else excerpt()}\n{prose(n, 3)}"
+        for n in range(150)
+    ]
     texts += [prose(3, 300)] * 12 + [prose(4, 300).replace(" ", "\t\n", n) for n in (0, 150)]
     texts += [prose(5, 34)] * 2 + [prose(6, 35)] * 2 + ["é" * 24 + "x"] * 2 + ["ü" * 25] * 2
     texts += ["w " * 35, "v " * 36, "ab " * 400, "ab " * 90, "x y z " * 70, "a" * 900, "a" * 51]
@@ -90,8 +95,12 @@ def test_earlier_strings(spark, rows, tiers):
 
 def test_the_shortest_windows(spark, rows):
     some = [row for row in rows if len(row[1] or "") < 400][:40]
-    assert outcome(remove_repeated_words(documents(spark, some), 2)) == words_by_brute_force(some, 2)
-    assert outcome(remove_earlier_strings(documents(spark, some), 3)) == bytes_by_brute_force(some, 3)
+    assert outcome(
+        remove_repeated_words(documents(spark, some), 2)
+    ) == words_by_brute_force(some, 2)
+    assert outcome(
+        remove_earlier_strings(documents(spark, some), 3)
+    ) == bytes_by_brute_force(some, 3)
 
 
 @pytest.mark.parametrize("few", [[], [(1, None)], [(1, prose(1, 99)), (2, "")]])

@@ -57,7 +57,9 @@ def test_fingerprints_of_odd_texts(spark):
 @pytest.mark.parametrize("corpus_size", [10, 10**7, 10**10])
 def test_no_near_pair_escapes_the_buckets_and_the_chains(max_distance, corpus_size):
     ring, chance = simhash.Ring(max_distance), random.Random(3)
-    flips = [chance.sample(range(64), max_distance + beyond) for beyond in (0, 1) for _ in range(2000)]
+    flips = [
+        chance.sample(range(64), max_distance + beyond) for beyond in (0, 1) for _ in range(2000)
+    ]
     differences = np.array([sum(1 << bit for bit in bits) for bits in flips], np.uint64)
     found = set()
     for start, mask in ring.bucket_masks(corpus_size):

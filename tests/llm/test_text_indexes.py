@@ -28,7 +28,9 @@ def test_suffixes_are_sorted_and_their_common_prefixes_right(runs, copies, depth
 
 def test_a_wavelet_tree_counts_symbols_in_about_their_entropy():
     chance = np.random.default_rng(7)
-    _, sequence, counts = np.unique(chance.zipf(1.5, 20_000), return_inverse=True, return_counts=True)
+    _, sequence, counts = np.unique(
+        chance.zipf(1.5, 20_000), return_inverse=True, return_counts=True
+    )
     tree = WaveletTree(sequence)
     symbols, ends = chance.choice(sequence, 500), np.append(chance.integers(0, 20_000, 499), 20_000)
     wanted = [(sequence[:end] == symbol).sum() for symbol, end in zip(symbols, ends)]

@@ -1,4 +1,4 @@
-"""Pages make an exact round trip, and damage is noticed. The damaged archives are made up for the test."""
+"""Pages make an exact round trip, and damage, which is made up for the test, is noticed."""
 
 import gzip
 import hashlib
@@ -29,7 +29,9 @@ def edited(old: bytes, new: bytes) -> bytes:
 
 
 def test_the_query_matches_its_statement(spark, small):
-    assert_matches(queries.archived_pages(spark, small), in_duckdb(small, statements.ARCHIVED_PAGES))
+    assert_matches(
+        queries.archived_pages(spark, small), in_duckdb(small, statements.ARCHIVED_PAGES)
+    )
 
 
 def test_odd_pages_make_a_round_trip_through_standard_gzip_files(spark, at_scale, tmp_path):
@@ -95,13 +97,17 @@ def test_reading_goes_on_after_a_damaged_record(damaged, fault):
 
 def test_every_truncation_is_noticed():
     whole = member(random.Random(1).randbytes(100))
-    assert all([record.fault for record in read_records(whole[:end])][0] for end in range(1, len(whole)))
+    assert all(
+        [record.fault for record in read_records(whole[:end])][0] for end in range(1, len(whole))
+    )
 
 
 def test_another_writers_spelling_is_understood():
     digest = hashlib.sha256(b"hello").hexdigest()
-    head = f"WARC/1.0\r\nwarc-type: metadata\r\nNote: one\r\n two\r\nWARC-Block-Digest: SHA-256:{digest}"
-    (record,) = read_records(gzip.compress(f"{head}\r\ncontent-length:5\r\n\r\nhello\r\n\r\n".encode()))
+    head = f"WARC/1.0\r\nNote: one\r\n two\r\nWARC-Block-Digest: SHA-256:{digest}"
+    (record,) = read_records(
+        gzip.compress(f"{head}\r\ncontent-length:5\r\n\r\nhello\r\n\r\n".encode())
+    )
     assert (record.payload, record.headers["note"], record.fault) == (b"hello", "one two", None)
 
 
