@@ -1,8 +1,10 @@
 """Forecasting each category's monthly demand in units.
 
-The forecast blends simple guesses, with weights that one regression learns from how well each
-guess would have done in earlier months, over all categories together. Small categories thereby
-borrow the season and the growth of the whole business.
+The forecast blends simple guesses, with weights that one regression learns from how well each guess
+would have done in earlier months, over all categories together. Small categories thereby borrow the
+season and the growth of the whole business. The weights are drawn toward a blend that stays close
+to the same month of last year, so a short history corrects that blend a little and a long one
+freely.
 
 Months are counted from that of the cutoff, so the negative ones are the past.
 """
@@ -14,42 +16,36 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from smeltery.functions.amounts import default_if_null, total
+from smeltery.functions.amounts import default_if_null, total, weighted_total
 from smeltery.functions.dates import month_number
 from smeltery.functions.text import fold_key
-from smeltery.operators.columns import filter_computed, union_all
+from smeltery.operators.columns import filter_computed, report_rows, union_all
 from smeltery.plans.gold import Star
-from smeltery.sources.scratch import materialize, materialize_counted, materialize_measured
+from smeltery.schemas import DOUBLE, columns
+from smeltery.sources.scratch import materialize, materialize_measured
 
-HISTORY_MONTHS = 60
 FORECAST_MONTHS = 6
 
-# The guesses, and the weights that they have while there are too few examples to learn from.
-UNTRAINED_WEIGHTS = {
-    "recent_average": 1.0,
-    "same_month_last_year": 0.0,
-    "share_of_last_year": 0.0,
-    "share_with_growth": 0.0,
+# The guesses, and the weights that learning starts from.
+PRIOR_WEIGHTS = {
+    "recent_average": 0.0,
+    "same_month_last_year": 0.25,
+    "share_of_last_year": 0.25,
+    "share_with_growth": 0.5,
 }
-MIN_EXAMPLES = 100
-# The longest that a guess looks back.
-LOOK_BACK_MONTHS = 18
-
-# A line far beyond nearly all others is taken for a typing error, and learned from as if it were
-# only this many times the 99.9th percentile of quantities.
-PLAUSIBLE_MULTIPLE = 5
-# That percentile is sought up to this quantity, which bounds the values to keep count of.
-LARGEST_USUAL_QUANTITY = 100_000
+# How many months of experience the belief in each of those weights is worth, and that in their sum.
+PRIOR_MONTHS_OF_WEIGHT = 0.1
+PRIOR_MONTHS_OF_SUM = 6.0
 
 
 def forecast_of(star: Star, cutoff: date) -> DataFrame:
-    """Each category's ``forecast`` and ``actual`` units in six months from that of ``cutoff``."""
-    demand, measured = materialize_measured(
-        _monthly_demand(star, cutoff), first_month=F.expr("min(if(own > 0, month, 0))")
-    )
-    guesses = _guesses(demand)
-    has_history = F.col("month") >= (measured["first_month"] or 0) + LOOK_BACK_MONTHS
-    weights = _learn_weights(guesses.where(has_history).where("month + ahead < 0"))
+    """Each category's ``forecast`` and ``actual`` units in six months from that of ``cutoff``.
+
+    Every category sold before that day has rows, and all complete months before it are learned
+    from.
+    """
+    guesses = materialize(_guesses(_monthly_demand(star, cutoff)))
+    weights = _learn_weights(guesses.where("month + ahead < 0"))
     blend = sum(weight * F.col(name) for name, weight in weights.items())
     return guesses.where("month = 0").select(
         "category_id",
@@ -60,87 +56,103 @@ def forecast_of(star: Star, cutoff: date) -> DataFrame:
 
 
 def _monthly_demand(star: Star, cutoff: date) -> DataFrame:
-    """For each category sold before the cutoff, a row for every month of history and forecast.
+    """For each category sold before the cutoff, a row for every month of trade and of the forecast.
 
-    ``units`` is what was sold. ``own`` is what may be learned from: plausible units of the past.
+    ``units`` is what was sold. ``own`` is what may be learned from: the units of the past.
     """
-    month = month_number("order_date") - month_number(F.lit(cutoff))
-    counts = materialize(
+    month = (month_number("order_date") - month_number(F.lit(cutoff))).alias("month")
+    is_known = F.bool_or(F.col("order_date") < cutoff).alias("is_known")
+    # The calendar bounds the list of months.
+    counts, traded = materialize_measured(
         star.weighted_sales("category_id", "order_date", "quantity")
         .transform(filter_computed, F.expr("category_id IS NOT NULL AND order_date IS NOT NULL"))
-        .groupBy(fold_key("category_id").alias("category_id"), month.alias("month"), "quantity")
-        .agg(F.sum("weight").alias("lines"))
-        .fillna(0, ["quantity"])
+        .groupBy(fold_key("category_id").alias("category_id"), month)
+        .agg(weighted_total("quantity").alias("units"), is_known),
+        months=F.expr("collect_set(if(month < 0, month, NULL))"),
+    )
+    every_month = F.explode(F.lit([*traded["months"], *range(FORECAST_MONTHS)]))
+    grid = counts.where("is_known").select("category_id").distinct().withColumn(
+        "month", every_month
     )
-    past, lines = counts.where("month < 0"), F.col("lines")
-    bounded = F.least(F.greatest("quantity", F.lit(0)), F.lit(LARGEST_USUAL_QUANTITY))
-    usual = past.agg(F.percentile(bounded, 0.999, lines)).scalar()
-    plausible = F.when(F.col("month") < 0, F.least("quantity", PLAUSIBLE_MULTIPLE * usual))
-
-    every_month = F.explode(F.sequence(F.lit(-HISTORY_MONTHS), F.lit(FORECAST_MONTHS - 1)))
-    grid = past.select("category_id").distinct().withColumn("month", every_month)
     return (
-        union_all([counts.withColumn("plausible", plausible), grid])
+        union_all([counts, grid])
         .groupBy("category_id", "month")
-        .agg(
-            total(lines * F.col("quantity")).alias("units"),
-            F.greatest(F.sum(lines * F.col("plausible")), F.lit(0.0)).alias("own"),
-            F.bool_or(lines.isNull()).alias("is_in_grid"),
-        )
+        .agg(total("units").alias("units"), F.bool_or(F.isnull("units")).alias("is_in_grid"))
         .where("is_in_grid")
+        .withColumn("own", F.expr("if(month < 0, greatest(double(units), 0), NULL)"))
     )
 
 
 def _guesses(demand: DataFrame) -> DataFrame:
-    """What could be guessed, as each ``month`` began, about that month and each one ``ahead``."""
+    """What could be guessed, as each ``month`` began, about that month and each one ``ahead``.
+
+    A guess uses whichever of its months exist. Without a last year, it is the recent average.
+    """
     timeline = Window.partitionBy("category_id").orderBy("month")
 
-    def earlier(name: str, months: int, skipped: int = 0) -> Column:
-        return F.sum(name).over(timeline.rowsBetween(-months - skipped, -1 - skipped))
+    def over(value: Column | str, first: int, last: int) -> Column:
+        return F.sum(value).over(timeline.rangeBetween(first, last))
 
     def target(ahead: int) -> Column:
         return F.struct(
             F.lit(ahead).alias("ahead"),
-            F.lead("units", ahead).over(timeline).alias("actual"),
-            F.lead("own", ahead).over(timeline).alias("label"),
-            F.lag("own", 12 - ahead).over(timeline).alias("same_month_last_year"),
-            F.lag("overall", 12 - ahead).over(timeline).alias("overall_last_year"),
+            over("units", ahead, ahead).alias("actual"),
+            over("own", ahead, ahead).alias("label"),
+            over("overall", ahead, ahead).alias("overall_then"),
+            over("own", ahead - 12, ahead - 12).alias("own_last_year"),
+            over("overall", ahead - 12, ahead - 12).alias("overall_last_year"),
         )
 
-    # One row per month of the grid, however large the data is.
-    overall = F.broadcast(demand.groupBy("month").agg(F.sum("own").alias("overall")))
-    share = F.try_divide(earlier("own", 12), earlier("overall", 12))
-    growth = F.try_divide(earlier("overall", 6), earlier("overall", 6, skipped=12))
+    # A month tells about growth only as much as the smaller of its two years does.
+    evidence = F.when(F.col("year_ago") > 0, F.least("overall", "year_ago"))
+    log_growth = F.log(F.try_divide("overall", "year_ago"))
+    growth = F.exp(F.try_divide(over(evidence * log_growth, -6, -1), over(evidence, -6, -1)))
+    seasonal = {
+        "same_month_last_year": "own_last_year",
+        "share_of_last_year": "share * overall_last_year",
+        "share_with_growth": "share * overall_last_year * growth",
+    }
     return (
-        demand.join(overall, "month")
+        demand.join(demand.groupBy("month").agg(F.sum("own").alias("overall")), "month")
+        .withColumn("year_ago", over("overall", -12, -12))
         .withColumns(
             {
-                "recent_average": earlier("own", 6) / 6,
-                "share": default_if_null(share, 0),
+                "recent_average": default_if_null(F.avg("own").over(timeline.rangeBetween(-6, -1))),
+                "share": F.try_divide(over("own", -12, -1), over("overall", -12, -1)),
                 "growth": default_if_null(growth, 1),
                 "targets": F.array([target(ahead) for ahead in range(FORECAST_MONTHS)]),
             }
         )
-        .select("*", F.inline("targets"))
-        .withColumn("share_of_last_year", F.expr("share * overall_last_year"))
-        .withColumn("share_with_growth", F.expr("share_of_last_year * growth"))
+        .select("category_id", "month", "recent_average", "share", "growth", F.inline("targets"))
+        .withColumns(
+            {name: F.coalesce(F.expr(sql), "recent_average") for name, sql in seasonal.items()}
+        )
     )
 
 
 def _learn_weights(past_guesses: DataFrame) -> dict[str, float]:
-    """Least squares. Noise grows with volume, and an example's weight halves every year."""
-    examples, count = materialize_counted(
-        past_guesses.where("recent_average > 0").select(
-            F.array(*UNTRAINED_WEIGHTS).alias("guesses"),
-            "label",
-            F.expr("pow(2, month / 12) / (recent_average + 1)").alias("weight"),
-        )
+    """Least squares, in which the prior beliefs are a few more examples.
+
+    Noise grows with volume. A month's examples together weigh about 1, which halves every year.
+    """
+    spread = f"(recent_average + 1) * greatest(overall_then, overall_last_year) * {FORECAST_MONTHS}"
+    examples = past_guesses.where(
+        "recent_average > 0 AND label IS NOT NULL AND overall_last_year > 0"
+    )
+    examples = examples.selectExpr(
+        *PRIOR_WEIGHTS, "label", f"pow(2, month / 12) / ({spread}) AS weight"
     )
-    if count < MIN_EXAMPLES:
-        return UNTRAINED_WEIGHTS
+
+    nothing, everything = dict.fromkeys(PRIOR_WEIGHTS, 0), dict.fromkeys(PRIOR_WEIGHTS, 1)
+    beliefs = [everything | {"label": 1, "weight": PRIOR_MONTHS_OF_SUM}]
+    for name, prior in PRIOR_WEIGHTS.items():
+        beliefs.append(nothing | {name: 1, "label": prior, "weight": PRIOR_MONTHS_OF_WEIGHT})
+    schema = columns(**dict.fromkeys(examples.columns, DOUBLE))
+    examples = examples.union(report_rows(examples.sparkSession, beliefs, schema))
+
     learner = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal")
-    model = learner.fit(examples.withColumn("features", array_to_vector(F.col("guesses"))))
-    return dict(zip(UNTRAINED_WEIGHTS, model.coefficients.toArray().tolist()))
+    model = learner.fit(examples.withColumn("features", array_to_vector(F.array(*PRIOR_WEIGHTS))))
+    return dict(zip(PRIOR_WEIGHTS, model.coefficients.toArray().tolist()))
 
 
 def forecast_category_demand(

@@ -13,12 +13,11 @@ from smeltery.plans.gold import Star, bind_sales
 from smeltery.schemas import SALES
 
 # What is known at order time: the days allowed, the destination and the season's workload.
-LEVELS = {"terms": 62, "destination": 1024, "season": 12}
-FEATURES = {
-    "log_days_allowed": "log1p(greatest(datediff(due_date, order_date), 0))",
-    "terms": f"least(greatest(datediff(due_date, order_date) + 1, 0), {LEVELS['terms'] - 1})",
-    "destination": f"pmod(xxhash64(upper(country)), {LEVELS['destination']})",
-    "season": "month(order_date) - 1",
+NUMBERS = {"log_days_allowed": "log1p(greatest(datediff(due_date, order_date), 0))"}
+CATEGORIES = {
+    "terms": "datediff(due_date, order_date)",
+    "destination": "upper(country)",
+    "season": "month(order_date)",
 }
 LINE_COLUMNS = ["order_number", "product_key", "customer_key", "order_date", "due_date"]
 
@@ -37,12 +36,12 @@ def late_risk_of(star: Star, cutoff: date) -> DataFrame:
         return (
             bind_sales(chosen, *dimensions, wanted)
             .withColumn("is_late", F.col("ship_date") > F.col("due_date"))
-            .withColumns({name: F.expr(feature) for name, feature in FEATURES.items()})
+            .withColumns({name: F.expr(sql) for name, sql in (NUMBERS | CATEGORIES).items()})
         )
 
     shipped = lines_where(F.greatest("sls_order_dt", "sls_ship_dt") < cutoff)
     upcoming = lines_where(F.col("sls_order_dt") >= cutoff)
-    probability = learn_probability(shipped, "is_late", ["log_days_allowed"], LEVELS)
+    probability = learn_probability(shipped, "is_late", list(NUMBERS), list(CATEGORIES))
     return upcoming.select(*LINE_COLUMNS, "is_late", probability.alias("probability"))
 
 

@@ -1,34 +1,34 @@
 """Learning the probability of a yes-or-no outcome."""
 
-from collections.abc import Mapping, Sequence
-from itertools import islice
+import json
+from collections.abc import Sequence
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions import number_array
-from smeltery.functions.amounts import total
+from smeltery.functions.amounts import default_if_null, total
+from smeltery.models.fitting import fit
 from smeltery.sources.scratch import materialize_measured
 
 REGULARIZATION = 0.002
 MAX_ITERATIONS = 30
 
+_WEIGHT_MAP = "map<string, double>"
+
 
 def learn_probability(
-    training: DataFrame,
-    outcome: str,
-    numbers: Sequence[str],
-    categories: Mapping[str, int] | None = None,
+    training: DataFrame, outcome: str, numbers: Sequence[str], categories: Sequence[str] = ()
 ) -> Column:
     """The probability of ``outcome`` by logistic regression, as an expression of the features.
 
-    ``numbers`` count by their value. ``categories`` maps integer columns to their number of levels,
-    which start at 0. No feature may be null. Equal training rows are merged into one with a weight
-    before the iterations start. Unless both outcomes occur, the result is their smoothed share.
+    ``numbers`` count by their value, and may not be null. Each value of the ``categories`` that
+    training has seen, null included, gets a weight of its own, and any other has none. Equal
+    training rows are merged into one with a weight before the iterations start. Unless both
+    outcomes occur, the result is their smoothed share.
     """
-    categories = categories or {}
     label = F.col(outcome).cast("int").alias("label")
     cases, seen = materialize_measured(
         training.groupBy(*numbers, *categories, label).agg(F.count("*").alias("weight")),
@@ -38,20 +38,17 @@ def learn_probability(
     if seen["positives"] in (0, seen["cases"]):
         return F.lit((seen["positives"] + 1) / (seen["cases"] + 2))
 
-    one_hot = [
-        F.expr(f"array_insert(array_repeat(0D, {levels - 1}), int({name}) + 1, 1D)")
-        for name, levels in categories.items()
-    ]
-    features = array_to_vector(F.concat(F.array(*numbers), *one_hot))
+    levels = [F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in categories]
+    every_level = CountVectorizer(inputCol="levels", outputCol="indicators", vocabSize=2**31 - 1)
+    assembler = VectorAssembler(inputCols=[*numbers, "indicators"], outputCol="features")
     learner = LogisticRegression(
         weightCol="weight", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, tol=1e-4
     )
-    model = learner.fit(cases.withColumn("features", features))
+    listed = cases.withColumn("levels", F.array(*levels).cast("array<string>"))
+    encoder, _, model = fit(Pipeline(stages=[every_level, assembler, learner]), listed).stages
 
     weights = iter(model.coefficients.toArray().tolist())
-    log_odds = F.lit(model.intercept)
-    for name in numbers:
-        log_odds += F.col(name) * next(weights)
-    for name, levels in categories.items():
-        log_odds += number_array(islice(weights, levels), "double")[F.col(name)]
+    log_odds = F.lit(model.intercept) + sum(F.col(name) * next(weights) for name in numbers)
+    weight_of = F.from_json(F.lit(json.dumps(dict(zip(encoder.vocabulary, weights)))), _WEIGHT_MAP)
+    log_odds += sum(default_if_null(F.try_element_at(weight_of, level)) for level in levels)
     return 1 / (1 + F.exp(-log_odds))

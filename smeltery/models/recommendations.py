@@ -1,9 +1,9 @@
-"""Recommending products by item-to-item collaborative filtering.
+"""Recommending what customers of the same taste have bought.
 
-Two products are related if customers buy them at about the same point of their history, and more
-often than their popularity explains. Everything a customer has bought votes for its relatives, and
-the best sellers vote for themselves. The work is linear in purchases, however much one customer or
-product holds.
+Tastes are learned by passing labels back and forth between customers and products. A customer takes
+the taste that their products vote for, and a product votes for the taste that buys it most beyond
+chance. Every purchase counts alike, and the work is linear in purchases, however many one customer
+or product holds.
 """
 
 from datetime import date
@@ -11,34 +11,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.functions import number_array
-from smeltery.functions.amounts import total
 from smeltery.functions.text import fold_key
 from smeltery.operators.columns import union_all
-from smeltery.operators.inspection import across_all_cores
 from smeltery.operators.joins import spread_join, with_keys_of
 from smeltery.operators.ordering import assign_keys
-from smeltery.operators.versions import current_rows, top_per_group
+from smeltery.operators.versions import current_rows, keep_first, top_per_group
 from smeltery.plans.cleansing import silver_products, silver_sales
-from smeltery.session import side_by_side
 from smeltery.sources.scratch import materialize, materialize_counted
 
 LIST_LENGTH = 10
 
-# Two purchases are at about the same point of a history if they are at most this far apart.
-NEARBY_PURCHASES = 4
-# A relative must be that close for this share of a product's buyers. A purchase has only eight
-# neighbours, so no product can have more than 80 relatives.
-MIN_CONFIDENCE = 0.1
-# It must also exceed chance by this many standard deviations and by this many further buyers.
-MIN_DEVIATIONS, MIN_SURPLUS = 3, 2
+# The rounds of learning, and how many customers of average taste each taste is thought to have
+# besides its own. Both were chosen by their hits on the first half of 2025, having learned from
+# earlier sales.
+ROUNDS = 4
+AVERAGE_CUSTOMERS = 20
 
-# A longer history is dealt into several runs of about this many products.
-RUN_LENGTH = 512
-# A vote is a share of buyers, in whole millionths so that sums do not depend on their order.
-FULL_VOTE = 1_000_000
-# Beyond this rank, a product's popularity only settles ties.
-VOTING_BEST_SELLERS = 200
+# Votes are counted in whole billionths, so that their sums do not depend on their order.
+_FULL_VOTE = 10**9
+_RANKS_PER_ROW = 512
 
 
 def recommendations_of(
@@ -48,39 +39,31 @@ def recommendations_of(
 
     A buyer gets fewer only if there are no more such products. ``rec_rank`` 1 is the best.
     """
-    bought, purchase_count = materialize_counted(_first_purchases(sales, products, cutoff))
-    per_product = bought.groupBy("product_number").agg(F.count("*").alias("buyers"))
-    per_customer = bought.groupBy("customer_id").agg(F.count("*").alias("owned"))
-    # From here on a product is known by its rank in popularity.
-    catalogue, (sizes, customer_count) = side_by_side(
-        sales.sparkSession,
-        lambda: assign_keys(per_product, [F.desc("buyers"), "product_number"], "product"),
-        lambda: materialize_counted(per_customer),
-    )
-    purchases = materialize(
-        across_all_cores(bought)
-        .transform(spread_join, catalogue, "product_number", "product_number", keys_like=bought)
-        .select("customer_id", "product", "day")
+    purchases = materialize(_first_purchases(sales, products, cutoff))
+    popularity = materialize(purchases.groupBy("product_number").agg(F.count("*").alias("buyers")))
+    owners, customers = materialize_counted(
+        purchases.groupBy("customer_id").agg(F.count("*").alias("owned"))
     )
+    tastes, liking = _learn_tastes(purchases, popularity, customers)
 
-    relatives = _relatives(_neighbour_counts(purchases, sizes), catalogue, purchase_count)
-    votes = [
-        spread_join(purchases, relatives, "product", "product", "inner").selectExpr(
-            "customer_id", "relative AS product", "vote"
-        ),
-        _best_sellers(sizes, catalogue, customer_count, limit),
-        purchases.selectExpr("customer_id", "product", "true AS is_owned"),
-    ]
-    scores = (
-        union_all(votes)
-        .groupBy("customer_id", "product")
-        .agg(total("vote").alias("score"), F.max("is_owned").alias("is_owned"))
-        .where("is_owned IS NULL")
+    # The taste null stands for everyone. Its ranking serves for what a taste has never bought.
+    average = AVERAGE_CUSTOMERS * F.col("buyers") / max(customers, 1)
+    scores = union_all([liking, popularity]).fillna(0, "fans").withColumn(
+        "score", average + F.col("fans")
+    )
+    askers = owners.join(tastes, "customer_id").withColumn(
+        "taste", F.expr("explode(array(taste, NULL))")
+    )
+    offers = _leading_products(askers, scores.select("taste", "product_number", "score"), limit)
+    unowned = (
+        union_all([offers, purchases])
+        .groupBy("customer_id", "product_number")
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
+        .where("NOT is_owned")
     )
-    best_first = [F.desc("score"), "product"]
-    best = materialize(top_per_group(scores, ["customer_id"], best_first, limit, "rec_rank"))
-    named = spread_join(best, catalogue, "product", "product")
-    return named.select("customer_id", "rec_rank", "product_number")
+    best_first = [F.desc("score"), "product_number"]
+    best = top_per_group(unowned, ["customer_id"], best_first, limit, "rec_rank")
+    return best.select("customer_id", "rec_rank", "product_number")
 
 
 def _first_purchases(sales: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
@@ -92,60 +75,54 @@ def _first_purchases(sales: DataFrame, products: DataFrame, cutoff: date) -> Dat
         .groupBy(F.col("sls_cust_id").alias("customer_id"), "product_number")
         .agg(F.min("sls_order_dt").alias("day"))
         .where(F.col("day") < cutoff)
+        .drop("day")
     )
 
 
-def _neighbour_counts(purchases: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Products ``a`` < ``b``, and in how many histories they are ``together``, if not too few."""
-    long_histories = materialize(sizes.where(F.col("owned") > RUN_LENGTH))
-    run = F.pmod(F.xxhash64("product"), F.ceil(F.col("owned") / RUN_LENGTH))
-    # Shuffling each day's products keeps their popularity from deciding which are neighbours.
-    step = F.struct("day", F.hash("customer_id", "product"), "product")
-    return materialize(
-        spread_join(purchases, long_histories, "customer_id", "customer_id")
-        .groupBy("customer_id", run)
-        .agg(F.sort_array(F.collect_list(step))["product"].alias("history"))
-        .selectExpr("history", "posexplode(history) AS (position, one)")
-        .selectExpr("one", f"explode(slice(history, position + 2, {NEARBY_PURCHASES})) AS other")
-        .groupBy(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
-        .agg(F.count("*").alias("together"))
-        .where(F.col("together") > MIN_SURPLUS)
-    )
-
+def _learn_tastes(
+    purchases: DataFrame, popularity: DataFrame, customers: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each customer's ``taste``, and each product's ``fans`` in every taste that has bought it.
 
-def _relatives(neighbours: DataFrame, catalogue: DataFrame, purchase_count: int) -> DataFrame:
-    """Each ``product`` with each ``relative``, and the ``vote`` that buying the one gives it."""
-    weighed = pairs = neighbours.selectExpr(
-        "stack(2, a, b, b, a) AS (product, relative)", "together"
-    )
-    for side in ("product", "relative"):
-        buyers = catalogue.selectExpr("product", f"buyers AS {side}_buyers")
-        weighed = spread_join(weighed, buyers, side, "product", keys_like=pairs)
-    places = 2 * NEARBY_PURCHASES * F.col("product_buyers")
-    by_chance = places * (F.col("relative_buyers") / purchase_count)
-    confidence = F.col("together") / F.col("product_buyers")
-    return materialize(
-        weighed.where(confidence >= MIN_CONFIDENCE)
-        .where(F.col("together") > by_chance + MIN_DEVIATIONS * F.sqrt(by_chance) + MIN_SURPLUS)
-        .select("product", "relative", F.floor(confidence * FULL_VOTE).alias("vote"))
+    At first every product is a taste of its own, and a rare one says more about its buyer.
+    """
+    votes = popularity.selectExpr(
+        "product_number", "product_number AS taste", "1 / sqrt(buyers) AS vote"
     )
-
-
-def _best_sellers(
-    sizes: DataFrame, catalogue: DataFrame, customer_count: int, limit: int
-) -> DataFrame:
-    """The top n + ``limit`` products for a buyer who owns n: at least ``limit`` of them are new."""
-    top = catalogue.where(F.col("product") <= VOTING_BEST_SELLERS).select("product", "buyers")
-    votes = [FULL_VOTE * buyers // customer_count for _, buyers in sorted(top.collect())]
-    last = F.least(F.col("owned") + limit, catalogue.agg(F.count("*")).scalar())
+    strongest_first = [F.desc("vote"), "taste"]
+    for _ in range(ROUNDS):
+        voted = spread_join(purchases, votes, "product_number", "product_number", "inner")
+        tallies = voted.groupBy("customer_id", "taste").agg(
+            F.sum(F.floor(F.col("vote") * _FULL_VOTE)).alias("vote")
+        )
+        tastes = materialize(keep_first(tallies, ["customer_id"], strongest_first).drop("vote"))
+
+        fans = spread_join(purchases, tastes, "customer_id", "customer_id", "inner")
+        fans = fans.groupBy("taste", "product_number").agg(F.count("*").alias("fans"))
+        sizes = tastes.groupBy("taste").agg(F.count("*").alias("members"))
+        liking = materialize(fans.join(popularity, "product_number").join(sizes, "taste"))
+        beyond_chance = liking.withColumn("vote", F.expr(f"fans / buyers - members / {customers}"))
+        homes = keep_first(beyond_chance, ["product_number"], strongest_first)
+        votes = materialize(homes.select(votes.columns))
+    return tastes, liking
+
+
+def _leading_products(askers: DataFrame, scores: DataFrame, limit: int) -> DataFrame:
+    """A taste's top n + ``limit`` products for a buyer who owns n: enough of them are new."""
+    ranked = assign_keys(scores, ["taste", F.desc("score"), "product_number"], "place")
+    spans = ranked.groupBy("taste").agg(F.min("place").alias("first"), F.max("place").alias("end"))
     # Two steps keep the arrays short, even for a buyer who owns most of the catalogue.
-    in_run = F.expr(f"sequence(first, least(first + {RUN_LENGTH - 1}, last))")
-    return (
-        sizes.withColumn("last", last)
-        .withColumn("first", F.expr(f"explode(sequence(1, last, {RUN_LENGTH}))"))
-        .select("customer_id", F.explode(in_run).alias("product"))
-        .withColumn("vote", F.get(number_array(votes, "long"), F.expr("int(product - 1)")))
+    places = materialize(
+        spread_join(askers, materialize(spans), "taste", "taste", "inner", nulls_match=True)
+        .withColumn("last", F.expr(f"least(first + owned + {limit} - 1, end)"))
+        .withColumn("first", F.expr(f"explode(sequence(first, last, {_RANKS_PER_ROW}))"))
+        .selectExpr(
+            "customer_id",
+            f"explode(sequence(first, least(first + {_RANKS_PER_ROW - 1}, last))) AS place",
+        )
     )
+    offers = spread_join(places, ranked, "place", "place", "inner")
+    return offers.select("customer_id", "product_number", "score")
 
 
 def recommend_products(

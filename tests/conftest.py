@@ -11,6 +11,12 @@ from tests.awkward_data import awkward_tables
 from tests.support import settings, write_dataset
 
 
+def _given_dataset(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip(f"set TEST_DATA_DIR to the folder that holds {name}")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     return local_session()
@@ -19,13 +25,19 @@ def spark():
 @pytest.fixture(scope="session")
 def small() -> str:
     """A realistic dataset of about 6,000 sales lines."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _given_dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium() -> str:
     """A realistic dataset that is large enough to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_dataset("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large() -> str:
+    """A realistic dataset in which even a few months have many lines."""
+    return _given_dataset("sf0.1")
 
 
 @pytest.fixture(scope="session")

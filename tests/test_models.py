@@ -1,6 +1,7 @@
 """Each model beats a simple rule on held-out rows, and never sees what it predicts."""
 
 from collections import Counter, defaultdict
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -8,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from smeltery.models import recommendations
-from smeltery.models.demand import forecast_category_demand
+from smeltery.models.demand import forecast_category_demand, forecast_of
 from smeltery.models.late_shipment import predict_late_shipment
+from smeltery.models.logistic import learn_probability
 from smeltery.models.product_line import infer_product_line, suggested_lines_of
 from smeltery.models.repeat_purchase import predict_repeat_purchase
 from smeltery.models.segments import MEASURES, customer_segments, segments_of
-from smeltery.plans.gold import dim_product
+from smeltery.plans.cleansing import read_silver
+from smeltery.plans.gold import Star, dim_product
 from smeltery.schemas import BRONZE, SALES
 from tests.support import bag, dataset_rows, expected, frame, query_dataset, rows_of, write_dataset
 
@@ -85,9 +88,60 @@ def test_demand_forecast(spark, data_dir, medium):
         assert error < 0.9 * last_years
 
 
+@pytest.mark.parametrize("months", [3, 13, 18, 24, 54])
+def test_the_forecast_beats_last_year_with_any_length_of_history(spark, large, months):
+    silver, cutoff = read_silver(spark, large), date(2025, 7, 1)
+    recent = silver[SALES].where(F.col("sls_order_dt") >= F.add_months(F.lit(cutoff), -months))
+    rows = rows_of(forecast_of(Star(silver | {SALES: recent}), cutoff))
+    last_year = f"""
+        SELECT upper(rtrim(category_id, ' ')), month(order_date), coalesce(sum(quantity), 0)::BIGINT
+        FROM star_lines
+        WHERE year(order_date) = 2024 AND order_date >= DATE '{cutoff}' - INTERVAL {months} MONTH
+        GROUP BY ALL"""
+    sold = Counter(
+        {row[:2]: row[2] for row in rows_of(query_dataset(large, last_year, "star_lines"))}
+    )
+    error = sum(abs(actual - forecast) for _, _, actual, forecast in rows)
+    assert error < 0.9 * sum(abs(actual - sold[of, day.month]) for of, day, actual, _ in rows)
+
+
+def test_a_category_first_sold_just_before_a_cutoff_in_mid_month_is_forecast(spark, tmp_path):
+    data_dir = write_dataset(
+        tmp_path,
+        crm_prd_info=[(n, f"C{n}-XX-P{n}", None, 1, None, None, None) for n in (1, 2)],
+        crm_sales_details=[("SO", f"P{n}", 1, 20250700 + 10 * n, 0, 0, 3, 3, 1) for n in (1, 2)],
+    )
+    rows = sorted(rows_of(forecast_category_demand(spark, data_dir, date(2025, 7, 15))))
+    assert len(rows) == 6 and rows[0] == ("C1_XX", date(2025, 7, 1), 3, 0.0)
+
+
+def test_every_level_of_a_category_is_learned_apart(spark):
+    cases = spark.range(2000).selectExpr(
+        "0D AS flat", "60 + id % 40 AS terms", "id % 2 = 0 AS late"
+    )
+    scored = cases.select("late", learn_probability(cases, "late", ["flat"], ["terms"]) > 0.5)
+    assert bag(scored) == {(True, True): 1000, (False, False): 1000}
+
+
+def test_a_taste_is_found_however_far_apart_its_purchases_lie(spark, tmp_path):
+    # Made-up customers of two tastes. Each owns all but one of their taste's 300 products.
+    data_dir = write_dataset(
+        tmp_path,
+        crm_prd_info=[(n, f"AB-CD-P{n}", None, 1, None, None, None) for n in range(600)],
+        crm_sales_details=[
+            ("SO", f"P{n}", customer, 20000101 + n % 25 * 10_000, 0, 0, 1, 1, 1)
+            for customer in range(20)
+            for n in range(customer % 2, 600, 2)
+            if n != 580 + customer
+        ],
+    )
+    best = recommendations.recommend_products(spark, data_dir).where("rec_rank = 1")
+    assert bag(best) == bag((customer, 1, f"P{580 + customer}") for customer in range(20))
+
+
 def test_recommendations(spark, data_dir, medium, monkeypatch):
     if data_dir != medium:
-        monkeypatch.setattr(recommendations, "RUN_LENGTH", 2)
+        monkeypatch.setattr(recommendations, "_RANKS_PER_ROW", 2)
     purchases = """
         SELECT sls_cust_id, upper(rtrim(sls_prd_key, ' ')) AS product,
           min(sls_order_dt) < '2025-07-01'
