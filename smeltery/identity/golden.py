@@ -2,8 +2,8 @@
 
 1. The sources are gathered into *accounts*: one per CRM customer, and one per customer number that
    only other sources know.
-2. Accounts that share an address, a number or a name, or a birth date and nearly a name, become
-   candidate pairs.
+2. Accounts become candidate pairs if they share a *clue*, which is an address, a number or a birth
+   date, and nearly a name; or if they share two clues under any names.
 3. A model learns from those pairs how much each agreement proves. It thereby finds out that, for
    example, the shop's own address does not make its many users one person.
 4. Matching accounts are joined into groups, whose members vote on each detail.
@@ -19,7 +19,7 @@ from smeltery.functions.text import UNKNOWN, bare_key, blank_to_null
 from smeltery.identity.duplicates import NAME_EDITS, mailbox, read_contacts
 from smeltery.operators.columns import filter_computed, labelled, union_all
 from smeltery.operators.components import connected_components, link_to_lowest
-from smeltery.operators.joins import spread_join, without_keys_of
+from smeltery.operators.joins import spread_join, tiled_join, without_keys_of
 from smeltery.operators.linkage import chance_agreement, with_match_probability
 from smeltery.operators.similarity import similar_pairs
 from smeltery.plans.cleansing import ERP_ID_PREFIX, read_silver, standardize_customers
@@ -36,6 +36,7 @@ CLOSE_NAMES_PER_EQUAL = 5
 
 NUMBER = "customer_number"
 EXACT_FIELDS = [NUMBER, "birthdate", "country", "gender"]
+DISPUTABLE = ["birthdate", "country"]
 MATCH_PROBABILITY = 0.9
 
 VOTED_DETAILS = ["name", "marital_status", "gender", "birthdate", "country"]
@@ -131,7 +132,11 @@ def _accounts(
 def _facts_by_number(
     demographics: DataFrame, locations: DataFrame, contacts: DataFrame
 ) -> DataFrame:
-    """One row per customer number, with what the ERP and the contacts say about it."""
+    """One row per customer number, with what the ERP and the contacts say about it.
+
+    Where ERP rows disagree, the commonest value stands, and the field is listed as ``disputed``.
+    """
+    disputes = (F.when(F.min(name) < F.max(name), name) for name in DISPUTABLE)
     erp_number = _bare_number("cid").alias(NUMBER)
     birthdate = F.nullif(F.col("bdate"), F.lit(PLACEHOLDER_BIRTHDATE)).alias("birthdate")
     email = F.lower(mailbox("email")).alias("email")
@@ -145,7 +150,8 @@ def _facts_by_number(
         .transform(filter_computed, F.isnotnull(NUMBER))
         .groupBy(NUMBER)
         .agg(
-            *(F.min(name).alias(name) for name in ("birthdate", "gen", "country")),
+            *(F.mode(name, deterministic=True).alias(name) for name in ("gen", *DISPUTABLE)),
+            F.array_compact(F.array(*disputes)).alias("disputed"),
             *(_newest(name, "updatedate") for name in ("name", "email")),
             F.max("updatedate").alias("contacted"),
         )
@@ -179,15 +185,16 @@ def _matches(accounts: DataFrame, count: int, contacts: DataFrame) -> DataFrame:
     """Edges ``a``, ``b`` between the accounts that very probably belong to one person."""
     fields = ["name", *EXACT_FIELDS]
     as_text = [F.upper(F.col(name).cast("string")).alias(name) for name in fields]
-    comparable = accounts.select("account", *as_text)
-    values = materialize(
-        comparable.unpivot("account", fields, "field", "value")
-        .unionByName(labelled(_mailboxes(accounts, contacts), field="mailbox"))
-        .dropna()
+    comparable = accounts.select("account", "disputed", *as_text)
+    addresses = materialize(
+        contacts.select(NUMBER, mailbox("email").alias("value")).dropna().distinct()
+    )
+    values = comparable.unpivot([], fields, "field", "value").union(
+        labelled(addresses.select("value"), field="mailbox")
     )
     pairs, chance = side_by_side(
         accounts.sparkSession,
-        lambda: _compare(_candidates(comparable, values), comparable),
+        lambda: _compare(_candidates(comparable, addresses), comparable),
         lambda: chance_agreement(values),
     )
     if "name" in chance:
@@ -196,29 +203,40 @@ def _matches(accounts: DataFrame, count: int, contacts: DataFrame) -> DataFrame:
     return scored.where(F.col("probability") >= MATCH_PROBABILITY)
 
 
-def _mailboxes(accounts: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Every address that a number has had, as a ``value`` of its first ``account``."""
-    holders = accounts.groupBy(NUMBER).agg(F.min("account").alias("account"))
-    addresses = contacts.select(NUMBER, mailbox("email").alias("value")).distinct()
-    return spread_join(addresses, holders, NUMBER, NUMBER, "inner").select("account", "value")
+def _candidates(comparable: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Pairs worth comparing, and whether they share a ``mailbox``.
+
+    Accounts that agree on a clue and on every detail would all get the same scores, so they are
+    tied to the lowest of them, which alone meets the others. Every other pair with close names is
+    listed.
+    """
+    clues = materialize(_clues(comparable, addresses))
+    profiled = clues.withColumn("profile", F.to_json(F.struct("clue", "name", *EXACT_FIELDS[1:])))
+    twins = link_to_lowest(profiled, "account", "profile")
+    speakers = profiled.groupBy("profile", "clue", "name").agg(F.min("account").alias("account"))
+    # With its clue as part of a speaker's identity, each pair comes with the clue that it shares.
+    speakers = speakers.withColumn("speaker", F.struct("account", "clue"))
+    alike = similar_pairs(speakers, "speaker", ["clue"], "name", NAME_EDITS)
+
+    doubled = clues.where("birthdate IS NOT NULL AND NOT startswith(clue, 'birthdate:')")
+    renamed = link_to_lowest(
+        doubled.withColumn("clue", F.concat("clue", "birthdate")), "account", "clue"
+    )
+    found = [
+        twins.selectExpr("a", "b", "get_json_object(profile, '$.clue') AS clue"),
+        alike.selectExpr("a.account AS a", "b.account AS b", "b.clue"),
+        renamed,
+    ]
+    shares_mailbox = F.expr("bool_or(startswith(clue, 'mailbox:'))").alias("mailbox")
+    return materialize(union_all(found).groupBy("a", "b").agg(shares_mailbox))
 
 
-def _candidates(comparable: DataFrame, values: DataFrame) -> DataFrame:
-    """Pairs worth comparing. Accounts with an equal value meet its first holder, not each other."""
-    telling = values.where(F.col("field").isin("mailbox", NUMBER, "name"))
-    clues = [
-        telling.selectExpr("account", "field || ':' || value AS clue"),
-        comparable.selectExpr("account", "'namesake:' || birthdate || name AS clue").dropna(),
-    ]
-    sharing = link_to_lowest(union_all(clues), "account", "clue")
-
-    spellings = comparable.groupBy("birthdate", "name").agg(F.min("account").alias("account"))
-    alike = similar_pairs(spellings, "account", ["birthdate"], "name", NAME_EDITS)
-    return materialize(
-        union_all([sharing, alike])
-        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .agg(F.expr("count_if(startswith(clue, 'mailbox:')) > 0").alias("mailbox"))
-    )
+def _clues(comparable: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Each account with its number, its birth date and each address that its number has had."""
+    own = F.expr(f"explode(array('number:' || {NUMBER}, 'birthdate:' || birthdate))")
+    mailboxes = addresses.selectExpr(NUMBER, "'mailbox:' || value AS clue")
+    clues = [comparable.withColumn("clue", own), tiled_join(comparable, mailboxes, NUMBER)]
+    return union_all(clues).where("clue IS NOT NULL")
 
 
 def _compare(candidates: DataFrame, comparable: DataFrame) -> DataFrame:
@@ -226,7 +244,12 @@ def _compare(candidates: DataFrame, comparable: DataFrame) -> DataFrame:
     for end in "ab":
         details = comparable.select("account", F.struct("*").alias(f"of_{end}"))
         paired = spread_join(paired, details, end, "account", "inner", keys_like=candidates)
-    agreements = [f"of_a.{name} = of_b.{name} AS {name}" for name in EXACT_FIELDS]
+    # A difference in a disputed field proves nothing.
+    disputed = "concat_ws(',', of_a.disputed, of_b.disputed)"
+    agreements = [
+        f"of_a.{name} = of_b.{name} OR if(contains({disputed}, '{name}'), NULL, false) AS {name}"
+        for name in EXACT_FIELDS
+    ]
     close_names = f"levenshtein(of_a.name, of_b.name, {NAME_EDITS}) >= 0 AS name"
     return materialize(paired.selectExpr("a", "b", "mailbox", close_names, *agreements))
 

@@ -9,6 +9,7 @@ from smeltery.functions import ColumnOrName, as_column
 from smeltery.functions.text import fold_key
 from smeltery.operators.inspection import fits_broadcast, fits_hash_join, has_repeatable_order
 from smeltery.schemas import text_columns
+from smeltery.sources.scratch import materialize_counted
 
 # A hot group is cut into at most this many slices, to which it is dealt in runs of 2 ** 12 rows.
 SLICES = 1024
@@ -21,6 +22,10 @@ HOT_KEY_ROWS = 100_000
 _SAMPLED_ROWS_OF_HOT_KEY = 50
 _HOTTEST = 1000
 
+# About so many rows of each side meet in one tile of a many-to-many join.
+TILE_ROWS = 256
+_SAMPLED_ROWS_OF_TILE = 8
+
 
 def slice_number(rows: DataFrame) -> Column:
     """A salt that spreads any group of ``rows``, even one of identical rows.
@@ -129,6 +134,44 @@ def _sliced(rows: DataFrame, name: str, spread: Column, copied: Column) -> DataF
     return own_slice.withColumn(name, F.explode(slices))
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join whose keys may have many rows on both sides, and so far more matches than rows.
+
+    Such a key is too small for :func:`spread_join` or adaptive execution to notice. Here its
+    matches are laid out as a grid of tiles, which go to different tasks. As there, a sample affects
+    only the balance.
+    """
+    fraction = min(1.0, _SAMPLED_ROWS_OF_TILE / TILE_ROWS)
+    left_sample, right_sample = (
+        rows.select(key, F.lit(is_left).alias("is_left")).sample(fraction, seed=0)
+        for rows, is_left in ((left, True), (right, False))
+    )
+
+    def strips(side: Column) -> Column:
+        return F.greatest(F.ceil(F.count_if(side) / fraction / TILE_ROWS), F.lit(1))
+
+    grids, crowded = materialize_counted(
+        left_sample.union(right_sample)
+        .groupBy(key)
+        .agg(strips(F.col("is_left")).alias("_rows"), strips(~F.col("is_left")).alias("_columns"))
+        .where("_rows > 1 OR _columns > 1")
+    )
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        if not crowded:
+            return rows.withColumns({own: F.lit(0), other: F.lit(0)})
+        strip = F.pmod(F.xxhash64(*rows.columns), F.coalesce(own, F.lit(1)))
+        crossing = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1))
+        return spread_join(rows, grids, key, key).withColumn(own, strip).withColumn(other, crossing)
+
+    # A stated number of partitions keeps adaptive execution from merging them for their few bytes.
+    tile = [key, "_rows", "_columns"]
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = tiled(left, "_rows", "_columns").repartition(partitions, *tile)
+    right = tiled(right, "_columns", "_rows").repartition(partitions, *tile)
+    return left.join(right.hint("merge"), tile).drop("_rows", "_columns")
+
+
 def with_keys_of(
     rows: DataFrame, others: DataFrame, key: ColumnOrName, nulls_match: bool = False
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 A text is cut into ``max_edits`` + 3 parts. Each edit spoils at most one, so three parts appear
 unchanged in any close text, slightly shifted at most. Texts meet in an equi-join on hashes of such
 triples, and only those that meet are compared (after Li, Deng, Wang and Feng, "Pass-Join", 2011).
+Equal texts are compared once, and a signature that very many texts share is joined in many tasks.
 """
 
 from collections.abc import Collection, Sequence
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.inspection import across_all_cores
-from smeltery.operators.joins import spread_join
+from smeltery.operators.joins import spread_join, tiled_join
 from smeltery.sources.scratch import materialize
 
 # In a block with no more texts than this, length alone narrows a text's partners to fewer than it
@@ -40,22 +41,44 @@ def similar_pairs(
     Rows with a null in any of the named columns match nothing.
     """
     complete = rows.dropna(subset=[identity, *block, text]).select(identity, F.struct(*block), text)
-    entries = _with_block_sizes(materialize(complete.toDF("id", "block", "text").distinct()))
+    holders = materialize(
+        complete.toDF("id", "block", "text").selectExpr(
+            "id", "struct(block, text) AS spelling"
+        ).distinct()
+    )
+    spellings = materialize(holders.groupBy("spelling").agg(F.count("*").alias("holders")))
+    shared = spellings.where("holders > 1").selectExpr(
+        "spelling", "spelling AS other", "0 AS distance"
+    )
+    close = materialize(_close_spellings(spellings.select("spelling.*"), max_edits).union(shared))
+
+    halves = materialize(tiled_join(close, holders, "spelling").drop("spelling"))
+    pairs = tiled_join(halves, holders.toDF("other_id", "other"), "other")
+    return (
+        pairs.where("if(distance = 0, id < other_id, id <> other_id)")
+        .groupBy(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
+        .agg(F.min("distance").alias("distance"))
+    )
+
 
-    edited = _edited_variants(max_edits)
+def _close_spellings(spellings: DataFrame, max_edits: int) -> DataFrame:
+    """Each pair of different texts of a block that are close enough, once."""
+    entries, edited = _with_block_sizes(spellings), _edited_variants(max_edits)
     unedited = {_Variant(0, variant.intact, (0,) * _INTACT_PARTS) for variant in edited}
     originals = _signatures(entries, unedited, max_edits).selectExpr(
-        "id AS other_id", "block AS other_block", "text AS other_text", "signature"
+        "block AS other_block", "text AS other_text", "signature"
     )
-    # Spark's size estimate misses the expansion into signatures, so it must not choose a broadcast.
-    met = _signatures(entries, edited, max_edits).join(originals.hint("merge"), "signature")
     # Texts of one length meet twice, each as the other's original.
     return (
-        met.where("if(is_longer, id <> other_id, id < other_id) AND block = other_block")
-        .withColumn("distance", F.levenshtein("text", "other_text", max_edits))
-        .where("distance >= 0")
-        .groupBy(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
-        .agg(F.min("distance").alias("distance"))
+        tiled_join(_signatures(entries, edited, max_edits), originals, "signature")
+        .where("(is_longer OR text < other_text) AND block = other_block")
+        .selectExpr(
+            "struct(block, text) AS spelling",
+            "struct(block, other_text AS text) AS other",
+            f"levenshtein(text, other_text, {max_edits}) AS distance",
+        )
+        .where("distance > 0")
+        .distinct()
     )
 
 
@@ -97,7 +120,7 @@ def _signatures(entries: DataFrame, variants: Collection[_Variant], max_edits: i
         .withColumn("variant", F.explode(applicable))
         .withColumn("original", F.expr("length - variant[0]"))
         .withColumn("signature", signature)
-        .selectExpr("id", "block", "text", "signature", "length > original AS is_longer")
+        .selectExpr("block", "text", "signature", "length > original AS is_longer")
     )
 
 

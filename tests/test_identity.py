@@ -2,17 +2,23 @@
 
 import random
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from smeltery.identity.duplicates import customer_identity_clusters, similar_customers
+from smeltery.identity.duplicates import (
+    customer_identity_clusters,
+    lookalikes_of,
+    similar_customers,
+)
 from smeltery.identity.golden import golden_customer_records
+from smeltery.operators import joins
 from smeltery.schemas import CONTACTS, CUSTOMERS, STAGED_CONTACTS
 from tests.brute_force import components, edit_distance, fold
-from tests.support import bag, dataset_rows, query_dataset, rows_of, write_dataset
+from tests.support import bag, dataset_rows, frame, query_dataset, rows_of, write_dataset
 
 
 @pytest.fixture(params=["medium", "awkward", "empty"])
@@ -37,6 +43,37 @@ def test_similar_customers_equal_comparing_all_pairs(spark, data_dir):
     assert bag(found) == bag((*pair, edits) for pair, edits in wanted.items())
 
 
+def test_thousands_of_equal_and_close_names_on_one_birthdate(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 32)
+    chance = random.Random(5)
+    variants = [f"ANN LEE{''.join(chance.choices('ABCDEFGH', k=4))}" for _ in range(400)]
+    names = ["ANN LEEABCD"] * 1000 + variants * 3
+    customers = frame(spark, enumerate(names), "customer_id long, name string").selectExpr(
+        "customer_id",
+        "DATE '1900-01-01' AS birthdate",
+        "'Chile' AS country",
+        "left(name, 3) AS first_name",
+        "substr(name, 5) AS last_name",
+    )
+    counts, wanted = Counter(names), Counter()
+    wanted[0] = sum(count * (count - 1) // 2 for count in counts.values())
+    for one, other in combinations(counts, 2):
+        wanted[edit_distance(one[7:], other[7:])] += counts[one] * counts[other]
+    found = lookalikes_of(customers).groupBy("distance").count()
+    assert dict(rows_of(found)) == {edits: wanted[edits] for edits in range(3)}
+
+
+def test_the_matches_of_one_crowded_key_are_spread_over_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 32)
+    left, right = (
+        spark.range(600).selectExpr("id DIV 590 AS key", f"id AS {name}") for name in "ab"
+    )
+    matches = joins.tiled_join(left, right, "key").withColumn("task", F.spark_partition_id())
+    shares = rows_of(matches.groupBy("task").agg(F.count("*"), F.count_distinct("a", "b")))
+    assert sum(row[1] for row in shares) == sum(row[2] for row in shares) == 590**2 + 10**2
+    assert max(row[1] for row in shares) < 590**2 / 4
+
+
 def test_clusters_equal_following_every_link(spark, data_dir):
     contacts = dataset_rows(data_dir, CONTACTS) + dataset_rows(data_dir, STAGED_CONTACTS)
     accounts = [(fold(row[0]), row[2]) for row in contacts if row[0] is not None]
@@ -50,14 +87,18 @@ def test_clusters_equal_following_every_link(spark, data_dir):
     assert bag(customer_identity_clusters(spark, data_dir)) == bag(wanted)
 
 
-def test_master_records_merge_typos_but_not_users_of_the_shops_address(spark, tmp_path):
+@pytest.mark.parametrize("households", [0, 20])
+def test_master_records_merge_typos_but_not_users_of_one_address(spark, tmp_path, households):
     # Made-up people. Every fifth has three accounts, the last mistyped and without a birth date.
+    # Some of those share their address with a relative whose id is lower.
     chance, tables, wanted = random.Random(3), defaultdict(list), []
     for person in range(300):
         first, last = ("".join(chance.choices(string.ascii_lowercase, k=7)) for _ in range(2))
         born = date(1950, 1, 1) + timedelta(chance.randrange(15_000))
         country, gender = chance.choice(["Chile", "Japan", "Norway"]), chance.choice("FM")
         email = "desk@shop.example" if person % 5 == 1 else f"{first}@mail.example"
+        if 100 < person <= 100 + 5 * households and person % 5 == 0:
+            email = wanted[-1][-1]
         accounts = 3 if person % 5 == 0 else 1
         for account in range(accounts):
             cst_id, is_faulty = 1000 * account + person, account == 2
