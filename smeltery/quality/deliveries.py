@@ -1,29 +1,31 @@
 """Signs that a delivery went wrong, which no check of single rows can see."""
 
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from smeltery.functions.amounts import default_if_null
+from smeltery.functions.dates import as_date, int_to_date
 from smeltery.functions.text import has_outer_space
+from smeltery.operators.checks import any_of
 from smeltery.operators.columns import labelled, union_all
 from smeltery.plans.bronze import fits_its_feed
-from smeltery.plans.cleansing import silver_sales
+from smeltery.plans.cleansing import SALES_DATES, silver_sales
 from smeltery.schemas import (
-    BIGINT,
     BRONZE,
     CONTACTS,
     CUSTOMERS,
+    DATE,
     FEED_LINES,
-    INT,
     SALES,
     STAGED_CONTACTS,
     STAGED_CUSTOMERS,
     STAGED_SALES,
     TEXT,
-    TEXT_WIDTH,
+    TIMESTAMP,
 )
 from smeltery.session import run_concurrently
 from smeltery.sources.dataset import SNAPSHOT_DATE, read_table
@@ -33,6 +35,9 @@ from smeltery.sources.lines import is_data_line, line_text
 # The table of a dataset that holds the deliveries for each loaded table.
 STAGED_TABLES = {CUSTOMERS: STAGED_CUSTOMERS, CONTACTS: STAGED_CONTACTS, SALES: STAGED_SALES}
 
+# Text of at most this many characters is taken for a code.
+CODE_LENGTH = 2
+
 # A day's usual volume is the median of its weekday in this many earlier weeks, an odd number.
 USUAL_WEEKS = 7
 # A day is suspect if it is off by this factor, and by this many standard deviations of a count.
@@ -81,17 +86,34 @@ def check_feed_folder(spark: SparkSession, feed_dir: str) -> DataFrame:
 def drift_of(loaded: DataFrame, staged: DataFrame) -> DataFrame:
     """For each ``batch_no`` of ``staged`` and each column, how unlike the ``loaded`` values it is.
 
-    Values are compared by shape: whether they are null, their length, and whether they are padded
-    text or a number below 1. ``drift`` is the share of the batch's values that would have to change
-    shape to give the loaded mix: near 0 in a normal batch, and near 1 if two columns were swapped
-    or a unit or key format has changed. Each column has about a hundred shapes at most.
+    Values are compared by shape. That of a short code is the code, and that of other text or of a
+    number is its length and whether it is padded or below 1. A date's shape says whether it lies
+    before, within or over a year after the loaded dates, and whether it follows another date of its
+    row. ``drift`` is the share of the batch's values that would have to change shape to give the
+    loaded mix: near 0 in a normal batch, and far above if two columns were swapped or a unit,
+    format or century has changed.
     """
-    shapes = F.array([_shape(column) for column in loaded.schema])
+    days = {
+        column.name: int_to_date(column.name) if column.name in SALES_DATES else as_date(
+            column.name
+        )
+        for column in loaded.schema
+        if column.name in SALES_DATES or column.dataType in (DATE, TIMESTAMP)
+    }
+    years = [F.percentile(F.year(day), [0.01, 0.99]).alias(name) for name, day in days.items()]
+    usual_years = loaded.agg(*years).first() if days else None
+    shapes = F.array(
+        [
+            _day_shape(column.name, days, usual_years) if column.name in days else _shape(column)
+            for column in loaded.schema
+        ]
+    )
     batch_rows = F.sum("rows").over(Window.partitionBy("position", "batch_no"))
     loaded_share = F.max(F.when(F.isnull("batch_no"), F.col("share")))
     same_shape = Window.partitionBy("position", "shape")
     return (
         union_all([staged, loaded])
+        .withColumn("days", F.struct(*(day.alias(name) for name, day in days.items())))
         .select("batch_no", F.posexplode(shapes).alias("position", "shape"))
         .groupBy("batch_no", "position", "shape")
         .agg(F.count("*").alias("rows"))
@@ -108,15 +130,19 @@ def drift_of(loaded: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def _shape(column: StructField) -> Column:
-    """Twice the length, plus 1 if the value is irregular. Dates and times have a single shape."""
     value = F.col(column.name)
-    if column.dataType == TEXT:
-        length, is_irregular = F.length(value), has_outer_space(value)
-    elif column.dataType in (INT, BIGINT):
-        length, is_irregular = F.length(value.cast("string")), value < 1
-    else:
-        return F.when(value.isNotNull(), 0)
-    return 2 * F.least(length, F.lit(TEXT_WIDTH + 1)) + is_irregular.cast("int")
+    if column.dataType != TEXT:
+        return F.concat(F.length(value.cast("string")), F.lit(" digits "), value < 1)
+    code = F.when(F.length(F.trim(value)) <= CODE_LENGTH, F.upper(F.trim(value)))
+    return F.coalesce(code, F.concat(F.length(value), F.lit(" letters "), has_outer_space(value)))
+
+
+def _day_shape(name: str, days: Collection[str], usual_years: Row) -> Column:
+    day, (first, last) = F.col(f"days.{name}"), usual_years[name] or (None, None)
+    era = F.when(F.year(day) < first, "early").when(F.year(day) - 1 > last, "late")
+    era = era.when(day.isNull(), "invalid").otherwise("usual")
+    follows = F.when(any_of(F.col(f"days.{other}") < day for other in days), "follows")
+    return F.when(F.isnotnull(name), F.concat_ws(" ", era, follows))
 
 
 def daily_volumes_of(sales: DataFrame, today: date) -> DataFrame:

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from smeltery.quality.deliveries import (
     STAGED_TABLES,
@@ -12,7 +13,7 @@ from smeltery.quality.deliveries import (
     drift_of,
     feed_file_report,
 )
-from smeltery.schemas import BRONZE, DATASET, FEED_LINES, SALES
+from smeltery.schemas import BRONZE, CUSTOMERS, DATASET, FEED_LINES, SALES, STAGED_CUSTOMERS
 from smeltery.sources.dataset import read_table
 from tests.brute_force import parse_feeds
 from tests.support import bag, dataset_rows, frame, rows_of
@@ -42,34 +43,49 @@ def test_the_file_report_accounts_for_every_line(spark, data_dir):
     assert bag(feed_file_report(spark, data_dir)) == bag(wanted)
 
 
-def shape(value):
-    if isinstance(value, str):
-        return min(len(value), 51), value != value.strip(" ")
-    if isinstance(value, int):
-        return len(str(value)), value < 1
-    return value and "a date"
-
-
-def test_drift_is_the_distance_between_the_mixes_of_shapes(spark, data_dir):
+def test_drift_describes_every_column_of_every_batch(spark, data_dir):
     wanted = {}
     for table, staged_table in STAGED_TABLES.items():
-        loaded, staged = dataset_rows(data_dir, table), dataset_rows(data_dir, staged_table)
+        staged = dataset_rows(data_dir, staged_table)
         for index, name in enumerate(DATASET[table].names):
-            usual = Counter(shape(row[index]) for row in loaded)
             for batch_no in {row[-1] for row in staged}:
-                found = Counter(shape(row[index]) for row in staged if row[-1] == batch_no)
-                gaps = [found[of] / found.total() - usual[of] / len(loaded) for of in found + usual]
-                drift = pytest.approx(sum(map(abs, gaps)) / 2)
-                wanted[table, batch_no, name] = found.total(), found[None], drift
-    assert {row[:3]: row[3:] for row in rows_of(delivery_drift(spark, data_dir))} == wanted
-
-
-def test_swapped_columns_stand_out(spark, small):
-    loaded = read_table(spark, small, SALES)
-    swaps = {"sls_quantity": loaded.sls_price, "sls_price": loaded.sls_quantity}
-    staged = loaded.withColumns(swaps).selectExpr("*", "1 AS batch_no")
-    drift = dict(rows_of(drift_of(loaded, staged).select("column_name", "drift")))
-    assert all(drift.pop(name) > 0.5 for name in swaps)
+                values = [row[index] for row in staged if row[-1] == batch_no]
+                wanted[table, batch_no, name] = len(values), values.count(None)
+    found = rows_of(delivery_drift(spark, data_dir))
+    assert {row[:3]: row[3:5] for row in found} == wanted
+    assert all(0 <= drift <= 1 + 1e-9 for *_, drift in found)
+
+
+def test_drift_is_the_share_of_values_that_would_have_to_change(spark):
+    loaded = frame(spark, zip(["S", "S", "M", "x" * 60]), "code string")
+    staged = frame(
+        spark, zip(["s ", "M", "M", "x" * 70, None], [1] * 5), "code string, batch_no int"
+    )
+    assert drift_of(loaded, staged).first().drift == pytest.approx(0.15 + 0.2 + 0.2)
+
+
+def test_ordinary_customer_deliveries_hardly_drift(spark, medium):
+    tables = (read_table(spark, medium, name) for name in (CUSTOMERS, STAGED_CUSTOMERS))
+    assert all(row.drift < 0.3 for row in drift_of(*tables).collect())
+
+
+@pytest.mark.parametrize(
+    "table, faults",
+    [
+        (SALES, {"sls_quantity": "sls_price", "sls_price": "sls_quantity"}),
+        (SALES, {"sls_order_dt": "sls_due_dt", "sls_due_dt": "sls_order_dt"}),
+        (CUSTOMERS, {"cst_gndr": "cst_marital_status", "cst_marital_status": "cst_gndr"}),
+        (CUSTOMERS, {"cst_create_date": "add_months(cst_create_date, -1200)"}),
+    ],
+)
+def test_faulty_columns_stand_out(spark, small, table, faults):
+    loaded = read_table(spark, small, table)
+    faulty = loaded.withColumns({name: F.expr(fault) for name, fault in faults.items()})
+    found = drift_of(loaded, faulty.withColumn("batch_no", F.lit(1)))
+    drift = dict(rows_of(found.select("column_name", "drift")))
+    # Both kinds of code use the letter M, so only about half of their values can look wrong.
+    least = 0.35 if "cst_gndr" in faults else 0.5
+    assert all(drift.pop(name) > least for name in faults)
     assert set(drift.values()) == {0}
 
 
