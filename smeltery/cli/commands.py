@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 
 from smeltery.cli.reports import REPORTS, Stored
 from smeltery.cli.streams import STREAMS, start_stream
-from smeltery.incremental import appends, history, merges, orders
+from smeltery.incremental import appends, history, merges, orders, updates, widths
+from smeltery.incremental.staging import Delivery
 from smeltery.plans.bronze import bronze_table, refresh_bronze
 from smeltery.plans.inferred import store_complete_star
 from smeltery.plans.publishing import export_star
@@ -17,7 +18,7 @@ from smeltery.plans.views import publish_star, stored_star
 from smeltery.quality.deliveries import check_feed_folder
 from smeltery.quality.gold_audit import run_gold_audit
 from smeltery.quality.silver_audit import run_silver_audit
-from smeltery.schemas import BRONZE, CUSTOMERS, SILVER
+from smeltery.schemas import BRONZE, CONTACTS, CUSTOMERS, SILVER
 from smeltery.session import run_concurrently
 from smeltery.sources.compaction import compact
 from smeltery.sources.warehouse import Warehouse
@@ -39,6 +40,16 @@ ARGUMENTS = {
     "--feeds": {"choices": BRONZE, "nargs": "+", "metavar": "TABLE", "help": "default: all six"},
     "--batch-no": {"type": int, "required": True, "help": "rises with every delivery"},
     "--strict": {"action": "store_true", "help": "fail on a line that does not fit its table"},
+    "--customers": {"help": "comma-separated file of new customers, with a header"},
+    "--orders": {"help": "comma-separated file of late and corrected orders, with a header"},
+    "--by-month": {
+        "action": "store_true", "help": "store sales by month, ready for re-sent orders"
+    },
+    "--too-long": {
+        "choices": ["keep", "reject", "fail"],
+        "default": "keep",
+        "help": "what to do with rows whose text exceeds a declared width; default: %(default)s",
+    },
     "--today": {"type": date.fromisoformat, "help": "yyyy-mm-dd; default: now"},
     "--loaded-at": {"type": datetime.fromisoformat, "help": "time to stamp on rows; default: now"},
     "--every": {"help": "keep watching, at an interval such as '1 minute'"},
@@ -68,7 +79,7 @@ def _load_bronze(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _load_silver(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Replace the six silver tables with cleansed bronze rows."""
-    _deliver(refresh_silver(warehouse, today=options.today, loaded_at=options.loaded_at))
+    _deliver(refresh_silver(warehouse, None, options.today, options.loaded_at, options.by_month))
 
 
 def _publish_gold(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -94,17 +105,20 @@ def _append_customers(warehouse: Warehouse, options: argparse.Namespace) -> None
 
 def _update_customers(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Append newer customers to bronze, and carry them into silver without reloading it."""
-    appends.append_customers_through_silver(warehouse, options.file, options.batch_no)
+    delivery = _checked_file(warehouse, CUSTOMERS, options)
+    appends.append_customers_through_silver(warehouse, delivery, options.batch_no)
 
 
 def _merge_customers(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Upsert the customers of a file into bronze, by id."""
-    return _merge_status(merges.merge_customer_batch(warehouse, options.file, options.batch_no))
+    delivery = _checked_file(warehouse, CUSTOMERS, options)
+    return _merge_status(merges.merge_customer_batch(warehouse, delivery, options.batch_no))
 
 
 def _merge_contacts(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Upsert the contacts of a file into bronze, by customer number."""
-    return _merge_status(merges.merge_contact_batch(warehouse, options.file, options.batch_no))
+    delivery = _checked_file(warehouse, CONTACTS, options)
+    return _merge_status(merges.merge_contact_batch(warehouse, delivery, options.batch_no))
 
 
 def _replace_orders(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -112,6 +126,11 @@ def _replace_orders(warehouse: Warehouse, options: argparse.Namespace) -> None:
     orders.apply_resent_orders(warehouse, options.file, options.batch_no)
 
 
+def _update(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Apply one delivery of new customers and re-sent orders, so that gold shows it."""
+    updates.apply_delivery(warehouse, options.batch_no, options.customers, options.orders)
+
+
 def _assign_keys(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Give permanent keys to the bronze customers that have none yet."""
     history.extend_key_map(warehouse, bronze_table(warehouse, CUSTOMERS).read(), options.batch_no)
@@ -155,8 +174,8 @@ def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Write the star schema as one flat table, and print the folder that holds it."""
-    export = export_star(stored_star(warehouse), options.target)
-    print(*(f"{export.path}/{folder}" for folder in export.folders()))
+    export_star(stored_star(warehouse), options.target)
+    print(options.target)
 
 
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -177,15 +196,16 @@ COMMANDS = {
     "refresh": (_refresh, "feed_dir", "--strict", "--today", "--loaded-at"),
     "check-feeds": (_check_feeds, "feed_dir", "--output"),
     "load-bronze": (_load_bronze, "feed_dir", "--strict"),
-    "load-silver": (_load_silver, "--today", "--loaded-at"),
+    "load-silver": (_load_silver, "--today", "--loaded-at", "--by-month"),
     "publish-gold": (_publish_gold,),
     "audit-silver": (_audit_silver, "--today"),
     "audit-gold": (_audit_gold,),
     "append-customers": (_append_customers, "file"),
-    "update-customers": (_update_customers, "file", "--batch-no"),
-    "merge-customers": (_merge_customers, "file", "--batch-no"),
-    "merge-contacts": (_merge_contacts, "file", "--batch-no"),
+    "update-customers": (_update_customers, "file", "--batch-no", "--too-long"),
+    "merge-customers": (_merge_customers, "file", "--batch-no", "--too-long"),
+    "merge-contacts": (_merge_contacts, "file", "--batch-no", "--too-long"),
     "replace-orders": (_replace_orders, "file", "--batch-no"),
+    "update": (_update, "--customers", "--orders", "--batch-no"),
     "assign-keys": (_assign_keys, "--batch-no"),
     "watch": (_watch, "feed_dir", "--feeds", "--every"),
     "stream": (_stream, "stream", "data_dir", "--every"),
@@ -198,6 +218,13 @@ COMMANDS = {
 }
 
 
+def _checked_file(warehouse: Warehouse, table: str, options: argparse.Namespace) -> Delivery:
+    if options.too_long == "keep":
+        return options.file
+    strict = options.too_long == "fail"
+    return widths.within_widths(warehouse, table, options.file, options.batch_no, strict)[0]
+
+
 def _deliver(rows: DataFrame, output: str | None = None) -> None:
     if output:
         rows.write.parquet(output)

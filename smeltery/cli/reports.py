@@ -20,9 +20,10 @@ from smeltery.models import (
 )
 from smeltery.operators.columns import labelled, union_all
 from smeltery.plans.gold import Star
+from smeltery.plans.fulfilment import orders_of
 from smeltery.plans.views import stored_star
 from smeltery.quality import deliveries, lookups, profiling, reconciliation, sales_review
-from smeltery.reports import baskets, customers, estimates, products, sales
+from smeltery.reports import baskets, customers, estimates, products, revenue, sales
 from smeltery.schemas import CONTACTS, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from smeltery.sources.dataset import Layer
 from smeltery.sources.warehouse import Warehouse
@@ -84,6 +85,8 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     # Sales and products
     "cube": lambda of: sales.cube_of(of.star),
     "trend": lambda of: sales.trend_of(of.star),
+    "bridge": lambda of: revenue.bridge_of(of.star),
+    "orders": lambda of: orders_of(of.star),
     "shipping": lambda of: sales.shipping_of(of.star),
     "backlog": lambda of: sales.backlog_of(of.sales, of.today),
     "order-values": lambda of: estimates.order_value_percentiles(of.sales),

@@ -7,7 +7,6 @@ is that late rows are dropped without notice; :func:`skipped_customer_rows` list
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.incremental.arrivals import replace_keys
 from smeltery.incremental.staging import Delivery, deliveries, stage
 from smeltery.operators.columns import report_rows, stamp_load_time
 from smeltery.operators.joins import spread_join, with_keys_of
@@ -15,7 +14,6 @@ from smeltery.operators.merge import latest_mark, rows_after_mark
 from smeltery.plans.bronze import bronze_table
 from smeltery.plans.cleansing import cleanse_customers
 from smeltery.plans.silver import read_tracked, silver_table, tracked_table
-from smeltery.plans.views import follow_silver
 from smeltery.schemas import CUSTOMERS, DATE, INT, STAGED_CUSTOMERS, columns
 from smeltery.sources.dataset import read_table
 from smeltery.sources.scratch import materialize
@@ -53,8 +51,7 @@ def append_customers_through_silver(
     written = bronze.write(rows_after_mark(staged, bronze.read(), MARK_COLUMN))
     appended = bronze.read(written)
     newest = stamp_load_time(cleanse_customers(appended).withColumn("batch_no", F.lit(batch_no)))
-    replace_keys(tracked_table(warehouse, CUSTOMERS), newest, "cst_id", keys_like=appended)
-    follow_silver(warehouse)
+    tracked_table(warehouse, CUSTOMERS).put(newest)
     bronze.commit(added=written)
 
 

@@ -6,20 +6,12 @@ which the rows arrived, and the gold views show it.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from smeltery.functions import ColumnOrName
-from smeltery.functions.text import fold_key
-from smeltery.operators.columns import stamp_load_time
-from smeltery.operators.joins import with_keys_of, without_keys_of
 from smeltery.plans.bronze import bronze_table
-from smeltery.plans.cleansing import cleanse, product_number
-from smeltery.plans.silver import silver_table
-from smeltery.plans.views import follow_silver
+from smeltery.plans.silver import silver_rows, silver_table
 from smeltery.schemas import CUSTOMERS, PRODUCTS
-from smeltery.sources.divisions import by_key
-from smeltery.sources.tables import Batch, StoredTable
+from smeltery.sources.tables import Batch
 from smeltery.sources.warehouse import Warehouse
 
 
@@ -38,38 +30,7 @@ def load_arrivals(
     written = bronze.write(raw)
     arrived = bronze.read(written)
     if feed in (CUSTOMERS, PRODUCTS):
-        bronze_key, silver_key = _version_keys(feed)
-        earlier = with_keys_of(bronze.read(), arrived, bronze_key, nulls_match=True)
-        renewed = stamp_load_time(cleanse(feed, earlier.unionByName(arrived)))
-        replace_keys(silver, renewed, silver_key, batch, keys_like=cleanse(feed, arrived))
+        silver.put(silver_rows(feed, bronze.rows_like(arrived).unionByName(arrived)), batch)
     else:
-        silver.append(stamp_load_time(cleanse(feed, arrived, today)), batch)
-    follow_silver(warehouse)
+        silver.append(silver_rows(feed, arrived, today), batch)
     bronze.commit(added=written, batch=batch)
-
-
-def _version_keys(feed: str) -> tuple[Column, Column]:
-    """What all versions of a customer or product share, as found in bronze and in silver."""
-    if feed == CUSTOMERS:
-        return F.col("cst_id"), F.col("cst_id")
-    return fold_key(product_number("prd_key")), fold_key("prd_key")
-
-
-def replace_keys(
-    table: StoredTable,
-    rows: DataFrame,
-    key: ColumnOrName,
-    batch: Batch | None = None,
-    keys_like: DataFrame | None = None,
-) -> None:
-    """Store ``rows`` in place of the table's rows with the same keys. Null is a key.
-
-    ``keys_like`` are rows with exactly the same keys that are cheaper to compute.
-    """
-    keys = rows if keys_like is None else keys_like
-    table.rewrite(
-        lambda stored: without_keys_of(stored, keys, key, nulls_match=True).unionByName(rows),
-        touching=keys,
-        division=by_key(table, key),
-        batch=batch,
-    )

@@ -29,7 +29,8 @@ from smeltery.schemas import (
     columns,
 )
 from smeltery.sources.dataset import read_table
-from smeltery.sources.divisions import by_key
+from smeltery.sources.keyed import KeyedTable
+from smeltery.sources.scratch import materialize
 from smeltery.sources.tables import Batch, StoredTable
 from smeltery.sources.warehouse import Warehouse
 
@@ -39,7 +40,7 @@ CONTACT_DETAILS = ["name", "email"]
 REFUSAL = columns(batch_no=INT, key=TEXT, batch_rows=BIGINT)
 
 
-def contact_table(warehouse: Warehouse) -> StoredTable:
+def contact_table(warehouse: Warehouse) -> KeyedTable:
     """The bronze table of customer contacts."""
     return warehouse.table("bronze", CONTACTS, CONTACT)
 
@@ -68,7 +69,7 @@ def merge_customer_batch(warehouse: Warehouse, delivery: Delivery, batch_no: int
 def _merge(
     warehouse: Warehouse,
     name: str,
-    target: StoredTable,
+    target: KeyedTable,
     delivery: Delivery,
     batch_no: int,
     key: ColumnOrName,
@@ -79,9 +80,7 @@ def _merge(
         return "skipped"
     staged = stage(warehouse, name, delivery)
     try:
-        target.rewrite(
-            lambda stored: upsert(stored, staged, key, updated), staged, by_key(target, key), batch
-        )
+        target.put(upsert(materialize(target.rows_like(staged)), staged, key, updated), batch)
     except MergeConflict as conflict:
         log.warning("batch %d of %s was refused: %s", batch_no, name, conflict)
         refusal_table(warehouse, name).append(labelled(conflict.keys, batch_no=batch_no), batch)

@@ -14,6 +14,7 @@ from smeltery.plans.cleansing import cleanse_sales, silver_sales
 from smeltery.plans.silver import read_tracked, silver_table, tracked_table
 from smeltery.schemas import BIGINT, DATE, INT, SALES, STAGED_SALES, TEXT, columns, extended
 from smeltery.sources.divisions import by_month, by_month_if_large
+from smeltery.sources.keyed import KeyedTable
 from smeltery.sources.tables import Batch, Division, StoredTable
 from smeltery.sources.warehouse import Warehouse
 
@@ -21,6 +22,7 @@ from smeltery.sources.warehouse import Warehouse
 SOURCE = "orders"
 
 TOTALS_KEY = ["order_month", "product_number"]
+LEDGER_KEY = [*TOTALS_KEY, "order_key"]
 MEASURES = ["line_count", "quantity", "sales_amount"]
 TOTALS = columns(order_month=DATE, product_number=TEXT, **dict.fromkeys(MEASURES, BIGINT))
 LEDGER = extended(TOTALS, order_key=TEXT, batch_no=INT)
@@ -60,7 +62,7 @@ def monthly_totals_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("gold", "monthly_product_totals", TOTALS)
 
 
-def order_ledger(warehouse: Warehouse) -> StoredTable:
+def order_ledger(warehouse: Warehouse) -> KeyedTable:
     """``silver.order_ledger``: what each order has added to the totals, or taken back from them."""
     return warehouse.table("silver", "order_ledger", LEDGER)
 
@@ -79,14 +81,15 @@ def start_monthly_totals(warehouse: Warehouse, sales: DataFrame, load_no: int =
 def correct_monthly_totals(warehouse: Warehouse, delivery: Delivery, batch_no: int) -> None:
     """Bring the totals up to date with a delivery, without reading or rewriting sales.
 
-    The ledger is only appended to: a re-sent order gets entries that cancel its earlier ones, and
-    entries for its new lines. The totals then add the entries of this batch.
+    The ledger is searched by order, and only appended to: a re-sent order gets entries that cancel
+    its earlier ones, and entries for its new lines. The totals then add the entries of this batch.
     """
     ledger, totals = order_ledger(warehouse), monthly_totals_table(warehouse)
     batch = Batch(SOURCE, batch_no)
     if not ledger.includes(batch):
-        entries = _ledger_entries(cleanse_sales(stage(warehouse, SALES, delivery)))
-        booked = _net(with_keys_of(ledger.read(), entries, "order_key"), [*TOTALS_KEY, "order_key"])
+        lines = cleanse_sales(stage(warehouse, SALES, delivery))
+        resent = lines.select(fold_key("sls_ord_num").alias("order_key")).dropna()
+        entries, booked = _ledger_entries(lines), _net(ledger.rows_with(resent), LEDGER_KEY)
         reversals = booked.withColumns({name: -F.col(name) for name in MEASURES})
         ledger.append(entries.unionByName(reversals).withColumn("batch_no", F.lit(batch_no)), batch)
     changes = ledger.read().where(F.col("batch_no") == batch_no).select(TOTALS.names)
@@ -122,7 +125,7 @@ def _load_no(sales: StoredTable) -> int:
 
 
 def _ledger_entries(sales: DataFrame) -> DataFrame:
-    return sales.select(
+    lines = sales.select(
         month_of("sls_order_dt").alias("order_month"),
         fold_key("sls_prd_key").alias("product_number"),
         F.lit(1).alias("line_count"),
@@ -130,6 +133,7 @@ def _ledger_entries(sales: DataFrame) -> DataFrame:
         default_if_null("sls_sales").alias("sales_amount"),
         fold_key("sls_ord_num").alias("order_key"),
     )
+    return _net(lines, LEDGER_KEY)
 
 
 def _net(entries: DataFrame, keys: list[str]) -> DataFrame:

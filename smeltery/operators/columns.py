@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from smeltery.functions import ColumnOrName, as_column
 from smeltery.schemas import LOAD_TIME
@@ -27,6 +27,18 @@ def conform(
     return rows
 
 
+def unfit_columns(schema: StructType, widths: Mapping[str, int]) -> Column:
+    """The names of a row's columns on which :func:`conform` would fail."""
+
+    def is_unfit(field: StructField) -> Column:
+        value = F.col(field.name)
+        if field.name in widths:
+            return F.length(value) > widths[field.name]
+        return value.isNotNull() & value.try_cast(field.dataType).isNull()
+
+    return F.array_compact(F.array([F.when(is_unfit(field), field.name) for field in schema]))
+
+
 def _within(name: str, width: int) -> Column:
     too_long = F.raise_error(F.lit(f"{name} holds more than {width} characters"))
     return F.when(F.length(name) > width, too_long).otherwise(F.col(name))

@@ -4,22 +4,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.amounts import total
-from smeltery.operators.columns import count_null_cells, labelled, report_rows
+from smeltery.operators.columns import (
+    conform,
+    count_null_cells,
+    filter_computed,
+    labelled,
+    report_rows,
+    unfit_columns,
+)
 from smeltery.plans.loading import Written, refresh_layer, write_measured
 from smeltery.schemas import (
     BIGINT,
     BRONZE,
+    DAILY_FEED_LINES,
     DOUBLE,
     FEED_LINES,
     REJECTED_LINE,
     SALES,
     TEXT,
     columns,
+    declared_widths,
     text_columns,
 )
 from smeltery.sources import feeds
 from smeltery.sources.dataset import read_table
 from smeltery.sources.lines import LineFormat, is_data_line
+from smeltery.sources.named_fields import fields_by_name
 from smeltery.sources.tables import StoredTable
 from smeltery.sources.warehouse import Warehouse
 
@@ -64,7 +74,7 @@ def refresh_bronze(
         scanned = feeds.scan_feed(warehouse.spark, feed_dir, feed)
         if not allow_missing and scanned.isEmpty():
             raise FileNotFoundError(f"no file of this feed under {feed_dir}")
-        parsed = feeds.parse_feed(scanned, LINE_FORMATS[feed])
+        parsed = feeds.parse_feed(scanned, LINE_FORMATS[feed], feed_dir)
         if strict:
             parsed.require_no_rejects()
         rejected = labelled(parsed.rejected, feed=feed)
@@ -99,6 +109,22 @@ def rejected_lines_of(lines: DataFrame) -> DataFrame:
     return lines.where(is_data_line() & ~fits_its_feed()).withColumn("reason", reason)
 
 
+def conform_lines(lines: DataFrame, feed: str) -> feeds.ParsedFeed:
+    """A feed's numbered ``lines`` as rows with the declared columns, types and widths of its table.
+
+    Fields are bound by their file's header. A rejected line's ``reason`` is ``unbound``, or names
+    the columns whose values cannot be converted or are too long. Nothing is ever cut short.
+    """
+    schema = BRONZE[feed]
+    widths = declared_widths(schema)
+    reason = F.when(F.col("is_bound"), F.array_join(unfit_columns(schema, widths), ","))
+    texts = fields_by_name(lines.where(F.col("feed") == feed), schema.names)
+    judged = texts.withColumn("reason", reason.otherwise("unbound"))
+    fits = F.col("reason") == ""
+    rejected = filter_computed(judged, ~fits).select(REJECTED_LINE.names)
+    return feeds.ParsedFeed(conform(filter_computed(judged, fits), schema, widths), rejected)
+
+
 def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a dataset's delivered files into a new bronze layer: one report row per table."""
     feed_dir = feeds.restore_feeds(spark, data_dir)
@@ -111,6 +137,13 @@ def csv_bulk_load(spark: SparkSession, data_dir: str, feed: str = SALES) -> Data
     return feeds.parse_feed(scanned, LINE_FORMATS[feed]).rows
 
 
+def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dataset's daily sales files as typed rows, bound by header. Unfit lines are set aside."""
+    conformed = conform_lines(read_table(spark, data_dir, DAILY_FEED_LINES), SALES)
+    quarantine_table(Warehouse.scratch(spark)).replace(conformed.rejected)
+    return conformed.rows
+
+
 def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every delivered line that cannot be loaded, with the first reason why.
 

@@ -8,7 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 
 from smeltery.session import run_concurrently
-from smeltery.sources.tables import StoredTable
+from smeltery.sources.tables import Batch, Division, StoredTable
+from smeltery.sources.warehouse import FULL_LOAD
 
 log = logging.getLogger(__name__)
 
@@ -16,8 +17,9 @@ log = logging.getLogger(__name__)
 class LoadError(RuntimeError):
     """A table could not be loaded. ``table`` names it, with its layer."""
 
-    def __init__(self, table: str, cause: Exception):
-        super().__init__(f"loading {table} failed: {cause}")
+    def __init__(self, table: str, cause: Exception, batch_no: int | None = None):
+        source = "" if batch_no is None else f" from delivery {batch_no}"
+        super().__init__(f"loading {table}{source} failed: {cause}")
         self.table = table
 
 
@@ -28,10 +30,16 @@ class Written(NamedTuple):
     measures: dict
 
 
-def write_measured(table: StoredTable, rows: DataFrame, **measures: Column) -> Written:
+def write_measured(
+    table: StoredTable, rows: DataFrame, division: Division | None = None, **measures: Column
+) -> Written:
     """Write ``rows`` for ``table``, and take the named aggregates on the way."""
-    observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
+    if division is not None:
+        # Dividing takes a shuffle, and Spark loses an observation below a shuffle of no rows.
+        folders = table.write(rows, division)
+        return Written(folders, table.read(folders).agg(*named).first().asDict())
+    observation = Observation()
     return Written(table.write(rows.observe(observation, *named)), observation.get)
 
 
@@ -41,7 +49,8 @@ def refresh_layer(
     """Replace the contents of all ``tables``, and return one report record for each.
 
     ``write`` takes a table's name. The tables are written side by side and switched over only when
-    all are complete, so a load that fails leaves the previous layer in place.
+    all are complete, so a load that fails leaves the previous layer in place. SQL refuses to read a
+    switched table until all are switched, so no query mixes two loads.
     """
 
     def timed_write(name: str) -> Written:
@@ -55,7 +64,10 @@ def refresh_layer(
 
     spark = next(iter(tables.values())).spark
     writes = run_concurrently(spark, timed_write, tables)
+    load = Batch(FULL_LOAD, 1 + max(table.full_loads() for table in tables.values()))
     for table, written in zip(tables.values(), writes):
-        table.start_over(written.folders)
+        table.start_over(written.folders, load)
         log.info("loaded %s: %s", layer, written.measures)
+    for table in tables.values():
+        table.announce()
     return [written.measures for written in writes]

@@ -5,25 +5,14 @@ value as delivered, in a ``raw_`` column, beside what silver makes of it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from smeltery.operators import columns
-from smeltery.operators.columns import conform, project
+from smeltery.operators.columns import project
 from smeltery.operators.ordering import assign_keys
 from smeltery.operators.versions import current_rows
 from smeltery.plans import cleansing, gold
 from smeltery.plans.bronze import bronze_table
-from smeltery.schemas import (
-    BRONZE,
-    CUSTOMERS,
-    DEMOGRAPHICS,
-    LOCATIONS,
-    PRODUCTS,
-    SALES,
-    STAGED_CUSTOMERS,
-    TEXT_WIDTH,
-    text_columns,
-)
+from smeltery.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from smeltery.sources.dataset import SNAPSHOT_DATE, SNAPSHOT_TIME, read_table
 from smeltery.sources.warehouse import Warehouse
 
@@ -169,17 +158,6 @@ def lookup_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.sales("sls_ord_num", "sls_prd_key", "product_key", "sls_cust_id", "customer_key")
 
 
-def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged customers in the shape of the bronze table, with the columns that overflow it.
-
-    ``too_wide`` names the text columns that exceed the declared width, and is empty if all fit.
-    """
-    schema = BRONZE[CUSTOMERS]
-    overflows = [F.when(F.length(name) > TEXT_WIDTH, name) for name in text_columns(schema)]
-    shaped = conform(read_table(spark, data_dir, STAGED_CUSTOMERS), schema)
-    return shaped.withColumn("too_wide", F.concat_ws(",", *overflows))
-
-
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze sales as read back after the stored table's contents were replaced with the feed."""
     table = bronze_table(Warehouse.scratch(spark), SALES)

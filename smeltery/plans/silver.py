@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.columns import count_null_cells, report_rows, stamp_load_time
-from smeltery.plans.cleansing import cleanse
+from smeltery.plans.cleansing import cleanse, cleanse_beside_raw
 from smeltery.plans.loading import Written, refresh_layer, write_measured
-from smeltery.plans.views import follow_silver
 from smeltery.schemas import (
     BIGINT,
     DOUBLE,
     INT,
     LOAD_TIME,
+    PRODUCTS,
+    SALES,
     SILVER,
     TEXT,
     TIMESTAMP,
@@ -21,6 +22,7 @@ from smeltery.schemas import (
     extended,
 )
 from smeltery.sources.dataset import SNAPSHOT_DATE, SNAPSHOT_TIME, Layer, read_bronze
+from smeltery.sources.divisions import by_month
 from smeltery.sources.tables import StoredTable
 from smeltery.sources.warehouse import Warehouse
 
@@ -53,16 +55,27 @@ def read_tracked(warehouse: Warehouse, name: str) -> DataFrame:
     return tracked_table(warehouse, name).read().drop(LOAD_TIME).fillna(0, ["batch_no"])
 
 
+def silver_rows(
+    name: str, raw: DataFrame, today: date | None = None, loaded_at: datetime | None = None
+) -> DataFrame:
+    """A feed's ``raw`` rows as its silver table takes them: cleansed and stamped."""
+    # A product's versions are found by their whole raw key, which the cleansed columns do not tell.
+    rules = cleanse_beside_raw if name == PRODUCTS else cleanse
+    return stamp_load_time(rules(name, raw, today), loaded_at)
+
+
 def refresh_silver(
     warehouse: Warehouse,
     bronze: Layer | None = None,
     today: date | None = None,
     loaded_at: datetime | None = None,
+    sales_by_month: bool = False,
 ) -> DataFrame:
     """Replace all six silver tables with cleansed, stamped rows, and report on each.
 
     ``bronze`` defaults to the warehouse's own; ``today`` and ``loaded_at`` default to now. Gold
-    views that have been published show the new rows when this returns.
+    views that have been published show the new rows when this returns. ``sales_by_month`` costs a
+    shuffle now, and spares the first delivery of re-sent orders from dividing all sales.
 
     Raises:
         LoadError: naming the table that failed. Silver is then as it was before.
@@ -75,7 +88,8 @@ def refresh_silver(
         raw = warehouse.table("bronze", name).read() if bronze is None else bronze[name]
         folders, measures = write_measured(
             tables[name],
-            stamp_load_time(cleanse(name, raw, today), loaded_at),
+            silver_rows(name, raw, today, loaded_at),
+            by_month("sls_order_dt") if sales_by_month and name == SALES else None,
             row_count=F.count("*"),
             null_cells=count_null_cells(tables[name].schema.names),
             dwh_create_date=F.max(LOAD_TIME).cast("string"),
@@ -83,7 +97,6 @@ def refresh_silver(
         return Written(folders, measures | {"bronze_rows": raw.count()})
 
     report = refresh_layer("silver", tables, write)
-    follow_silver(warehouse)
     return report_rows(warehouse.spark, report, REPORT)
 
 

@@ -1,74 +1,77 @@
-"""The star schema as three SQL views that follow the stored silver tables.
+"""The star schema as three SQL views over the stored silver tables.
 
-The fact is by far the largest, and is never stored: its view joins silver sales to the dimensions
-whenever it is queried. Numbering a dimension takes a sort, which is too costly to repeat for every
-query. So the rows behind each dimension view are kept, and every load that changes one of their
-silver tables renews them before it ends.
+No row of gold is stored, so there is nothing to renew after a load and nothing that can be stale.
+The views state what :mod:`smeltery.plans.gold` computes, in SQL that needs no help from the
+library.
 """
 
-import threading
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
-
-from smeltery.plans.gold import FACT_COLUMNS, Star
-from smeltery.schemas import (
-    CATEGORIES,
-    CUSTOMERS,
-    DEMOGRAPHICS,
-    DIM_CUSTOMERS,
-    DIM_PRODUCT,
-    LOCATIONS,
-    PRODUCTS,
-    SALES,
+
+from smeltery.functions.text import UNKNOWN
+from smeltery.operators import joins
+from smeltery.plans.gold import (
+    CUSTOMER_COLUMNS,
+    CUSTOMER_ORDER,
+    FACT_COLUMNS,
+    PRODUCT_COLUMNS,
+    PRODUCT_ORDER,
+    TO_CUSTOMER,
+    Link,
+    Star,
 )
+from smeltery.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from smeltery.session import run_concurrently
-from smeltery.sources.scratch import scratch_scope
-from smeltery.sources.tables import Batch, StoredTable
 from smeltery.sources.warehouse import Warehouse
 
+GOLD_VIEWS = ("dim_customers", "dim_product", "fact_sales")
 
-class _Dimension(NamedTuple):
-    schema: StructType
-    sources: list[str]
-    rows: Callable[[Star], DataFrame]
-
+# Ever finer sections of each dimension's order. A row never lies in an earlier section than one
+# that it follows.
+_CUSTOMER_SECTIONS = [f"shiftright(customer_id, {bits})" for bits in (48, 32, 16)]
+_PRODUCT_SECTIONS = [
+    "lpad(unix_date(start_date) + 2147483648, 10, '0')",
+    *(f"left(upper(rtrim(product_number)), {length})" for length in (4, 7)),
+]
 
-_DIMENSIONS = {
-    "dim_customers": _Dimension(
-        DIM_CUSTOMERS, [CUSTOMERS, DEMOGRAPHICS, LOCATIONS], lambda star: star.dim_customers
-    ),
-    "dim_product": _Dimension(DIM_PRODUCT, [PRODUCTS, CATEGORIES], lambda star: star.dim_product),
-}
-GOLD_VIEWS = (*_DIMENSIONS, "fact_sales")
-
-# Streams of several feeds may finish a batch at once, and one renewal then serves them all.
-_renewing = threading.Lock()
+# Beyond the hottest keys, none can hold more than about a hundredth of a dimension.
+_HOTTEST = 100
 
 
 def publish_star(warehouse: Warehouse) -> None:
     """Create or replace ``dim_customers``, ``dim_product`` and ``fact_sales`` in ``gold``."""
-    _renew_dimensions(warehouse)
-    customers, products = (warehouse.attached("gold", f"{name}_rows") for name in _DIMENSIONS)
-    shown = ", ".join(f"{source} AS {name}" for name, source in FACT_COLUMNS.items())
-    # Spark broadcasts a dimension that is small enough. Otherwise adaptive execution splits the
-    # partitions that a hot product or customer makes too large.
-    fact = f"""
-        SELECT {shown}
-        FROM {_with_folded_key(warehouse.attached("silver", SALES), "sls_prd_key")}
-        LEFT JOIN {_with_folded_key(products, "product_number")} USING (folded_key)
-        LEFT JOIN {customers} ON sls_cust_id = customer_id"""
-    queries = [f"SELECT * FROM {customers}", f"SELECT * FROM {products}", fact]
-    for name, query in zip(GOLD_VIEWS, queries):
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.sql_name('gold', name)} AS {query}")
-
-
-def follow_silver(warehouse: Warehouse) -> None:
-    """Bring the views up to date after a change of silver, if they have ever been published."""
-    if any(_kept_rows(warehouse, name).exists() for name in _DIMENSIONS):
-        _renew_dimensions(warehouse)
+    spark, tables = warehouse.spark, warehouse.layer_tables("silver")
+    names = run_concurrently(spark, lambda table: warehouse.sql_name("silver", table), tables)
+    silver = dict(zip(tables, names))
+    gender = f"coalesce(nullif(cst_gndr, '{UNKNOWN}'), gen, '{UNKNOWN}')"
+    customers = f"""
+        SELECT {_shown(CUSTOMER_COLUMNS | {"gender": gender})}
+        FROM {silver[CUSTOMERS]}
+        LEFT JOIN {silver[DEMOGRAPHICS]} born ON {_folded("cst_key")} = {_folded("born.cid")}
+        LEFT JOIN {silver[LOCATIONS]} living ON {_folded("cst_key")} = {_folded("living.cid")}"""
+    products = f"""
+        SELECT {_shown(PRODUCT_COLUMNS)}
+        FROM {silver[PRODUCTS]}
+        LEFT JOIN {silver[CATEGORIES]} ON {_folded("cat_id")} = {_folded("id")}
+        WHERE prd_end_dt IS NULL"""
+    dim_customers = _numbered("customers", "customer_key", CUSTOMER_ORDER, _CUSTOMER_SECTIONS)
+    dim_product = _numbered("products", "product_key", PRODUCT_ORDER, _PRODUCT_SECTIONS)
+    to_product = Link(_folded("sls_prd_key"), _folded("product_number"), "product_key")
+    lines = _with_key(f"SELECT * FROM {silver[SALES]}", to_product, dim_product, "products")
+    lines = _with_key(lines, TO_CUSTOMER, dim_customers, "customers")
+    # Each view names a silver table once, so all of a query sees one version of it.
+    queries = [
+        f"WITH customers AS ({customers}) SELECT * FROM ({dim_customers})",
+        f"WITH products AS ({products}) SELECT * FROM ({dim_product})",
+        f"""WITH customers AS ({customers}), products AS ({products})
+            SELECT {_shown(FACT_COLUMNS)} FROM ({lines})""",
+    ]
+    statements = [
+        f"CREATE OR REPLACE VIEW {warehouse.sql_name('gold', name)} AS {query}"
+        for name, query in zip(GOLD_VIEWS, queries)
+    ]
+    run_concurrently(spark, spark.sql, statements)
 
 
 def read_view(warehouse: Warehouse, name: str) -> DataFrame:
@@ -77,37 +80,64 @@ def read_view(warehouse: Warehouse, name: str) -> DataFrame:
 
 
 def stored_star(warehouse: Warehouse) -> Star:
-    """The star of a warehouse's silver layer. It reuses the published dimensions, if current."""
-    current = {
-        name: table.read()
-        for name in _DIMENSIONS
-        if (table := _kept_rows(warehouse, name)).includes(_silver_state(warehouse, name))
-    }
-    return Star(warehouse.read_layer("silver"), **current)
-
-
-def _renew_dimensions(warehouse: Warehouse) -> None:
-    """Number each dimension whose silver tables have changed since it was last numbered."""
-
-    def renew(name: str) -> None:
-        table, state = _kept_rows(warehouse, name), _silver_state(warehouse, name)
-        if not table.includes(state):
-            star = Star(warehouse.read_layer("silver"))
-            table.replace(_DIMENSIONS[name].rows(star), batch=state)
-
-    with _renewing, scratch_scope(warehouse.spark):
-        run_concurrently(warehouse.spark, renew, _DIMENSIONS)
-
-
-def _kept_rows(warehouse: Warehouse, name: str) -> StoredTable:
-    return warehouse.table("gold", f"{name}_rows", _DIMENSIONS[name].schema)
-
-
-def _silver_state(warehouse: Warehouse, name: str) -> Batch:
-    """A number that rises with every change of a dimension's silver tables."""
-    sources = [warehouse.table("silver", table) for table in _DIMENSIONS[name].sources]
-    return Batch("silver", sum(table.version() for table in sources))
-
-
-def _with_folded_key(table: str, column: str) -> str:
-    return f"(SELECT *, upper(rtrim({column})) AS folded_key FROM {table})"
+    """The star of a warehouse's silver layer as it is now. Later loads do not affect it."""
+    return Star(warehouse.read_layer("silver"))
+
+
+def _numbered(rows: str, key: str, order: Sequence[str], sections: Sequence[str]) -> str:
+    """Number rows without one window over them all.
+
+    A row's number is its place in its finest section, plus the sizes of the sections that come
+    before its own at every level. Each window thus sees only the direct parts of one section.
+    """
+    return f"""
+        WITH placed AS (SELECT *, array({", ".join(sections)}) AS path FROM {rows}),
+        levels AS (
+            SELECT path, size, slice(path, 1, depth) AS section
+            FROM (SELECT path, count(*) AS size FROM placed GROUP BY path)
+            LATERAL VIEW explode(sequence(1, {len(sections)})) AS depth),
+        siblings AS (
+            SELECT section, sum(size) OVER (
+                PARTITION BY slice(section, 1, array_size(section) - 1) ORDER BY section
+            ) - size AS earlier
+            FROM (SELECT section, sum(size) AS size FROM levels GROUP BY section)),
+        offsets AS (
+            SELECT path, sum(earlier) AS earlier
+            FROM levels JOIN siblings USING (section) GROUP BY path)
+        SELECT earlier + row_number() OVER (PARTITION BY path ORDER BY {", ".join(order)}) AS {key},
+               * EXCEPT (path, earlier)
+        FROM placed LEFT JOIN offsets USING (path)"""
+
+
+def _with_key(lines: str, link: Link, dimension: str, unnumbered: str) -> str:
+    """Add a dimension's surrogate key to sales lines.
+
+    Adaptive execution splits a key that is hot in sales, but not one that the dimension repeats
+    very often. Such a key's rows are dealt into slices here, and its lines visit every slice.
+    """
+    hottest = f"""(
+        SELECT collect_list(natural_key) FROM (
+            SELECT {link.natural_key} AS natural_key, count(*) AS size FROM {unnumbered} GROUP BY 1
+            HAVING size >= {joins.HOT_KEY_ROWS}
+            ORDER BY size DESC, natural_key LIMIT {_HOTTEST}))"""
+    return f"""
+        SELECT * EXCEPT (natural_key, slice, is_hot)
+        FROM (
+            SELECT *, explode(if(is_hot, sequence(0L, {joins.SLICES - 1}), array(0L))) AS slice
+            FROM (SELECT *, {link.sales_column} AS natural_key,
+                         array_contains({hottest}, {link.sales_column}) AS is_hot
+                  FROM ({lines})))
+        LEFT JOIN (
+            SELECT {link.surrogate_key}, {link.natural_key} AS natural_key,
+                   if(array_contains({hottest}, {link.natural_key}),
+                      {link.surrogate_key} % {joins.SLICES}, 0) AS slice
+            FROM ({dimension})) USING (natural_key, slice)
+        WHERE is_hot IS NOT TRUE OR {link.surrogate_key} IS NOT NULL"""
+
+
+def _shown(sources: Mapping[str, str]) -> str:
+    return ", ".join(f"{source} AS {name}" for name, source in sources.items())
+
+
+def _folded(column: str) -> str:
+    return f"upper(rtrim({column}))"

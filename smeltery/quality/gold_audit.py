@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from smeltery.operators.checks import key_violations, orphans
 from smeltery.operators.columns import report_rows
 from smeltery.operators.joins import with_dimensions
-from smeltery.plans.gold import Star
+from smeltery.plans.gold import Star, bind_sales
 from smeltery.plans.silver import silver_warehouse
-from smeltery.plans.views import GOLD_VIEWS, publish_star, read_view
+from smeltery.plans.views import publish_star, read_view
 from smeltery.quality.findings import store_findings, store_report
-from smeltery.schemas import BIGINT, TEXT, columns
-from smeltery.session import side_by_side
+from smeltery.schemas import BIGINT, SALES, TEXT, columns
+from smeltery.session import run_concurrently, side_by_side
 from smeltery.sources.scratch import materialize
 from smeltery.sources.warehouse import Warehouse
 
@@ -28,10 +28,16 @@ def run_gold_audit(warehouse: Warehouse) -> DataFrame:
     """Audit what the published gold views show, and report on each check.
 
     Each check's rows are kept as ``audit.<check_name>`` and the report as ``audit.gold_report``.
-    The fact is read once, and only its orphans are written.
+    Each dimension view is read once. Sales are bound to those rows as the fact view binds them, so
+    that all three checks see the same keys, and only their orphans are written.
     """
     spark = warehouse.spark
-    customers, products, fact = (read_view(warehouse, name) for name in GOLD_VIEWS)
+    customers, products = run_concurrently(
+        spark, lambda name: materialize(read_view(warehouse, name)), [
+            "dim_customers", "dim_product"
+        ]
+    )
+    fact = bind_sales(warehouse.read_layer("silver")[SALES], products, customers)
     dimensions = {"customer_key": customers, "product_key": products}
 
     def check_key(key: str) -> dict:

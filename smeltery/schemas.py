@@ -26,9 +26,11 @@ STAGED_CUSTOMERS = "stg_crm_cust_info"
 STAGED_CONTACTS = "stg_crm_cust_contact"
 STAGED_SALES = "stg_crm_sales_details"
 FEED_LINES = "feed_lines"
+DAILY_FEED_LINES = "daily_feed_lines"
 
-# The most characters that a text column of a feed may hold.
+# The most characters that a text column of a feed may hold, and the wider ones of contacts.
 TEXT_WIDTH = 50
+WIDER_COLUMNS = {"name": 100, "email": 100}
 
 TEXT, INT, BIGINT, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
 DATE, TIMESTAMP = DateType(), TimestampNTZType()
@@ -49,6 +51,11 @@ def text_columns(schema: StructType) -> list[str]:
     return [field.name for field in schema if field.dataType == TEXT]
 
 
+def declared_widths(schema: StructType) -> dict[str, int]:
+    """The most characters that each string column of ``schema`` may hold."""
+    return {name: WIDER_COLUMNS.get(name, TEXT_WIDTH) for name in text_columns(schema)}
+
+
 # The six feeds, with their columns in file order.
 BRONZE = {
     CUSTOMERS: columns(
@@ -163,4 +170,5 @@ DATASET = {
     STAGED_CONTACTS: extended(CONTACT_CHANGE, batch_no=INT),
     STAGED_SALES: extended(BRONZE[SALES], batch_no=INT),
     FEED_LINES: FEED_LINE,
+    DAILY_FEED_LINES: FEED_LINE,
 }

@@ -1,24 +1,27 @@
 """The names under which SQL finds stored tables."""
 
+import threading
+from collections import defaultdict
+
 from pyspark.sql import SparkSession
 
 from smeltery.sources.tables import StoredTable
 
-_VIEW = "view"
-
 
 class Catalog:
-    """Keeps entries of a session's catalog pointed at the current rows of stored tables.
+    """Keeps entries of the catalog pointed at the current rows of stored tables.
 
-    A table in one folder is entered as an external table. Any other is entered as a view, because a
-    metastore has room for only one short path per table. Neither kind of entry owns the files.
+    An entry is a view over the table's files. Unlike a table's location, which each session caches,
+    a view is resolved anew for every query. It also checks that no later commit exists, so an entry
+    that was not renewed, after a stop or in another application's catalog, fails instead of showing
+    old rows.
     """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._namespaces: set[str] = set()
-        # For each name that has been entered, its columns if it is a table, or else ``_VIEW``.
-        self._entries: dict[str, str] = {}
+        self._entries: set[str] = set()
+        self._entering = defaultdict(threading.Lock)
 
     def create_namespace(self, name: str, location: str) -> None:
         """Create a namespace, unless it exists."""
@@ -32,38 +35,19 @@ class Catalog:
 
     def enter(self, name: str, table: StoredTable) -> None:
         """Make ``name`` show the rows that ``table`` holds now."""
-        folders = table.folders()
-        shape = table.schema.toNullable().toDDL() if len(folders) == 1 else _VIEW
-        is_new = self._entries.get(name) != shape
-        if is_new:
-            self._drop(name)
-        if shape == _VIEW:
-            self._spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_select_rows(table, folders)}")
-        elif is_new:
-            self._spark.sql(f"CREATE TABLE {name} ({shape}) USING parquet {_location(table)}")
-        else:
-            self._spark.sql(f"ALTER TABLE {name} SET {_location(table)}")
-        self._entries[name] = shape
-
-    def _drop(self, name: str) -> None:
-        if self._spark.catalog.tableExists(name):
-            kind = self._spark.catalog.getTable(name).tableType
-            if kind == "MANAGED":
+        catalog = self._spark.catalog
+        if name not in self._entries and catalog.tableExists(name):
+            if catalog.getTable(name).tableType != "VIEW":
                 raise ValueError(f"{name} is taken by another owner; use another prefix")
-            self._spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
-
-
-def _select_rows(table: StoredTable, folders: list[str]) -> str:
-    if not folders:
-        return f"SELECT inline(CAST(NULL AS array<{table.schema.simpleString()}>))"
-    names = ", ".join(f"`{name}`" for name in table.schema.names)
-    pattern = table.path + "/{" + ",".join(folders) + "}"
-    return f"SELECT {names} FROM parquet.`{pattern}`"
-
-
-def _location(table: StoredTable) -> str:
-    [folder] = table.folders()
-    return "LOCATION " + _quoted(f"{table.path}/{folder}")
+        outdated = _quoted(f"{name} has changed since it was entered; finish its load or attach it")
+        with self._entering[name]:
+            version, folders = table.version(), table.folders()
+            self._spark.sql(
+                f"""CREATE OR REPLACE VIEW {name} AS {table.as_sql(folders)}
+                WHERE (SELECT if(count(*) = 1, true, raise_error({outdated}))
+                       FROM text.`{table.commit_pattern(version, version + 1)}`)"""
+            )
+            self._entries.add(name)
 
 
 def _quoted(text: str) -> str:

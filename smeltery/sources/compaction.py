@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from smeltery.session import run_concurrently
 from smeltery.sources.files import Folder
+from smeltery.sources.keyed import KeyedTable
 from smeltery.sources.tables import Division, StoredTable
 
 # A folder below this size is worth merging with others.
@@ -15,8 +16,12 @@ SMALL_FOLDER_BYTES = 128 * 2**20
 def compact(table: StoredTable) -> int:
     """Merge the small folders of each part of ``table``, in one step, and say how many there were.
 
-    Large folders are not read, and the table's rows and applied batches stay as they are.
+    The table's rows and applied batches stay as they are. Large folders are not read, except in a
+    keyed table, which also sheds the rows that deliveries have replaced.
     """
+    if isinstance(table, KeyedTable) and (count := len(table.folders())) > 1:
+        table.settle()
+        return count
     root, small = Folder(table.spark, table.path), defaultdict(list)
     for folder in table.folders():
         if root.size_of(folder) < SMALL_FOLDER_BYTES:

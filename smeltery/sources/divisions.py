@@ -7,8 +7,6 @@ from smeltery.functions.amounts import default_if_null
 from smeltery.operators.inspection import estimated_bytes
 from smeltery.sources.tables import Division, StoredTable
 
-# The size at which a table that is divided by key doubles its number of buckets.
-BUCKET_BYTES = 256 * 2**20
 # The size from which rewriting a few months of a table is quicker than rewriting all of it.
 MONTHLY_FROM_BYTES = 32 * 2**20
 
@@ -21,15 +19,3 @@ def by_month(day: ColumnOrName) -> Division:
 def by_month_if_large(table: StoredTable, day: ColumnOrName) -> Division | None:
     """:func:`by_month`, once the table is large enough to be worth that many folders."""
     return by_month(day) if estimated_bytes(table.read()) >= MONTHLY_FROM_BYTES else None
-
-
-def by_key(table: StoredTable, key: ColumnOrName) -> Division | None:
-    """Hash buckets of ``key``, as many as suit the table's present size; none while it is small.
-
-    The folder names carry the number of buckets, so the first rewrite after it has changed
-    redistributes the table.
-    """
-    buckets = 2 ** (estimated_bytes(table.read()) // BUCKET_BYTES).bit_length()
-    if buckets == 1:
-        return None
-    return Division(f"bucket_of_{buckets}", F.pmod(F.xxhash64(key), F.lit(buckets)))

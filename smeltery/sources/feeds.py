@@ -17,9 +17,10 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from smeltery.operators.columns import no_rows
+from smeltery.operators.joins import spread_join
 from smeltery.schemas import BIGINT, BRONZE, FEED_LINES, TEXT, columns
 from smeltery.sources.dataset import read_table, stream_reader
-from smeltery.sources.files import literal_pattern
+from smeltery.sources.files import Folder, literal_pattern
 from smeltery.sources.lines import LineFormat, is_data_line
 from smeltery.sources.scratch import materialize, materialize_measured, scratch_path
 
@@ -27,6 +28,8 @@ from smeltery.sources.scratch import materialize, materialize_measured, scratch_
 LINES_PER_PIECE = 250_000
 
 _BLOCK = ["file_name", "block"]
+_DELIVERED_NAMES = "delivered_names"
+_PIECE_PATH = r"/file=(\w+)/skipped=(-?\d+)/[^/]+$"
 
 
 class RejectedLineError(ValueError):
@@ -79,11 +82,14 @@ def watch_feed(spark: SparkSession, feed_dir: str, feed: str) -> DataFrame:
     return scan_text(stream_reader(spark), feed_pattern(feed_dir, feed))
 
 
-def parse_feed(scanned: DataFrame, line_format: LineFormat) -> ParsedFeed:
+def parse_feed(
+    scanned: DataFrame, line_format: LineFormat, feed_dir: str | None = None
+) -> ParsedFeed:
     """Divide a :func:`scan_text` into rows and rejects, without headers and empty lines.
 
     The files are read twice, and the lines that fit are never shuffled. The first pass keeps the
     others, and counts all lines by block, from which line numbers follow. The second converts.
+    Given the ``feed_dir`` that was scanned, rejects are named and numbered :func:`as_delivered`.
     """
     lines = _with_position(scanned)
     census = materialize(_census(lines, fits=line_format.fits()))
@@ -95,7 +101,9 @@ def parse_feed(scanned: DataFrame, line_format: LineFormat) -> ParsedFeed:
     )
     # A header drops out by itself unless it looks like data, as that of an all-text table does.
     data = _with_line_no(lines, blocks).where(is_data_line()) if fitting_headers else scanned
-    return ParsedFeed(line_format.rows(data), rejected)
+    return ParsedFeed(
+        line_format.rows(data), as_delivered(rejected, feed_dir) if feed_dir else rejected
+    )
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
@@ -151,33 +159,43 @@ def read_feed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def write_feed_files(lines: DataFrame, feed_dir: str) -> None:
-    """Restore a table of delivered lines as files, under ``feed=<table>/file_name=<name>/``.
+    """Restore a table of delivered lines as a feed folder, with each file cut into pieces.
 
-    Every file starts with a header line, which is empty where the table has none for it. A name
-    that some file system might refuse is replaced with its MD5 hash.
+    A piece starts with a header line, which is empty unless the file's own comes there, and empty
+    lines fill any gap in the numbers. Its path says how many lines it skips. As a name may be one
+    that a file system refuses, paths hold its hash, and a small table beside the feeds holds the
+    names.
     """
-    file = ["feed", "file_name", "piece"]
-    is_plain = F.col("file_name").rlike(r"\A[\w./-]{1,80}\z")
-    lines = lines.withColumns(
-        {
-            "file_name": F.when(is_plain, F.col("file_name")).otherwise(F.md5("file_name")),
-            "piece": F.expr(f"line_no div {LINES_PER_PIECE}"),
-        }
-    )
-    empty_headers = (
-        lines.groupBy(file)
-        .agg(F.expr("any(line_no = 1)").alias("has_header"))
-        .where("NOT has_header")
-        .selectExpr(*file, "1L AS line_no", "'' AS line")
+    piece = ["feed", "file", "skipped"]
+    wrapped = f"pmod(pmod(line_no, {LINES_PER_PIECE}) - 2, {LINES_PER_PIECE}) + 2"
+    place = F.expr(f"if(line_no = 1, 1, {wrapped})")
+    placed = lines.withColumns(
+        {"file": F.md5("file_name"), "place": place, "skipped": F.col("line_no") - place}
     )
-    (
-        lines.unionByName(empty_headers)
-        .repartition(*file)
-        .sortWithinPartitions(*file, F.col("line_no") != 1, "line_no")
-        .select(*file, "line")
-        .write.partitionBy(file)
-        .text(feed_dir, lineSep="\n")
+    gap = F.col("place") - F.lag("place", default=0).over(
+        Window.partitionBy(piece).orderBy("place")
     )
+    padded = F.concat(F.repeat(F.lit("\n"), (gap - 1).cast("int")), "line")
+    files = placed.withColumn("line", padded).sortWithinPartitions(*piece, "place")
+    files.select(*piece, "line").write.partitionBy(piece).text(feed_dir, lineSep="\n")
+    placed.select("file", "file_name").distinct().write.parquet(f"{feed_dir}/{_DELIVERED_NAMES}")
+
+
+def as_delivered(numbered: DataFrame, feed_dir: str) -> DataFrame:
+    """Lines read from a feed folder, under their delivered file name and line number."""
+    spark = numbered.sparkSession
+    if not Folder(spark, feed_dir).contains(_DELIVERED_NAMES):
+        return numbered
+    reader = spark.read.schema(columns(file=TEXT, file_name=TEXT))
+    names = reader.parquet(
+        f"{literal_pattern(feed_dir)}/{_DELIVERED_NAMES}"
+    ).toDF("file", "delivered")
+    file, skipped = (F.regexp_extract("file_name", _PIECE_PATH, part) for part in (1, 2))
+    origin = {
+        "file_name": F.coalesce("delivered", "file_name"),
+        "line_no": F.col("line_no") + F.coalesce(skipped.try_cast("long"), F.lit(0)),
+    }
+    return spread_join(numbered, names, file, "file").withColumns(origin).drop("delivered")
 
 
 def restore_feeds(spark: SparkSession, data_dir: str, *feeds: str) -> str:

@@ -71,6 +71,29 @@ class Folder:
         finally:
             self._fs.delete(child, True)
 
+    @contextmanager
+    def replacement(self) -> Iterator[str]:
+        """A path beside the folder. What the block writes there then takes the folder's place.
+
+        Earlier contents are kept beside it. If anything fails, they stay or are put back.
+        """
+        suffix = uuid.uuid4().hex
+        draft, aside = (self._folder.suffix(f".{kind}-{suffix}") for kind in ("draft", "replaced"))
+        yield draft.toString()
+        had_contents = self._fs.exists(self._folder)
+        if had_contents:
+            self._rename(self._folder, aside)
+        try:
+            self._rename(draft, self._folder)
+        except Exception:
+            if had_contents:
+                self._rename(aside, self._folder)
+            raise
+
+    def _rename(self, source, target) -> None:
+        if not self._fs.rename(source, target):
+            raise OSError(f"could not rename {source.toString()} to {target.toString()}")
+
     def _new_child(self, prefix: str):
         child = self._entry(f"{prefix}-{uuid.uuid4().hex}")
         self._fs.mkdirs(child)

@@ -20,14 +20,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from smeltery.operators.columns import conform, no_rows
-from smeltery.sources.files import Folder
+from smeltery.sources.files import Folder, literal_pattern
 
 # Streams of one application may append to the same table, so their commits take turns.
 _committing = threading.RLock()
 
 
 class Batch(NamedTuple):
-    """One delivery of a source. Each source numbers its deliveries in ascending order."""
+    """One delivery of a source. Each source numbers its deliveries in ascending order.
+
+    A stream's source is ``<job>#<id of its checkpoint>``, since a new checkpoint counts from 0
+    again.
+    """
 
     source: str
     number: int
@@ -37,8 +41,6 @@ class Division(NamedTuple):
     """How rows are divided into ``<name>=<part>`` folders.
 
     ``part`` must be non-null, plain text or a number, and have few enough values to be folders.
-    Dividing by one of the table's own columns gives Spark's usual partitioned layout, which keeps
-    that column in the folder names and is only ever replaced as a whole.
     """
 
     name: str
@@ -49,6 +51,10 @@ class ConcurrentChangeError(RuntimeError):
     """Another job has replaced rows from which this one worked. Running it again is safe."""
 
 
+class ReplacedCheckpointError(RuntimeError):
+    """A stream no longer has the checkpoint that says which of its rows a table holds."""
+
+
 @dataclass(frozen=True)
 class _Commit:
     number: int = 0
@@ -99,9 +105,19 @@ class StoredTable:
         return self._latest().last_batches
 
     def includes(self, batch: Batch | None) -> bool:
-        """Whether ``batch`` is given and has been applied already."""
-        last = self.last_batches().get(batch.source) if batch else None
-        return last is not None and batch.number <= last
+        """Whether ``batch`` is given and has been applied already.
+
+        Raises:
+            ReplacedCheckpointError: if the same job has filled the table from another checkpoint.
+        """
+        if batch is None:
+            return False
+        job, last = batch.source.partition("#")[0], self.last_batches()
+        if any(source.startswith(f"{job}#") for source in last.keys() - {batch.source}):
+            raise ReplacedCheckpointError(
+                f"{job} filled {self.path} from another checkpoint; restore it or reload the table"
+            )
+        return batch.source in last and batch.number <= last[batch.source]
 
     def folders(self) -> list[str]:
         """The folders that hold the table's rows, relative to its path."""
@@ -127,11 +143,20 @@ class StoredTable:
 
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
         """The rows stored now, or those of ``folders``. Later changes do not affect the result."""
-        folders = self.folders() if folders is None else folders
+        return self._scan(self.folders() if folders is None else folders, self.schema)
+
+    def as_sql(self, folders: Sequence[str]) -> str:
+        """A query for what :meth:`read` gives, to which a WHERE clause may be added."""
         if not folders:
-            return no_rows(self.spark, self.schema)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+            return f"SELECT * FROM inline(CAST(NULL AS array<{self.schema.simpleString()}>))"
+        names = ", ".join(f"`{name}`" for name in self.schema.names)
+        return f"SELECT {names} FROM {self._files_in_sql(folders)}"
+
+    def commit_pattern(self, *versions: int) -> str:
+        """A path pattern for the commits of those versions that exist."""
+        return literal_pattern(self._commits.path) + "/{" + ",".join(
+            map(_commit_name, versions)
+        ) + "}"
 
     def replace(
         self, rows: DataFrame, division: Division | None = None, batch: Batch | None = None
@@ -139,6 +164,7 @@ class StoredTable:
         """Full refresh: ``rows`` become the whole table, and earlier batches are forgotten."""
         if not self.includes(batch):
             self.start_over(self.write(rows, division), batch)
+            self.announce()
 
     def create_if_absent(self, rows: DataFrame, division: Division | None = None) -> None:
         """Start the table with ``rows``, unless an earlier run has started it."""
@@ -168,19 +194,19 @@ class StoredTable:
             touched = self.folders_holding(touching, division)
             self.commit(self.write(change(self.read(touched)), division), touched, batch)
 
-    def write(self, rows: DataFrame, division: Division | None = None) -> list[str]:
+    def write(
+        self, rows: DataFrame, division: Division | None = None, label: str = "rows"
+    ) -> list[str]:
         """Write ``rows`` to new folders, which stay out of the table until they are committed."""
-        folder = f"rows-{uuid.uuid4().hex}"
+        folder = f"{label}-{uuid.uuid4().hex}"
         path = f"{self.path}/{folder}"
-        rows = conform(rows, self.schema)
+        rows = self._as_stored(rows)
         if division is None:
             rows.write.parquet(path)
             return [folder]
         # Rebalancing gives each part few files, and splits a part that is too big for one task.
         divided = rows.withColumn(division.name, division.part).hint("rebalance", division.name)
         divided.write.partitionBy(division.name).parquet(path)
-        if division.name in self.schema.names:
-            return [folder]
         parts = Folder(self.spark, path).names()
         return [f"{folder}/{part}" for part in parts if part.startswith(f"{division.name}=")]
 
@@ -194,13 +220,33 @@ class StoredTable:
                 raise ConcurrentChangeError(f"{self.path} was changed by another job meanwhile")
             folders = sorted(set(latest.folders).difference(retired).union(added))
             self._write_next(replace(latest, folders=folders), batch)
+            self.announce()
 
     def start_over(self, folders: Sequence[str], batch: Batch | None = None) -> None:
-        """In one step, make written ``folders`` the whole table and forget earlier batches."""
+        """In one step, make written ``folders`` the whole table and forget earlier batches.
+
+        SQL refuses to read the table from now until :meth:`announce` is called.
+        """
         with _committing:
             latest = self._latest()
             self._write_next(_Commit(latest.number, latest.full_loads + 1, list(folders)), batch)
 
+    def announce(self) -> None:
+        """Tell whoever follows the table that it has changed."""
+        if self._on_commit:
+            self._on_commit()
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return conform(rows, self.schema)
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+
+    def _files_in_sql(self, folders: Sequence[str]) -> str:
+        return f"parquet.`{literal_pattern(self.path)}/{{{','.join(folders)}}}`"
+
     def _write_next(self, state: _Commit, batch: Batch | None) -> None:
         commit = replace(
             state,
@@ -210,8 +256,6 @@ class StoredTable:
         )
         self._commits.create_text(_commit_name(commit.number), json.dumps(asdict(commit)))
         self._seen = commit
-        if self._on_commit:
-            self._on_commit()
 
     def _latest(self) -> _Commit:
         """Commits are numbered without gaps, so a few probes find the last of any number."""

@@ -2,19 +2,42 @@
 
 import uuid
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from smeltery.schemas import BRONZE
+from smeltery.schemas import BRONZE, CONTACTS, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS
 from smeltery.sources.catalog import Catalog
 from smeltery.sources.dataset import Layer
 from smeltery.sources.files import Folder
+from smeltery.sources.keyed import KeyedTable, Keys
 from smeltery.sources.scratch import scratch_path
 from smeltery.sources.tables import StoredTable
 
 LAYERS = ("staging", "bronze", "silver", "gold", "audit")
 
+# The tables that deliveries look up or change by key.
+KEYS = {
+    ("bronze", CUSTOMERS): Keys("cst_id"),
+    ("bronze", PRODUCTS): Keys(folded="prd_key"),
+    ("bronze", CONTACTS): Keys(folded="customerid"),
+    ("silver", CUSTOMERS): Keys("cst_id", folded="cst_key"),
+    ("silver", PRODUCTS): Keys(folded="raw.prd_key"),
+    ("silver", DEMOGRAPHICS): Keys(folded="cid"),
+    ("silver", LOCATIONS): Keys(folded="cid"),
+    ("silver", "current_contacts"): Keys("customerid"),
+    ("silver", "order_ledger"): Keys("order_key"),
+    ("gold", "current_customers"): Keys("customer_id"),
+}
+
+# The source under which the six tables of a layer record the full load that started them.
+FULL_LOAD = "full_load"
+
+
+class UnfinishedLoadError(RuntimeError):
+    """A full load was stopped while it switched its tables over. Running it again finishes it."""
+
 
 class Warehouse:
     """The tables under ``root``, laid out as ``<root>/<layer>/<table>``.
@@ -27,16 +50,26 @@ class Warehouse:
         self.root = Folder(spark, root).path
         self.prefix = prefix
         self._catalog = Catalog(spark)
+        self._is_private = False
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse on shared storage that lasts as long as the application."""
-        return cls(spark, scratch_path(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}_")
+        """An empty warehouse on shared storage that lasts as long as the application.
+
+        Only the tables whose :meth:`sql_name` is asked for are entered into the catalog.
+        """
+        warehouse = cls(
+            spark, scratch_path(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}_"
+        )
+        warehouse._is_private = True
+        return warehouse
 
     def table(self, layer: str, name: str, schema: StructType | None = None) -> StoredTable:
         """A stored table whose catalog entry follows every change."""
-        path = f"{self.root}/{layer}/{name}"
-        return StoredTable(self.spark, path, schema, on_commit=lambda: self._enter(layer, name))
+        path, follow = f"{self.root}/{layer}/{name}", partial(self._follow, layer, name)
+        if keys := KEYS.get((layer, name)):
+            return KeyedTable(self.spark, path, keys, schema, follow)
+        return StoredTable(self.spark, path, schema, follow)
 
     def tables(self, *layers: str) -> dict[tuple[str, str], StoredTable]:
         """The stored tables of the given layers, or of all, by layer and name."""
@@ -48,31 +81,46 @@ class Warehouse:
                     found[layer, name] = self.table(layer, name)
         return found
 
+    def layer_tables(self, layer: str) -> dict[str, StoredTable]:
+        """The six stored tables of bronze or of silver.
+
+        Raises:
+            UnfinishedLoadError: if they do not all come from the same full load.
+        """
+        tables = {name: self.table(layer, name) for name in BRONZE}
+        first, *_, last = (table.last_batches().get(FULL_LOAD, 0) for table in tables.values())
+        if first > last:
+            raise UnfinishedLoadError(f"the last load of {layer} was stopped; run it again")
+        return tables
+
     def read_layer(self, layer: str) -> Layer:
-        """The six stored tables of bronze or of silver."""
-        return {name: self.table(layer, name).read() for name in BRONZE}
+        """The rows of :meth:`layer_tables`."""
+        return {name: table.read() for name, table in self.layer_tables(layer).items()}
 
     def sql_name(self, layer: str, name: str) -> str:
-        """The name by which SQL knows a table or view. Its namespace is created if absent."""
-        namespace = f"`{self.prefix}{layer}`"
-        self._catalog.create_namespace(namespace, f"{self.root}/{layer}")
-        return f"{namespace}.`{name}`"
+        """The name by which SQL knows a table or view. A stored table is entered if need be."""
+        sql_name = self._full_name(layer, name)
+        if not self._catalog.has_entered(sql_name):
+            with suppress(FileNotFoundError):
+                self._enter(layer, name)
+        return sql_name
 
     def attach(self, *layers: str) -> None:
-        """Enter tables that another session stored into this session's catalog."""
+        """Enter tables that another application has stored or changed into this one's catalog."""
         for layer, name in self.tables(*layers):
             self._enter(layer, name)
 
-    def attached(self, layer: str, name: str) -> str:
-        """The :meth:`sql_name` of a stored table, which is entered into the catalog if need be."""
-        sql_name = self.sql_name(layer, name)
-        if not self._catalog.has_entered(sql_name):
-            self._enter(layer, name)
-        return sql_name
-
     def stream_checkpoint(self, job: str) -> str:
         """The folder in which a streaming job records how far it has read."""
         return f"{self.root}/_streams/{job}"
 
+    def _follow(self, layer: str, name: str) -> None:
+        if not self._is_private or self._catalog.has_entered(self._full_name(layer, name)):
+            self._enter(layer, name)
+
     def _enter(self, layer: str, name: str) -> None:
-        self._catalog.enter(self.sql_name(layer, name), self.table(layer, name))
+        self._catalog.create_namespace(f"`{self.prefix}{layer}`", f"{self.root}/{layer}")
+        self._catalog.enter(self._full_name(layer, name), self.table(layer, name))
+
+    def _full_name(self, layer: str, name: str) -> str:
+        return f"`{self.prefix}{layer}`.`{name}`"

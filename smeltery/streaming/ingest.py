@@ -43,7 +43,7 @@ def follow_feed_files(
     quarantine = quarantine_table(warehouse)
 
     def load(scanned: DataFrame, batch: Batch) -> None:
-        parsed = feeds.parse_feed(scanned, LINE_FORMATS[feed])
+        parsed = feeds.parse_feed(scanned, LINE_FORMATS[feed], feed_dir)
         quarantine.append(labelled(parsed.rejected, feed=feed), batch)
         load_arrivals(warehouse, feed, parsed.rows, batch)
 

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.functions.text import fold_key
-from smeltery.incremental.arrivals import load_arrivals, replace_keys
+from smeltery.incremental.arrivals import load_arrivals
 from smeltery.operators.columns import no_rows, union_all
-from smeltery.operators.joins import with_keys_of, without_keys_of
-from smeltery.operators.merge import recompute_groups
+from smeltery.operators.joins import without_keys_of
 from smeltery.operators.versions import keep_latest
 from smeltery.plans.cleansing import cleanse
 from smeltery.plans.gold import customer_rows
@@ -32,7 +31,7 @@ from smeltery.schemas import (
 )
 from smeltery.session import run_concurrently
 from smeltery.sources.dataset import SNAPSHOT_DATE, Layer, read_table, stream_table
-from smeltery.sources.divisions import by_key
+from smeltery.sources.keyed import FOLDED_KEY, KeyedTable
 from smeltery.sources.scratch import materialize
 from smeltery.sources.tables import Batch, StoredTable
 from smeltery.sources.warehouse import Warehouse
@@ -41,7 +40,7 @@ from smeltery.streaming.runner import run_stream
 ERP_FEEDS = (DEMOGRAPHICS, LOCATIONS)
 
 
-def current_contacts_table(warehouse: Warehouse) -> StoredTable:
+def current_contacts_table(warehouse: Warehouse) -> KeyedTable:
     """``silver.current_contacts``: each customer number's latest contact, its time and batch."""
     return warehouse.table("silver", "current_contacts", DATASET[STAGED_CONTACTS])
 
@@ -51,7 +50,7 @@ def keyless_contacts_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("audit", "contacts_without_key", DATASET[STAGED_CONTACTS])
 
 
-def current_customers_table(warehouse: Warehouse) -> StoredTable:
+def current_customers_table(warehouse: Warehouse) -> KeyedTable:
     """``gold.current_customers``: the rows of the customer dimension, without surrogate keys."""
     return warehouse.table("gold", "current_customers", CUSTOMER_DETAILS)
 
@@ -73,12 +72,8 @@ def follow_contacts(
     def merge(contacts: DataFrame, batch: Batch) -> None:
         keyless.append(contacts.where(F.isnull(key)), batch)
         keyed = contacts.where(F.isnotnull(key)).withColumn(key, fold_key(key))
-        table.rewrite(
-            lambda stored: recompute_groups(stored, keyed, key, latest),
-            touching=keyed,
-            division=by_key(table, key),
-            batch=batch,
-        )
+        if not table.includes(batch):
+            table.put(latest(table.rows_like(keyed).unionByName(keyed)), batch)
 
     as_changes = union_all([no_rows(warehouse.spark, table.schema), starting])
     merge(as_changes, Batch("starting_contacts", 0))
@@ -110,12 +105,10 @@ def follow_customer_sources(
             load_arrivals(warehouse, feed, raw[feed], batch, today)
 
         run_concurrently(warehouse.spark, load, streams)
-        sources = {feed: silver_table(warehouse, feed).read() for feed in streams}
-        if current.exists():
-            sources = _affected_by(raw, sources)
-        rebuilt = customer_rows(*sources.values())
-        ids = sources[CUSTOMERS].selectExpr("cst_id AS customer_id")
-        replace_keys(current, rebuilt, "customer_id", batch, keys_like=ids)
+        silver = {feed: silver_table(warehouse, feed) for feed in streams}
+        everything = [table.read() for table in silver.values()]
+        sources = _affected_by(raw, silver) if current.exists() else everything
+        current.put(customer_rows(*sources), batch)
 
     # One stream carries all three, each row as a struct in the column named after its feed.
     mixed = union_all(
@@ -124,16 +117,14 @@ def follow_customer_sources(
     return run_stream(warehouse, "customer_sources", mixed, apply, every)
 
 
-def _affected_by(raw: Layer, silver: Layer) -> Layer:
+def _affected_by(raw: Layer, silver: dict[str, KeyedTable]) -> list[DataFrame]:
     """The silver customers whom the ``raw`` rows concern, and the ERP rows of just those."""
-    number = fold_key("cid")
-    customers = silver[CUSTOMERS].withColumn("cid", F.col("cst_key"))
-    renewed = with_keys_of(customers, raw[CUSTOMERS], "cst_id", nulls_match=True)
-    others = without_keys_of(customers, raw[CUSTOMERS], "cst_id", nulls_match=True)
     erp_rows = union_all(cleanse(feed, raw[feed]).select("cid") for feed in ERP_FEEDS)
-    affected = materialize(renewed.unionByName(with_keys_of(others, erp_rows, number)))
-    partners = {feed: with_keys_of(silver[feed], affected, number) for feed in ERP_FEEDS}
-    return {CUSTOMERS: affected.drop("cid"), **partners}
+    described = silver[CUSTOMERS].rows_with(erp_rows.select(fold_key("cid").alias(FOLDED_KEY)))
+    others = without_keys_of(described, raw[CUSTOMERS], "cst_id", nulls_match=True)
+    affected = materialize(silver[CUSTOMERS].rows_like(raw[CUSTOMERS]).unionByName(others))
+    numbers = affected.select(fold_key("cst_key").alias(FOLDED_KEY))
+    return [affected, *(silver[feed].rows_with(numbers) for feed in ERP_FEEDS)]
 
 
 def stream_merge_contacts(spark: SparkSession, data_dir: str) -> DataFrame:

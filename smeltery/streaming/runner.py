@@ -6,11 +6,13 @@ that missed the batch and passes over the others. No job uses a watermark: a row
 late it comes.
 """
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from smeltery.sources.files import Folder
 from smeltery.sources.scratch import scratch_scope
 from smeltery.sources.tables import Batch
 from smeltery.sources.warehouse import Warehouse
@@ -27,18 +29,21 @@ def run_stream(
     """Call ``apply`` with each micro-batch of ``stream``, from where ``job`` last stopped.
 
     By default this takes in what has arrived and returns when that is stored. With ``every``, such
-    as ``"1 minute"``, it returns at once and keeps looking for more.
+    as ``"1 minute"``, it returns at once and keeps looking for more. If the job's checkpoint has
+    been lost or replaced, the stream fails rather than skip or repeat rows.
     """
+    checkpoint = Folder(warehouse.spark, warehouse.stream_checkpoint(job))
 
     def apply_batch(rows: DataFrame, number: int) -> None:
+        stream_id = json.loads(checkpoint.read_text("metadata"))["id"]
         with scratch_scope(warehouse.spark):
-            apply(rows, Batch(job, number))
+            apply(rows, Batch(f"{job}#{stream_id}", number))
 
     writer = (
         stream.writeStream.foreachBatch(apply_batch)
         .queryName(f"{warehouse.prefix}{job}")
         .outputMode(output_mode)
-        .option("checkpointLocation", warehouse.stream_checkpoint(job))
+        .option("checkpointLocation", checkpoint.path)
     )
     if every is not None:
         return writer.trigger(processingTime=every).start()

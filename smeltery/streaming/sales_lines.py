@@ -9,13 +9,13 @@ from pyspark.sql.types import StructType
 
 from smeltery.functions.amounts import total
 from smeltery.functions.dates import int_to_date, month_of
-from smeltery.incremental.arrivals import replace_keys
 from smeltery.operators import checks
 from smeltery.operators.columns import filter_computed
 from smeltery.operators.inspection import fits_broadcast
+from smeltery.operators.joins import comparable_key, with_keys_of, without_keys_of
 from smeltery.operators.merge import add_totals
 from smeltery.plans.cleansing import SALES_AMOUNTS, cleanse_beside_raw, cleanse_sales
-from smeltery.plans.gold import Star, bind_sales
+from smeltery.plans.gold import LINKS, Link, Star, bind_sales
 from smeltery.quality.silver_audit import DATES_AFTER_ORDER, DUE_DATE_RANGE
 from smeltery.schemas import (
     BIGINT,
@@ -104,11 +104,21 @@ def follow_fact(
     fact = fact_table(warehouse)
 
     def append(lines: DataFrame, batch: Batch) -> None:
-        fact.append(bind_sales(cleanse_sales(lines), products, customers), batch)
+        needed = (_rows_for(lines, *linked) for linked in zip(LINKS, (products, customers)))
+        fact.append(bind_sales(cleanse_sales(lines), *needed), batch)
 
     return run_stream(warehouse, "fact_sales", raw_sales, append, every)
 
 
+def _rows_for(lines: DataFrame, link: Link, dimension: DataFrame) -> DataFrame:
+    """A large dimension narrowed to the keys of ``lines``, so that it need not be shuffled."""
+    if fits_broadcast(dimension):
+        return dimension
+    used = materialize(lines.select(F.col(link.sales_column).alias(link.natural_key)).distinct())
+    keys = dimension.select(link.natural_key, link.surrogate_key)
+    return materialize(with_keys_of(keys, used, comparable_key(keys, link.natural_key)))
+
+
 def follow_distinct_sales(
     warehouse: Warehouse, raw_sales: DataFrame, every: str | None = None
 ) -> StreamingQuery:
@@ -146,7 +156,13 @@ def follow_daily_totals(
 
     def store(changed_days: DataFrame, batch: Batch) -> None:
         # Reading the batch advances the state, so that must happen once, even on a replay.
-        replace_keys(table, materialize(changed_days), "order_date", batch)
+        days = materialize(changed_days)
+        table.rewrite(
+            lambda stored: days.union(
+                without_keys_of(stored, days, "order_date", nulls_match=True)
+            ),
+            batch=batch,
+        )
 
     return run_stream(warehouse, "daily_sales", totals, store, every, output_mode="update")
 

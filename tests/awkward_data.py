@@ -85,6 +85,19 @@ FEED_FILES = {
     ("other.csv", "CRM_CUST_INFO"): ["header", "not one of the six feeds"],
 }
 
+DAILY_FILES = [
+    [
+        "\ufeffSLS_PRICE, sls_ord_num ,note,sls_price\r",
+        "7,A,x,8\r",
+        " +7 ,B,,",
+        "",
+        "1.5,C,,",
+        "7,D",
+    ],
+    ["sls_ord_num;sls_cust_id;sls_sales", "a,b;3000000000;", "E;1;3000000000", f"{'é' * 51};1;1"],
+    ["SO1,P1,1,20240105,20240106,20240110,10,2,5", "SO2,P1,1,20240105,20240106,20240110,10,2,5"],
+]
+
 
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     """The rows of every table of a dataset."""
@@ -135,4 +148,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
             for line_no, text in enumerate(lines, start=1)
         ]
         + [("erp/lost_its_header.csv", 7, "erp_loc_a101", "KU-5,US")],
+        "daily_feed_lines": [
+            (f"{number}.csv", line_no, "crm_sales_details", text)
+            for number, lines in enumerate(DAILY_FILES)
+            for line_no, text in enumerate(lines, start=1)
+        ],
     }

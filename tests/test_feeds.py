@@ -11,7 +11,8 @@ from smeltery.plans.silver import silver_table
 from smeltery.schemas import BRONZE, CUSTOMERS, DATE, INT, LOCATIONS, SALES, columns
 from smeltery.sources import feeds
 from smeltery.sources.lines import LineFormat
-from smeltery.streaming.ingest import stream_feed_files
+from smeltery.sources.warehouse import Warehouse
+from smeltery.streaming.ingest import follow_feed_files, stream_feed_files
 from tests.brute_force import parse_feeds
 from tests.support import (
     assert_matches,
@@ -67,8 +68,21 @@ def test_loading_twice_equals_loading_once(spark, warehouse, awkward, monkeypatc
     tables, rejected = parse_feeds(awkward)
     for feed, rows in tables.items():
         assert bag(spark.table(warehouse.sql_name("bronze", feed))) == bag(rows)
-    kept = bronze.quarantine_table(warehouse).read().select("feed", "line", "reason")
-    assert bag(kept) == bag(line[2:] for line in rejected)
+    assert bag(bronze.quarantine_table(warehouse).read()) == bag(rejected)
+
+
+def test_rejects_keep_their_delivered_name_and_line_in_bulk_and_as_a_stream(spark, tmp_path):
+    name = f"Köln 100%/{'long ' * 80}.csv"
+    numbers = [-4, 0, 1, 2, 250_001, 250_002, 250_007, 2**63 - 1]
+    lines = [(name, number, SALES, f"bad {number}") for number in numbers]
+    data_dir = write_dataset(tmp_path, feed_lines=[*lines, (name, 250_005, SALES, "SO1,,,,,,,,")])
+    feed_dir, wanted = feeds.restore_feeds(spark, data_dir), parse_feeds(data_dir)[1]
+    loaded, streamed = Warehouse.scratch(spark), Warehouse.scratch(spark)
+    bronze.refresh_bronze(loaded, feed_dir, allow_missing=True)
+    follow_feed_files(streamed, SALES, feed_dir)
+    for warehouse in (loaded, streamed):
+        assert bag(bronze.quarantine_table(warehouse).read()) == bag(wanted) and len(wanted) == 7
+        assert bronze.bronze_table(warehouse, SALES).read().count() == 1
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path, at_scale):

@@ -1,48 +1,53 @@
 """Deliveries are applied wholly and once, also when a job is stopped and started again."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
-from smeltery.incremental import appends, history, merges, orders
+from smeltery.incremental import appends, history, merges, orders, updates, widths
 from smeltery.incremental.arrivals import load_arrivals
 from smeltery.incremental.staging import deliveries
 from smeltery.operators.merge import MergeConflict, rows_after_mark, upsert
 from smeltery.plans.bronze import bronze_table
 from smeltery.plans.cleansing import cleanse_sales, read_silver, silver_sales
+from smeltery.plans.loading import LoadError
 from smeltery.plans.silver import read_tracked, refresh_silver, silver_table
 from smeltery.schemas import (
     BRONZE,
+    CONTACT_CHANGE,
     CONTACTS,
     CUSTOMERS,
     LOAD_TIME,
+    PRODUCTS,
     SALES,
     STAGED_CONTACTS,
     STAGED_CUSTOMERS,
     STAGED_SALES,
 )
 from smeltery.session import run_concurrently
-from smeltery.sources import divisions
+from smeltery.sources import divisions, keyed
 from smeltery.sources.dataset import SNAPSHOT_DATE, read_table
 from smeltery.sources.tables import Batch
-from tests.brute_force import merge_batches
+from tests.brute_force import fold, merge_batches
 from tests.support import (
     assert_matches,
     bag,
     dataset_rows,
     expected,
     frame,
+    query_dataset,
     rows_of,
     run_with_stops,
+    settings,
     write_dataset,
 )
 
 
 @pytest.fixture
 def bucketed(monkeypatch):
-    """Divide even tiny tables by key or by month."""
+    """Divide even tiny tables by month, and merge the changes to keyed ones at every turn."""
     monkeypatch.setattr(divisions, "MONTHLY_FROM_BYTES", 1)
-    monkeypatch.setattr(divisions, "BUCKET_BYTES", 2500)
+    monkeypatch.setattr(keyed, "MAX_CHANGE_FOLDERS", 2)
 
 
 def merged(data_dir: str, target: str, staged: str, width: int) -> list[tuple]:
@@ -172,3 +177,117 @@ def test_arrivals_leave_silver_as_a_full_load_would(spark, warehouse, awkward, b
     run_concurrently(spark, arrive_twice, BRONZE)
     for feed, rows in read_silver(spark, awkward).items():
         assert bag(silver_table(warehouse, feed).read().drop(LOAD_TIME)) == bag(rows)
+
+
+def test_product_keys_that_grow_in_upper_case_meet_across_deliveries(spark, warehouse):
+    versions = [(1, "aß-cd-P1", datetime(2020, 1, 1)), (2, "ASS-CD-P1", datetime(2021, 1, 1))]
+    for number, key, start in versions:
+        raw = frame(spark, [(number, key, None, 1, None, start, None)], BRONZE[PRODUCTS])
+        load_arrivals(warehouse, PRODUCTS, raw, Batch("test", number))
+    history_rows = silver_table(warehouse, PRODUCTS).read().select("prd_id", "prd_end_dt")
+    assert bag(history_rows) == bag([(1, date(2020, 12, 31)), (2, None)])
+
+
+def test_a_small_delivery_reads_and_writes_a_small_part_of_a_large_table(spark, warehouse):
+    def versions(ids, year: int):
+        return ids.selectExpr(
+            "id AS prd_id",
+            "'ab-cd-p' || id AS prd_key",
+            "'Tent' AS prd_nm",
+            "1 AS prd_cost",
+            "'M' AS prd_line",
+            f"TIMESTAMP_NTZ '{year}-01-01' AS prd_start_dt",
+            "NULL AS prd_end_dt",
+        )
+
+    size = 1_000_000
+    load_arrivals(warehouse, PRODUCTS, versions(spark.range(0, size, 1, 2), 2020), Batch("test", 0))
+    bronze, silver = bronze_table(warehouse, PRODUCTS), silver_table(warehouse, PRODUCTS)
+    delivery, before = versions(spark.range(7, size, size // 2), 2021), silver.folders()
+
+    earlier = bronze.rows_like(delivery)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert len(earlier.collect()) == 2
+    scan = earlier._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < size / 10
+
+    load_arrivals(warehouse, PRODUCTS, delivery, Batch("test", 1))
+    added = set(silver.folders()) - set(before)
+    assert set(before) < set(silver.folders()) and silver.read(list(added)).count() == 4
+    assert silver.read().where("prd_end_dt IS NULL").count() == size
+
+
+def test_another_session_sees_each_delivery_of_a_run_that_keeps_stopping(spark, awkward, tmp_path):
+    def after(batch_no: int | None) -> tuple:
+        tables = {name: dataset_rows(awkward, name) for name in BRONZE}
+        for staged in (STAGED_CUSTOMERS, STAGED_SALES):
+            tables[staged] = [
+                row for row in dataset_rows(awkward, staged) if row[-1] <= (batch_no or 0)
+            ]
+        tables[CUSTOMERS] = rows_of(
+            expected(write_dataset(tmp_path, **tables), "append_new_customers")
+        )
+        for number in sorted({row[-1] for row in tables[STAGED_SALES]}):
+            lines = [row[:-1] for row in tables[STAGED_SALES] if row[-1] == number]
+            resent = {fold(row[0]) for row in lines} - {None}
+            tables[SALES] = [row for row in tables[SALES] if fold(row[0]) not in resent] + lines
+        measures = """
+            SELECT (SELECT count(*) FROM dim_customers), (SELECT count(*) FROM dim_product),
+              count(*), count(*) - count(customer_key + product_key),
+              sum(sales_amount), sum(customer_key)
+            FROM fact_sales"""
+        gold = "dim_customers", "dim_product", "fact_sales"
+        return batch_no, *rows_of(
+            query_dataset(write_dataset(tmp_path, **tables), measures, *gold)
+        )[0]
+
+    warehouse, reader = updates.updatable_warehouse(spark, awkward), spark.newSession()
+    numbered = updates.staged_deliveries(spark, awkward)
+    run_with_stops(lambda: updates.apply_and_measure(warehouse, numbered, reader))
+    assert bag(updates.measurements_table(warehouse).read()) == bag(map(after, [None, 1, 2, 5]))
+    with pytest.raises(LoadError, match=f"silver.{SALES} from delivery 6"):
+        updates.apply_delivery(warehouse, 6, None, spark.range(1))
+
+
+def test_without_deliveries_only_the_start_is_measured(spark, empty):
+    assert rows_of(updates.update_warehouse(spark, empty)) == [(None, 0, 0, 0, 0, 0, 0)]
+
+
+def test_over_long_rows_neither_move_the_mark_nor_get_a_merge_refused(spark, tmp_path):
+    def customer(number: int, key: str, name: str | None, day: int, *batch_no: int) -> tuple:
+        return number, key, None, name, None, None, date(2025, 1, day), *batch_no
+
+    data_dir = write_dataset(
+        tmp_path,
+        crm_cust_info=[customer(1, "x" * 60, None, 1)],
+        stg_crm_cust_info=[
+            customer(2, "🙂" * 50, None, 2, 1),
+            customer(3, "K", "x" * 50 + " ", 9, 1),
+            customer(4, "x" * 51, None, 1, 1),
+            customer(5, "K", None, 3, 2),
+        ],
+        crm_cust_contact=[("K", "Ann", None)],
+        stg_crm_cust_contact=[
+            ("K", "n" * 100, None, None, 1),
+            ("K", None, "e" * 101, None, 1),
+            *[("K", "twice", None, None, 2)] * 2,
+        ],
+    )
+    assert sorted(rows_of(widths.enforce_staged_widths(spark, data_dir))) == [
+        (STAGED_CONTACTS, 1, 2, 1, "email", 1, 101),
+        (STAGED_CONTACTS, 2, 2, 0, None, 1, 101),
+        (STAGED_CUSTOMERS, 1, 3, 2, "cst_key,cst_lastname", 2, 110),
+        (STAGED_CUSTOMERS, 2, 1, 0, None, 3, 111),
+    ]
+
+
+def test_an_over_long_row_is_kept_whole_or_fails_its_delivery(spark, warehouse):
+    row = "K" * 51, "n" * 101, None, None
+    delivery = frame(spark, [row], CONTACT_CHANGE)
+    with pytest.raises(widths.TooLongError, match="customerid,name"):
+        widths.within_widths(warehouse, CONTACTS, delivery, 3, strict=True)
+    for _ in range(2):
+        assert widths.within_widths(warehouse, CONTACTS, delivery, 3)[0].isEmpty()
+    assert rows_of(
+        widths.too_long_table(warehouse, CONTACTS).read()
+    ) == [(*row, 3, "customerid,name")]

@@ -1,5 +1,6 @@
 """Loading silver, publishing gold and auditing both."""
 
+import re
 from datetime import date, datetime
 from functools import partial
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from smeltery.incremental.arrivals import load_arrivals
 from smeltery.operators.checks import orphans
 from smeltery.plans.bronze import bronze_table
+from smeltery.plans.cleansing import read_silver
 from smeltery.plans.gold import Star
 from smeltery.plans.inferred import complete_star
 from smeltery.plans.loading import LoadError
@@ -18,9 +20,11 @@ from smeltery.plans.views import GOLD_VIEWS, publish_star, read_view, stored_sta
 from smeltery.quality.gold_audit import repeated_keys, run_gold_audit
 from smeltery.quality.silver_audit import run_silver_audit
 from smeltery.quality.silver_checks import check_sales_arithmetic, profile_code_values
-from smeltery.schemas import BRONZE, CUSTOMERS, LOAD_TIME, LOCATIONS, SALES
+from smeltery.schemas import BRONZE, CUSTOMERS, DEMOGRAPHICS, LOAD_TIME, LOCATIONS, SALES
 from smeltery.sources.dataset import SNAPSHOT_DATE, SNAPSHOT_TIME, read_bronze
+from smeltery.sources.files import Folder
 from smeltery.sources.tables import Batch
+from smeltery.sources.warehouse import UnfinishedLoadError, Warehouse
 from tests.support import (
     assert_matches,
     bag,
@@ -29,6 +33,7 @@ from tests.support import (
     frame,
     rows_of,
     run_with_stops,
+    settings,
     write_dataset,
 )
 
@@ -93,8 +98,48 @@ def test_views_follow_incremental_loads_that_are_stopped_and_run_again(spark, wa
     for view in GOLD_VIEWS:
         assert_matches(read_view(warehouse, view), expected(awkward, view))
     assert_matches(stored_star(warehouse).fact_sales, expected(awkward, "fact_sales"))
-    numberings = {name: table.version() for (_, name), table in warehouse.tables("gold").items()}
-    assert numberings == {"dim_customers_rows": 2, "dim_product_rows": 1}
+    assert not warehouse.tables("gold")
+
+
+def test_another_session_sees_a_reload_and_never_half_of_one(spark, small, awkward, monkeypatch):
+    warehouse, reader = silver_warehouse(spark, small), spark.newSession()
+    publish_star(warehouse)
+    fact = warehouse.sql_name("gold", "fact_sales")
+    assert_matches(reader.table(fact), expected(small, "fact_sales"))
+
+    create_text = Folder.create_text
+
+    def stop_after_sales(folder: Folder, name: str, text: str) -> None:
+        if DEMOGRAPHICS in folder.path:
+            raise OSError("stopped by the test")
+        create_text(folder, name, text)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(Folder, "create_text", stop_after_sales)
+        refresh_silver(warehouse, read_bronze(spark, awkward), SNAPSHOT_DATE)
+    with pytest.raises(Exception, match="has changed since it was entered"):
+        reader.table(fact).collect()
+    with pytest.raises(UnfinishedLoadError):
+        publish_star(Warehouse(spark, warehouse.root, "another_application_"))
+
+    refresh_silver(warehouse, read_bronze(spark, awkward), SNAPSHOT_DATE)
+    assert_matches(reader.table(fact), expected(awkward, "fact_sales"))
+
+
+def test_the_fact_view_joins_a_much_repeated_product_in_many_tasks(spark, tmp_path, at_scale):
+    data_dir = write_dataset(
+        tmp_path,
+        crm_cust_info=[(n * 3**n * (-1) ** n, *[None] * 6) for n in range(36)],
+        crm_prd_info=[(n, f"{n:05}-HOT", None, 1, None, None, None) for n in range(300)],
+        crm_sales_details=[("SO", key, -3, 0, 0, 0, 1, 1, 1) for key in ("hot", "HOT ", "X", None)],
+    )
+    warehouse = silver_warehouse(spark, data_dir)
+    publish_star(warehouse)
+    lines = read_view(warehouse, "fact_sales")
+    assert_matches(lines, expected(data_dir, "fact_sales"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = lines.select("*")._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(natural_key\S+ slice", plan)) == 4
 
 
 def test_published_views_are_measured_before_and_after_new_customers(spark, awkward, tmp_path):
@@ -127,13 +172,22 @@ def test_misses_keep_a_sale_and_repeated_lookup_keys_multiply_it(spark, tmp_path
     assert bag(keys) == bag([("twice", 1, 3), ("twice", 2, 3), ("orphan", None, None)])
 
 
-def test_an_export_has_a_folder_per_year_and_replaces_the_last(spark, small, awkward, tmp_path):
-    export_star(Star.of_dataset(spark, small), str(tmp_path))
-    export = export_star(Star.of_dataset(spark, awkward), str(tmp_path))
-    wanted = expected(awkward, "export_sales_wide")
-    assert_matches(export.read(), wanted)
-    [folder] = export.folders()
-    assert len(list((tmp_path / folder).glob("order_year=*"))) == len(wanted["order_year"].unique())
+def test_an_export_is_one_plain_folder_that_only_a_complete_one_replaces(
+    spark, small, awkward, tmp_path
+):
+    target, wanted = tmp_path / "export", expected(awkward, "export_sales_wide")
+    for data_dir in (small, awkward):
+        export_star(Star.of_dataset(spark, data_dir), str(target))
+    silver = read_silver(spark, small)
+    failing = silver[SALES].withColumn("sls_price", F.raise_error("sls_ord_num").cast("long"))
+    with pytest.raises(Exception, match="USER_RAISED"):
+        export_star(Star(silver | {SALES: failing}), str(target))
+
+    assert_matches(spark.read.parquet(str(target)), wanted)
+    assert spark.read.parquet(str(target), recursiveFileLookup=True).count() == wanted.num_rows
+    assert len(list(target.glob("order_year=*"))) == len(wanted["order_year"].unique())
+    with pytest.raises(FileExistsError, match="no part of an export"):
+        export_star(Star(silver), str(tmp_path))
 
 
 def test_audits_keep_their_findings_and_reports(spark, awkward):

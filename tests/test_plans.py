@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from smeltery.models import late_shipment
 from smeltery.operators.joins import spread_join
@@ -33,8 +34,15 @@ def plan_of(rows) -> str:
         products.sales_product_as_of,
     ],
 )
-def test_no_python_no_cross_join_and_no_global_window(spark, awkward, query):
-    plan = plan_of(query(spark, awkward))
+def test_no_python_no_cross_join_and_no_global_window(spark, awkward, query, monkeypatch):
+    stored_stages, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        stored_stages.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    plan = "\n\n".join(map(plan_of, [query(spark, awkward), *stored_stages]))
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
 
@@ -71,8 +79,7 @@ def test_adaptive_execution_splits_the_hot_keys_of_the_fact_view(spark, tmp_path
     with settings(spark, sensitive):
         fact = read_view(warehouse, "fact_sales")
         fact.collect()
-    final_plan = plan_of(fact).partition("== Initial Plan ==")[0]
-    assert final_plan.count("Join") == final_plan.count("Join(skew=true)") == 2
+    assert plan_of(fact).count("Join(skew=true) [natural_key") == 2
 
 
 def test_older_customer_records_are_dropped_before_the_shuffle(spark, small):

@@ -6,14 +6,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from smeltery.schemas import BIGINT, columns
-from smeltery.sources import divisions
+from smeltery.schemas import BIGINT, CONTACT, CONTACTS, columns
+from smeltery.sources import keyed
 from smeltery.sources.compaction import compact
 from smeltery.sources.files import Folder
 from smeltery.sources.scratch import checkpoint_folder, materialize, scratch_scope
 from smeltery.sources.tables import Batch, ConcurrentChangeError, Division
 from smeltery.sources.warehouse import Warehouse
-from tests.support import bag, run_with_stops
+from tests.brute_force import fold
+from tests.support import bag, frame, run_with_stops
 
 IDS = columns(id=BIGINT)
 
@@ -52,16 +53,28 @@ def test_a_rewrite_leaves_other_parts_in_their_folders(spark, warehouse):
     assert even in table.folders() and odd not in table.folders()
 
 
-def test_a_growing_table_is_divided_into_more_buckets(spark, warehouse, monkeypatch):
-    table = warehouse.table("silver", "numbers", IDS)
-    table.replace(spark.range(0, 500, numPartitions=1))
-    assert divisions.by_key(table, "id") is None
-    for bucket_bytes in (2000, 1000):
-        monkeypatch.setattr(divisions, "BUCKET_BYTES", bucket_bytes)
-        before = len(table.folders())
-        table.rewrite(lambda stored: stored, spark.range(1), divisions.by_key(table, "id"))
-        assert len(table.folders()) > before
-        assert ids(table.read()) == list(range(500))
+def test_a_keyed_table_shows_each_keys_latest_rows_through_merges_and_compaction(
+    spark, warehouse, monkeypatch
+):
+    monkeypatch.setattr(keyed, "MAX_CHANGE_FOLDERS", 3)
+    monkeypatch.setattr(keyed, "LISTED_KEYS", 2)
+    table, wanted = warehouse.table("bronze", CONTACTS, CONTACT), []
+    for step, keys in enumerate([["a", "b", None], ["A ", "a"], [None], ["a", "c"], ["b"], ["c"]]):
+        rows = [(key, str(step), None) for key in keys]
+        if step == 3:
+            table.append(frame(spark, rows, CONTACT))
+        else:
+            table.put(frame(spark, rows, CONTACT))
+            wanted = [row for row in wanted if fold(row[0]) not in map(fold, keys)]
+        wanted += rows
+    assert bag(table.read()) == bag(
+        spark.table(warehouse.sql_name("bronze", CONTACTS))
+    ) == bag(wanted)
+    for keys in ([], ["a"], [None, "b "], ["a", "c", "z"]):
+        found = table.rows_like(frame(spark, zip(keys), "customerid string"))
+        assert bag(found) == bag(row for row in wanted if fold(row[0]) in map(fold, keys))
+    assert compact(table) == 4 and len(table.folders()) == 1
+    assert bag(table.read()) == bag(wanted)
 
 
 def test_compaction_merges_each_parts_small_folders_and_keeps_the_batches(spark, warehouse):
@@ -88,7 +101,8 @@ def test_a_rewrite_of_rows_that_another_job_has_replaced_fails(spark, warehouse)
     assert ids(table.read()) == [0]
 
 
-def test_another_owners_catalog_entry_is_left_alone(spark, warehouse):
+def test_another_owners_catalog_entry_is_left_alone(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), "owned_")
     name = warehouse.sql_name("gold", "numbers")
     spark.sql(f"CREATE TABLE {name} USING parquet AS SELECT 'theirs' AS note")
     with pytest.raises(ValueError, match="another owner"):
@@ -96,7 +110,8 @@ def test_another_owners_catalog_entry_is_left_alone(spark, warehouse):
     assert spark.table(name).columns == ["note"]
 
 
-def test_sql_sees_every_kind_of_change(spark, warehouse):
+def test_sql_in_any_session_sees_every_kind_of_change(spark, tmp_path):
+    warehouse, reader = Warehouse(spark, str(tmp_path), "changing_"), spark.newSession()
     table, name = warehouse.table("gold", "numbers", IDS), warehouse.sql_name("gold", "numbers")
     parity = Division("odd", F.col("id") % 2)
     for change in (
@@ -108,7 +123,7 @@ def test_sql_sees_every_kind_of_change(spark, warehouse):
         lambda: table.replace(spark.range(4)),
     ):
         change()
-        assert bag(spark.sql(f"SELECT * FROM {name}")) == bag(table.read())
+        assert bag(reader.sql(f"SELECT * FROM {name}")) == bag(table.read())
 
 
 def test_another_session_can_attach_the_warehouse(spark, tmp_path):
@@ -116,6 +131,9 @@ def test_another_session_can_attach_the_warehouse(spark, tmp_path):
     Warehouse(spark, root, "writer_").table("bronze", "numbers", IDS).replace(spark.range(2))
     Warehouse(spark, root, "reader_").attach()
     assert ids(spark.table("reader_bronze.numbers")) == [0, 1]
+    Warehouse(spark, root, "writer_").table("bronze", "numbers").replace(spark.range(3))
+    with pytest.raises(Exception, match="has changed since it was entered"):
+        spark.table("reader_bronze.numbers").collect()
 
 
 def test_a_commit_never_replaces_another(spark, tmp_path):

@@ -35,7 +35,6 @@ def deliver(spark, awkward, tmp_path, monkeypatch):
 
     During the second delivery the job is also stopped before each of its commits.
     """
-    monkeypatch.setattr(divisions, "BUCKET_BYTES", 5000)
     monkeypatch.setattr(divisions, "MONTHLY_FROM_BYTES", 1)
 
     def run(job, *tables: str) -> None:
@@ -148,3 +147,12 @@ def test_each_sales_file_is_loaded_once(warehouse, tmp_path):
         assert bag(stored) == bag([("A", amount), ("B", amount)])
     rejected = quarantine_table(warehouse).read().select("line_no", "line", "reason")
     assert bag(rejected) == bag([(3, "bad", "field_count")] * 2)
+
+
+def test_a_stream_with_a_new_checkpoint_fails_instead_of_skipping_rows(
+    spark, warehouse, awkward, tmp_path, monkeypatch
+):
+    sales_lines.follow_distinct_sales(warehouse, stream_table(spark, awkward, SALES))
+    monkeypatch.setattr(warehouse, "stream_checkpoint", lambda job: str(tmp_path / job))
+    with pytest.raises(Exception, match="from another checkpoint"):
+        sales_lines.follow_distinct_sales(warehouse, stream_table(spark, awkward, SALES))
