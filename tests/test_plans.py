@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from smeltery.models import late_shipment
+from smeltery.operators import joins
 from smeltery.operators.joins import spread_join
 from smeltery.plans import cleansing, gold, publishing
 from smeltery.plans.silver import silver_warehouse
@@ -66,7 +67,11 @@ def test_a_growing_lookup_is_broadcast_then_hashed_then_sorted(spark):
             assert join in plan_of(spread_join(spark.range(10**6), spark.range(size), "id", "id"))
 
 
-def test_adaptive_execution_splits_the_hot_keys_of_the_fact_view(spark, tmp_path, at_scale):
+def test_adaptive_execution_splits_the_hot_keys_of_the_fact_view(
+    spark, tmp_path, at_scale, monkeypatch
+):
+    # These keys are hot in sales only, so the view itself does not slice them.
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100_000)
     hot = {SALES: [(f"SO{n}", "P1", 1, 0, 0, 0, n, 1, n) for n in range(9000)]}
     warehouse = silver_warehouse(spark, write_dataset(tmp_path, **awkward_tables() | hot))
     lines = warehouse.table("silver", SALES)
