@@ -23,9 +23,8 @@ class RankedBits:
 
     def ones_before(self, positions: np.ndarray) -> np.ndarray:
         word = positions >> 6
-        return self._before[word] + np.bitwise_count(
-            self._words[word] & self._below[positions & 63]
-        )
+        within_word = self._words[word] & self._below[positions & 63]
+        return self._before[word] + np.bitwise_count(within_word)
 
 
 class WaveletTree:

@@ -224,9 +224,8 @@ class WindowSearch:
         routed = route_of_unit[starts] != _NOWHERE
         starts, windows = starts[routed], windows[routed]
 
-        doc_ids = ids.fill_null(2**63 - 1).to_numpy()[
-            texts.bounds.searchsorted(starts, "right") - 1
-        ]
+        rows = texts.bounds.searchsorted(starts, "right") - 1
+        doc_ids = ids.fill_null(2**63 - 1).to_numpy()[rows]
         begins = texts.byte_offsets(starts)
         ends = texts.byte_offsets(starts + windows + self.window - 1)
 
@@ -267,9 +266,8 @@ class WindowSearch:
         firsts, counts = runs(passages["route"].to_numpy())
         sizes = np.add.reduceat(passages["windows"].to_numpy() + self.window - 1, firsts)
         for routes in slices_of_size(sizes, INDEX_UNITS):
-            findings.append(
-                self._search(passages.slice(firsts[routes.start], counts[routes].sum()))
-            )
+            indexed_together = passages.slice(firsts[routes.start], counts[routes].sum())
+            findings.append(self._search(indexed_together))
         return pa.concat_tables(findings)
 
     def _search(self, passages: pa.Table) -> pa.Table:
@@ -293,9 +291,8 @@ class WindowSearch:
 
     def _remove(self, batch: pa.Table, findings: pa.Table) -> pa.Table:
         ids, texts = self._read(batch)
-        found, notes = (
-            findings.filter(test(findings["like"])) for test in (pc.is_null, pc.is_valid)
-        )
+        is_note = pc.field("like").is_valid()
+        found, notes = findings.filter(~is_note), findings.filter(is_note)
         firsts = found["start"].to_numpy()
         repeated = span_flags(firsts, firsts + found["windows"].to_numpy(), texts.bounds[-1])
         copies, like, windows = (notes[name].to_numpy() for name in ("start", "like", "windows"))
@@ -386,10 +383,8 @@ def _as_route(hashes: np.ndarray) -> np.ndarray:
 
 def _sliding_hashes(values: np.ndarray, width: int) -> np.ndarray:
     factors = iter(scramble(np.arange(1, 65)) | np.uint64(1))
-    mixed = _sliding(
-        values.astype(np.uint64), width, lambda one, other: one * next(factors) + other
-    )
-    return scramble(mixed)
+    numbers = values.astype(np.uint64)
+    return scramble(_sliding(numbers, width, lambda one, other: one * next(factors) + other))
 
 
 def _sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:

@@ -135,6 +135,4 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _covered(spans: str) -> Column:
-    return F.aggregate(
-        spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]
-    )
+    return F.expr(f"aggregate({spans}, 0L, (so_far, span) -> so_far + span.end - span.start)")
