@@ -23,7 +23,7 @@ from smeltery.operators.joins import spread_join
 from smeltery.operators.ordering import assign_keys, rank_with_running_total
 from smeltery.sources.scratch import materialize, materialize_measured
 
-_SHUFFLE_ROUNDS = 24
+_SHUFFLE_STEPS = 24
 _TICKETS_PER_ROW = 4096
 
 
@@ -146,14 +146,14 @@ def permuted(index: Column, size: Column, *key: Column) -> Column:
     """Where the permutation named by ``key`` sends an ``index`` below ``size``.
 
     This is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012), which fits any size. Each
-    round pairs the indices up around a pivot, and a hash decides for each pair whether it swaps.
+    step pairs the indices up around a pivot, and a hash decides for each pair whether it swaps.
     """
 
     def swap_or_not(at: Column, step: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(step, *key), size) - at, size)
         return F.when(F.xxhash64(F.greatest(at, partner), step, *key) < 0, partner).otherwise(at)
 
-    steps = F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS))
+    steps = F.sequence(F.lit(1), F.lit(_SHUFFLE_STEPS))
     return F.aggregate(steps, index.cast("long"), swap_or_not)
 
 
@@ -211,7 +211,7 @@ def _fill_slots(sources: DataFrame, block_tokens: int, shard_blocks: int, seed:
     counts = _with_first_slot(counts, ["source_id", "shard"], "first_slot")
     turn = "(slot - source_slot)"
     slots = (
-        counts.join(quotas.drop("slots"), "source_id")
+        _over_all_cores(counts.join(quotas.drop("slots"), "source_id"), "first_slot")
         .withColumn("slot", F.expr("explode(sequence(first_slot, first_slot + slots - 1))"))
         .withColumns({"epoch": F.expr(f"{turn} DIV blocks"), "index": F.expr(f"{turn} % blocks")})
     )
@@ -238,8 +238,7 @@ def _draw_counts(quotas: DataFrame, total: int, shard_blocks: int, seed: int) ->
     bundles = quotas.selectExpr(
         "*", f"explode(sequence(source_slot, {last}, {_TICKETS_PER_ROW})) AS bundle"
     )
-    tickets = bundles.repartition(quotas.sparkSession.sparkContext.defaultParallelism, "bundle")
-    tickets = tickets.selectExpr(
+    tickets = _over_all_cores(bundles, "bundle").selectExpr(
         "source_id",
         f"explode(sequence(bundle, least(bundle + {_TICKETS_PER_ROW - 1}, {last}))) AS ticket",
     )
@@ -248,6 +247,11 @@ def _draw_counts(quotas: DataFrame, total: int, shard_blocks: int, seed: int) ->
     return shards.agg(F.count("*").alias("slots"))
 
 
+def _over_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Few rows that are about to become many, dealt out so that no task expands a whole source."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def _with_first_slot(rows: DataFrame, order: list[str], name: str) -> DataFrame:
     totals = rank_with_running_total(rows, order, "slots")
     return totals.select(*rows.columns, (F.col("running_total") - F.col("slots")).alias(name))
