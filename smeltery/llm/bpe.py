@@ -27,6 +27,7 @@ from smeltery.llm.word_splitting import BYTE_OF_CHARACTER, word_splitter
 CACHED_WORDS = 250_000
 SLICE_SIZE = 2**20
 
+_LONGEST_CACHED = 64
 _NO_SYMBOL = -1
 _UNSUPPORTED_MODEL_OPTIONS = (
     "dropout",
@@ -178,12 +179,14 @@ class BytePairTokenizer:
 
 
 class _RecentResults(dict):
-    """A function's results by argument. Those unused for two generations are forgotten."""
+    """A function's results for short arguments. Those unused for two generations are forgotten."""
 
     def __init__(self, compute: Callable):
         self._compute, self._older = compute, {}
 
     def __missing__(self, argument):
+        if len(argument) > _LONGEST_CACHED:
+            return self._compute(argument)
         if len(self) >= CACHED_WORDS:
             self._older = dict(self)
             self.clear()
