@@ -50,12 +50,12 @@ def keep_bitmaps(
     lines = materialize(texts.mapInArrow(_hash_lines, _LINES))
     lines = lines.withColumn("rank", F.coalesce("doc_id", F.lit(2**63 - 1)))
 
-    def judge(partitioned: DataFrame, hashes_are_whole: bool) -> DataFrame:
+    def sweep(partitioned: DataFrame, hashes_are_whole: bool) -> DataFrame:
         stream = partial(_stream_range, min_documents, keep_first, hashes_are_whole)
         return partitioned.sortWithinPartitions(*_ORDER).mapInArrow(stream, _JUDGED)
 
-    judged = materialize(judge(lines.repartitionByRange(*_ORDER), False))
-    settled = judge(judged.where("open").drop("open").repartition(*_HASH), True)
+    judged = materialize(sweep(lines.repartitionByRange(*_ORDER), False))
+    settled = sweep(judged.where("open").drop("open").repartition(*_HASH), True)
     dropped = judged.where("NOT open").union(settled)
     positions = dropped.groupBy(F.struct("doc_id", "content").alias("key")).agg(
         F.sort_array(F.collect_set("position")).alias("positions")
@@ -145,7 +145,7 @@ def _stream_range(
     held back. That is enough to judge them later, and their further lines go in any case.
     """
 
-    def judge(lines: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    def verdicts(lines: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         high, low, rank = (lines[name].to_numpy() for name in (*_HASH, "rank"))
         starts, lengths = runs(high, low)
         run = owners(lengths)
@@ -163,11 +163,12 @@ def _stream_range(
     held = None
     for batch in filter(len, batches):
         lines = batch if held is None else pa.concat_batches([held, batch])
-        goes, at_an_end = judge(lines)
+        goes, at_an_end = verdicts(lines)
         held = lines.filter(at_an_end)
         yield marked(lines.filter(goes & ~at_an_end), False)
     if held is not None:
-        yield marked(held.filter(judge(held)[0]), False) if hashes_are_whole else marked(held, True)
+        rest = held.filter(verdicts(held)[0]) if hashes_are_whole else held
+        yield marked(rest, not hashes_are_whole)
 
 
 def _bitmaps(positions: pa.Array) -> pa.Array:

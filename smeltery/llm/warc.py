@@ -19,6 +19,7 @@ from smeltery.llm.corpus import utf8
 from smeltery.llm.warc_format import (
     DamagedRecord,
     Record,
+    content_length,
     labelled_sha1,
     parse_digest,
     read_records,
@@ -162,8 +163,7 @@ def _described(record: Record) -> dict:
     headers = record.headers
     size = None if record.payload is None else len(record.payload)
     if headers.get("warc-type") == "revisit":
-        stated = record.http_headers.get("content-length", "")
-        size = int(stated) if stated.isdecimal() else None
+        size = content_length(record.http_headers)
     digest = headers.get("warc-payload-digest")
     return {
         "offset": record.offset,

@@ -45,6 +45,12 @@ def parse_digest(labelled: str) -> tuple[str, bytes]:
         raise DamagedRecord("unreadable digest") from None
 
 
+def content_length(headers: Mapping[str, str]) -> int | None:
+    """The length that WARC or HTTP headers state, if it is a plausible number."""
+    stated = headers.get("content-length", "")
+    return int(stated) if stated.isdecimal() and len(stated) <= 18 else None
+
+
 def write_record(headers: Mapping[str, str | None], block: bytes, level: int) -> bytes:
     """One gzip member, with the headers that have a value and the block's length and digest."""
     framing = {
@@ -132,9 +138,9 @@ def _read_record(member: _Member, offset: int) -> Record:
     if member.read(5) != b"WARC/":
         raise DamagedRecord("not a WARC record")
     headers = _parse_fields(member.read_header())
-    if not headers.get("content-length", "").isdecimal():
+    if (length := content_length(headers)) is None:
         raise DamagedRecord("no content length")
-    block = member.read(int(headers["content-length"]))
+    block = member.read(length)
     if member.read(len(_BLANK_LINE)) != _BLANK_LINE or not member.is_exhausted():
         raise DamagedRecord("wrong content length")
     _verify(block, headers.get("warc-block-digest"), "wrong block digest")
@@ -146,6 +152,8 @@ def _read_record(member: _Member, offset: int) -> Record:
     partial = headers.keys() & {"warc-truncated", "warc-segment-number"}
     if headers.get("warc-type") != "revisit" and not partial:
         _verify(payload, headers.get("warc-payload-digest"), "wrong payload digest")
+    elif "warc-payload-digest" in headers:
+        parse_digest(headers["warc-payload-digest"])
     return Record(offset, headers, _parse_fields(http_head), payload)
 
 
