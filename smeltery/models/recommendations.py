@@ -21,10 +21,10 @@ from smeltery.sources.scratch import materialize, materialize_counted
 
 LIST_LENGTH = 10
 
-# The rounds of learning, and how many customers of average taste each taste is thought to have
+# The passes of learning, and how many customers of average taste each taste is thought to have
 # besides its own. Both were chosen by their hits on the first half of 2025, having learned from
 # earlier sales.
-ROUNDS = 4
+PASSES = 4
 AVERAGE_CUSTOMERS = 20
 
 # Votes are counted in whole billionths, so that their sums do not depend on their order.
@@ -90,7 +90,7 @@ def _learn_tastes(
         "product_number", "product_number AS taste", "1 / sqrt(buyers) AS vote"
     )
     strongest_first = [F.desc("vote"), "taste"]
-    for _ in range(ROUNDS):
+    for _ in range(PASSES):
         voted = spread_join(purchases, votes, "product_number", "product_number", "inner")
         tallies = voted.groupBy("customer_id", "taste").agg(
             F.sum(F.floor(F.col("vote") * _FULL_VOTE)).alias("vote")
