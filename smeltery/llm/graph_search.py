@@ -50,8 +50,10 @@ _SCORED_AT_ONCE = 2048
 _GROWTH = 1.5
 _EXPANSIONS_PER_ENTRY = 8
 
-_REQUESTS = "query long, vector binary, floor double, block long, nodes array<int>"
-_SCORES = "query long, nodes array<long>, scores array<double>"
+_EXPANSIONS = "query long, block long, seats array<int>"
+_LINKED = "query long, nodes array<long>"
+_REQUESTS = "query long, vector binary, floor double, block long, seats array<int>"
+_SCORES = f"{_LINKED}, scores array<double>"
 _BEAMS = (
     f"{_SCORES}, expanded array<boolean>, frontier array<long>, floor double,"
     " digest string, vector binary, bar double"
@@ -88,18 +90,7 @@ def search(
     )
     # One more node is needed in case the query finds itself.
     wanted = min(k + 1, graph.size)
-    beams = distinct.join(_exact_bars(graph, distinct, wanted, sampled_queries), "query", "left")
-    beams = beams.selectExpr(
-        "query",
-        "array()::array<long> AS nodes",
-        "array()::array<double> AS scores",
-        "array()::array<boolean> AS expanded",
-        "array()::array<long> AS frontier",
-        "double('-inf') AS floor",
-        "digest",
-        "vector",
-        "bar",
-    ).withColumn("vector", F.arrow_udf(_packed_vectors, "binary")("vector"))
+    beams = _first_beams(graph, distinct, _exact_bars(graph, distinct, wanted, sampled_queries))
 
     reached = F.filter(F.slice("scores", 1, wanted), lambda score: score >= F.col("bar"))
     hits = F.when(F.isnotnull("bar"), F.size(reached))
@@ -115,6 +106,23 @@ def search(
     return SearchResult(_ranked_rows(graph, asked, beams, k), recall)
 
 
+def _first_beams(graph: NeighbourGraph, queries: DataFrame, bars: DataFrame) -> DataFrame:
+    """Empty beams. A query whose vector is in the graph will expand that node first."""
+    placed = queries.join(graph.nodes.select("digest", "node"), "digest", "left")
+    beams = placed.join(bars, "query", "left").selectExpr(
+        "query",
+        "array()::array<long> AS nodes",
+        "array()::array<double> AS scores",
+        "array()::array<boolean> AS expanded",
+        "array_compact(array(node)) AS frontier",
+        "double('-inf') AS floor",
+        "digest",
+        "vector",
+        "bar",
+    )
+    return materialize(beams.withColumn("vector", F.arrow_udf(_packed_vectors, "binary")("vector")))
+
+
 def _exact_bars(graph: NeighbourGraph, queries: DataFrame, wanted: int, sample: int) -> DataFrame:
     """For a sample of the queries, the score that their ``wanted`` truly best nodes reach."""
     probes = queries.orderBy("digest").limit(sample).toArrow()
@@ -164,84 +172,60 @@ class _Hop:
 
     def run(self, graph: NeighbourGraph, beams: DataFrame, entries: range, pairs: int) -> DataFrame:
         """Expand each beam's frontier, and the nodes at ``entries`` from its starting point."""
-        # When a block would get too many pairs, it is copied, and each copy serves some of the
-        # queries.
+        # A block that would get too many pairs is copied, and each copy serves some queries.
         copies = math.ceil(pairs / self.blocks / PAIRS_PER_CALL)
-        copy = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1))).alias("copy")
-        home = (F.col("node") % self.blocks).alias("block")
+        groups = max(beams.sparkSession.sparkContext.defaultParallelism, pairs // PAIRS_PER_CALL)
 
         def visit(requests: DataFrame, column: Column | str):
-            nodes = graph.nodes.select(home, copy, "node", column).groupBy("block", "copy")
+            copy = F.expr(f"explode(sequence(0L, {copies - 1})) AS copy")
+            block = (F.col("node") % self.blocks).alias("block")
+            nodes = graph.nodes.select(block, copy, "node", column)
             dealt = requests.withColumn("copy", hashed_into(copies, "query"))
-            return nodes.cogroup(dealt.groupBy("block", "copy"))
+            return nodes.groupBy("block", "copy").cogroup(dealt.groupBy("block", "copy"))
+
+        def return_home(replies: DataFrame):
+            kept, arrived = (
+                rows.withColumn("group", hashed_into(groups, "query")).groupBy("group")
+                for rows in (beams, replies)
+            )
+            return kept.cogroup(arrived)
 
         steps = F.sequence(F.lit(entries.start), F.lit(entries.stop - 1))
         origin = hashed_into(graph.size, "digest")
-        frontier = F.concat(
-            "frontier", F.transform(steps, lambda step: (origin + step) % graph.size)
-        )
-        starts = beams.select("query", "vector", "floor", frontier.alias("nodes"))
-        requests = starts.mapInArrow(lambda batches: self._start(batches), _REQUESTS)
-        linked = visit(
-            requests, F.array_append("links", F.col("node")).alias("links")
-        ).applyInArrow(
-            lambda nodes, asked: self._follow_links(nodes, asked), _REQUESTS
-        )
-        scored = visit(linked, "vector").applyInArrow(
-            lambda nodes, asked: self._score(nodes, asked), _SCORES
+        frontier = F.concat("frontier", F.transform(steps, lambda n: (origin + n) % graph.size))
+        expansions = beams.select("query", frontier.alias("nodes")).mapInArrow(
+            lambda batches: self._start(batches), _EXPANSIONS
         )
-        groups = max(beams.sparkSession.sparkContext.defaultParallelism, pairs // PAIRS_PER_CALL)
-        old, new = (
-            rows.withColumn("group", hashed_into(groups, "query")).groupBy("group")
-            for rows in (beams, scored)
+        links = F.array_append("links", F.col("node")).alias("links")
+        linked = visit(expansions, links).applyInArrow(_follow_links, _LINKED)
+        requests = return_home(linked).applyInArrow(
+            lambda kept, found: self._ask_for_scores(kept, found), _REQUESTS
         )
-        return old.cogroup(new).applyInArrow(lambda kept, found: self._merge(kept, found), _BEAMS)
+        scored = visit(requests, "vector").applyInArrow(_score, _SCORES)
+        return return_home(scored).applyInArrow(lambda kept, new: self._merge(kept, new), _BEAMS)
 
     def _start(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes, counts = from_lists(batch["nodes"])
-            yield from self._requests(pa.table(batch), owners(counts), nodes).to_batches()
+            queries = pa.table(batch).select(["query"])
+            yield from self._by_block(queries, owners(counts), nodes).to_batches()
 
-    def _follow_links(self, nodes: pa.Table, requests: pa.Table) -> pa.Table:
-        seats, counts = from_lists(requests["nodes"])
-        linked, degrees = from_lists(nodes.sort_by("node")["links"].take(seats))
-        return self._requests(requests, np.repeat(owners(counts), degrees), linked)
+    def _ask_for_scores(self, beams: pa.Table, linked: pa.Table) -> pa.Table:
+        queries = beams.select(["query", "vector", "floor"]).sort_by("query")
+        nodes, counts = from_lists(linked["nodes"])
+        rows = queries["query"].to_numpy().searchsorted(linked["query"].to_numpy())
+        return self._by_block(queries, np.repeat(rows, counts), nodes)
 
-    def _requests(self, queries: pa.Table, rows: np.ndarray, nodes: np.ndarray) -> pa.Table:
-        """One row for each query and block, with its distinct nodes by their seats there."""
+    def _by_block(self, queries: pa.Table, rows: np.ndarray, nodes: np.ndarray) -> pa.Table:
+        """One row for each query and block, with its distinct nodes by their ``seats`` there."""
         seats, blocks = np.divmod(nodes, self.blocks)
         room = seats.max(initial=0) + 1
         pairs = np.sort((rows * self.blocks + blocks) * room + seats)
         addresses, seats = np.divmod(pairs[changes(pairs)], room)
         starts, counts = runs(addresses)
         rows, blocks = np.divmod(addresses[starts], self.blocks)
-        asked = {name: queries[name].take(rows) for name in ("query", "vector", "floor")}
-        return pa.table(
-            asked | {"block": blocks, "nodes": as_lists(seats.astype(np.int32), counts)}
-        )
-
-    def _score(self, nodes: pa.Table, requests: pa.Table) -> pa.Table:
-        nodes, queries = nodes.sort_by("node"), requests["query"].to_numpy()
-        queries, firsts, row_of = np.unique(queries, return_index=True, return_inverse=True)
-        seats, counts = from_lists(requests["nodes"])
-        pairs = np.sort(np.repeat(row_of, counts) * len(nodes) + seats)
-        rows, seats = np.divmod(pairs[changes(pairs)], len(nodes))
-
-        asked = _unpacked_vectors(requests["vector"].take(firsts))
-        asked, held = _same_width(asked, as_matrix(nodes["vector"]))
-        scores = np.empty(len(rows))
-        for first in range(0, len(rows), _SCORED_AT_ONCE):
-            part = slice(first, first + _SCORED_AT_ONCE)
-            scores[part] = np.einsum("ij,ij->i", asked[rows[part]], held[seats[part]])
-        good = scores >= requests["floor"].to_numpy()[firsts][rows]
-        starts, counts = runs(rows[good])
-        return pa.table(
-            {
-                "query": queries[rows[good][starts]],
-                "nodes": as_lists(nodes["node"].to_numpy()[seats[good]], counts),
-                "scores": as_lists(scores[good], counts),
-            }
-        )
+        addressed = queries.take(rows).append_column("block", pa.array(blocks))
+        return addressed.append_column("seats", as_lists(seats.astype(np.int32), counts))
 
     def _merge(self, beams: pa.Table, found: pa.Table) -> pa.Table:
         beams = beams.sort_by("query")
@@ -274,6 +258,33 @@ class _Hop:
         return pa.table(merged | {name: beams[name] for name in ("digest", "vector", "bar")})
 
 
+def _follow_links(nodes: pa.Table, expansions: pa.Table) -> pa.Table:
+    seats, counts = from_lists(expansions["seats"])
+    linked, degrees = from_lists(nodes.sort_by("node")["links"].take(seats))
+    lengths = np.diff(offsets_of(degrees)[offsets_of(counts)])
+    return pa.table({"query": expansions["query"], "nodes": as_lists(linked, lengths)})
+
+
+def _score(nodes: pa.Table, requests: pa.Table) -> pa.Table:
+    """The requested nodes that reach their query's ``floor``, with their scores."""
+    nodes = nodes.sort_by("node")
+    seats, counts = from_lists(requests["seats"])
+    rows, scores = owners(counts), np.empty(len(seats))
+    asked, held = _same_width(_unpacked_vectors(requests["vector"]), as_matrix(nodes["vector"]))
+    for first in range(0, len(rows), _SCORED_AT_ONCE):
+        part = slice(first, first + _SCORED_AT_ONCE)
+        scores[part] = np.einsum("ij,ij->i", asked[rows[part]], held[seats[part]])
+    good = scores >= requests["floor"].to_numpy()[rows]
+    starts, counts = runs(rows[good])
+    return pa.table(
+        {
+            "query": requests["query"].take(rows[good][starts]),
+            "nodes": as_lists(nodes["node"].to_numpy()[seats[good]], counts),
+            "scores": as_lists(scores[good], counts),
+        }
+    )
+
+
 def _same_width(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     width = min(one.shape[1], other.shape[1])
     return one[:, :width], other[:, :width]

@@ -1,9 +1,9 @@
 """A nearest-neighbour graph over embeddings, built by NN-descent (Dong, Charikar and Li, WWW 2011).
 
-Every node starts with random neighbours. In each round, a node's *circle* is its neighbours and the
+Every node starts with random neighbours. In each step, a node's *circle* is its neighbours and the
 nodes that list it. The circles are joined to their members' vectors, the members of a circle are
 compared with each other, and each node keeps the best of what it had and was offered. Neighbours of
-neighbours are usually near, so the graph converges in few rounds.
+neighbours are usually near, so the graph converges in few steps.
 
 Nodes are dealt into blocks of bounded size, and a vector is sent once to each block that needs it.
 A circle is bounded however many nodes list its centre, and equal vectors are a single node.
@@ -16,15 +16,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
+from smeltery.functions.amounts import total
 from smeltery.llm.arrays import as_lists, from_lists, offsets_of, pack, ranges, runs, unpack
 from smeltery.llm.corpus import hashed_into
 from smeltery.operators.ordering import assign_keys
 from smeltery.sources.scratch import materialize, materialize_measured
 
+# The most nodes, and the most vector components, in a block.
 BLOCK_NODES = 4096
+BLOCK_COMPONENTS = 2**18
 
 # What one circle offers each of its members, and how many circles are compared in one product.
 _OFFERS = 4
@@ -34,6 +38,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LISTS = "node long, neighbours array<long>, scores array<double>, fresh array<boolean>"
 _PAIR = np.dtype([("node", np.int64), ("other", np.int64), ("score", np.float64), ("fresh", bool)])
 _PARCELS = "block long, pairs binary"
+_MEMBERS = "block long, nodes binary, floors binary, lengths binary, components binary"
 
 
 @dataclass(frozen=True)
@@ -55,11 +60,11 @@ class NeighbourGraph:
 
 
 def build_graph(
-    embeddings: DataFrame, degree: int = 32, max_rounds: int = 12, settled_share: float = 0.85
+    embeddings: DataFrame, degree: int = 32, max_steps: int = 12, settled_share: float = 0.85
 ) -> NeighbourGraph:
     """Index every row that :func:`usable_vectors` keeps, with ``degree`` neighbours per vector.
 
-    The descent ends when a round leaves ``settled_share`` of all neighbours as they were.
+    The descent ends when a step leaves ``settled_share`` of all neighbours as they were.
     """
     vectors = materialize(usable_vectors(embeddings))
     distinct = vectors.groupBy("digest").agg(
@@ -67,22 +72,24 @@ def build_graph(
     )
     numbered = assign_keys(distinct, ["lowest", "digest"], "number")
     nodes, measured = materialize_measured(
-        numbered.select((F.col("number") - 1).alias("node"), "digest", "vector"), size=F.count("*")
+        numbered.select((F.col("number") - 1).alias("node"), "digest", "vector"),
+        size=F.count("*"),
+        components=total(F.size("vector")),
     )
-    size, spark = measured["size"], embeddings.sparkSession
-    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(size / BLOCK_NODES))
-    descent = _Descent(blocks, degree)
+    size, cores = measured["size"], embeddings.sparkSession.sparkContext.defaultParallelism
+    blocks = math.ceil(max(cores, size / BLOCK_NODES, measured["components"] / BLOCK_COMPONENTS))
+    is_single = nodes.schema["vector"].dataType.elementType == FloatType()
+    descent = _Descent(blocks, degree, np.float32 if is_single else np.float64)
 
     draws = F.sequence(F.lit(1), F.lit(degree))
+    strangers = F.transform(draws, lambda draw: hashed_into(max(size, 1), "node", draw))
     lists = nodes.select(
         "node",
-        F.transform(
-            draws, lambda draw: hashed_into(max(size, 1), "node", draw)
-        ).alias("neighbours"),
+        strangers.alias("neighbours"),
         F.array_repeat(F.lit(-math.inf), degree).alias("scores"),
         F.array_repeat(F.lit(True), degree).alias("fresh"),
     )
-    for _ in range(max_rounds):
+    for _ in range(max_steps):
         lists, counts = store_step(
             descent.improve(lists, nodes),
             fresh=F.sum(F.size(F.array_remove("fresh", False))),
@@ -141,19 +148,20 @@ def best_per_key(
 class _Descent:
     blocks: int
     degree: int
+    component: type
 
     def improve(self, lists: DataFrame, nodes: DataFrame) -> DataFrame:
-        """One round: from each node's list of neighbours to a better one."""
-        memberships = self._mentions(lists).applyInArrow(
-            lambda mentions: self._memberships(mentions),
-            "node long, block long, circles array<int>, fresh array<boolean>",
-        )
+        """One step: from each node's list of neighbours to a better one."""
         floor = F.coalesce(F.get("scores", self.degree - 1), F.lit(-math.inf)).alias("floor")
-        members = memberships.join(nodes.select("node", "vector"), "node")
-        members = members.join(lists.select("node", floor), "node").groupBy("block")
-        offers = members.applyInArrow(lambda block: self._compare(block), _PARCELS)
-        by_block = lists.withColumn("block", F.col("node") % self.blocks).groupBy("block")
-        offered = by_block.cogroup(offers.groupBy("block"))
+        members = nodes.select("node", "vector").join(lists.select("node", floor), "node")
+        requests = self._mentions(lists).applyInArrow(
+            lambda mentions: self._ask_for_members(mentions), "block long, asker long, nodes binary"
+        )
+        asked = self._by_block(members).cogroup(requests.groupBy("block"))
+        replies = asked.applyInArrow(lambda own, wanted: self._send_members(own, wanted), _MEMBERS)
+        joined = self._mentions(lists).cogroup(replies.groupBy("block"))
+        offers = joined.applyInArrow(lambda mentions, sent: self._compare(mentions, sent), _PARCELS)
+        offered = self._by_block(lists).cogroup(offers.groupBy("block"))
         return offered.applyInArrow(lambda old, new: self._accept(old, new), _LISTS)
 
     def links(self, lists: DataFrame) -> DataFrame:
@@ -167,7 +175,10 @@ class _Descent:
 
         return self._mentions(lists).applyInArrow(listed, "node long, links array<long>")
 
-    def _mentions(self, lists: DataFrame):
+    def _by_block(self, rows: DataFrame) -> GroupedData:
+        return rows.withColumn("block", F.col("node") % self.blocks).groupBy("block")
+
+    def _mentions(self, lists: DataFrame) -> GroupedData:
         """Every listed pair from both ends, grouped by block. A node's own listing comes first."""
 
         def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,30 +197,44 @@ class _Descent:
         own = pairs["score"] == np.inf
         return self._best(np.concatenate([pairs[own], pairs[~own]]), 2 * self.degree)
 
-    def _memberships(self, mentions: pa.Table) -> pa.Table:
-        pairs = self._circles(mentions)
-        pairs = pairs[np.argsort(pairs["other"], kind="stable")]
-        starts, lengths = runs(pairs["other"])
+    def _ask_for_members(self, mentions: pa.Table) -> pa.Table:
+        wanted = np.unique(self._circles(mentions)["other"])
+        wanted = wanted[np.argsort(wanted % self.blocks, kind="stable")]
+        starts, counts = runs(wanted % self.blocks)
         return pa.table(
             {
-                "node": pairs["other"][starts],
-                "block": pa.repeat(mentions["block"][0], len(starts)),
-                "circles": as_lists((pairs["node"] // self.blocks).astype(np.int32), lengths),
-                "fresh": as_lists(pairs["fresh"], lengths),
+                "block": wanted[starts] % self.blocks,
+                "asker": pa.repeat(mentions["block"][0], len(starts)),
+                "nodes": pack(wanted, offsets_of(counts)),
+            }
+        )
+
+    def _send_members(self, members: pa.Table, requests: pa.Table) -> pa.Table:
+        """The wanted nodes' vectors, and the ``floors`` that an offer to them must exceed."""
+        wanted, counts = unpack(requests["nodes"], np.int64)
+        sent, bounds = members.sort_by("node").take(wanted // self.blocks), offsets_of(counts)
+        components, lengths = from_lists(sent["vector"])
+        return pa.table(
+            {
+                "block": requests["asker"],
+                "nodes": requests["nodes"],
+                "floors": pack(sent["floor"].to_numpy(), bounds),
+                "lengths": pack(lengths.astype(np.int32), bounds),
+                "components": pack(components.astype(self.component), offsets_of(lengths)[bounds]),
             }
         )
 
-    def _compare(self, members: pa.Table) -> pa.Table:
+    def _compare(self, mentions: pa.Table, members: pa.Table) -> pa.Table:
         """Offer each member the best others of its circles, unless the two have met before."""
-        members = members.sort_by("node")
-        nodes, floors = members["node"].to_numpy(), members["floor"].to_numpy()
-        vectors = as_matrix(members["vector"])
-        circles, counts = from_lists(members["circles"])
-        order = np.argsort(circles, kind="stable")
-        seated = np.arange(2 * self.degree) < runs(circles[order])[1][:, None]
+        nodes, floors = unpack(members["nodes"], np.int64)[0], unpack(members["floors"], float)[0]
+        components = unpack(members["components"], self.component)[0]
+        vectors = as_matrix(as_lists(components, unpack(members["lengths"], np.int32)[0]))
+
+        circles, order = self._circles(mentions), np.argsort(nodes)
+        seated = np.arange(2 * self.degree) < runs(circles["node"])[1][:, None]
         seats, fresh = np.zeros(seated.shape, np.int64), np.zeros(seated.shape, bool)
-        seats[seated] = np.repeat(np.arange(len(nodes)), counts)[order]
-        fresh[seated] = from_lists(members["fresh"])[0][order]
+        seats[seated] = order[nodes[order].searchsorted(circles["other"])]
+        fresh[seated] = circles["fresh"]
 
         offers = []
         for first in range(0, len(seats), _CIRCLES_AT_ONCE):
@@ -248,9 +273,8 @@ class _Descent:
         )
 
     def _best(self, pairs: np.ndarray, limit: int) -> np.ndarray:
-        return pairs[
-            best_per_key(pairs["node"] // self.blocks, pairs["other"], pairs["score"], limit)
-        ]
+        seats = pairs["node"] // self.blocks
+        return pairs[best_per_key(seats, pairs["other"], pairs["score"], limit)]
 
     def _parcels(self, pairs: np.ndarray) -> pa.Table:
         """The pairs in one packed row for each block of their nodes."""

@@ -17,13 +17,12 @@ def embeddings(spark, rows):
     return with_clashing_columns(frame(spark, rows, "vec_id long, embedding array<float>"))
 
 
-def by_brute_force(vectors: dict, query_ids, k: int) -> dict:
-    ids, matrix = np.array(list(vectors)), np.array(
-        list(vectors.values()), np.float32
-    ).astype(float)
+def by_brute_force(vectors: dict, query_ids, k: int, sign: int = 1) -> dict:
+    ids = np.array(list(vectors))
+    matrix = np.array(list(vectors.values()), np.float32).astype(float)
     best = {}
     for query in query_ids:
-        scores = (matrix * matrix[ids == query]).sum(axis=1)
+        scores = (sign * matrix * matrix[ids == query]).sum(axis=1)
         order = [at for at in np.lexsort((ids, -scores))[: k + 1] if ids[at] != query][:k]
         best[query] = [(ids[at], scores[at]) for at in order]
     return best
@@ -82,6 +81,11 @@ def test_clusters_uneven_norms_and_a_third_of_equal_rows(spark, at_scale, monkey
     found, wanted = ranked(result.neighbours), by_brute_force(vectors, range(0, 3600, 20), 10)
     assert result.recall >= 0.95 and recall(found, wanted) >= 0.9
 
+    # These queries are not in the graph, so their searches start from unrelated nodes.
+    opposites = embeddings(spark, [(n, (-matrix[n]).tolist()) for n in range(1, 3600, 60)])
+    found = ranked(search(graph, opposites, k=10).neighbours)
+    assert recall(found, by_brute_force(vectors, range(1, 3600, 60), 10, sign=-1)) >= 0.9
+
 
 def test_few_candidates_ties_and_unusable_vectors(spark):
     usable = {0: [1, 0], 7: [2, 5], 3: [2, -1], 5: [2, 5], -20: [-1e30, 1e30], 9: [-1, 0]}
