@@ -14,6 +14,7 @@ from smeltery.functions import ColumnOrName
 from smeltery.functions.text import fold_key
 from smeltery.incremental.staging import Delivery, deliveries, stage
 from smeltery.operators.columns import labelled
+from smeltery.operators.inspection import fits_broadcast
 from smeltery.operators.merge import MergeConflict, upsert
 from smeltery.operators.versions import keep_latest
 from smeltery.plans.bronze import bronze_table
@@ -80,7 +81,11 @@ def _merge(
         return "skipped"
     staged = stage(warehouse, name, delivery)
     try:
-        target.put(upsert(materialize(target.rows_like(staged)), staged, key, updated), batch)
+        # A small table is rewritten more quickly than it is searched.
+        if fits_broadcast(target.read()):
+            target.rewrite(lambda stored: upsert(stored, staged, key, updated), batch=batch)
+        else:
+            target.put(upsert(materialize(target.rows_like(staged)), staged, key, updated), batch)
     except MergeConflict as conflict:
         log.warning("batch %d of %s was refused: %s", batch_no, name, conflict)
         refusal_table(warehouse, name).append(labelled(conflict.keys, batch_no=batch_no), batch)

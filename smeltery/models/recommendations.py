@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.functions.amounts import default_if_null
 from smeltery.functions.text import fold_key
 from smeltery.operators.columns import union_all
 from smeltery.operators.joins import spread_join, with_keys_of
@@ -48,13 +49,11 @@ def recommendations_of(
 
     # The taste null stands for everyone. Its ranking serves for what a taste has never bought.
     average = AVERAGE_CUSTOMERS * F.col("buyers") / max(customers, 1)
-    scores = union_all([liking, popularity]).fillna(0, "fans").withColumn(
-        "score", average + F.col("fans")
-    )
-    askers = owners.join(tastes, "customer_id").withColumn(
-        "taste", F.expr("explode(array(taste, NULL))")
-    )
-    offers = _leading_products(askers, scores.select("taste", "product_number", "score"), limit)
+    score = (average + default_if_null("fans")).alias("score")
+    scores = union_all([liking, popularity]).select("taste", "product_number", score)
+    both_tastes = F.expr("explode(array(taste, NULL))")
+    askers = owners.join(tastes, "customer_id").withColumn("taste", both_tastes)
+    offers = _leading_products(askers, scores, limit)
     unowned = (
         union_all([offers, purchases])
         .groupBy("customer_id", "product_number")

@@ -41,11 +41,8 @@ def similar_pairs(
     Rows with a null in any of the named columns match nothing.
     """
     complete = rows.dropna(subset=[identity, *block, text]).select(identity, F.struct(*block), text)
-    holders = materialize(
-        complete.toDF("id", "block", "text").selectExpr(
-            "id", "struct(block, text) AS spelling"
-        ).distinct()
-    )
+    spelt = complete.toDF("id", "block", "text").selectExpr("id", "struct(block, text) AS spelling")
+    holders = materialize(spelt.distinct())
     spellings = materialize(holders.groupBy("spelling").agg(F.count("*").alias("holders")))
     shared = spellings.where("holders > 1").selectExpr(
         "spelling", "spelling AS other", "0 AS distance"

@@ -101,9 +101,8 @@ def parse_feed(
     )
     # A header drops out by itself unless it looks like data, as that of an all-text table does.
     data = _with_line_no(lines, blocks).where(is_data_line()) if fitting_headers else scanned
-    return ParsedFeed(
-        line_format.rows(data), as_delivered(rejected, feed_dir) if feed_dir else rejected
-    )
+    rejected = as_delivered(rejected, feed_dir) if feed_dir else rejected
+    return ParsedFeed(line_format.rows(data), rejected)
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
@@ -172,13 +171,13 @@ def write_feed_files(lines: DataFrame, feed_dir: str) -> None:
     placed = lines.withColumns(
         {"file": F.md5("file_name"), "place": place, "skipped": F.col("line_no") - place}
     )
-    gap = F.col("place") - F.lag("place", default=0).over(
-        Window.partitionBy(piece).orderBy("place")
-    )
+    in_order = Window.partitionBy(piece).orderBy("place")
+    gap = F.col("place") - F.lag("place", default=0).over(in_order)
     padded = F.concat(F.repeat(F.lit("\n"), (gap - 1).cast("int")), "line")
     files = placed.withColumn("line", padded).sortWithinPartitions(*piece, "place")
     files.select(*piece, "line").write.partitionBy(piece).text(feed_dir, lineSep="\n")
-    placed.select("file", "file_name").distinct().write.parquet(f"{feed_dir}/{_DELIVERED_NAMES}")
+    names = placed.selectExpr("file", "file_name AS delivered").distinct()
+    names.write.parquet(f"{feed_dir}/{_DELIVERED_NAMES}")
 
 
 def as_delivered(numbered: DataFrame, feed_dir: str) -> DataFrame:
@@ -186,10 +185,8 @@ def as_delivered(numbered: DataFrame, feed_dir: str) -> DataFrame:
     spark = numbered.sparkSession
     if not Folder(spark, feed_dir).contains(_DELIVERED_NAMES):
         return numbered
-    reader = spark.read.schema(columns(file=TEXT, file_name=TEXT))
-    names = reader.parquet(
-        f"{literal_pattern(feed_dir)}/{_DELIVERED_NAMES}"
-    ).toDF("file", "delivered")
+    reader = spark.read.schema(columns(file=TEXT, delivered=TEXT))
+    names = reader.parquet(f"{literal_pattern(feed_dir)}/{_DELIVERED_NAMES}")
     file, skipped = (F.regexp_extract("file_name", _PIECE_PATH, part) for part in (1, 2))
     origin = {
         "file_name": F.coalesce("delivered", "file_name"),

@@ -55,9 +55,8 @@ class KeyedTable(StoredTable):
         self._file_schema = extended(self.schema, **{FOLDED_KEY: TEXT}, written_in=BIGINT)
 
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
-        return self._current(
-            self.folders() if folders is None else folders
-        ).select(self.schema.names)
+        rows = self._current(self.folders() if folders is None else folders)
+        return rows.select(self.schema.names)
 
     def rows_like(self, others: DataFrame) -> DataFrame:
         """The stored rows that have the identity of one of ``others``. Null is a key."""

@@ -106,7 +106,9 @@ def test_snapshot_difference_lists_exactly_the_changed_columns(spark, awkward, t
     assert bag(history.diff_customer_snapshots(spark, awkward)) == bag(wanted)
 
 
-def test_a_restarted_merge_applies_and_refuses_each_batch_once(spark, warehouse, awkward, bucketed):
+def test_a_restarted_merge_applies_and_refuses_each_batch_once(
+    spark, warehouse, awkward, bucketed, at_scale
+):
     def merge(rows, batch_no):
         merges.merge_contact_batch(warehouse, rows, batch_no)
 

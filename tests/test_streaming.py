@@ -70,7 +70,7 @@ def test_sales_summaries(warehouse, awkward, deliver, follow, table, statement):
     assert_matches(table(warehouse).read(), expected(awkward, statement))
 
 
-def test_fact(spark, warehouse, awkward, deliver):
+def test_fact(spark, warehouse, awkward, deliver, at_scale):
     star = Star.of_dataset(spark, awkward)
     dimensions = star.dim_product, star.dim_customers
     deliver(lambda sales: sales_lines.follow_fact(warehouse, sales, *dimensions), SALES)
