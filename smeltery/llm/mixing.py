@@ -97,7 +97,8 @@ def plan_mix(
     sources = materialize(_with_targets(materialize(weighed), volume, max_passes))
 
     placed = spread_join(laid_out, sources, "source", "source", "inner", nulls_match=True)
-    slots = _fill_slots(sources, block_tokens, shard_blocks, seed)
+    # Spark's size estimate misses the expansion into slots, so it must not choose a broadcast.
+    slots = _fill_slots(sources, block_tokens, shard_blocks, seed).hint("merge")
     spans = (
         slots.join(_pack_blocks(placed, block_tokens), ["source_id", "block"])
         .withColumn("length", F.least("length", F.col("wanted") - F.col("place")))

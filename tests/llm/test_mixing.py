@@ -1,5 +1,6 @@
 """A mix meets its targets with whole blocks, and is the same in every run."""
 
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -69,6 +70,7 @@ def test_the_query_meets_its_targets_without_python(spark, small):
     assert_meets_targets(rows_of(usage), rows)
     plan_text = usage._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan_text for word in ("Python", "Pandas", "Arrow", "Cartesian"))
+    assert re.search(r"SortMergeJoin \[source_id\S+ block", plan_text)
 
 
 def test_odd_rows_meet_their_targets(mix, rows):
