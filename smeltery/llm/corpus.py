@@ -25,8 +25,8 @@ def utf8(name: str = "text") -> Column:
 def row_key(*content: str) -> Column:
     """What finds a document again even if its id is null or shared: the id and a content hash."""
     parts = [part for name in ("text", *content) for part in (F.col(name), F.isnull(name))]
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64(*parts).alias("content"))
+    # With the nullable fields of a stored key, a join needs no cast, which would cost it a shuffle.
+    return F.struct("doc_id", F.xxhash64(*parts)).cast("struct<doc_id: long, content: long>")
 
 
 def keyed_rows(documents: DataFrame, *content: str) -> DataFrame:

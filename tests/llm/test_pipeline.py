@@ -17,7 +17,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import arrow_table, bag, rows_of
+from tests.support import arrow_table, bag, rows_of, settings
 
 FOOTER = "Subscribe to our newsletter"
 CLEAN = {n: prose(n, 400) for n in range(30)}
@@ -70,3 +70,15 @@ def test_every_stage_takes_rows_of_nulls(spark, labelled):
 def test_an_empty_corpus_runs_through(spark, labelled, tmp_path):
     write_table(tmp_path, "documents", [], DOCUMENTS)
     assert corpus_pipeline.run(spark, labelled).isEmpty()
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.dedup_near_copies, corpus_pipeline.mix_sources])
+def test_texts_are_shuffled_only_once(spark, labelled, stage):
+    kept = stage(spark, materialize(documents(spark, list(CLEAN.items()))), labelled)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        steps = [kept.select("*")._jdf.queryExecution().executedPlan().initialPlan()]
+    shuffles_of_text = 0
+    for step in steps:
+        shuffles_of_text += step.nodeName() == "Exchange" and "text" in step.schema().toDDL()
+        steps += map(step.children().apply, range(step.children().size()))
+    assert shuffles_of_text == 1
