@@ -56,6 +56,12 @@ class Folder:
         if self.contains(name) or not self._fs.rename(draft, self._entry(name)):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry another name. An existing entry is never replaced."""
+        if self.contains(new_name):
+            raise FileExistsError(f"{self.path}/{new_name} exists already")
+        self._rename(self._entry(name), self._entry(new_name))
+
     def child_until_exit(self, prefix: str) -> str:
         """The path of a new, uniquely named subfolder that goes when the application ends."""
         child = self._new_child(prefix)
