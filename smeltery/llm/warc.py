@@ -6,7 +6,7 @@ Spark can reach, and a task that is lost or run twice leaves no partial or doubl
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from urllib.parse import quote
 
@@ -26,6 +26,8 @@ from smeltery.llm.warc_format import (
     write_record,
 )
 from smeltery.operators.joins import spread_join
+from smeltery.session import run_concurrently
+from smeltery.sources.files import Folder
 from smeltery.sources.scratch import materialize
 
 RECORDS = pa.schema(
@@ -50,6 +52,8 @@ _HTTP_HEAD = (
 )
 _EMPTY_MEMBER = bytes.fromhex("1f8b08000000000000ff03000000000000000000")
 _BATCH_BYTES = 2**22
+# Spark limits a file's rows but not its bytes, so records are written in bundles of even size.
+_BUNDLES_PER_ARCHIVE = 32
 
 
 def write_archives(
@@ -57,7 +61,7 @@ def write_archives(
     folder: str,
     fetched_at: datetime,
     min_revisit_bytes: int = 1000,
-    records_per_file: int = 5000,
+    archive_bytes: int = 16 * 2**20,
     compression_level: int = 6,
 ) -> None:
     """Write a record for each ``page_id``, ``url`` and ``html`` into archives in a new folder.
@@ -68,8 +72,10 @@ def write_archives(
     record: rows that repeat a response's id are responses too, and a null id is below all others.
     Other columns are ignored.
 
-    The files are gzipped WARC, though Spark names them like its text files. ``fetched_at`` is taken
-    as UTC unless it has a time zone.
+    Args:
+        fetched_at: the date of all records, taken as UTC unless it has a time zone.
+        archive_bytes: the most that a ``.warc.gz`` file holds. Only records that are each over a
+            thirty-second of it can make a file larger.
     """
     payloads = pages.select(F.col("page_id").cast("long"), "url", utf8("html").alias("payload"))
     content = F.when(F.length("payload") >= min_revisit_bytes, F.sha2("payload", 256))
@@ -82,14 +88,16 @@ def write_archives(
     moment = fetched_at.astimezone(UTC) if fetched_at.tzinfo else fetched_at
     date = moment.strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            written = (_page_record(date, compression_level, **page) for page in batch.to_pylist())
-            yield pa.record_batch({"line": pa.array(map(_without_last_zero, written), pa.binary())})
+    def bundled_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (page for batch in batches for page in batch.to_struct_array())
+        members = (_page_record(date, compression_level, **page.as_py()) for page in rows)
+        for bundle in _bundles(members, archive_bytes // _BUNDLES_PER_ARCHIVE):
+            yield pa.record_batch({"line": [_without_last_zero(bundle)]})
 
-    lines = marked.mapInArrow(members, "line binary").select(F.col("line").cast("string"))
-    writer = lines.write.option("maxRecordsPerFile", records_per_file)
+    lines = marked.mapInArrow(bundled_records, "line binary").select(F.col("line").cast("string"))
+    writer = lines.write.option("maxRecordsPerFile", _BUNDLES_PER_ARCHIVE)
     writer.text(folder, compression="none", lineSep="\0")
+    _name_as_archives(pages.sparkSession, folder)
 
 
 def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
@@ -107,7 +115,7 @@ def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFr
         rows, size = [], 0
         for batch in batches:
             for archive, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for record in read_records(content.as_py()):
+                for record in read_records(memoryview(content.as_buffer())):
                     if strict and record.fault:
                         raise DamagedRecord(f"{record.fault} at byte {record.offset} of {archive}")
                     rows.append({"archive": archive} | _described(record))
@@ -150,13 +158,32 @@ def _page_record(
     return write_record(headers, http_head if revisits else http_head + payload, level)
 
 
-def _without_last_zero(member: bytes) -> bytes:
-    """Spark's text sink ends each row with a separator, which stands in for a member's last byte.
+def _bundles(members: Iterable[bytes], most_bytes: int) -> Iterator[bytes]:
+    """Runs of whole members within ``most_bytes``. A larger member is a bundle of its own."""
+    bundle = bytearray()
+    for member in members:
+        if bundle and len(bundle) + len(member) > most_bytes:
+            yield bytes(bundle)
+            bundle.clear()
+        bundle += member
+    if bundle:
+        yield bytes(bundle)
+
 
-    That is the top byte of the record's length. From 16 MiB on it is not zero, and an empty member
-    follows.
+def _without_last_zero(bundle: bytes) -> bytes:
+    """Spark's text sink ends each row with a separator, which stands in for a bundle's last byte.
+
+    That is the top byte of the last record's length. From 16 MiB on it is not zero, and an empty
+    member follows.
     """
-    return (member + _EMPTY_MEMBER if member[-1] else member)[:-1]
+    return (bundle + _EMPTY_MEMBER if bundle[-1] else bundle)[:-1]
+
+
+def _name_as_archives(spark: SparkSession, folder: str) -> None:
+    """Give the files that the text sink has just written the ending that archive tools expect."""
+    written = Folder(spark, folder)
+    stems = [name.removesuffix(".txt") for name in written.names() if name.endswith(".txt")]
+    run_concurrently(spark, lambda stem: written.rename(f"{stem}.txt", f"{stem}.warc.gz"), stems)
 
 
 def _described(record: Record) -> dict:

@@ -3,11 +3,12 @@
 import base64
 import gzip
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
-_GZIP_MAGIC = b"\x1f\x8b\x08"
+_GZIP_MAGIC = re.compile(b"\x1f\x8b\x08")
 _BLANK_LINE = b"\r\n\r\n"
 _CHUNK_BYTES = 2**14
 _LONGEST_HEADER = 2**24
@@ -64,10 +65,10 @@ def write_record(headers: Mapping[str, str | None], block: bytes, level: int) ->
     return gzip.compress(b"".join([head, _BLANK_LINE, block, _BLANK_LINE]), level, mtime=0)
 
 
-def read_records(archive: bytes) -> Iterator[Record]:
+def read_records(archive: bytes | memoryview) -> Iterator[Record]:
     """An archive's records in order. After a damaged one, reading goes on at the next member."""
     offset, lost = 0, False
-    while 0 <= offset < len(archive):
+    while offset < len(archive):
         member = _Member(archive, offset)
         try:
             if not member.is_exhausted():
@@ -78,13 +79,19 @@ def read_records(archive: bytes) -> Iterator[Record]:
             # While searching, bytes that merely look like the start of a member are not reported.
             if following or not lost:
                 yield Record(offset, fault=str(damage))
-            offset, lost = following or archive.find(_GZIP_MAGIC, offset + 1), not following
+            offset, lost = following or _next_start(archive, offset + 1), not following
+
+
+def _next_start(archive: bytes | memoryview, offset: int) -> int:
+    """The first place from ``offset`` on where a member may start, or else the archive's end."""
+    found = _GZIP_MAGIC.search(archive, offset)
+    return found.start() if found else len(archive)
 
 
 class _Member:
     """A gzip member that is inflated no further than it is read."""
 
-    def __init__(self, archive: bytes, offset: int):
+    def __init__(self, archive: bytes | memoryview, offset: int):
         self._archive, self._position = memoryview(archive), offset
         self._inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
         self._buffer = bytearray()

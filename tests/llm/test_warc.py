@@ -42,7 +42,7 @@ def test_odd_pages_make_a_round_trip_through_standard_gzip_files(spark, at_scale
     rows += [(43, "u", ""), (44, "http://example.com/a b\r\nWARC-Type: x", nested), (45, "u", huge)]
     rows += [(46, "u", prose(1, 50_000)), (None, "u", short)]
     folder = tmp_path / "archives"
-    warc.write_archives(pages(spark, rows), str(folder), FETCHED, records_per_file=4)
+    warc.write_archives(pages(spark, rows), str(folder), FETCHED, archive_bytes=2000)
 
     def record(page_id, _, html):
         payload = (html or "").encode()
@@ -60,10 +60,20 @@ def test_odd_pages_make_a_round_trip_through_standard_gzip_files(spark, at_scale
     assert bag(found) == bag(record(*row) for row in rows)
     urls = bag(records.select("url"))
     assert urls["about:blank",] == 2 and urls["http://example.com/a%20b%0D%0AWARC-Type:%20x",] == 1
-    inflated = b"".join(gzip.decompress(file.read_bytes()) for file in folder.glob("part-*"))
+    inflated = b"".join(gzip.decompress(file.read_bytes()) for file in folder.glob("*.warc.gz"))
     assert inflated.count(b"\r\nWARC-Date: 2026-01-01T00:00:00Z\r\n") == len(rows)
 
 
+def test_archives_are_cut_by_size_however_few_their_records(spark, tmp_path):
+    rows = [(n, "u", prose(n, 300 * (1 + n % 5))) for n in range(400)]
+    folder = tmp_path / "archives"
+    warc.write_archives(pages(spark, rows).coalesce(1), str(folder), FETCHED, archive_bytes=200_000)
+    sizes = [file.stat().st_size for file in folder.glob("*.warc.gz")]
+    assert len(sizes) > 3 and 100_000 < max(sizes) <= 200_000
+    found = warc.read_archives(spark, str(folder)).select(warc.page_id_of("record_id"), "payload")
+    assert bag(found) == bag((n, html.encode()) for n, _, html in rows)
+
+
 def test_an_empty_table(spark, tmp_path):
     warc.write_archives(pages(spark, []), str(tmp_path / "archives"), FETCHED)
     assert warc.read_archives(spark, str(tmp_path / "archives")).isEmpty()
@@ -115,5 +125,6 @@ def test_a_strict_read_fails_and_a_lenient_one_reports(spark, tmp_path):
     (tmp_path / "a.warc.gz").write_bytes(member(b"first") + edited(b"middle", b"muddle"))
     with pytest.raises(Exception, match="wrong block digest at byte"):
         warc.read_archives(spark, str(tmp_path)).count()
+    (tmp_path / "b.warc.gz").write_bytes(b"junk" + member(b"last"))
     faults = warc.read_archives(spark, str(tmp_path), strict=False).select("fault")
-    assert bag(faults) == bag([(None,), ("wrong block digest",)])
+    assert bag(faults) == bag(zip([None, "wrong block digest", "corrupt gzip member", None]))
