@@ -7,7 +7,7 @@ but the dots in version numbers and a plus sign, and the spellings of ``EQUIVALE
 # Text without any of these word stems says nothing about a licence.
 LEGAL_CUES = (
     "licen|copyright|©|rights|permission|warrant|redistribut|public domain|liable|as is"
-    "|misrepresent|creative commons|cc.by|cc0|gpl|notice may|acknowledge?ment|\\(c\\)"
+    "|misrepresent|creative ?commons|cc.by|cc0|gpl|gfdl|notice may|acknowledge?ment|\\(c\\)"
 )
 
 # Spellings that mean the same, with the form that the patterns use. They are replaced in this
@@ -20,6 +20,10 @@ EQUIVALENTS = {
     "(?:gnu )?general public license": "gpl",
     "(?:gnu )?([al]?gpl)v?(\\d)": "$1 $2",
     "gnu ([al]?gpl)": "$1",
+    "(?:gnu )?free documentation license": "gfdl",
+    "common development and distribution license": "cddl",
+    "european union public license": "eupl",
+    "python software foundation": "psf",
     "mozilla public license": "mpl",
     "eclipse public license": "epl",
     "creative commons": "cc",
@@ -38,8 +42,9 @@ _GRANT = (
 )
 _ARTICLE = "(?: the| an?)?"
 _NAME = (
-    "(?:(?:mit|isc|zlib|unlicense|wtfpl|boost|apache|mpl|epl|cc0|[al]?gpl|(?:\\d clause )?bsd"
-    "(?: \\d clause)?|cc by(?: nc)?(?: sa| nd)?)(?: style| software)?(?: license)?"
+    "(?:(?:mit|isc|zlib|unlicense|wtfpl|boost|apache|psf|artistic|mpl|epl|cddl|eupl|[al]?gpl|gfdl"
+    "|(?:\\d clause )?bsd(?: \\d clause)?|cc0|cc by(?: nc)?(?: sa| nd)?)"
+    "(?: style| software)?(?: license)?"
     "(?: \\d(?:\\.\\d)?)?(?:\\+| or(?: at your option)?(?: any)? later| only)?)"
 )
 _FREE_SOFTWARE = "redistribute it and or modify it under the terms of the ([al]?gpl)"
@@ -48,6 +53,8 @@ _PUBLISHED = "as published by the free software foundation"
 # A pattern and the identifiers of a sentence that holds it. The first pattern that fits decides.
 SENTENCES = {
     f"(?:not|never|no longer) (?:be |been )?{_GRANT}": "<denial>",
+    f"(?:previously|formerly) {_GRANT}": "<history>",
+    f"(?:some|with) other [a-z ]{{0,30}}software (?:that )?is {_GRANT}": "<other-work>",
     "permission is hereby granted free of charge to any person or organization": "<boost-grant>",
     "permission is hereby granted free of charge to any person obtaining a copy": "<mit-grant>",
     "and this permission notice.{0,40} shall be included in all": "<mit-condition>",
@@ -65,17 +72,31 @@ SENTENCES = {
     "origin of this software must not be misrepresented": "<zlib-origin>",
     "altered source versions must be plainly marked": "<zlib-altered>",
     "this notice may not be removed or altered": "<zlib-notice>",
+    "each contributor hereby grants to you a perpetual.{0,80} copyright license": "<apache-grant>",
+    "each contributor hereby grants to you a perpetual.{0,120} patent license": "<apache-patent>",
+    "give any other recipients of the work or derivative works a copy": "<apache-condition>",
+    "this license agreement is between the psf": "<psf-parties>",
+    "psf hereby grants licensee a nonexclusive": "<psf-grant>",
+    "copyright holder maintains some semblance of artistic control": "<under artistic 1>",
+    "copyright holder maintains some artistic control": "<under artistic 2>",
+    "lgpl incorporates the terms and conditions of (\\d) of the gpl": "<under lgpl $1>",
+    f"distribute and or modify this document under the terms of the ({_NAME})": "<under $1>",
     "free and unencumbered software released into the public domain": "<under unlicense>",
     f"{_FREE_SOFTWARE} {_PUBLISHED} either (\\d(?:\\.\\d)?) .{{0,40}}any later": "<under $1 $2+>",
     f"{_FREE_SOFTWARE}(?: {_PUBLISHED})? (\\d(?:\\.\\d)?)": "<under $1 $2>",
     _FREE_SOFTWARE: "<under $1>",
     f"{_GRANT}{_ARTICLE} ({_NAME}) (?:or|and){_ARTICLE} ({_NAME})": "<under $1><under $2>",
     f"{_GRANT}{_ARTICLE} ({_NAME})": "<under $1>",
+    f"dual ({_NAME}) ({_NAME})": "<under $1><under $2>",
     "licenses this file to you under the apache license (\\d\\.\\d)": "<under apache $1>",
     "^(cc (?:by|by nc)(?: sa| nd)? \\d\\.\\d|cc0 1\\.0)": "<under $1>",
     "(?:released|placed|dedicated) (?:in|into|to) the public domain": "<public-domain>",
     "you may not use this file except in compliance with": "<compliance>",
     "you (?:may obtain|should have received) a copy of the": "<copy>",
+    "creativecommons org licenses (by(?: nc)?(?: sa| nd)? \\d\\.\\d)": "<under cc $1>",
+    "creativecommons org publicdomain zero": "<under cc0>",
+    "apache org licenses license (\\d\\.\\d)": "<under apache $1>",
+    f"opensource org licenses? ({_NAME})": "<under $1>",
     "provided.{0,80} as is|as is basis|without any warranty": "<as-is>",
     "in no event (?:shall|will)": "<no-liability>",
     "all rights reserved": "<rights-reserved>",
@@ -86,6 +107,7 @@ _WORDS = "(?: style| software)?(?: license)?"
 _LATER = "(?:\\+| or[a-z ]* later)"
 _BSD = "<bsd-grant><bsd-source><bsd-binary>"
 _ASIDE = "(?:<unknown>)?"
+_ASIDES = "(?:<unknown>){0,3}"
 
 
 def _gnu_rules(family: str) -> dict[str, str]:
@@ -113,13 +135,15 @@ def _versioned_rules(name: str, spdx: str) -> dict[str, str]:
 # contains.
 RULES = {
     f"{_BSD}<bsd-advertising>{_ASIDE}<bsd-endorsement>": "BSD-4-Clause",
-    f"{_BSD}<bsd-endorsement>": "BSD-3-Clause",
+    f"{_BSD}<bsd-endorsement>(?=<as-is>|$)": "BSD-3-Clause",
     f"{_BSD}(?=<as-is>|$)": "BSD-2-Clause",
     "<mit-grant><mit-condition>(?=<as-is>|$)": "MIT",
     "<boost-grant><boost-condition>": "BSL-1.0",
     "<isc-grant><as-is>": "ISC",
     "<free-grant><as-is>": "0BSD",
     f"<zlib-grant><zlib-origin>{_ASIDE}<zlib-altered><zlib-notice>": "Zlib",
+    f"<apache-grant>{_ASIDES}<apache-patent>{_ASIDES}<apache-condition>": "Apache-2.0",
+    "<psf-parties><psf-grant>|<under psf[^>]*>": "PSF-2.0",
     "<under (?:bsd )?(\\d) clause[^>]*>": "BSD-$1-Clause",
     "<under bsd[^>]*>": "LicenseRef-BSD",
     "<under mit[^>]*>": "MIT",
@@ -132,9 +156,13 @@ RULES = {
     **_gnu_rules("agpl"),
     **_gnu_rules("lgpl"),
     **_gnu_rules("gpl"),
+    **_gnu_rules("gfdl"),
     **_versioned_rules("apache", "Apache"),
+    **_versioned_rules("artistic", "Artistic"),
     **_versioned_rules("mpl", "MPL"),
     **_versioned_rules("epl", "EPL"),
+    **_versioned_rules("cddl", "CDDL"),
+    **_versioned_rules("eupl", "EUPL"),
     **_versioned_rules("cc by nc sa", "CC-BY-NC-SA"),
     **_versioned_rules("cc by nc nd", "CC-BY-NC-ND"),
     **_versioned_rules("cc by nc", "CC-BY-NC"),
@@ -153,7 +181,7 @@ CATEGORIES = {
     "reserved": "AllRightsReserved",
     "restricted": "-NC|-ND",
     "review": "Altered",
-    "copyleft": "GPL|MPL|EPL|-SA",
-    "permissive": "MIT|BSD|Apache|ISC|Zlib|BSL|CC-BY",
+    "copyleft": "GPL|GFDL|MPL|EPL|CDDL|EUPL|Artistic|-SA",
+    "permissive": "MIT|BSD|Apache|PSF|ISC|Zlib|BSL|CC-BY",
     "public domain": "CC0|Unlicense|WTFPL|PublicDomain",
 }

@@ -28,6 +28,19 @@ BSD = [
     "4. Neither the name of Example nor the names of its contributors may be used to endorse or"
     " promote products derived from this software without specific prior written permission.",
 ]
+APACHE = [
+    "2. Grant of Copyright License. Each Contributor hereby grants to You a perpetual, worldwide"
+    " copyright license to reproduce the Work.",
+    "3. Grant of Patent License. Each Contributor hereby grants to You a perpetual, worldwide patent"
+    " license to make the Work.",
+    "You must give any other recipients of the Work or Derivative Works a copy of this License.",
+]
+PSF = [
+    "1. This LICENSE AGREEMENT is between the Python Software Foundation and the Individual.",
+    "2. PSF hereby grants Licensee a nonexclusive, royalty-free license.",
+    "It can be combined with other software that is released under the GPL.",
+    "Some material was previously distributed under the GNU General Public License.",
+]
 
 
 def header(*sentences: str, mark: str = " * ") -> str:
@@ -54,6 +67,13 @@ CASES = {
         ["LicenseRef-Altered"],
         "review",
     ),
+    header(*BSD[:3], BSD[4], "5. Selling it needs written permission.", AS_IS): (
+        ["LicenseRef-Altered"],
+        "review",
+    ),
+    header(*APACHE): (["Apache-2.0"], "permissive"),
+    header(APACHE[0], APACHE[2]): (["LicenseRef-Altered"], "review"),
+    header(*PSF): (["PSF-2.0"], "permissive"),
     gnu("General", ", either version 3 of the License, or (at your option) any later version"): (
         ["GPL-3.0-or-later"],
         "copyleft",
@@ -77,6 +97,20 @@ CASES = {
         ["CC-BY-NC-SA-4.0"],
         "restricted",
     ),
+    "This version of the GNU Lesser General Public License incorporates the terms and conditions"
+    " of version 3 of the GNU General Public License.": (["LGPL-3.0-only"], "copyleft"),
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the"
+    " GNU Free Documentation License, Version 1.3 or any later version.": (
+        ["GFDL-1.3-or-later"],
+        "copyleft",
+    ),
+    "Released under the Artistic License 2.0.": (["Artistic-2.0"], "copyleft"),
+    "SPDX-License-Identifier: CDDL-1.1 OR EUPL-1.2": (["CDDL-1.1", "EUPL-1.2"], "copyleft"),
+    "Dual MIT/BSD license": (["MIT", "LicenseRef-BSD"], "permissive"),
+    "See https://creativecommons.org/licenses/by-sa/4.0/ for more.": (["CC-BY-SA-4.0"], "copyleft"),
+    "https://creativecommons.org/publicdomain/zero/1.0/": (["CC0-1.0"], "public domain"),
+    "Terms: http://opensource.org/licenses/MIT": (["MIT"], "permissive"),
+    "All other files are licensed under the ISC license.": (["ISC"], "permissive"),
     "Text is available under CC BY 3.0 unless noted.": (["CC-BY-3.0"], "permissive"),
     "This is free and unencumbered software released into the public domain.": (
         ["Unlicense"],
