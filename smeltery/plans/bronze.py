@@ -91,6 +91,7 @@ def refresh_bronze(
 
     report = refresh_layer("bronze", tables, write)
     quarantine.start_over(quarantined)
+    quarantine.announce()
     return report_rows(warehouse.spark, report, REPORT)
 
 

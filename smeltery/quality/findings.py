@@ -15,6 +15,7 @@ def store_findings(warehouse: Warehouse, check_name: str, findings: DataFrame) -
     except Exception as cause:
         raise LoadError(f"audit.{check_name}", cause) from cause
     table.start_over(folders)
+    table.announce()
     status = "fail" if measures["finding_count"] else "pass"
     return {"check_name": check_name, **measures, "status": status}
 

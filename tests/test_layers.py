@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from smeltery.incremental.arrivals import load_arrivals
 from smeltery.operators.checks import orphans
-from smeltery.plans.bronze import bronze_table
+from smeltery.plans.bronze import bronze_table, refresh_bronze
 from smeltery.plans.cleansing import read_silver
 from smeltery.plans.gold import Star
 from smeltery.plans.inferred import complete_star
@@ -17,6 +17,7 @@ from smeltery.plans.loading import LoadError
 from smeltery.plans.publishing import export_star, publish_gold
 from smeltery.plans.silver import load_silver, refresh_silver, silver_warehouse
 from smeltery.plans.views import GOLD_VIEWS, publish_star, read_view, stored_star
+from smeltery.quality.findings import store_findings
 from smeltery.quality.gold_audit import repeated_keys, run_gold_audit
 from smeltery.quality.silver_audit import run_silver_audit
 from smeltery.quality.silver_checks import check_sales_arithmetic, profile_code_values
@@ -126,6 +127,21 @@ def test_another_session_sees_a_reload_and_never_half_of_one(spark, small, awkwa
     assert_matches(reader.table(fact), expected(awkward, "fact_sales"))
 
 
+def test_sql_shows_the_findings_of_each_audit_in_turn(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), "audited_twice_")
+    for count in (3, 1):
+        store_findings(warehouse, "odd_ids", spark.range(count))
+        assert spark.table("audited_twice_audit.odd_ids").count() == count
+
+
+def test_sql_shows_the_rejected_lines_of_each_load_in_turn(spark, warehouse, tmp_path):
+    for count in (3, 1):
+        # These lines are made up to lack a field.
+        (tmp_path / "loc_a101.csv").write_text("cid,cntry\n" + "no country\n" * count)
+        refresh_bronze(warehouse, str(tmp_path), allow_missing=True)
+        assert spark.table(warehouse.sql_name("bronze", "rejected_lines")).count() == count
+
+
 def test_the_fact_view_joins_a_much_repeated_product_in_many_tasks(spark, tmp_path, at_scale):
     data_dir = write_dataset(
         tmp_path,
