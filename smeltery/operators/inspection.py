@@ -1,5 +1,7 @@
 """What Spark knows about rows before it computes them. It steers joins, never their results."""
 
+import re
+
 from pyspark.sql import DataFrame
 
 # The sources that always give their rows in the same order, and the steps that keep that order.
@@ -13,13 +15,9 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= _sql_conf(rows).autoBroadcastJoinThreshold()
-
-
-def fits_hash_join(rows: DataFrame) -> bool:
-    """Whether each shuffle partition of evenly spread ``rows`` is within that same threshold."""
-    conf = _sql_conf(rows)
-    return estimated_bytes(rows) <= conf.autoBroadcastJoinThreshold() * conf.numShufflePartitions()
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"\s*(-?\d+)([bkmgtp]?)", setting.lower()).groups()
+    return estimated_bytes(rows) <= int(number) * 1024 ** "bkmgtp".index(unit)
 
 
 def has_repeatable_order(rows: DataFrame) -> bool:
@@ -39,8 +37,3 @@ def across_all_cores(rows: DataFrame) -> DataFrame:
     """Stored ``rows`` in at least one partition per core, ahead of a step that multiplies them."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)
-
-
-def _sql_conf(rows: DataFrame):
-    """The session's settings as Spark has parsed them, with units and defaults applied."""
-    return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions import ColumnOrName, as_column
 from smeltery.functions.text import fold_key
-from smeltery.operators.inspection import fits_broadcast, fits_hash_join, has_repeatable_order
+from smeltery.operators.inspection import fits_broadcast, has_repeatable_order
 from smeltery.schemas import text_columns
 from smeltery.sources.scratch import materialize_counted
 
@@ -62,8 +62,7 @@ def spread_join(
     A join that Spark can do by broadcast, within its threshold, is left to Spark and shuffles
     nothing. Otherwise each hot key is sliced on the side where it is commoner, and its rows on the
     other side are copied to every slice. The sample that finds hot keys affects only the balance,
-    never the result. The shuffled sides meet in a hash join where that is safe, and in a sort-merge
-    join, which can spill, beyond that.
+    never the result. How the shuffled sides meet is left to adaptive execution.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``. The last two expect distinct
@@ -96,8 +95,6 @@ def spread_join(
         keyed_right = keyed_right.where(other.isNotNull())
     sliced_left = _sliced(keyed_left, "_left_slice", is_hot_left(key), key.isin(hot_right))
     sliced_right = _sliced(keyed_right, "_right_slice", other.isin(hot_right), is_hot_left(other))
-    if fits_hash_join(right):
-        sliced_right = sliced_right.hint("shuffle_hash")
     joined = sliced_left.join(sliced_right, condition & F.expr("_left_slice = _right_slice"), how)
     if how == "left" and hot_right:
         # These keys do have matches, so a copy that met an empty slice is not a miss.

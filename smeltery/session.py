@@ -16,6 +16,7 @@ _CONCURRENT_JOBS = 8
 # No result depends on a session's settings, so the library also runs in one that it did not start.
 _SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -62,9 +62,16 @@ def test_nothing_is_broadcast_beyond_the_threshold(spark, small, at_scale):
 
 
 def test_a_growing_lookup_is_broadcast_then_hashed_then_sorted(spark):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10000"}):
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "10000",
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "20000",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000",
+    }
+    with settings(spark, limits):
         for size, join in {100: "Broadcast", 5000: "ShuffledHash", 100_000: "SortMerge"}.items():
-            assert join in plan_of(spread_join(spark.range(10**6), spark.range(size), "id", "id"))
+            joined = spread_join(spark.range(10**6), spark.range(size), "id", "id")
+            joined.toArrow()
+            assert join in plan_of(joined).partition("Initial Plan")[0]
 
 
 def test_adaptive_execution_splits_the_hot_keys_of_the_fact_view(
