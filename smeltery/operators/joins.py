@@ -46,6 +46,15 @@ def pin_slices(rows: DataFrame) -> DataFrame:
     return rows.withColumn(_PINNED_SLICE, slice_number(rows))
 
 
+def slice_if_hot(rows: DataFrame, key: str, keys_like: DataFrame) -> Column:
+    """The slice of a row whose ``key`` is hot or null, and null for any other row.
+
+    The hot keys are those of the only column of ``keys_like``, which should be cheap to sample.
+    """
+    hot, _ = _hot_keys(keys_like, keys_like.limit(0))
+    return F.when(F.col(key).isin(hot) | F.isnull(key), slice_number(rows))
+
+
 def spread_join(
     left: DataFrame,
     right: DataFrame,

@@ -10,8 +10,10 @@ from smeltery.functions.dates import month_number, month_of, month_with_number
 from smeltery.operators.balances import daily_balances
 from smeltery.operators.checks import any_of
 from smeltery.operators.columns import filter_computed, union_all
+from smeltery.operators.joins import slice_if_hot
 from smeltery.plans.cleansing import silver_sales
 from smeltery.plans.gold import Star
+from smeltery.schemas import SALES
 from smeltery.sources.dataset import SNAPSHOT_DATE
 from smeltery.sources.scratch import materialize_measured
 
@@ -24,43 +26,38 @@ def cube_of(star: Star) -> DataFrame:
     Nearly every order has a single year and country. It then counts once per category in groups
     that have a category, and once in all others, so such orders are counted before the cube is
     formed. Only the *scattered* rest carry their number into all eight subsets.
+
+    The lines are shuffled once, by order. A giant order is cut into slices and taken as scattered.
     """
     axes = ["order_year", "country", "category"]
     wanted = ["order_date", "country", "category", "order_number", "quantity", "sales_amount"]
-    order_cells = (
-        star.weighted_sales(*wanted)
-        .withColumn("order_year", F.year("order_date"))
-        .groupBy("order_number", *axes)
-        .agg(
-            F.sum("weight").alias("line_count"),
-            weighted_total("quantity").alias("quantity"),
-            weighted_total("sales_amount").alias("sales_amount"),
-        )
-    )
+    lines = star.weighted_sales(*wanted).withColumn("order_year", F.year("order_date"))
+    order_numbers = star.silver[SALES].select("sls_ord_num")
+    lines = lines.withColumn("slice", slice_if_hot(lines, "order_number", order_numbers))
 
-    # However many lines an order has, it now has no more rows than the result.
-    order = Window.partitionBy("order_number").orderBy("order_year", "country")
+    order = Window.partitionBy("order_number", "slice").orderBy(*axes)
     whole_order = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_scattered = any_of(
+    is_scattered = F.isnotnull("slice") | any_of(
         ~F.first(axis).over(whole_order).eqNullSafe(F.last(axis).over(whole_order))
         for axis in ("order_year", "country")
     )
-    sums = [F.sum(name).alias(name) for name in ("line_count", "quantity", "sales_amount")]
+    marks = {
+        "is_simple": ~is_scattered,
+        "is_first": F.row_number().over(order) == 1,
+        "is_new_category": ~F.lag("category").over(order).eqNullSafe(F.col("category")),
+    }
     cells = (
-        order_cells.withColumns(
-            {
-                "scattered": F.when(is_scattered, F.col("order_number")),
-                "is_simple": ~is_scattered & F.isnotnull("order_number"),
-                "is_first": F.row_number().over(order) == 1,
-            }
-        )
-        .groupBy(*axes, "scattered")
+        lines.withColumns(marks)
+        .groupBy(*axes, F.expr("if(is_simple, NULL, order_number) AS scattered"))
         .agg(
-            *sums,
-            F.count_if("is_simple").alias("orders_in_category"),
-            F.expr("count_if(is_simple AND is_first)").alias("orders"),
+            F.sum("weight").alias("line_count"),
+            weighted_total("quantity").alias("quantity"),
+            weighted_total("sales_amount").alias("sales_amount"),
+            F.expr("count_if(is_simple AND (is_first OR is_new_category)) AS orders_in_category"),
+            F.expr("count_if(is_simple AND is_first) AS orders"),
         )
     )
+    sums = [F.sum(name).alias(name) for name in ("line_count", "quantity", "sales_amount")]
     simple_orders = F.expr("if(grouping(category) = 0, sum(orders_in_category), sum(orders))")
     return (
         cells.cube(*axes)

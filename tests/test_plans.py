@@ -15,7 +15,7 @@ from smeltery.quality import gold_audit, sales_review, silver_checks
 from smeltery.reports import customers, products, sales
 from smeltery.schemas import SALES
 from tests.awkward_data import awkward_tables
-from tests.support import settings, write_dataset
+from tests.support import assert_matches, expected, settings, write_dataset
 
 
 def plan_of(rows) -> str:
@@ -94,6 +94,16 @@ def test_adaptive_execution_splits_the_hot_keys_of_the_fact_view(
     assert plan_of(fact).count("Join(skew=true) [natural_key") == 2
 
 
+def test_the_cube_shuffles_lines_once_and_counts_a_sliced_order_once(spark, tmp_path, at_scale):
+    tables = awkward_tables()
+    giant = [(order, "P1", 1, 20240101, 0, 0, 2, 1, 2) for order in ("GIANT", None)] * 9000
+    data_dir = write_dataset(tmp_path, **tables | {SALES: [*tables[SALES], *giant]})
+    cube = sales.sales_cube(spark, data_dir)
+    [shuffle] = re.findall(r"Exchange hashpartitioning\(order_number.*", plan_of(cube))
+    assert "slice" in shuffle
+    assert_matches(cube, expected(data_dir, "sales_cube"))
+
+
 def test_older_customer_records_are_dropped_before_the_shuffle(spark, small):
     plan = plan_of(cleansing.silver_customers(spark, small))
     assert plan.count("Exchange") == 1
