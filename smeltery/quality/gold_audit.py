@@ -32,11 +32,11 @@ def run_gold_audit(warehouse: Warehouse) -> DataFrame:
     that all three checks see the same keys, and only their orphans are written.
     """
     spark = warehouse.spark
-    customers, products = run_concurrently(
-        spark, lambda name: materialize(read_view(warehouse, name)), [
-            "dim_customers", "dim_product"
-        ]
-    )
+
+    def stored(view: str) -> DataFrame:
+        return materialize(read_view(warehouse, view))
+
+    customers, products = run_concurrently(spark, stored, ["dim_customers", "dim_product"])
     fact = bind_sales(warehouse.read_layer("silver")[SALES], products, customers)
     dimensions = {"customer_key": customers, "product_key": products}
 

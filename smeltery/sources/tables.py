@@ -154,9 +154,8 @@ class StoredTable:
 
     def commit_pattern(self, *versions: int) -> str:
         """A path pattern for the commits of those versions that exist."""
-        return literal_pattern(self._commits.path) + "/{" + ",".join(
-            map(_commit_name, versions)
-        ) + "}"
+        names = ",".join(map(_commit_name, versions))
+        return f"{literal_pattern(self._commits.path)}/{{{names}}}"
 
     def replace(
         self, rows: DataFrame, division: Division | None = None, batch: Batch | None = None

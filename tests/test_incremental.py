@@ -290,6 +290,5 @@ def test_an_over_long_row_is_kept_whole_or_fails_its_delivery(spark, warehouse):
         widths.within_widths(warehouse, CONTACTS, delivery, 3, strict=True)
     for _ in range(2):
         assert widths.within_widths(warehouse, CONTACTS, delivery, 3)[0].isEmpty()
-    assert rows_of(
-        widths.too_long_table(warehouse, CONTACTS).read()
-    ) == [(*row, 3, "customerid,name")]
+    set_aside = widths.too_long_table(warehouse, CONTACTS).read()
+    assert rows_of(set_aside) == [(*row, 3, "customerid,name")]

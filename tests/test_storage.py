@@ -67,9 +67,8 @@ def test_a_keyed_table_shows_each_keys_latest_rows_through_merges_and_compaction
             table.put(frame(spark, rows, CONTACT))
             wanted = [row for row in wanted if fold(row[0]) not in map(fold, keys)]
         wanted += rows
-    assert bag(table.read()) == bag(
-        spark.table(warehouse.sql_name("bronze", CONTACTS))
-    ) == bag(wanted)
+    through_sql = spark.table(warehouse.sql_name("bronze", CONTACTS))
+    assert bag(table.read()) == bag(through_sql) == bag(wanted)
     for keys in ([], ["a"], [None, "b "], ["a", "c", "z"]):
         found = table.rows_like(frame(spark, zip(keys), "customerid string"))
         assert bag(found) == bag(row for row in wanted if fold(row[0]) in map(fold, keys))
