@@ -40,13 +40,11 @@ from smeltery.llm.neighbour_graph import (
 from smeltery.operators.joins import spread_join
 from smeltery.sources.scratch import materialize, materialize_counted
 
-# The pairs of a query and a node that one call of a task handles, and that it scores in one
-# product.
+# The pairs of a query and a node that one call of a task handles, and that it scores at once.
 PAIRS_PER_CALL = 1_000_000
 _SCORED_AT_ONCE = 2048
 
-# Each hop expands this many times the nodes of the hop before, and a few more unrelated entry
-# points.
+# Each hop expands this many times the nodes of the hop before, and a few unrelated entry points.
 _GROWTH = 1.5
 _EXPANSIONS_PER_ENTRY = 8
 

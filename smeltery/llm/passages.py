@@ -6,8 +6,7 @@ Wilkerson and Aiken, 2003). Equal windows have equal anchors, and neighbouring w
 theirs.
 
 1. Documents are dealt into batches of a few megabytes, which report the hashes of their anchors.
-2. Each anchor that occurs more than once gets a *route*. Other windows cannot repeat, and stay
-   home.
+2. Each anchor that occurs twice or more gets a *route*. Other windows cannot repeat, and stay home.
 3. A batch cuts out its *passages*, the runs of windows with one route, and sends each to its shard.
 4. A shard indexes the text that it has received, and the index tells which windows repeat.
 5. The findings return to the batches, which remove what the repeated windows cover.
@@ -55,8 +54,7 @@ INDEX_UNITS = 2**19
 _NOWHERE, _BY_WINDOW = 0, 1
 _HASHED_AT_ONCE = 2**15
 
-# A row without text says that a batch's windows from `start` on are judged like those from `like`
-# on.
+# A row without text says that a batch's windows at `start` are judged like those at `like`.
 _PASSAGES = pa.schema(
     {
         "route": pa.int64(),

@@ -89,8 +89,7 @@ def drop_rejected(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _with_statistics(documents: DataFrame) -> DataFrame:
-    # Marked as nondeterministic, the count is not copied into a filter on its outcome and run
-    # twice.
+    # Marked as nondeterministic, the count is not run a second time by a filter on its outcome.
     count = F.arrow_udf(_statistics, ", ".join(f"{name} long" for name in STATISTICS))
     counts = count.asNondeterministic()(utf8()).alias("counts")
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"

@@ -31,8 +31,8 @@ BSD = [
 APACHE = [
     "2. Grant of Copyright License. Each Contributor hereby grants to You a perpetual, worldwide"
     " copyright license to reproduce the Work.",
-    "3. Grant of Patent License. Each Contributor hereby grants to You a perpetual, worldwide patent"
-    " license to make the Work.",
+    "3. Grant of Patent License. Each Contributor hereby grants to You a perpetual, worldwide"
+    " patent license to make the Work.",
     "You must give any other recipients of the Work or Derivative Works a copy of this License.",
 ]
 PSF = [
@@ -160,6 +160,5 @@ def test_the_query_finds_every_notice_of_a_dataset_and_nothing_else(spark, mediu
         for row in dataset_rows(medium, "documents")
     }
     assert any(wanted.values())
-    assert dict(
-        rows_of(queries.document_licenses(spark, medium).select("doc_id", "licenses"))
-    ) == wanted
+    found = queries.document_licenses(spark, medium).select("doc_id", "licenses")
+    assert dict(rows_of(found)) == wanted

@@ -95,12 +95,9 @@ def test_earlier_strings(spark, rows, tiers):
 
 def test_the_shortest_windows(spark, rows):
     some = [row for row in rows if len(row[1] or "") < 400][:40]
-    assert outcome(
-        remove_repeated_words(documents(spark, some), 2)
-    ) == words_by_brute_force(some, 2)
-    assert outcome(
-        remove_earlier_strings(documents(spark, some), 3)
-    ) == bytes_by_brute_force(some, 3)
+    table = documents(spark, some)
+    assert outcome(remove_repeated_words(table, 2)) == words_by_brute_force(some, 2)
+    assert outcome(remove_earlier_strings(table, 3)) == bytes_by_brute_force(some, 3)
 
 
 @pytest.mark.parametrize("few", [[], [(1, None)], [(1, prose(1, 99)), (2, "")]])
