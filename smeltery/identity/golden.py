@@ -64,7 +64,10 @@ def master_records_of(
         )
     )
     links = members.select("account", "customer_id", NUMBER, "master_id")
-    return Masters(_merge_accounts(members), links)
+    merged = _merge_accounts(members.where("lowest IS NOT NULL"))
+    # An account that matches no other has nothing to vote on.
+    alone = members.where("lowest IS NULL").withColumn("account_count", F.lit(1))
+    return Masters(merged.union(alone.select(merged.columns)), links)
 
 
 def _merge_accounts(members: DataFrame) -> DataFrame:
@@ -210,10 +213,11 @@ def _candidates(comparable: DataFrame, addresses: DataFrame) -> DataFrame:
     tied to the lowest of them, which alone meets the others. Every other pair with close names is
     listed.
     """
-    clues = materialize(_clues(comparable, addresses))
-    profiled = clues.withColumn("profile", F.to_json(F.struct("clue", "name", *EXACT_FIELDS[1:])))
+    clues = _shared(materialize(_clues(comparable, addresses)))
+    profile = ["clue", "name", *EXACT_FIELDS[1:]]
+    profiled = clues.select("account", F.to_json(F.array(*profile)).alias("profile"))
     twins = link_to_lowest(profiled, "account", "profile")
-    speakers = profiled.groupBy("profile", "clue", "name").agg(F.min("account").alias("account"))
+    speakers = clues.groupBy(profile).agg(F.min("account").alias("account"))
     # With its clue as part of a speaker's identity, each pair comes with the clue that it shares.
     speakers = speakers.withColumn("speaker", F.struct("account", "clue"))
     alike = similar_pairs(speakers, "speaker", ["clue"], "name", NAME_EDITS)
@@ -223,7 +227,7 @@ def _candidates(comparable: DataFrame, addresses: DataFrame) -> DataFrame:
         doubled.withColumn("clue", F.concat("clue", "birthdate")), "account", "clue"
     )
     found = [
-        twins.selectExpr("a", "b", "get_json_object(profile, '$.clue') AS clue"),
+        twins.selectExpr("a", "b", "get_json_object(profile, '$[0]') AS clue"),
         alike.selectExpr("a.account AS a", "b.account AS b", "b.clue"),
         renamed,
     ]
@@ -236,7 +240,16 @@ def _clues(comparable: DataFrame, addresses: DataFrame) -> DataFrame:
     own = F.expr(f"explode(array('number:' || {NUMBER}, 'birthdate:' || birthdate))")
     mailboxes = addresses.selectExpr(NUMBER, "'mailbox:' || value AS clue")
     clues = [comparable.withColumn("clue", own), tiled_join(comparable, mailboxes, NUMBER)]
-    return union_all(clues).where("clue IS NOT NULL")
+    return union_all(clues).where("clue IS NOT NULL").drop(NUMBER, "disputed")
+
+
+def _shared(clues: DataFrame) -> DataFrame:
+    """``clues`` without the numbers and addresses that only one account has, which are most."""
+    is_birthdate, hashed = F.col("clue").startswith("birthdate:"), F.xxhash64("clue")
+    personal = clues.where(~is_birthdate)
+    repeated = personal.groupBy(hashed.alias("hash")).count().where("count > 1").select("hash")
+    shared = spread_join(personal, materialize(repeated), hashed, "hash", "left_semi")
+    return materialize(shared).unionByName(clues.where(is_birthdate))
 
 
 def _compare(candidates: DataFrame, comparable: DataFrame) -> DataFrame:

@@ -1,5 +1,9 @@
-"""Finding all texts within a few edits of each other, without comparing every pair.
+"""Finding all texts of a block that are within a few edits of each other.
 
+A block of bounded size is gathered into one row, so each of its texts is shuffled once. There a
+comparison of two 64-bit sketches rules out nearly every distant pair, and never a close one.
+
+Larger blocks are never gathered, and not all of their pairs are looked at.
 A text is cut into ``max_edits`` + 3 parts. Each edit spoils at most one, so three parts appear
 unchanged in any close text, slightly shifted at most. Texts meet in an equi-join on hashes of such
 triples, and only those that meet are compared (after Li, Deng, Wang and Feng, "Pass-Join", 2011).
@@ -13,13 +17,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.operators.columns import filter_computed
 from smeltery.operators.inspection import across_all_cores
 from smeltery.operators.joins import spread_join, tiled_join
-from smeltery.sources.scratch import materialize
+from smeltery.sources.scratch import materialize, materialize_counted
 
-# In a block with no more texts than this, length alone narrows a text's partners to fewer than it
-# would have signatures, so its length is its only signature.
-TINY_BLOCK = 32
+# In a block with no more rows than this, comparing a text's sketch with all others costs less than
+# shuffling and sorting its signatures.
+TINY_BLOCK = 4096
 
 _INTACT_PARTS = 3
 
@@ -28,8 +33,8 @@ class _Variant(NamedTuple):
     """How much ``longer`` an edited text is, which parts are ``intact``, and their ``shifts``."""
 
     longer: int
-    intact: tuple[int, ...] = ()
-    shifts: tuple[int, ...] = ()
+    intact: tuple[int, ...]
+    shifts: tuple[int, ...]
 
 
 def similar_pairs(
@@ -41,7 +46,53 @@ def similar_pairs(
     Rows with a null in any of the named columns match nothing.
     """
     complete = rows.dropna(subset=[identity, *block, text]).select(identity, F.struct(*block), text)
-    spelt = complete.toDF("id", "block", "text").selectExpr("id", "struct(block, text) AS spelling")
+    entries = materialize(complete.toDF("id", "block", "text"))
+    hashed = F.xxhash64("block")
+    sizes = entries.groupBy(hashed.alias("hash")).count()
+    crowded, any_crowded = materialize_counted(sizes.where(f"count > {TINY_BLOCK}").select("hash"))
+    if any_crowded:
+        tiny = spread_join(entries, crowded, hashed, "hash", "left_anti")
+        large = spread_join(entries, crowded, hashed, "hash", "left_semi")
+        pairs = _pairs_by_sketch(tiny, max_edits).union(_pairs_by_signature(large, max_edits))
+    else:
+        pairs = _pairs_by_sketch(entries, max_edits)
+    ends = F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")
+    return pairs.groupBy(*ends).agg(F.min("distance").alias("distance"))
+
+
+def _pairs_by_sketch(entries: DataFrame, max_edits: int) -> DataFrame:
+    """The close pairs of blocks that fit into a row.
+
+    A sketch has a bit for every two adjacent characters. An edit clears at most two bits and sets
+    at most two.
+    """
+    sketch = """aggregate(
+        sequence(1, greatest(length(member.text), 1)), 0L,
+        (bits, place) -> bits | shiftleft(1L, pmod(hash(substring(member.text, place, 2)), 64)))"""
+    blocks = (
+        entries.groupBy("block")
+        .agg(F.collect_set(F.struct("id", "text")).alias("members"))
+        .where("size(members) > 1")
+        .selectExpr("members", f"transform(members, member -> {sketch}) AS sketches")
+    )
+    # For an inner explode, Spark would compute the sketches again just to see that there are some.
+    return (
+        blocks.selectExpr("*", "posexplode_outer(sketches) AS (nth, own)")
+        .selectExpr("members", "nth", "own", "posexplode_outer(sketches) AS (other_nth, other)")
+        .where(f"nth < other_nth AND bit_count(own & ~other) <= {2 * max_edits}")
+        .where(f"bit_count(other & ~own) <= {2 * max_edits}")
+        .selectExpr(
+            "members[nth].id AS id",
+            "members[other_nth].id AS other_id",
+            f"levenshtein(members[nth].text, members[other_nth].text, {max_edits}) AS distance",
+        )
+        .transform(filter_computed, F.expr("distance >= 0 AND id <> other_id"))
+    )
+
+
+def _pairs_by_signature(entries: DataFrame, max_edits: int) -> DataFrame:
+    """The close pairs of blocks of any size."""
+    spelt = entries.selectExpr("id", "struct(block, text) AS spelling")
     holders = materialize(spelt.distinct())
     spellings = materialize(holders.groupBy("spelling").agg(F.count("*").alias("holders")))
     shared = spellings.where("holders > 1").selectExpr(
@@ -51,16 +102,13 @@ def similar_pairs(
 
     halves = materialize(tiled_join(close, holders, "spelling").drop("spelling"))
     pairs = tiled_join(halves, holders.toDF("other_id", "other"), "other")
-    return (
-        pairs.where("if(distance = 0, id < other_id, id <> other_id)")
-        .groupBy(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
-        .agg(F.min("distance").alias("distance"))
-    )
+    once = pairs.where("if(distance = 0, id < other_id, id <> other_id)")
+    return once.select("id", "other_id", "distance")
 
 
 def _close_spellings(spellings: DataFrame, max_edits: int) -> DataFrame:
     """Each pair of different texts of a block that are close enough, once."""
-    entries, edited = _with_block_sizes(spellings), _edited_variants(max_edits)
+    entries, edited = across_all_cores(spellings), _edited_variants(max_edits)
     unedited = {_Variant(0, variant.intact, (0,) * _INTACT_PARTS) for variant in edited}
     originals = _signatures(entries, unedited, max_edits).selectExpr(
         "block AS other_block", "text AS other_text", "signature"
@@ -79,14 +127,6 @@ def _close_spellings(spellings: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _with_block_sizes(entries: DataFrame) -> DataFrame:
-    """The entries that are not alone in their block, each with the ``block_size``."""
-    block = F.xxhash64("block")
-    sizes = entries.groupBy(block.alias("hash")).agg(F.count("*").alias("block_size"))
-    shared = materialize(sizes.where("block_size > 1"))
-    return spread_join(across_all_cores(entries), shared, block, "hash", "inner", keys_like=entries)
-
-
 def _edited_variants(max_edits: int) -> set[_Variant]:
     """What up to ``max_edits`` edits can do to a text's parts, if they do not shorten it."""
     parts = range(max_edits + _INTACT_PARTS)
@@ -102,10 +142,6 @@ def _edited_variants(max_edits: int) -> set[_Variant]:
 
 def _signatures(entries: DataFrame, variants: Collection[_Variant], max_edits: int) -> DataFrame:
     """Each entry once per variant, with the hash of what that variant says the original held."""
-    lengths_only = {_Variant(variant.longer) for variant in variants}
-    is_tiny = F.col("block_size") <= TINY_BLOCK
-    applicable = F.when(is_tiny, _as_arrays(lengths_only)).otherwise(_as_arrays(variants))
-
     parts, pieces = max_edits + _INTACT_PARTS, []
     for nth in range(1, _INTACT_PARTS + 1):
         part, shift = f"get(variant, {nth})", f"get(variant, {nth + _INTACT_PARTS})"
@@ -114,7 +150,7 @@ def _signatures(entries: DataFrame, variants: Collection[_Variant], max_edits: i
     signature = F.xxhash64("block", "original", *map(F.expr, pieces))
     return (
         entries.withColumn("length", F.length("text"))
-        .withColumn("variant", F.explode(applicable))
+        .withColumn("variant", F.explode(_as_arrays(variants)))
         .withColumn("original", F.expr("length - variant[0]"))
         .withColumn("signature", signature)
         .selectExpr("block", "text", "signature", "length > original AS is_longer")
