@@ -13,7 +13,7 @@ from smeltery.plans.loading import LoadError
 from smeltery.plans.silver import refresh_silver
 from smeltery.plans.views import GOLD_VIEWS, publish_star
 from smeltery.schemas import BIGINT, CUSTOMERS, INT, SALES, STAGED_CUSTOMERS, STAGED_SALES, columns
-from smeltery.session import run_concurrently
+from smeltery.session import run_concurrently, sibling_session
 from smeltery.sources.dataset import SNAPSHOT_DATE, SNAPSHOT_TIME, read_bronze
 from smeltery.sources.tables import Batch, StoredTable
 from smeltery.sources.warehouse import Warehouse
@@ -109,4 +109,4 @@ def updatable_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 def update_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """What another session sees in gold at first and after each of a dataset's deliveries."""
     warehouse = updatable_warehouse(spark, data_dir)
-    return apply_and_measure(warehouse, staged_deliveries(spark, data_dir), spark.newSession())
+    return apply_and_measure(warehouse, staged_deliveries(spark, data_dir), sibling_session(spark))

@@ -12,15 +12,21 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
+_HASH_JOIN_LIMIT = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
 
 # No result depends on a session's settings, so the library also runs in one that it did not start.
 _SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    _HASH_JOIN_LIMIT: "64m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The settings that size tasks and choose joins begin like this.
+_TUNING = tuple(
+    f"spark.sql.{group}" for group in ("shuffle.", "adaptive.", "files.", "autoBroadcastJoin")
+)
+
 
 def submitted_session() -> SparkSession:
     """A session whose cluster, sizes and shared folders come from spark-submit or its defaults."""
@@ -42,6 +48,19 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
     return spark
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """Another session of the same application, tuned as ``spark`` is now.
+
+    A plain new session would forget what has been set since the application started. Unless the
+    caller has a limit of their own, a small lookup side is hashed, which spares sorting both sides.
+    """
+    sibling = spark.newSession()
+    tuning = {key: value for key, value in spark.conf.getAll.items() if key.startswith(_TUNING)}
+    for key, value in ({_HASH_JOIN_LIMIT: _SETTINGS[_HASH_JOIN_LIMIT]} | tuning).items():
+        sibling.conf.set(key, value)
+    return sibling
+
+
 def run_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
