@@ -8,16 +8,18 @@ or product holds.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.amounts import default_if_null
 from smeltery.functions.text import fold_key
-from smeltery.operators.columns import union_all
+from smeltery.operators.columns import filter_computed, union_all
+from smeltery.operators.inspection import partitions_for
 from smeltery.operators.joins import spread_join, with_keys_of
 from smeltery.operators.ordering import assign_keys
 from smeltery.operators.versions import current_rows, keep_first, top_per_group
 from smeltery.plans.cleansing import silver_products, silver_sales
+from smeltery.session import side_by_side
 from smeltery.sources.scratch import materialize, materialize_counted
 
 LIST_LENGTH = 10
@@ -30,6 +32,8 @@ AVERAGE_CUSTOMERS = 20
 
 # Votes are counted in whole billionths, so that their sums do not depend on their order.
 _FULL_VOTE = 10**9
+
+# About so many entries of a ranking, or purchases of a customer or product, share one row.
 _RANKS_PER_ROW = 512
 
 
@@ -40,75 +44,155 @@ def recommendations_of(
 
     A buyer gets fewer only if there are no more such products. ``rec_rank`` 1 is the best.
     """
-    purchases = materialize(_first_purchases(sales, products, cutoff))
-    popularity = materialize(purchases.groupBy("product_number").agg(F.count("*").alias("buyers")))
-    owners, customers = materialize_counted(
-        purchases.groupBy("customer_id").agg(F.count("*").alias("owned"))
+    purchases, purchase_count = materialize_counted(_first_purchases(sales, products, cutoff))
+    spark, lines = purchases.sparkSession, F.count("*")
+    bought = purchases.groupBy("product_number").agg(lines.alias("buyers"))
+    # Products are numbered in order, so that a ``product`` breaks ties as its text would.
+    popularity, (owners, customers) = side_by_side(
+        spark,
+        lambda: assign_keys(bought, ["product_number"], "product"),
+        lambda: materialize_counted(purchases.groupBy("customer_id").agg(lines.alias("owned"))),
+    )
+    links = materialize(
+        spread_join(purchases, popularity, "product_number", "product_number", "inner")
+        .drop("product_number")
+        .transform(spread_join, owners, "customer_id", "customer_id", "inner", keys_like=purchases)
     )
-    tastes, liking = _learn_tastes(purchases, popularity, customers)
+    baskets, audiences = side_by_side(
+        spark,
+        lambda: _gathered(links, ("customer_id", "owned"), ("product", "buyers")),
+        lambda: _gathered(links, ("product", "buyers"), ("customer_id", "owned")),
+    )
+    tasks = partitions_for(spark, purchase_count)
+    tastes, liking = _learn_tastes(baskets, audiences, popularity, customers, tasks)
 
     # The taste null stands for everyone. Its ranking serves for what a taste has never bought.
     average = AVERAGE_CUSTOMERS * F.col("buyers") / max(customers, 1)
     score = (average + default_if_null("fans")).alias("score")
-    scores = union_all([liking, popularity]).select("taste", "product_number", score)
-    both_tastes = F.expr("explode(array(taste, NULL))")
-    askers = owners.join(tastes, "customer_id").withColumn("taste", both_tastes)
-    offers = _leading_products(askers, scores, limit)
-    unowned = (
-        union_all([offers, purchases])
-        .groupBy("customer_id", "product_number")
-        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
-        .where("NOT is_owned")
+    named = spread_join(liking, popularity.drop("buyers"), "product", "product", keys_like=links)
+    scores = union_all([named, popularity]).select("taste", "product", "product_number", score)
+    scores, askers = side_by_side(
+        spark,
+        lambda: materialize(scores),
+        lambda: materialize(spread_join(baskets, tastes, "customer_id", "customer_id", "inner")),
     )
-    best_first = [F.desc("score"), "product_number"]
-    best = top_per_group(unowned, ["customer_id"], best_first, limit, "rec_rank")
-    return best.select("customer_id", "rec_rank", "product_number")
+    owns_few = F.col("owned") + limit <= _RANKS_PER_ROW
+    lists = _short_lists(askers.where(owns_few), scores, limit)
+    if not askers.where(~owns_few).isEmpty():
+        lists = lists.union(_long_lists(askers.where(~owns_few), scores, limit))
+    return lists
 
 
 def _first_purchases(sales: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
     current = current_rows(products, "prd_end_dt").withColumn("product_number", fold_key("prd_key"))
     return (
         sales.where("sls_cust_id IS NOT NULL")
-        .withColumn("product_number", fold_key("sls_prd_key"))
+        .transform(filter_computed, F.col("sls_order_dt") < cutoff)
+        .select("sls_cust_id", fold_key("sls_prd_key"))
+        .toDF("customer_id", "product_number")
         .transform(with_keys_of, materialize(current.select("product_number")), "product_number")
-        .groupBy(F.col("sls_cust_id").alias("customer_id"), "product_number")
-        .agg(F.min("sls_order_dt").alias("day"))
-        .where(F.col("day") < cutoff)
-        .drop("day")
+        .distinct()
     )
 
 
+def _slice(value: str, group_size: str) -> Column:
+    """Cuts a group by ``value`` into as many slices as it needs; most groups need just one."""
+    return F.pmod(F.xxhash64(value), F.ceil(F.col(group_size) / _RANKS_PER_ROW)).alias("slice")
+
+
+def _gathered(links: DataFrame, own: tuple[str, str], other: tuple[str, str]) -> DataFrame:
+    """The purchases of each customer or product in short arrays, which are cheap to join.
+
+    ``own`` and ``other`` name the key of each end of a purchase, and its number of purchases.
+    """
+    slices = links.groupBy(*own, _slice(other[0], own[1]))
+    ends = slices.agg(F.collect_list(F.struct(*other)).alias("ends"))
+    return materialize(ends.select(*own, *(F.col("ends")[name].alias(name) for name in other)))
+
+
 def _learn_tastes(
-    purchases: DataFrame, popularity: DataFrame, customers: int
+    baskets: DataFrame, audiences: DataFrame, popularity: DataFrame, customers: int, tasks: int
 ) -> tuple[DataFrame, DataFrame]:
     """Each customer's ``taste``, and each product's ``fans`` in every taste that has bought it.
 
-    At first every product is a taste of its own, and a rare one says more about its buyer.
+    At first every product is a taste of its own, and a rare one says more about its buyer. A pass
+    shuffles single purchases twice: the task that tallies a slice also picks its strongest taste.
     """
-    votes = popularity.selectExpr(
-        "product_number", "product_number AS taste", "1 / sqrt(buyers) AS vote"
-    )
+    votes = popularity.selectExpr("product", "product AS taste", "1 / sqrt(buyers) AS vote")
     strongest_first = [F.desc("vote"), "taste"]
-    for _ in range(PASSES):
-        voted = spread_join(purchases, votes, "product_number", "product_number", "inner")
-        tallies = voted.groupBy("customer_id", "taste").agg(
-            F.sum(F.floor(F.col("vote") * _FULL_VOTE)).alias("vote")
+    for done in range(1, PASSES + 1):
+        tallies = (
+            audiences.join(votes, "product")
+            .select("taste", "vote", F.inline(F.arrays_zip("customer_id", "owned")))
+            .select("customer_id", _slice("taste", "owned"), "taste", "vote")
+            .repartition(tasks, "customer_id", "slice")
+            .groupBy("customer_id", "slice", "taste")
+            .agg(F.sum(F.floor(F.col("vote") * _FULL_VOTE)).alias("vote"))
+        )
+        chosen = keep_first(tallies, ["customer_id"], strongest_first)
+        tastes = materialize(chosen.select("customer_id", "taste"))
+
+        sizes = materialize(tastes.groupBy("taste").agg(F.count("*").alias("members")))
+        liking = (
+            baskets.join(spread_join(tastes, sizes, "taste", "taste", "inner"), "customer_id")
+            .select("taste", "members", F.inline(F.arrays_zip("product", "buyers")))
+            .select("*", _slice("taste", "buyers"))
+            .repartition(tasks, "product", "slice")
+            .groupBy("product", "slice", "buyers", "taste", "members")
+            .agg(F.count("*").alias("fans"))
         )
-        tastes = materialize(keep_first(tallies, ["customer_id"], strongest_first).drop("vote"))
-
-        fans = spread_join(purchases, tastes, "customer_id", "customer_id", "inner")
-        fans = fans.groupBy("taste", "product_number").agg(F.count("*").alias("fans"))
-        sizes = tastes.groupBy("taste").agg(F.count("*").alias("members"))
-        liking = materialize(fans.join(popularity, "product_number").join(sizes, "taste"))
-        beyond_chance = liking.withColumn("vote", F.expr(f"fans / buyers - members / {customers}"))
-        homes = keep_first(beyond_chance, ["product_number"], strongest_first)
-        votes = materialize(homes.select(votes.columns))
+        if done < PASSES:
+            beyond_chance = F.expr(f"fans / buyers - members / {customers}").alias("vote")
+            offered = liking.select("product", "taste", beyond_chance)
+            votes = materialize(keep_first(offered, ["product"], strongest_first))
     return tastes, liking
 
 
+def _short_lists(askers: DataFrame, scores: DataFrame, limit: int) -> DataFrame:
+    """The lists of buyers who own so few products that the head of a ranking has enough new ones.
+
+    Each is put together within the buyer's own row.
+    """
+    entry = F.struct((-F.col("score")).alias("order"), "product", "product_number")
+    heads = materialize(
+        top_per_group(scores, ["taste"], [F.desc("score"), "product"], _RANKS_PER_ROW, "place")
+        .groupBy("taste")
+        .agg(F.sort_array(F.collect_list(entry)).alias("head"))
+    )
+    new_ones = (
+        f"""slice(filter(slice({head}, 1, int(owned) + {limit}),
+                         offer -> NOT array_contains(product, offer.product)), 1, {limit})"""
+        for head in ("head", "common_head")
+    )
+    best_first = F.sort_array(F.concat(*map(F.expr, new_ones)))["product_number"]
+    return (
+        spread_join(askers, heads, "taste", "taste", "inner")
+        .withColumn("common_head", heads.where("taste IS NULL").select("head").scalar())
+        .select("customer_id", F.posexplode(F.slice(F.array_distinct(best_first), 1, limit)))
+        .selectExpr("customer_id", "pos + 1 AS rec_rank", "col AS product_number")
+    )
+
+
+def _long_lists(askers: DataFrame, scores: DataFrame, limit: int) -> DataFrame:
+    """The lists of buyers who own any number of products, from one row per product on offer."""
+    both_tastes = F.expr("explode(array(taste, NULL))")
+    buyers = askers.select("customer_id", "owned", "taste").distinct()
+    buyers = materialize(buyers.withColumn("taste", both_tastes))
+    wanted = with_keys_of(scores, buyers, "taste", nulls_match=True)
+    owned = askers.select("customer_id", F.explode("product").alias("product"))
+    unowned = (
+        _leading_products(buyers, wanted, limit)
+        .join(owned, owned.columns, "left_anti")
+        .groupBy("customer_id", "product", "product_number")
+        .agg(F.max("score").alias("score"))
+    )
+    best = top_per_group(unowned, ["customer_id"], [F.desc("score"), "product"], limit, "rec_rank")
+    return best.select("customer_id", "rec_rank", "product_number")
+
+
 def _leading_products(askers: DataFrame, scores: DataFrame, limit: int) -> DataFrame:
     """A taste's top n + ``limit`` products for a buyer who owns n: enough of them are new."""
-    ranked = assign_keys(scores, ["taste", F.desc("score"), "product_number"], "place")
+    ranked = assign_keys(scores, ["taste", F.desc("score"), "product"], "place")
     spans = ranked.groupBy("taste").agg(F.min("place").alias("first"), F.max("place").alias("end"))
     # Two steps keep the arrays short, even for a buyer who owns most of the catalogue.
     places = materialize(
@@ -121,7 +205,7 @@ def _leading_products(askers: DataFrame, scores: DataFrame, limit: int) -> DataF
         )
     )
     offers = spread_join(places, ranked, "place", "place", "inner")
-    return offers.select("customer_id", "product_number", "score")
+    return offers.select("customer_id", "product", "product_number", "score")
 
 
 def recommend_products(
