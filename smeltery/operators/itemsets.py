@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.amounts import total
 from smeltery.operators.columns import union_all
-from smeltery.operators.joins import spread_join
+from smeltery.operators.inspection import partitions_for
+from smeltery.operators.joins import slice_if_hot, spread_join
 from smeltery.operators.versions import top_per_group
 from smeltery.sources.scratch import materialize, materialize_counted, materialize_measured
 
@@ -54,12 +55,18 @@ class Baskets:
 
         # Each occurrence of a set, at first the empty one, has its basket's ``later`` items.
         all_items = F.sort_array(F.collect_set("item")).alias("later")
-        contents = materialize(ordinary.groupBy("basket").agg(all_items).drop("basket"))
+        width = F.size("later").cast("long")
+        contents, measured = materialize_measured(
+            ordinary.groupBy("basket").agg(all_items).drop("basket"),
+            singles=total(width),
+            pairs=total(F.shiftright(width * (width - 1), 1)),
+        )
         growing = contents.withColumn("items", F.slice("later", 1, 0))
+        occurrences, needed = measured["singles"], min_baskets - self._oversized_count
         levels: list[DataFrame] = []
         for size in count(1):
             found = _extend(growing)
-            counts = found.groupBy("items").agg(F.count("*").alias("baskets"))
+            counts = _count_sets(found.select("items"), occurrences, needed)
             if oversized:
                 counts = oversized.add_to(counts, levels)
             frequent, number = materialize_counted(counts.where(F.col("baskets") >= min_baskets))
@@ -70,8 +77,29 @@ class Baskets:
             extensible = found.where(F.size("later") > 0)
             sets = frequent.select("items")
             growing = spread_join(extensible, sets, "items", "items", "left_semi")
-            if size > 1:
-                growing = materialize(growing)
+            if size == 1:
+                occurrences = measured["pairs"]
+            else:
+                growing, offered = materialize_measured(growing, items=total(width))
+                occurrences = offered["items"]
+
+
+def _count_sets(found: DataFrame, occurrences: int, needed: int) -> DataFrame:
+    """The ``items`` that are found ``needed`` times or more, among at most ``occurrences`` rows.
+
+    Most sets occur once, so a count before the shuffle would hold nearly all that a task makes.
+    They are counted after it, in tasks of bounded size. A very common set is counted in slices.
+    """
+    return (
+        found.withColumn("slice", slice_if_hot(found, "items", found))
+        .repartition(partitions_for(found.sparkSession, occurrences), "items", "slice")
+        .groupBy("items", "slice")
+        .agg(F.count("*").alias("baskets"))
+        .where(f"baskets >= {needed} OR slice IS NOT NULL")
+        .groupBy("items")
+        .agg(total("baskets").alias("baskets"))
+        .where(f"baskets >= {needed}")
+    )
 
 
 def _extend(growing: DataFrame) -> DataFrame:
