@@ -13,7 +13,8 @@ from smeltery.functions.amounts import total
 from smeltery.functions.dates import age_on, month_number, month_with_number
 from smeltery.operators.balances import daily_balances
 from smeltery.operators.columns import filter_computed, project
-from smeltery.operators.joins import enrich, spread_join
+from smeltery.operators.inspection import partitions_for
+from smeltery.operators.joins import SLICES, enrich, slice_if_hot, spread_join
 from smeltery.operators.quantiles import values_at_ranks
 from smeltery.plans.cleansing import silver_sales
 from smeltery.plans.gold import Star
@@ -46,15 +47,40 @@ def lifetimes_of(star: Star, today: date) -> DataFrame:
 
 
 def _totals_per_buyer(star: Star) -> DataFrame:
-    """All dimension rows of an id have the same sales, so sales never meet that dimension."""
+    """All dimension rows of an id have the same sales, so sales never meet that dimension.
+
+    Lines are grouped only after their shuffle, in tasks of bounded size. A buyer with very many is
+    cut into slices that share no order and no product, so that the slices' counts add up.
+    """
     sales = star.silver[SALES].where("sls_cust_id IS NOT NULL")
-    lines = enrich(sales, star.dim_product, "sls_prd_key", "product_number", ["product_key"])
-    return lines.groupBy("sls_cust_id").agg(
-        F.count_distinct("sls_ord_num").alias("order_count"),
-        F.count_distinct("product_key").alias("product_count"),
-        F.sum("sls_sales").alias("sales_amount"),
-        F.min("sls_order_dt").alias("first_order_date"),
-        F.max("sls_order_dt").alias("last_order_date"),
+    tasks = partitions_for(star.spark, sales.count())
+    lines = enrich(
+        sales, star.dim_product, "sls_prd_key", "product_number", ["product_key"], partitions=tasks
+    )
+    is_hot = slice_if_hot(lines, "sls_cust_id", sales.select("sls_cust_id")).isNotNull()
+    # Such a buyer's line goes to the slice of its order, and its product to a slice of its own.
+    shares = F.when(is_hot, F.lit(["order", "product"])).otherwise(F.lit(["both"]))
+    share, counted = F.col("share"), ["sls_ord_num", "product_key"]
+    left_out_of = {"sls_ord_num": "product", "sls_sales": "product", "product_key": "order"}
+    values = {name: F.when(share != other, F.col(name)) for name, other in left_out_of.items()}
+    slices = (
+        lines.withColumn("share", F.explode(shares))
+        .withColumns(values)
+        .withColumn("slice", F.when(share != "both", F.pmod(F.xxhash64(*counted), F.lit(SLICES))))
+        .repartition(tasks, "sls_cust_id", "slice")
+        .groupBy("sls_cust_id", "slice")
+        .agg(
+            F.size(F.collect_set("sls_ord_num")).alias("order_count"),
+            F.size(F.collect_set("product_key")).alias("product_count"),
+            F.sum("sls_sales").alias("sales_amount"),
+            F.min("sls_order_dt").alias("first_order_date"),
+            F.max("sls_order_dt").alias("last_order_date"),
+        )
+    )
+    return slices.groupBy("sls_cust_id").agg(
+        *(F.sum(name).alias(name) for name in ("order_count", "product_count", "sales_amount")),
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"),
     )
 
 
