@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions import ColumnOrName, as_column
 from smeltery.functions.text import fold_key
+from smeltery.operators.columns import union_all
 from smeltery.operators.inspection import fits_broadcast, has_repeatable_order
 from smeltery.schemas import text_columns
 from smeltery.sources.scratch import materialize_counted
@@ -120,7 +121,7 @@ def _hot_keys(left_keys: DataFrame, right_keys: DataFrame) -> tuple[list[Column]
     """The hot keys that are commoner on the left, and those that are commoner on the right."""
     fraction = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / HOT_KEY_ROWS)
     left_sample, right_sample = (
-        keys.toDF("key").sample(fraction, seed=0).withColumn("lean", F.lit(lean))
+        _sample_keys(keys, fraction).withColumn("lean", F.lit(lean))
         for keys, lean in ((left_keys, 1), (right_keys, -1))
     )
     hottest = (
@@ -138,6 +139,18 @@ def _hot_keys(left_keys: DataFrame, right_keys: DataFrame) -> tuple[list[Column]
     )
 
 
+def _sample_keys(keys: DataFrame, fraction: float) -> DataFrame:
+    """A sample of the first column, drawn by the row ids in the second if there is one.
+
+    Spark draws a random sample only after it has computed every row. A filter on the ids also
+    passes below a shuffle by those ids, so that only the sampled rows are shuffled.
+    """
+    if len(keys.columns) == 1:
+        return keys.toDF("key").sample(fraction, seed=0)
+    lot = F.pmod(F.xxhash64("row_id"), F.lit(2**32)) / 2**32
+    return keys.toDF("key", "row_id").where(lot < fraction).select("key")
+
+
 def _sliced(rows: DataFrame, name: str, spread: Column, copied: Column) -> DataFrame:
     """Add a slice: their own for ``spread`` rows, each in turn for ``copied`` ones, else 0."""
     own_slice = rows.withColumn(name, F.when(spread, slice_number(rows)).otherwise(0))
@@ -225,6 +238,48 @@ def enrich(
     )
 
 
+def enrich_from_each(
+    rows: DataFrame,
+    lookups: Sequence[tuple[DataFrame, Sequence[ColumnOrName]]],
+    key: str,
+    lookup_key: str,
+    row_id: str,
+) -> DataFrame:
+    """Like :func:`enrich` with each lookup and its wanted columns in turn, all on the same key.
+
+    ``rows`` are sliced and shuffled once for all lookups. Only a key that is hot in the lookups
+    makes them take turns, as the rows that it multiplies must then be spread anew.
+
+    Args:
+        row_id: a column that tells ``rows`` apart. Hot keys are sampled by it, so repeats in it
+            affect only the balance.
+    """
+    own, other = F.col("_left_key"), F.col("_right_key")
+    keyed = rows.withColumn("_left_key", comparable_key(rows, key))
+    tables = [
+        lookup.select(comparable_key(lookup, lookup_key).alias("_right_key"), *wanted)
+        for lookup, wanted in lookups
+    ]
+    shuffled_keys = [table.select(other) for table in tables if not fits_broadcast(table)]
+    hot_left, hot_right = [], []
+    if shuffled_keys:
+        hot_left, hot_right = _hot_keys(keyed.select(own, row_id), union_all(shuffled_keys))
+    if hot_right or not shuffled_keys:
+        joined = rows
+        for lookup, wanted in lookups:
+            joined = enrich(joined, lookup, key, lookup_key, wanted, keys_like=rows)
+        return joined
+
+    joined = _sliced(keyed, "_left_slice", own.isin(hot_left) | own.isNull(), F.lit(False))
+    for table in tables:
+        entries, condition = table.where(other.isNotNull()), own == other
+        if not fits_broadcast(table):
+            entries = _sliced(entries, "_right_slice", F.lit(False), other.isin(hot_left))
+            condition &= F.expr("_left_slice = _right_slice")
+        joined = joined.join(entries, condition, "left").drop("_right_key", "_right_slice")
+    return joined.drop("_left_key", "_left_slice")
+
+
 def count_matches(lookup: DataFrame, key: str, wanted: Sequence[str] = ()) -> DataFrame:
     """How many ``matches`` :func:`enrich` finds for each ``key``, per value of ``wanted``."""
     entries = lookup.groupBy(comparable_key(lookup, key).alias("key"), *wanted)

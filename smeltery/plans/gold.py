@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.amounts import default_if_null
 from smeltery.functions.text import prefer
 from smeltery.operators.columns import project
-from smeltery.operators.joins import count_matches, enrich, pin_slices
+from smeltery.operators.joins import count_matches, enrich, enrich_from_each, pin_slices
 from smeltery.operators.ordering import assign_keys
 from smeltery.operators.versions import current_rows
 from smeltery.plans.cleansing import read_silver
@@ -81,8 +81,8 @@ def join_customer_sources(
     customers: DataFrame, demographics: DataFrame, locations: DataFrame
 ) -> DataFrame:
     """Silver customers with their ERP rows and a ``gender``, for which the CRM is the master."""
-    joined = enrich(customers, demographics, "cst_key", "cid", ["bdate", "gen"])
-    joined = enrich(joined, locations, "cst_key", "cid", ["cntry"], keys_like=customers)
+    lookups = [(demographics, ["bdate", "gen"]), (locations, ["cntry"])]
+    joined = enrich_from_each(customers, lookups, "cst_key", "cid", row_id="cst_id")
     return joined.withColumn("gender", prefer("cst_gndr", "gen"))
 
 
